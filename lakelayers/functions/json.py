@@ -20,7 +20,7 @@ STRICT_OPTIONS = {
 
 # Documents are parsed inside a frame that ends with this field. The parser reaches it only if
 # nothing trails the document.
-_END = "end_of_frame"
+_END = "eof"
 
 
 def utf8_text(value: Column) -> Column:
@@ -34,7 +34,7 @@ def parse_strict(text: Column, data_type: DataType) -> Column:
     def unframe(frame: Column) -> Column:
         # An error may be a mistyped field or broken syntax. Only those rows are scanned again.
         sound = frame["error"].isNull() | _is_well_formed(text)
-        return F.when(_holds_one_document(frame) & sound, frame["documents"][0])
+        return F.when(_holds_one_document(frame) & sound, frame["docs"][0])
 
     # The lambda binds the frame, so that it is parsed once however often it is mentioned.
     return F.transform(F.array(_parse_framed(text, data_type)), unframe)[0]
@@ -44,7 +44,7 @@ def fits_exactly(text: Column, data_type: DataType) -> Column:
     """Whether the text is one well-formed `data_type` without a mistyped field. Never null."""
 
     def is_clean(frame: Column) -> Column:
-        present = F.get(frame["documents"], 0).isNotNull()
+        present = F.get(frame["docs"], 0).isNotNull()
         return (_holds_one_document(frame) & frame["error"].isNull() & present).eqNullSafe(True)
 
     return F.exists(F.array(_parse_framed(text, data_type)), is_clean)
@@ -105,16 +105,16 @@ def encode_object(*columns: Column | str) -> Column:
 def _parse_framed(text: Column, data_type: DataType) -> Column:
     frame = (
         StructType()
-        .add("documents", ArrayType(data_type))
+        .add("docs", ArrayType(data_type))
         .add(_END, BooleanType())
         .add("error", StringType())
     )
-    framed = F.concat(F.lit('{"documents":['), text, F.lit(f'],"{_END}":true}}'))
+    framed = F.concat(F.lit('{"docs":['), text, F.lit(f'],"{_END}":true}}'))
     return F.from_json(framed, frame, STRICT_OPTIONS | {"columnNameOfCorruptRecord": "error"})
 
 
 def _holds_one_document(frame: Column) -> Column:
-    return frame[_END] & (F.array_size(frame["documents"]) == 1)
+    return frame[_END] & (F.array_size(frame["docs"]) == 1)
 
 
 def _is_well_formed(text: Column) -> Column:

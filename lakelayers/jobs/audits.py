@@ -16,6 +16,7 @@ from lakelayers.operators.audits import (
 from lakelayers.operators.decode import decode_messages
 from lakelayers.plans.batch import evaluate
 from lakelayers.streaming.sinks import start_upsert
+from lakelayers.tables.base import ONE_PARTITION
 
 
 def topic_partition_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,7 @@ def topic_partition_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     progress = partition_progress(trips.unionByName(rides))
     table = lake.table("monitoring.partition_progress")
-    table.create(progress.schema)
+    table.create(progress.schema, ONE_PARTITION)
     keys = ["topic", "msg_partition"]
     start_upsert(progress, table, lake.checkpoints(table.name), keys).awaitTermination()
     return table.read().withColumnRenamed("topic", "source_table")

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from lakelayers.functions.schemas import column
+from lakelayers.functions.schemas import quoted
 from lakelayers.sources.feeds import Feed
 
 
@@ -55,8 +55,8 @@ class Flow:
 
     def stored_in(self, table: Feed) -> Flow:
         """The same rows, read back from the table they were written to."""
-        columns = [column(name) for name in self.sample.columns]
-        return Flow((table,), lambda rows: rows.select(*columns), self.sample)
+        columns = [quoted(name) for name in self.sample.columns]
+        return Flow((table,), lambda rows: rows.selectExpr(*columns), self.sample)
 
     def batch(self) -> DataFrame:
         return self.transform(*(feed.read() for feed in self.feeds))

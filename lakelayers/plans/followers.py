@@ -14,13 +14,13 @@ from pyspark.sql.types import StructType
 
 from lakelayers.functions.schemas import column
 from lakelayers.operators.aggregate import Aggregation, aggregate
-from lakelayers.tables.base import BY_WINDOW_DATE, Table, by_key_hash
+from lakelayers.tables.base import BY_WINDOW_DATE, ONE_PARTITION, Table, by_key_hash
 
 
 class Follower(ABC):
     table: Table
     schema: StructType
-    partition_by: str | None = None
+    partition_by: str = ONE_PARTITION
 
     @abstractmethod
     def update(self, gold: Table, changes: DataFrame, batch_id: int) -> None:
@@ -63,7 +63,7 @@ class RollupTable(Follower):
         self._keeps_window = "window" in aggregation.group_by
         if self._keeps_window:
             self.partition_by = BY_WINDOW_DATE
-        elif self._keys:
+        else:
             self.partition_by = by_key_hash(self._keys, buckets)
 
     def update(self, gold: Table, changes: DataFrame, batch_id: int) -> None:

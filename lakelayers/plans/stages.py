@@ -131,10 +131,8 @@ class ProductPlan:
     def _gold(self, gold: Gold, flow: Flow) -> Flow:
         flow = flow.then(lambda rows: aggregate(rows, gold.aggregation), _gold_rules(gold))
         keys = gold.aggregation.key_columns(flow.sample)
-        if gold.aggregation.window:
-            partition_by = BY_WINDOW_DATE
-        else:
-            partition_by = by_key_hash(keys, gold.buckets) if keys else None
+        has_window = gold.aggregation.window is not None
+        partition_by = BY_WINDOW_DATE if has_window else by_key_hash(keys, gold.buckets)
         followers = tuple(self._followers(gold, flow.sample, keys))
         self._store("gold", gold.table, flow, keys, partition_by, followers)
         return flow

@@ -19,20 +19,33 @@ _REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# These apply only where the caller has set nothing. Gold accepts rows of any age and so never
-# evicts a group, which rules out a state store on the heap.
+# These apply only where the caller has set nothing.
 _DEFAULT_SETTINGS = {
+    # Gold accepts rows of any age and so never evicts a group, which rules out state on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Parsing JSON and writing many partitions cost far more per byte than Spark assumes. These
+    # two let a small batch use all cores, and have no effect on a large one.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }
 
+# Spark's defaults for these suit a cluster. On one machine they default to the number of cores.
+_TASK_COUNTS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+)
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session for the library. Calling it again is harmless."""
     for key, value in _REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    for key, value in _DEFAULT_SETTINGS.items():
+    defaults = dict(_DEFAULT_SETTINGS)
+    if _is_local(spark):
+        defaults |= dict.fromkeys(_TASK_COUNTS, str(spark.sparkContext.defaultParallelism))
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     register_sql_functions(spark)
@@ -67,7 +80,7 @@ def scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise LakeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="lakelayers-"))
         shared = context.getCheckpointDir()
@@ -82,3 +95,7 @@ def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     folder = folder or scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from lakelayers.errors import LakeError
 from lakelayers.functions.schemas import quoted
 
 # Table properties.
 GENERATION = "lakelayers.generation"
 PARTITION_BY = "lakelayers.partition_by"
 
-# A partition expression is SQL over the table's key that gives a non-null integer or date.
+# A table that is upserted needs a partition expression: SQL over its key that gives a non-null
+# integer or date. A table without one is only appended to.
+ONE_PARTITION = "0"
 BY_WINDOW_DATE = "to_date(`window`.start)"
 
 DEFAULT_BUCKETS = 16
@@ -30,6 +33,8 @@ def buckets_for(table_bytes: int) -> int:
 
 def by_key_hash(keys: Sequence[str], buckets: int) -> str:
     """A partition expression that spreads keys evenly over a fixed number of buckets."""
+    if not keys or buckets == 1:
+        return ONE_PARTITION
     return f"pmod(xxhash64({', '.join(map(quoted, keys))}), {buckets})"
 
 
@@ -120,10 +125,15 @@ class Table(ABC):
     def identity(self) -> str:
         return f"table {self.name}, generation {self.generation()}"
 
-    def _partition_by(self) -> str | None:
-        return self.properties().get(PARTITION_BY)
+    def _partition_by(self) -> str:
+        if partition_by := self.properties().get(PARTITION_BY):
+            return partition_by
+        raise LakeError(f"{self.name} has no partitions, and can only be appended to")
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` fall in: one value per day or bucket, however many rows."""
-        partitions = rows.selectExpr(f"string({self._partition_by()})").distinct()
+        partition_by = self._partition_by()
+        if partition_by == ONE_PARTITION:
+            return [ONE_PARTITION]
+        partitions = rows.selectExpr(f"string({partition_by})").distinct()
         return [partition for (partition,) in partitions.collect()]

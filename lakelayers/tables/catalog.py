@@ -49,10 +49,8 @@ class CatalogTable(Table):
         return self._spark.readStream.options(**self._stream_options).table(self._sql_name)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        partition_by = self._partition_by()
-        if not partition_by:
-            return self.read()
-        return self.read().where(F.expr(f"string({partition_by})").isin(self._partitions_of(rows)))
+        partition = F.expr(f"string({self._partition_by()})")
+        return self.read().where(partition.isin(self._partitions_of(rows)))
 
     def alter(self, schema: StructType, properties: Mapping[str, str]) -> None:
         if added := ", ".join(_added_columns(self.schema(), schema)):

@@ -72,7 +72,7 @@ class ParquetTable(Table):
         return writer.format("parquet").start(self.folder.path)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall in; an unpartitioned table is one partition."""
+        """Replace the partitions that `rows` fall in, and no others."""
         _write(rows, self.folder, self._partition_by())
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -119,8 +119,6 @@ class ParquetTable(Table):
         return self._spark.read.schema(self.schema()).parquet(*map(str, folders))
 
     def _stored_partitions_of(self, rows: DataFrame) -> list[Location]:
-        if not self._partition_by():
-            return [self.folder]
         return self._stored_partitions(self._partitions_of(rows))
 
     def _stored_partitions(self, values: Sequence[object]) -> list[Location]:
@@ -134,10 +132,10 @@ class ParquetTable(Table):
 
 
 def _write(rows: DataFrame, folder: Location, partition_by: str | None) -> None:
-    if partition_by:
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        placed = rows.withColumn(_PARTITION, F.expr(partition_by)).hint("rebalance", _PARTITION)
-        writer = placed.write.partitionBy(_PARTITION).option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = rows.write
+    if partition_by is None:
+        rows.write.mode("append").parquet(folder.path)
+        return
+    # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    placed = rows.withColumn(_PARTITION, F.expr(partition_by)).hint("rebalance", _PARTITION)
+    writer = placed.write.partitionBy(_PARTITION).option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(folder.path)
