@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterator
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -40,18 +41,14 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
-    def names(self) -> list[str]:
+    def names(self) -> Iterator[str]:
         """The names directly inside this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+        if self.exists():
+            yield from (status.getPath().getName() for status in self._fs.listStatus(self._path))
 
     def has_data(self) -> bool:
         """Whether this folder holds anything besides the names that Spark's readers skip."""
-        if not self.exists():
-            return False
-        entries = self._fs.listStatus(self._path)
-        return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
+        return any(not name.startswith(("_", ".")) for name in self.names())
 
     def size(self) -> int:
         """Total bytes at or below this path."""
@@ -75,6 +72,10 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
+        if self.exists() or not self._fs.rename(draft._path, self._path):
+            self._replace_with(draft)
+
+    def _replace_with(self, draft: Location) -> None:
         rename_option = self._hadoop_class("Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename_option, 1)
         options[0] = rename_option.OVERWRITE

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lakelayers.functions.schemas import column
 from lakelayers.operators.merge import latest_per_key
-from lakelayers.tables.base import DEFAULT_BUCKETS, Table, by_key_hash
+from lakelayers.tables.base import Table
+from lakelayers.tables.partitioning import DEFAULT_BUCKETS, by_key_hash
 
 
 def merge_snapshot(

@@ -1,36 +1,46 @@
-"""Request many URLs at once, with retries or by following their pages."""
+"""Request many URLs at once, and request again what fails."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import count
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakelayers.ingestion.transports import NO_ANSWER, OK, REQUEST, Transport
-from lakelayers.operators.merge import latest_per_key, look_up
-from lakelayers.session import materialize, scratch_folder
+from lakelayers.ingestion.transports import INVALID, NO_ANSWER, OK, REQUEST, Transport
+from lakelayers.operators.merge import latest_per_key
+
+_ASSESSMENT = ("status", "records", "elapsed_ms", "next_url")
 
 
 @dataclass(frozen=True)
 class Answers:
-    """The final answer per `url` and `run_date`, with the number of `attempts` it took.
+    """What a set of requests got. Bodies are kept apart, so that deciding what lands moves none.
 
-    A request without a row got no answer in its `last_attempt`.
+    Attributes:
+        rows: The final answer per `url` and `run_date`, with the number of `attempts` it took.
+        bodies: Each `body` with its `page_no`, under the columns that identify its answer.
+        last_attempt: The attempt in which a request without a row last went unanswered.
     """
 
     rows: DataFrame
+    bodies: DataFrame
     last_attempt: int
 
     def attach(self, requests: DataFrame) -> DataFrame:
         """The requests with their answers' columns. One without a `url` is "invalid"."""
-        unsent = F.col("url").isNull()
+        unsent = F.isnull("url")
         attempts = F.when(unsent, 0).otherwise(F.coalesce("attempts", F.lit(self.last_attempt)))
-        status = F.when(unsent, "invalid").otherwise(F.coalesce("status", F.lit(NO_ANSWER)))
+        status = F.when(unsent, INVALID).otherwise(F.coalesce("status", F.lit(NO_ANSWER)))
         answered = requests.join(self.rows, list(REQUEST), "left")
         return answered.withColumns({"attempts": attempts, "status": status})
 
+    def attach_bodies(self, answered: DataFrame, how: str = "inner") -> DataFrame:
+        """Rows from `attach`, once per page, with its `page_no` and `body`."""
+        key = [name for name in self.bodies.columns if name not in ("page_no", "body")]
+        return answered.join(self.bodies, key, how)
+
 
 def fetch(
     requests: DataFrame, transport: Transport, retries: int = 0, first_attempt: int = 1
@@ -39,68 +49,26 @@ def fetch(
     if retries < 0:
         raise ValueError("retries cannot be negative")
     last_attempt = first_attempt + retries
-    succeeded = F.col("status") == OK
-
-    def ask(pending: DataFrame, attempt: int) -> DataFrame:
-        return transport.answer(pending, attempt).withColumn("attempts", F.lit(attempt))
-
-    answers = ask(requests, first_attempt)
-    for attempt in range(first_attempt + 1, last_attempt + 1):
-        successes = answers.where(succeeded)
-        pending = requests.join(successes, list(REQUEST), "left_anti")
-        answers = successes.unionByName(ask(pending, attempt))
-    if retries:
-        # A recording may also hold attempts that were not needed, so the earliest one counts.
-        ranked = answers.withColumn("earliness", -F.col("attempts"))
-        answers = latest_per_key(ranked, REQUEST, ["earliness"]).drop("earliness").hint("rebalance")
-    return Answers(answers, last_attempt)
 
-
-def fetch_pages(requests: DataFrame, transport: Transport, retries: int = 0) -> DataFrame:
-    """Follow the next links from each distinct request, however many pages there are.
-
-    One row per page requested: `listing_url`, `page_no`, its `url` and its answer. The last page
-    of a listing has a `stop_reason`: "end", "loop" (the link leads back) or "failed".
-
-    All listings advance together, one page per step, and each step is written out so that a lost
-    executor never causes earlier pages to be requested again.
-    """
-    spark = requests.sparkSession
-    folder = scratch_folder(spark, "pages")
-    next_url = F.col("next_url")
-    stop_reason = (
-        F.when(F.col("status") != OK, "failed")
-        .when(next_url.isNull(), "end")
-        .when(F.array_contains("visited", next_url), "loop")
-    )
-    goes_on = F.col("stop_reason").isNull()
-
-    starts = requests.where(F.col("url").isNotNull()).select(*REQUEST).distinct()
-    pending = starts.select("*", F.col("url").alias("listing_url"), F.array("url").alias("visited"))
-    for page_no in count(1):
-        answered = fetch(pending, transport, retries).attach(pending)
-        step = Observation()
-        pages = answered.withColumn("stop_reason", stop_reason)
-        pages = pages.observe(step, F.count_if(goes_on).alias("unfinished"))
-        pages = materialize(pages, folder / f"page_no={page_no}")
-        if not step.get["unfinished"]:
-            break
-        pending = pages.where(goes_on).select(
-            next_url.alias("url"),
-            "run_date",
-            "listing_url",
-            F.array_append("visited", next_url).alias("visited"),
-        )
-    schema = f"{pages.drop('visited').schema.toDDL()}, page_no INT"
-    return spark.read.schema(schema).parquet(folder.path)
-
-
-def summarize_listings(requests: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each request with its successful `pages`, their `records`, `stop_reason` and `last_url`."""
-    listings = pages.groupBy(F.col("listing_url").alias("url"), "run_date").agg(
-        F.count_if(F.col("status") == OK).cast("int").alias("pages"),
-        F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
-        F.max("stop_reason").alias("stop_reason"),
-        F.max_by("url", "page_no").alias("last_url"),
-    )
-    return look_up(requests.where(F.col("url").isNotNull()), listings, REQUEST)
+    tries: list[DataFrame] = []
+    pending = requests
+    for attempt in range(first_attempt, last_attempt + 1):
+        if tries:
+            successes = tries[-1].where(F.col("status") == OK)
+            pending = pending.join(successes, list(REQUEST), "left_anti")
+        tries.append(transport.answer(pending, attempt).withColumn("attempts", F.lit(attempt)))
+
+    answers = reduce(DataFrame.unionByName, tries)
+    rows = answers.select(*REQUEST, "attempts", *_ASSESSMENT)
+    bodies = answers.drop(*_ASSESSMENT).withColumn("page_no", F.lit(1))
+    return Answers(_final_answers(rows, last_attempt) if retries else rows, bodies, last_attempt)
+
+
+def _final_answers(answers: DataFrame, last_attempt: int) -> DataFrame:
+    """Each request's first success, or else its answer to the last attempt."""
+    succeeded, attempts = F.col("status") == OK, F.col("attempts")
+    preference = F.struct(succeeded, F.when(succeeded, -attempts).otherwise(attempts))
+    best = latest_per_key(answers.withColumn("preference", preference), REQUEST, ["preference"])
+    final = best.where(succeeded | (attempts == last_attempt)).drop("preference")
+    # As in `look_up`, this lets Spark split a URL that many requests share.
+    return final.hint("rebalance")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import re
 import time
-from http.client import HTTPException
+from http.client import HTTPException, HTTPResponse
 from typing import NamedTuple
 from urllib import request
 from urllib.error import HTTPError
 from urllib.parse import urljoin
 
+_BOM = "\N{BYTE ORDER MARK}"
 _CHUNK_BYTES = 1 << 16
 _NEXT_LINK = re.compile(r'<([^>]*)>[^<]*;\s*rel="?next\b', re.IGNORECASE)
 
@@ -65,13 +66,13 @@ def web_opener(*extra_handlers: request.BaseHandler) -> request.OpenerDirector:
     return opener
 
 
-def _read_text(reply, deadline: float) -> str | None:
+def _read_text(reply: HTTPResponse, deadline: float) -> str | None:
     content = bytearray()
     while chunk := reply.read1(_CHUNK_BYTES):
         content += chunk
         if time.monotonic() > deadline:
             return None
     try:
-        return content.decode(reply.headers.get_content_charset("utf-8")).removeprefix("﻿")
+        return content.decode(reply.headers.get_content_charset("utf-8")).removeprefix(_BOM)
     except (UnicodeDecodeError, LookupError):
         return None

@@ -114,7 +114,4 @@ def _own_problems() -> Column:
 
 
 def _all_filled(*names: str) -> Column:
-    filled = F.lit(True)
-    for name in names:
-        filled &= F.col(name).isNotNull() & (F.col(name) != "")
-    return filled
+    return F.expr(" AND ".join(f"{name} IS NOT NULL AND {name} != ''" for name in names))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakelayers.errors import LakeError
 from lakelayers.ingestion.fetch import Answers, fetch
 from lakelayers.ingestion.manifests import is_complete
-from lakelayers.ingestion.transports import OK, REQUEST, Transport
+from lakelayers.ingestion.paging import fetch_listings
+from lakelayers.ingestion.transports import INVALID, OK, Transport
 from lakelayers.operators.merge import latest_per_key
 from lakelayers.session import cached, materialize
 from lakelayers.sources.landing import DESTINATION, LandingZone
@@ -25,7 +26,8 @@ def plan_requests(entries: DataFrame, *run_dates: date) -> DataFrame:
     """One request per manifest entry and run date. An incomplete entry has no `url`."""
     url = F.when(is_complete(), F.concat("base_url", "relative_url"))
     # A single date stays a constant, which lets Spark skip a recording's other dates.
-    run_date = F.lit(*run_dates) if len(run_dates) == 1 else F.explode(F.lit(list(run_dates)))
+    first, *others = sorted(set(run_dates))
+    run_date = F.explode(F.lit([first, *others])) if others else F.lit(first)
     return entries.withColumn("url", url).withColumn("run_date", run_date).select(*_REQUEST_COLUMNS)
 
 
@@ -36,13 +38,13 @@ def statuses(requests: DataFrame, answers: Answers) -> DataFrame:
 
 def source_health(outcomes: DataFrame) -> DataFrame:
     """Entries by outcome, records and response times, per source and run date of `statuses`."""
-    status = F.col("status")
-    elapsed = F.when(status == OK, F.col("elapsed_ms"))
+    succeeded = F.col("status") == OK
+    elapsed = F.when(succeeded, F.col("elapsed_ms"))
     return outcomes.groupBy("source_name", "run_date").agg(
         F.count("*").alias("entries"),
-        F.count_if(status == "invalid").alias("invalid"),
-        F.count_if(status == OK).alias("succeeded"),
-        F.count_if(~status.isin(OK, "invalid")).alias("failed"),
+        F.count_if(F.col("status") == INVALID).alias("invalid"),
+        F.count_if(succeeded).alias("succeeded"),
+        F.count_if(_has_failed()).alias("failed"),
         F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
         F.avg(elapsed).alias("avg_elapsed_ms"),
         F.max(elapsed).alias("max_elapsed_ms"),
@@ -55,46 +57,59 @@ class Ingestion:
 
     A failed entry lands nothing, leaves its destination as it was and stops no other. Of the
     successful entries that share a destination, the one with the highest `entry_no` lands.
-    Outcomes go to `status_table`, if there is one, but only after the files have landed.
+
+    Attributes:
+        status_table: Gets each entry's outcome, but only after the files have landed.
+        retries: How many more times a failed request is sent within one run.
+        follow_pages: Land a listing's pages together, and none of them if one fails.
     """
 
     transport: Transport
     zone: LandingZone
     status_table: ParquetTable | None = None
     retries: int = 0
+    follow_pages: bool = False
+
+    def run(self, entries: DataFrame, run_date: date, *more_dates: date) -> None:
+        """Request every complete entry. Running a date again replaces that date's outcomes.
 
-    def run(self, entries: DataFrame, run_date: date) -> None:
-        """Request every complete entry. Running a date again replaces that date's outcomes."""
-        requests = plan_requests(entries, run_date)
-        answers = fetch(requests, self.transport, self.retries)
+        Several dates take one pass, and end as if they had been run in order.
+        """
+        requests = plan_requests(entries, run_date, *more_dates)
+        answers = self._fetch(requests, first_attempt=1)
         outcomes = statuses(requests, answers)
         if self.status_table is None:
-            self._land(_holders(outcomes), answers)
+            self.zone.land(answers.attach_bodies(self._holders(outcomes)))
             return
         with cached(outcomes):
-            self._land(_holders(outcomes), answers)
+            self.zone.land(answers.attach_bodies(self._holders(outcomes)))
             self._record(outcomes)
 
     def restart(self, run_date: date) -> None:
         """Request only the entries that the status table lists as failed on that date."""
         if self.status_table is None or not self.status_table.exists():
             raise LakeError("a restart needs the status table of the run before it")
-        stored = self.status_table.read_partition(run_date)
-        has_failed = ~F.col("status").isin(OK, "invalid")
-        (attempts_so_far,) = stored.where(has_failed).select(F.max("attempts")).first()
+        stored, has_failed = self.status_table.read_partition(run_date), _has_failed()
+        failed = stored.where(has_failed)
+        (attempts_so_far,) = failed.select(F.max("attempts")).first()
         if attempts_so_far is None:
             return
 
-        requests = stored.where(has_failed).select(*_REQUEST_COLUMNS)
-        requests = requests.withColumn("run_date", F.lit(run_date))
-        answers = fetch(requests, self.transport, self.retries, attempts_so_far + 1)
+        requests = failed.select(*_REQUEST_COLUMNS).withColumn("run_date", F.lit(run_date))
+        answers = self._fetch(requests, attempts_so_far + 1)
         outcomes = materialize(stored.where(~has_failed).unionByName(statuses(requests, answers)))
-        self._land(_holders(outcomes).where(F.col("attempts") > attempts_so_far), answers)
+        recovered = self._holders(outcomes).where(F.col("attempts") > attempts_so_far)
+        self.zone.land(answers.attach_bodies(recovered))
         self._record(outcomes)
 
-    def _land(self, holders: DataFrame, answers: Answers) -> None:
-        # Bodies join last, so that they are shuffled once and only for the entries that land.
-        self.zone.land(holders.join(answers.rows.select(*REQUEST, "body"), list(REQUEST)))
+    def _fetch(self, requests: DataFrame, first_attempt: int) -> Answers:
+        request_all = fetch_listings if self.follow_pages else fetch
+        return request_all(requests, self.transport, self.retries, first_attempt)
+
+    def _holders(self, outcomes: DataFrame) -> DataFrame:
+        """The outcome whose response belongs in each file."""
+        successes = outcomes.where(F.col("status") == OK)
+        return latest_per_key(successes, self.zone.file_key, ["run_date", "entry_no"])
 
     def _record(self, outcomes: DataFrame) -> None:
         if self.status_table.exists():
@@ -103,6 +118,5 @@ class Ingestion:
             self.status_table.create(outcomes, partition_by="run_date")
 
 
-def _holders(outcomes: DataFrame) -> DataFrame:
-    """The entry whose response belongs at each destination."""
-    return latest_per_key(outcomes.where(F.col("status") == OK), DESTINATION, ["entry_no"])
+def _has_failed() -> Column:
+    return ~F.col("status").isin(OK, INVALID)

@@ -19,6 +19,8 @@ from lakelayers.session import materialize
 
 OK = "ok"
 NO_ANSWER = "no_answer"
+INVALID = "invalid"
+
 REQUEST = ("url", "run_date")
 DEFAULT_TIMEOUT_SECONDS = 100.0
 
@@ -34,6 +36,8 @@ _RESPONSE_SCHEMA = (
 
 
 class Transport(Protocol):
+    """Where answers come from."""
+
     def answer(self, requests: DataFrame, attempt: int) -> DataFrame:
         """The answers to each `url` and `run_date` in `requests`, as `assess` returns them.
 
@@ -54,24 +58,27 @@ def assess(responses: DataFrame, timeout_seconds: float) -> DataFrame:
         .when(F.col("elapsed_ms") > timeout_seconds * 1000, "timeout")
         .when(~status_code.between(200, 299), "http_error")
     )
-    records = F.when(fault.isNull(), record_count(F.col("body")))
-    # The generator keeps later filters on the status from parsing the body again.
-    counted = responses.withColumn("records", F.explode(F.array(records)))
-    status = F.coalesce(fault, F.when(F.col("records").isNull(), "bad_body").otherwise(OK))
-    return counted.select(
-        *REQUEST, status.alias("status"), "records", "elapsed_ms", "next_url", "body"
-    )
+    counted = responses.withColumn("records", F.when(fault.isNull(), record_count(F.col("body"))))
+    status = F.coalesce(fault, F.when(F.isnull("records"), "bad_body").otherwise(OK))
+    return counted.withColumn("status", status).drop("status_code")
 
 
 @dataclass(frozen=True)
 class RecordedTransport:
-    """Replays a table of responses by `url`, `run_date` and `attempt`."""
+    """Replays assessed `answers` by `url`, `run_date` and `attempt`."""
 
-    responses: DataFrame
-    timeout_seconds: float = DEFAULT_TIMEOUT_SECONDS
+    answers: DataFrame
+
+    @classmethod
+    def of(
+        cls, responses: DataFrame, timeout_seconds: float = DEFAULT_TIMEOUT_SECONDS
+    ) -> RecordedTransport:
+        """From raw responses, with `status_code`, `elapsed_ms`, `body` and `next_url`."""
+        return cls(assess(responses, timeout_seconds))
 
     def answer(self, requests: DataFrame, attempt: int) -> DataFrame:
-        return assess(self.responses.where(F.col("attempt") == attempt), self.timeout_seconds)
+        """All answers of that attempt: picking out the requested ones would shuffle the bodies."""
+        return self.answers.where(F.col("attempt") == attempt).drop("attempt")
 
 
 @dataclass(frozen=True)
@@ -99,6 +106,7 @@ class HttpTransport:
         tasks = self.parallel_requests or requests.sparkSession.sparkContext.defaultParallelism
         sender = _sender(self.send, self.timeout_seconds, self.request_interval_seconds)
         responses = distinct.repartition(tasks, "url").mapInArrow(sender, _RESPONSE_SCHEMA)
+        # Stored, so that losing an executor later never causes a request to be sent again.
         return materialize(assess(responses, self.timeout_seconds))
 
 

@@ -16,7 +16,7 @@ from lakelayers.operators.audits import (
 from lakelayers.operators.decode import decode_messages
 from lakelayers.plans.batch import evaluate
 from lakelayers.streaming.sinks import start_upsert
-from lakelayers.tables.base import ONE_PARTITION
+from lakelayers.tables.partitioning import ONE_PARTITION
 
 
 def topic_partition_progress(spark: SparkSession, data_dir: str) -> DataFrame:

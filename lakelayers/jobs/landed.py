@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakelayers.ingestion.directory import merge_snapshot
 from lakelayers.ingestion.runs import Ingestion
-from lakelayers.jobs.rest import RUN_DATES, deployed_entries, land_every_date, recorded_network
+from lakelayers.jobs.rest import RUN_DATES, deployed_entries, recorded_network
 from lakelayers.jobs.sandbox import Sandbox, shipped
 from lakelayers.operators.profiles import field_profile, propose_schemas
 from lakelayers.plans.batch import backfill
@@ -22,8 +22,7 @@ def api_hourly_distance_product(spark: SparkSession, data_dir: str) -> DataFrame
     """The mean trip distance by hour of day, from endpoint through bronze and silver to gold."""
     lake, product = Sandbox(spark, data_dir), shipped("hourly_distance")
     ingestion, entries = _ingestion_for(lake, product.source)
-    for run_date in RUN_DATES:
-        ingestion.run(entries, run_date)
+    ingestion.run(entries, *RUN_DATES)
     refresh(product, lake)
     return lake.read(product.gold.table)
 
@@ -87,5 +86,7 @@ def _land_day_by_day(lake: Sandbox, source: Source) -> Iterator[date]:
 
 def _all_records(lake: Sandbox) -> DataFrame:
     """Every landed record of every date. Its feed is the first folder of its destination."""
-    records = land_every_date(lake, dated=True).feed().read()
+    ingestion = Ingestion(recorded_network(lake), lake.landing_zone(dated=True))
+    ingestion.run(deployed_entries(lake), *RUN_DATES)
+    records = ingestion.zone.feed().read()
     return records.select(F.substring_index("path", "/", 1).alias("feed"), "record")

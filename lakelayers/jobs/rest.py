@@ -2,58 +2,60 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelayers.functions.sql import date_path
-from lakelayers.ingestion.fetch import fetch, fetch_pages, summarize_listings
+from lakelayers.ingestion.fetch import fetch
 from lakelayers.ingestion.manifests import flatten_entries, is_complete, validate_manifests
+from lakelayers.ingestion.paging import fetch_pages, summarize_listings
 from lakelayers.ingestion.runs import Ingestion, plan_requests, source_health, statuses
 from lakelayers.ingestion.transports import OK, RecordedTransport
 from lakelayers.jobs.sandbox import Sandbox
 from lakelayers.session import materialize
-from lakelayers.sources.landing import LandingZone
 
 RUN_DATES = APRIL_30, MAY_1, MAY_2 = date(2024, 4, 30), date(2024, 5, 1), date(2024, 5, 2)
 
 
 def deployed_entries(lake: Sandbox) -> DataFrame:
+    """The entries of the deployed manifest."""
     return flatten_entries(lake.recorded("api_endpoints").read())
 
 
 def recorded_network(lake: Sandbox) -> RecordedTransport:
+    """Answers requests as the endpoints did on the `RUN_DATES`."""
     responses = lake.recorded("api_responses").read()
-    return RecordedTransport(responses.where(F.col("run_date").isin(*RUN_DATES)))
+    return RecordedTransport.of(responses.where(F.col("run_date").isin(*RUN_DATES)))
 
 
-def land_every_date(lake: Sandbox, dated: bool) -> LandingZone:
-    ingestion = Ingestion(recorded_network(lake), lake.landing_zone(dated))
+def api_landing_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whose response each destination holds after three daily runs under fixed file names.
+
+    A success replaces the file, even if it has no records. A failure leaves the last good one.
+    """
+    lake = Sandbox(spark, data_dir)
+    ingestion = Ingestion(recorded_network(lake), lake.landing_zone())
     entries = deployed_entries(lake)
     for run_date in RUN_DATES:
         ingestion.run(entries, run_date)
-    return ingestion.zone
-
-
-def api_landing_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whose response each destination holds after three daily runs under fixed file names."""
-    landed = land_every_date(Sandbox(spark, data_dir), dated=False).contents()
-    return landed.select("path", "file_name", "run_date", "entry_no", "records")
+    return ingestion.zone.contents().select("path", "file_name", "run_date", "entry_no", "records")
 
 
 def api_dated_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each of three daily runs landed under its own year, month and day."""
-    landed = land_every_date(Sandbox(spark, data_dir), dated=True).contents()
+    """What each of three daily runs landed under its own year, month and day, as history."""
+    lake = Sandbox(spark, data_dir)
+    ingestion = Ingestion(recorded_network(lake), lake.landing_zone(dated=True))
+    ingestion.run(deployed_entries(lake), *RUN_DATES)
     landing_path = F.concat_ws("/", "path", date_path(F.col("run_date")), "file_name")
-    return landed.select(
+    return ingestion.zone.contents().select(
         "run_date", "path", "file_name", landing_path.alias("landing_path"), "entry_no", "records"
     )
 
 
 def api_fetch_retries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid entry's outcome per day, when a failed request is retried twice."""
+    """Each valid entry's outcome per day with two retries, which ride out passing faults."""
     lake = Sandbox(spark, data_dir)
     requests = plan_requests(deployed_entries(lake).where(is_complete()), *RUN_DATES)
     outcomes = statuses(requests, fetch(requests, recorded_network(lake), retries=2))
@@ -61,24 +63,27 @@ def api_fetch_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def api_failed_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid entry's outcome after a run and a restart that requests only its failures."""
+    """Each valid entry's outcome after a run and a restart that requests only its failures.
+
+    `holds_destination` is read from the landed files, not inferred from the statuses.
+    """
     lake = Sandbox(spark, data_dir)
     ingestion = Ingestion(recorded_network(lake), lake.landing_zone(), lake.status_table())
     ingestion.run(deployed_entries(lake), MAY_2)
     ingestion.restart(MAY_2)
 
-    valid = ingestion.status_table.read().where(F.col("url").isNotNull())
+    valid = ingestion.status_table.read().where(F.isnotnull("url"))
     holders = ingestion.zone.contents().select("entry_no", F.lit(True).alias("has_landed"))
     return valid.join(holders, "entry_no", "left").select(
         "entry_no",
         F.col("attempts").alias("requests"),
         F.when(F.col("status") == OK, F.col("attempts")).alias("succeeded_in"),
-        F.col("has_landed").isNotNull().alias("holds_destination"),
+        F.isnotnull("has_landed").alias("holds_destination"),
     )
 
 
 def api_source_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Successes, failures, volume and response times per source and day."""
+    """Successes, failures, volume and response times per source and day, for monitoring."""
     lake = Sandbox(spark, data_dir)
     requests = plan_requests(deployed_entries(lake), *RUN_DATES)
     return source_health(statuses(requests, fetch(requests, recorded_network(lake))))
@@ -88,21 +93,28 @@ def api_paged_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pages and records each valid entry's listing has, and why it stops."""
     lake = Sandbox(spark, data_dir)
     requests = plan_requests(deployed_entries(lake), MAY_1).select("entry_no", "url", "run_date")
-    answers = recorded_network(lake).answer(requests, attempt=1).where(F.col("run_date") == MAY_1)
-    pages = fetch_pages(requests, _KnownAnswers(materialize(answers.drop("body"))))
-    return summarize_listings(requests, pages).drop("url", "run_date")
+    network = RecordedTransport(materialize(_first_answers(lake, MAY_1).drop("body")))
+    return summarize_listings(requests, fetch_pages(requests, network)).drop("url", "run_date")
 
 
-def manifest_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is wrong with the proposed manifests, before they are deployed."""
-    return validate_manifests(Sandbox(spark, data_dir).recorded("manifest_files").read())
+def api_paged_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each destination holds when whole listings land, rather than their first pages.
 
+    A listing with a failed page does not land, so that no reader takes a part for the whole.
+    """
+    lake = Sandbox(spark, data_dir)
+    network = RecordedTransport(materialize(_first_answers(lake, MAY_1)))
+    ingestion = Ingestion(network, lake.landing_zone(), follow_pages=True)
+    ingestion.run(deployed_entries(lake), MAY_1)
+    return ingestion.zone.contents().select("path", "file_name", "entry_no", "records")
 
-@dataclass(frozen=True)
-class _KnownAnswers:
-    """A recording that is assessed once, rather than scanned and parsed for every page."""
 
-    answers: DataFrame
+def manifest_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The proposed entries that cannot be fetched, leave their folder or overwrite each other."""
+    return validate_manifests(Sandbox(spark, data_dir).recorded("manifest_files").read())
+
 
-    def answer(self, requests: DataFrame, attempt: int) -> DataFrame:
-        return self.answers
+def _first_answers(lake: Sandbox, run_date: date) -> DataFrame:
+    """One day's answers without retries. Paging consults them per page, so it pays to store them."""
+    is_first = (F.col("run_date") == run_date) & (F.col("attempt") == 1)
+    return recorded_network(lake).answers.where(is_first)

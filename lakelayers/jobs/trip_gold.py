@@ -19,7 +19,7 @@ from lakelayers.operators.aggregate import Aggregation, TimeWindow, aggregate
 from lakelayers.operators.merge import latest_per_key, preview_merge
 from lakelayers.plans.batch import evaluate
 from lakelayers.streaming.refresh import refresh
-from lakelayers.tables.base import buckets_for, by_key_hash
+from lakelayers.tables.partitioning import buckets_for, by_key_hash
 
 
 def taxi_gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

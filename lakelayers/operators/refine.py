@@ -5,6 +5,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Iterable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,23 +13,38 @@ from pyspark.sql import functions as F
 from lakelayers.errors import DefinitionError
 
 
+class Assignment(NamedTuple):
+    """An expression, and the column that it sets."""
+
+    sql: str
+    column: str
+
+
 def apply_expressions(rows: DataFrame, expressions: Iterable[str]) -> DataFrame:
     """Apply `<sql> AS <name>` expressions in order, each seeing the results before it.
 
     An existing name is replaced in place, and a new one is appended.
     """
-    for sql in expressions:
-        rows = rows.withColumn(_column_name(rows, sql), F.expr(sql))
-    return rows
+    return assign(rows, resolve_expressions(rows, expressions))
 
 
-def assigned_columns(rows: DataFrame, expressions: Iterable[str]) -> list[str]:
-    """The column that each expression would set in `apply_expressions`."""
-    names = []
+def resolve_expressions(rows: DataFrame, expressions: Iterable[str]) -> list[Assignment]:
+    """Find the column that each expression sets. Spark reads the alias, so any spelling works."""
+    assignments: list[Assignment] = []
     for sql in expressions:
-        names.append(_column_name(rows, sql))
-        rows = rows.withColumn(names[-1], F.expr(sql))
-    return names
+        rows = assign(rows, assignments[-1:])
+        names = rows.selectExpr(sql).columns
+        if len(names) != 1:
+            raise DefinitionError(f"{sql!r} must give exactly one column, but gives {names}")
+        assignments.append(Assignment(sql, names[0]))
+    return assignments
+
+
+def assign(rows: DataFrame, assignments: Iterable[Assignment]) -> DataFrame:
+    """Like `apply_expressions`, for expressions that are already resolved."""
+    for sql, name in assignments:
+        rows = rows.withColumn(name, F.expr(sql))
+    return rows
 
 
 def keep_passing(rows: DataFrame, predicates: Iterable[str]) -> DataFrame:
@@ -43,10 +59,3 @@ def keep_failing(rows: DataFrame, predicates: Iterable[str]) -> DataFrame:
 
 def _all_of(predicates: Iterable[str]) -> Column:
     return reduce(operator.and_, map(F.expr, predicates), F.lit(True))
-
-
-def _column_name(rows: DataFrame, sql: str) -> str:
-    names = rows.selectExpr(sql).columns
-    if len(names) != 1:
-        raise DefinitionError(f"{sql!r} must give exactly one column, but gives {names}")
-    return names[0]

@@ -12,7 +12,7 @@ import yaml
 from lakelayers.errors import DefinitionError, ProductNotFoundError
 from lakelayers.operators.aggregate import Aggregation, TimeWindow
 from lakelayers.plans.product import Bronze, Gold, Product, Rejects, Rollup, Silver, Source, TopList
-from lakelayers.tables.base import DEFAULT_BUCKETS
+from lakelayers.tables.partitioning import DEFAULT_BUCKETS, DEFAULT_PERIOD
 
 SUFFIX = ".yml"
 
@@ -177,6 +177,7 @@ def _gold(section: _Section, default_table: str) -> Gold:
         table=section.optional("table", str) or default_table,
         checkpoint_path=section.optional("checkpoint_path", str),
         aggregation=section.child("aggregation", _aggregation),
+        partition_period=section.optional("partition_period", str, DEFAULT_PERIOD),
         buckets=section.positive("buckets", DEFAULT_BUCKETS),
         change_log_table=section.optional("change_log_table", str),
         rollup=section.optional_child("rollup", _rollup),

@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakelayers.functions.schemas import column
-from lakelayers.operators.aggregate import Aggregation, aggregate
-from lakelayers.tables.base import BY_WINDOW_DATE, ONE_PARTITION, Table, by_key_hash
+from lakelayers.operators.aggregate import aggregate
+from lakelayers.plans.product import Gold
+from lakelayers.tables.base import Table
+from lakelayers.tables.partitioning import ONE_PARTITION, is_by_window
 
 
 class Follower(ABC):
+    """A table that is derived from gold. It is created and reset together with gold."""
+
     table: Table
     schema: StructType
     partition_by: str = ONE_PARTITION
@@ -52,23 +56,22 @@ class RollupTable(Follower):
     without ever holding a group's values in one place.
     """
 
-    def __init__(
-        self, table: Table, gold_sample: DataFrame, aggregation: Aggregation, buckets: int
-    ):
-        sample = aggregate(gold_sample, aggregation)
+    def __init__(self, table: Table, gold_sample: DataFrame, gold: Gold):
+        self._aggregation = gold.rollup.aggregation
+        # A row's measures change, so grouping by one would leave outdated groups behind.
+        gold_keys = gold_sample.select(*map(column, gold.aggregation.key_columns(gold_sample)))
+        gold_keys.selectExpr(*self._aggregation.group_by)
+
+        sample = aggregate(gold_sample, self._aggregation)
+        self._keys = self._aggregation.key_columns(sample)
         self.table = table
         self.schema = sample.schema
-        self._aggregation = aggregation
-        self._keys = aggregation.key_columns(sample)
-        self._keeps_window = "window" in aggregation.group_by
-        if self._keeps_window:
-            self.partition_by = BY_WINDOW_DATE
-        else:
-            self.partition_by = by_key_hash(self._keys, buckets)
+        self.partition_by = gold.partition_by(self._keys)
 
     def update(self, gold: Table, changes: DataFrame, batch_id: int) -> None:
-        # A group that keeps gold's window lies within one date, so other dates cannot change.
-        detail = gold.read_partitions_of(changes) if self._keeps_window else gold.read()
+        # A group that keeps gold's window lies within one partition, so no others can change.
+        keeps_window = is_by_window(self.partition_by) and self._aggregation.window is None
+        detail = gold.read_partitions_of(changes) if keeps_window else gold.read()
         self.table.upsert(aggregate(detail, self._aggregation), self._keys)
 
 

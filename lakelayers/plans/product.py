@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql.types import StructType
@@ -10,7 +11,13 @@ from pyspark.sql.types import StructType
 from lakelayers.errors import DefinitionError
 from lakelayers.functions.schemas import nullable
 from lakelayers.operators.aggregate import Aggregation
-from lakelayers.tables.base import DEFAULT_BUCKETS
+from lakelayers.tables.partitioning import (
+    DEFAULT_BUCKETS,
+    DEFAULT_PERIOD,
+    PERIODS,
+    by_key_hash,
+    by_window_start,
+)
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -54,6 +61,14 @@ class Layer:
 
 @dataclass(frozen=True, kw_only=True)
 class Bronze(Layer):
+    """One decoded row per message or landed record.
+
+    Attributes:
+        schema_string: The fields to decode, as DDL.
+        keep_envelope: Also keep where each row came from, and a message's original bytes.
+        quarantine_table: Where to copy the messages that lose data when decoded.
+    """
+
     schema_string: str
     keep_envelope: bool = False
     quarantine_table: str | None = None
@@ -76,6 +91,8 @@ class Rejects:
 
 @dataclass(frozen=True, kw_only=True)
 class Silver(Layer):
+    """Bronze's rows after the transformations, then the enrichments, then the filters."""
+
     transformations: tuple[str, ...] = ()
     enrichments: tuple[str, ...] = ()
     filters: tuple[str, ...] = ()
@@ -105,18 +122,37 @@ class TopList:
 
 @dataclass(frozen=True, kw_only=True)
 class Gold(Layer):
-    """Gold is partitioned by window date, or into `buckets` by key if there is no window."""
+    """A running aggregate of silver, kept current by upsert.
+
+    Attributes:
+        partition_period: With a window, the calendar period that one partition covers.
+        buckets: Without a window, the number of partitions that the keys are spread over.
+        change_log_table: Where each batch's changed groups are also logged.
+    """
 
     table: str
     aggregation: Aggregation
+    partition_period: str = DEFAULT_PERIOD
     buckets: int = DEFAULT_BUCKETS
     change_log_table: str | None = None
     rollup: Rollup | None = None
     top: TopList | None = None
 
+    def __post_init__(self) -> None:
+        if self.partition_period not in PERIODS:
+            raise DefinitionError(f"partition_period must be one of {', '.join(PERIODS)}")
+
+    def partition_by(self, keys: Sequence[str]) -> str:
+        """The partition expression for gold, or for a rollup of it, with these key columns."""
+        if self.aggregation.window and "window" in keys:
+            return by_window_start(self.partition_period)
+        return by_key_hash(keys, self.buckets)
+
 
 @dataclass(frozen=True)
 class Product:
+    """A parsed definition. There is no bronze if the source is already decoded."""
+
     name: str
     source: Source
     bronze: Bronze | None

@@ -16,18 +16,13 @@ from lakelayers.functions.schemas import column, repeated_names
 from lakelayers.lake import Lake
 from lakelayers.operators.aggregate import aggregate
 from lakelayers.operators.decode import ENVELOPE, decode_messages, quarantine
-from lakelayers.operators.refine import (
-    apply_expressions,
-    assigned_columns,
-    keep_failing,
-    keep_passing,
-)
+from lakelayers.operators.refine import assign, keep_failing, keep_passing, resolve_expressions
 from lakelayers.plans.flows import Flow, Rule
 from lakelayers.plans.followers import ChangeLog, Follower, RollupTable, TopTable
 from lakelayers.plans.product import Bronze, Gold, Product, Silver
 from lakelayers.sources.feeds import Feed, empty_stream
 from lakelayers.sources.landing import PROVENANCE
-from lakelayers.tables.base import BY_WINDOW_DATE, Table, by_key_hash
+from lakelayers.tables.base import Table
 
 
 @dataclass(frozen=True)
@@ -131,10 +126,8 @@ class ProductPlan:
     def _gold(self, gold: Gold, flow: Flow) -> Flow:
         flow = flow.then(lambda rows: aggregate(rows, gold.aggregation), _gold_rules(gold))
         keys = gold.aggregation.key_columns(flow.sample)
-        has_window = gold.aggregation.window is not None
-        partition_by = BY_WINDOW_DATE if has_window else by_key_hash(keys, gold.buckets)
         followers = tuple(self._followers(gold, flow.sample, keys))
-        self._store("gold", gold.table, flow, keys, partition_by, followers)
+        self._store("gold", gold.table, flow, keys, gold.partition_by(keys), followers)
         return flow
 
     def _followers(self, gold: Gold, sample: DataFrame, keys: Sequence[str]) -> Iterator[Follower]:
@@ -142,7 +135,7 @@ class ProductPlan:
         if gold.change_log_table:
             yield ChangeLog(table(gold.change_log_table), sample, keys)
         if rollup := gold.rollup:
-            yield RollupTable(table(rollup.table), sample, rollup.aggregation, gold.buckets)
+            yield RollupTable(table(rollup.table), sample, gold)
         if top := gold.top:
             yield TopTable(table(top.table), sample, keys, top.by, top.limit)
 
@@ -157,7 +150,15 @@ class ProductPlan:
         self._sources.append(feed)
         return Flow.of(feed, empty_stream(self._lake.location, feed.schema()))
 
-    def _store(self, layer: str, name: str | None, flow: Flow, *upsert_details) -> Flow:
+    def _store(
+        self,
+        layer: str,
+        name: str | None,
+        flow: Flow,
+        keys: tuple[str, ...] | None = None,
+        partition_by: str | None = None,
+        followers: tuple[Follower, ...] = (),
+    ) -> Flow:
         """Add the stage that writes `flow` to a table, and return the flow that reads it back."""
         if name is None:
             return flow
@@ -167,13 +168,14 @@ class ProductPlan:
             raise DefinitionError(f"{self.product.name} writes {name} twice")
         table = self._lake.table(name)
         checkpoints = self._lake.checkpoints(name, getattr(self.product, layer).checkpoint_path)
-        self._stages.append(Stage(layer, table, checkpoints, flow, *upsert_details))
+        self._stages.append(Stage(layer, table, checkpoints, flow, keys, partition_by, followers))
         return flow.stored_in(table)
 
 
 def _with_expressions(flow: Flow, expressions: Sequence[str]) -> Flow:
-    rules = map(Rule, expressions, assigned_columns(flow.sample, expressions))
-    return flow.then(lambda rows: apply_expressions(rows, expressions), rules)
+    assignments = resolve_expressions(flow.sample, expressions)
+    rules = [Rule(sql, name) for sql, name in assignments]
+    return flow.then(lambda rows: assign(rows, assignments), rules)
 
 
 def _gold_rules(gold: Gold) -> Iterator[Rule]:

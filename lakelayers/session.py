@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,22 +29,24 @@ _DEFAULT_SETTINGS = {
     # two let a small batch use all cores, and have no effect on a large one.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # Unlike Spark's default encoding, this one has statistics that let readers skip by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# Spark's defaults for these suit a cluster. On one machine they default to the number of cores.
-_TASK_COUNTS = (
-    "spark.sql.shuffle.partitions",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
-)
+
+def create_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A configured session for a scheduled run. The master comes from `spark-submit`."""
+    builder = SparkSession.builder.appName(app_name)
+    # Recording the Python call site of every column takes longer than planning a small batch.
+    builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    return configure(builder.config(map=dict(settings or {})).getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session for the library. Calling it again is harmless."""
     for key, value in _REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    defaults = dict(_DEFAULT_SETTINGS)
-    if _is_local(spark):
-        defaults |= dict.fromkeys(_TASK_COUNTS, str(spark.sparkContext.defaultParallelism))
+    defaults = _DEFAULT_SETTINGS | (_single_machine_settings(spark) if _is_local(spark) else {})
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -97,5 +99,20 @@ def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
+def _single_machine_settings(spark: SparkSession) -> dict[str, str]:
+    """Spark's own defaults for these assume a cluster and remote storage."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
+        # On a local disk the default starts several processes for each rename.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
+    }
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -10,6 +10,10 @@ from pyspark.sql.types import StructType
 
 from lakelayers.filesystem import Location
 
+# By default a file stream forgets what is a week older than its newest file. It would then skip a
+# file that is moved in with an old time, and read one twice that is written again.
+REMEMBER_ALL_FILES = {"maxFileAge": "36500d"}
+
 
 class Feed(Protocol):
     """Rows that only ever grow, readable all at once or as a stream."""
@@ -34,10 +38,10 @@ def empty_stream(folder: Location, schema: StructType) -> DataFrame:
 class ParquetFeed:
     """One Parquet file, or a folder that files are added to."""
 
-    def __init__(self, location: Location, stream_options: Mapping[str, str] = {}):
+    def __init__(self, location: Location, stream_options: Mapping[str, str] | None = None):
         self.location = location
         self._spark = location.spark
-        self._stream_options = dict(stream_options)
+        self._stream_options = REMEMBER_ALL_FILES | dict(stream_options or {})
         self._stored_schema: StructType | None = None
 
     def identity(self) -> str:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 from urllib.parse import quote
 
 import pyarrow
@@ -53,34 +54,42 @@ def read_files(location: Location) -> DataFrame:
     )
 
 
-def write_files(rows: DataFrame, root: Location, render: Callable[[dict], tuple[str, str]]) -> None:
-    """Write one file per row, on the executors. `render` gives a row's relative path and text.
+def write_files(
+    rows: DataFrame,
+    root: Location,
+    path_of: Callable[[dict], str],
+    render: Callable[[Iterator[dict]], Iterable[str]],
+) -> None:
+    """Write files below `root` on the executors, streaming the rows through.
 
+    Consecutive rows with the same `path_of` make one file, whose text `render` gives in pieces.
     Each file appears whole or not at all, and a retried task writes the same files again.
     """
     root_uri = root.qualified()
 
     def write(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
         store, base = _open_store(root_uri)
-        folders = set()
-        for batch in batches:
-            for row in batch.to_pylist():
-                relative_path, text = render(row)
-                path = f"{base}/{relative_path}"
-                folder = posixpath.dirname(path)
-                if folder not in folders:
-                    store.create_dir(folder)
-                    folders.add(folder)
-                draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
-                with store.open_output_stream(draft) as stream:
-                    stream.write(text.encode())
-                store.move(draft, path)
-            yield pyarrow.record_batch({"files": [batch.num_rows]})
+        task_rows = (row for batch in batches for row in batch.to_pylist())
+        files = 0
+        for relative_path, file_rows in groupby(task_rows, path_of):
+            _write_whole(store, f"{base}/{relative_path}", render(file_rows))
+            files += 1
+        yield pyarrow.record_batch({"files": [files]})
 
     root.make_folder()
     rows.mapInArrow(write, "files BIGINT").write.format("noop").mode("append").save()
 
 
+def _write_whole(store: pyarrow.fs.FileSystem, path: str, pieces: Iterable[str]) -> None:
+    folder = posixpath.dirname(path)
+    store.create_dir(folder)
+    draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
+    with store.open_output_stream(draft) as stream:
+        for piece in pieces:
+            stream.write(piece.encode())
+    store.move(draft, path)
+
+
 def _open_store(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     scheme, _, rest = uri.partition(":")
     if scheme == "file":

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from lakelayers.functions.json import encode_object
@@ -14,6 +15,9 @@ from lakelayers.sources.topics import MESSAGE_SCHEMA
 
 _LOGIN_MODULE = "org.apache.kafka.common.security.plain.PlainLoginModule"
 
+# Without a limit on its records, a task reads a whole topic partition, however busy that is.
+_READ_DEFAULTS = {"startingOffsets": "earliest", "maxRecordsPerPartition": "1000000"}
+
 # Message columns, with the names that the connector gives them.
 _CONNECTOR_COLUMNS = {
     "msg_offset": "offset",
@@ -61,6 +65,8 @@ class KafkaBroker:
 
 
 class KafkaTopic:
+    """One topic of a `KafkaBroker`."""
+
     def __init__(self, spark: SparkSession, name: str, connection: Mapping[str, str]):
         self.name = name
         self._spark = spark
@@ -87,10 +93,17 @@ class KafkaTopic:
         writer = rows.select(encode_object("*").alias("value")).write.format("kafka")
         writer.options(**self._connection, topic=self.name).mode("append").save()
 
-    def _subscribe(self, reader) -> DataFrame:
-        options = {"startingOffsets": "earliest", **self._connection, "subscribe": self.name}
-        records = reader.format("kafka").options(**options).load()
-        return records.select(*(F.col(was).alias(name) for name, was in _CONNECTOR_COLUMNS.items()))
+    def read_options(self) -> dict[str, str]:
+        """What the connector is given to subscribe. It includes the credentials."""
+        return _READ_DEFAULTS | self._connection | {"subscribe": self.name}
+
+    def _subscribe(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return as_messages(reader.format("kafka").options(**self.read_options()).load())
+
+
+def as_messages(records: DataFrame) -> DataFrame:
+    """The connector's records in `MESSAGE_SCHEMA`."""
+    return records.select(*(F.col(was).alias(name) for name, was in _CONNECTOR_COLUMNS.items()))
 
 
 def _jaas_string(text: str) -> str:

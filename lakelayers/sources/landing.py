@@ -15,13 +15,16 @@ import json
 import re
 from collections.abc import Iterator, Mapping
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, StructType, VariantType
 
 from lakelayers.filesystem import Location
 from lakelayers.functions.json import STRICT_OPTIONS
+from lakelayers.sources.feeds import REMEMBER_ALL_FILES
 from lakelayers.sources.files import safe_name, write_files
 
 _PROVENANCE_TYPES = {
@@ -34,6 +37,7 @@ _PROVENANCE_TYPES = {
 PROVENANCE = tuple(_PROVENANCE_TYPES)
 DESTINATION = ("path", "file_name")
 
+_ORIGIN = ("run_date", *DESTINATION, "entry_no")
 _SUFFIX = ".json"
 _BETWEEN_ELEMENTS = re.compile(r"[\s,]*")
 
@@ -49,27 +53,31 @@ class LandingZone:
         self.root = root
         self.dated = dated
 
-    def land(self, responses: DataFrame) -> None:
-        """Write each response's `body`, a well-formed JSON array or object, to its destination.
+    @property
+    def file_key(self) -> tuple[str, ...]:
+        """The columns that decide which file a response lands in."""
+        return ("run_date", *DESTINATION) if self.dated else DESTINATION
 
-        `responses` also has run_date, entry_no, path and file_name, and one row per destination.
+    def land(self, pages: DataFrame) -> None:
+        """Write one response to each file that `pages` names.
+
+        A response is one or more rows with the same run_date, path, file_name and entry_no, each
+        with a `page_no` and a `body` that is a well-formed JSON array or object.
         """
-        dated = self.dated
-        write_files(
-            responses.select("run_date", *DESTINATION, "entry_no", "body"),
-            self.root,
-            lambda response: (_file_path(response, dated), _json_lines(response)),
-        )
+        pages = pages.select(*_ORIGIN, "page_no", "body")
+        # Spreading by file keeps the tasks even, however many destinations share one URL.
+        by_file = pages.repartition(*self.file_key).sortWithinPartitions(*self.file_key, "page_no")
+        write_files(by_file, self.root, partial(_file_path, dated=self.dated), _json_lines)
 
     def feed(
         self,
         path: str | None = None,
         record_type: DataType | None = None,
-        stream_options: Mapping[str, str] = {},
+        stream_options: Mapping[str, str] | None = None,
     ) -> LandedRecords:
         """The records at or below a destination `path`, typed, or else as variants."""
         folder = self.root / _folder_path(path) if path else self.root
-        return LandedRecords(folder, record_type or VariantType(), stream_options)
+        return LandedRecords(folder, record_type or VariantType(), stream_options or {})
 
     def contents(self) -> DataFrame:
         """One row per landed file: whose response it holds, and how many `records`."""
@@ -87,7 +95,7 @@ class LandedRecords:
     def __init__(self, folder: Location, record_type: DataType, stream_options: Mapping[str, str]):
         self._folder = folder
         self._record_type = record_type
-        self._stream_options = dict(stream_options)
+        self._stream_options = REMEMBER_ALL_FILES | dict(stream_options)
 
     def identity(self) -> str:
         return f"landing {self._folder.qualified()}"
@@ -110,9 +118,8 @@ class LandedRecords:
     def read_stream(self) -> DataFrame:
         return self._records(self._folder.spark.readStream.options(**self._stream_options))
 
-    def _records(self, reader) -> DataFrame:
-        self._folder.make_folder()
-        return _load(reader, self._folder, self.schema()).where(F.col("position").isNotNull())
+    def _records(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return _load(reader, self._folder, self.schema()).where(F.isnotnull("position"))
 
 
 def _line_schema() -> StructType:
@@ -122,7 +129,10 @@ def _line_schema() -> StructType:
     return schema
 
 
-def _load(reader, folder: Location, schema: StructType) -> DataFrame:
+def _load(
+    reader: DataFrameReader | DataStreamReader, folder: Location, schema: StructType
+) -> DataFrame:
+    folder.make_folder()
     options = STRICT_OPTIONS | {"recursiveFileLookup": "true"}
     return reader.schema(schema).options(**options).json(folder.path)
 
@@ -137,27 +147,34 @@ def _folder_path(path: str) -> str:
     return "/".join(re.sub(r"\.json$", "%2Ejson", segment) for segment in segments)
 
 
-def _file_path(response: dict, dated: bool) -> str:
-    folder = _folder_path(response["path"])
+def _file_path(page: dict, dated: bool) -> str:
+    folder = _folder_path(page["path"])
     if dated:
-        folder = f"{folder}/{_date_path(response['run_date'])}"
-    name = safe_name(response["file_name"])
+        folder = f"{folder}/{_date_path(page['run_date'])}"
+    name = safe_name(page["file_name"])
     return f"{folder}/{name}" if name.endswith(_SUFFIX) else f"{folder}/{name}%{_SUFFIX}"
 
 
-def _json_lines(response: dict) -> str:
-    origin = json.dumps({name: response[name] for name in PROVENANCE[:-1]}, default=str)
-    # JSON strings cannot hold raw line breaks, so these are all mere spacing.
-    body = response["body"].replace("\n", " ").replace("\r", " ").strip()
-    lines = [
-        f'{origin[:-1]}, "position": {position}, "record": {record}}}'
-        for position, record in enumerate(_split_records(body), start=1)
-    ]
-    return "\n".join(lines or [origin]) + "\n"
+def _json_lines(pages: Iterator[dict]) -> Iterator[str]:
+    """One response's file, page by page. Positions run on from one page to the next."""
+    written = 0
+    for page in pages:
+        origin = json.dumps({name: page[name] for name in _ORIGIN}, default=str)
+        opening = origin.removesuffix("}")
+        lines = [
+            f'{opening}, "position": {position}, "record": {record}}}\n'
+            for position, record in enumerate(_split_records(page["body"]), start=written + 1)
+        ]
+        written += len(lines)
+        yield "".join(lines)
+    if not written:
+        yield f"{origin}\n"
 
 
 def _split_records(body: str) -> Iterator[str]:
-    """The exact text of an array's elements, or of the single object."""
+    """The text of an array's elements, or of the single object, each on one line."""
+    # JSON strings cannot hold raw line breaks, so these are all mere spacing.
+    body = body.replace("\n", " ").replace("\r", " ").strip()
     if not body.startswith("["):
         yield body
         return

@@ -58,7 +58,11 @@ class FileBroker:
 
 
 class FileTopic(ParquetFeed):
-    def __init__(self, name: str, location: Location, stream_options: Mapping[str, str] = {}):
+    """One topic of a `FileBroker`."""
+
+    def __init__(
+        self, name: str, location: Location, stream_options: Mapping[str, str] | None = None
+    ):
         super().__init__(location, stream_options)
         self.name = name
 

@@ -11,32 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from lakelayers.errors import LakeError
-from lakelayers.functions.schemas import quoted
+from lakelayers.tables.partitioning import ONE_PARTITION
 
 # Table properties.
 GENERATION = "lakelayers.generation"
 PARTITION_BY = "lakelayers.partition_by"
 
-# A table that is upserted needs a partition expression: SQL over its key that gives a non-null
-# integer or date. A table without one is only appended to.
-ONE_PARTITION = "0"
-BY_WINDOW_DATE = "to_date(`window`.start)"
-
-DEFAULT_BUCKETS = 16
-_BUCKET_BYTES = 1 << 30
-
-
-def buckets_for(table_bytes: int) -> int:
-    """Enough buckets that changing one row rewrites no more than an ordinary file."""
-    return max(DEFAULT_BUCKETS, table_bytes // _BUCKET_BYTES)
-
-
-def by_key_hash(keys: Sequence[str], buckets: int) -> str:
-    """A partition expression that spreads keys evenly over a fixed number of buckets."""
-    if not keys or buckets == 1:
-        return ONE_PARTITION
-    return f"pmod(xxhash64({', '.join(map(quoted, keys))}), {buckets})"
-
 
 def new_generation() -> str:
     return uuid.uuid4().hex[:12]
@@ -100,7 +80,10 @@ class Table(ABC):
         partition_by: str | None = None,
         properties: Mapping[str, str] | None = None,
     ) -> None:
-        """Start a new generation that holds `contents`, or is empty if given only a schema."""
+        """Start a new generation that holds `contents`, or is empty if given only a schema.
+
+        A table without a `partition_by` expression can only be appended to.
+        """
         properties = {GENERATION: new_generation(), **(properties or {})}
         if partition_by:
             properties[PARTITION_BY] = partition_by

@@ -12,22 +12,25 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructT
 
 from lakelayers.errors import LakeError
 from lakelayers.functions.schemas import nullable, quoted
-from lakelayers.tables.base import BY_WINDOW_DATE, GENERATION, Table
+from lakelayers.tables.base import GENERATION, Table
+from lakelayers.tables.partitioning import is_by_window
 
 
 class CatalogTable(Table):
+    """A catalog table. Its format takes care of atomic commits and of the file layout."""
+
     def __init__(
         self,
         spark: SparkSession,
         name: str,
         table_format: str,
-        stream_options: Mapping[str, str] = {},
+        stream_options: Mapping[str, str] | None = None,
     ):
         self.name = name
         self._spark = spark
         self._sql_name = ".".join(map(quoted, name.split(".")))
         self._format = table_format
-        self._stream_options = dict(stream_options)
+        self._stream_options = dict(stream_options or {})
 
     def exists(self) -> bool:
         return self._spark.catalog.tableExists(self._sql_name)
@@ -83,7 +86,7 @@ class CatalogTable(Table):
 
     def _scope_of(self, rows: DataFrame) -> list[str]:
         """A bound on the windows in `rows`, which lets the format skip files of older ones."""
-        if self._partition_by() != BY_WINDOW_DATE:
+        if not is_by_window(self._partition_by()):
             return []
         (earliest,) = rows.select(F.unix_micros(F.min("window.start"))).first()
         return [] if earliest is None else [f"target.window.start >= timestamp_micros({earliest})"]

@@ -28,11 +28,15 @@ _PARTITION = "lake_partition"
 
 
 class ParquetTable(Table):
-    def __init__(self, name: str, location: Location, stream_options: Mapping[str, str] = {}):
+    """A table in a folder of its own."""
+
+    def __init__(
+        self, name: str, location: Location, stream_options: Mapping[str, str] | None = None
+    ):
         self.name = name
         self.location = location
         self._spark = location.spark
-        self._stream_options = dict(stream_options)
+        self._stream_options = dict(stream_options or {})
         self._description = location / "table.json"
 
     @property
