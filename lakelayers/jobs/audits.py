@@ -1,19 +1,25 @@
-"""Health reports on the topics: progress, drift, resends and lateness."""
+"""Health reports on the topics: progress, drift, filtered rows, resends and lateness."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
+from lakelayers.functions.json import parse_strict, utf8_text
 from lakelayers.jobs.sandbox import RIDE_TOPIC, TRIP_TOPIC, Sandbox, shipped
 from lakelayers.operators.audits import (
     field_adoption,
+    filter_impact,
     lateness_profile,
     partition_progress,
     resend_inflation,
     undeclared_fields,
 )
 from lakelayers.operators.decode import decode_messages
+from lakelayers.operators.profiles import propose_schemas
 from lakelayers.plans.batch import evaluate
 from lakelayers.streaming.sinks import start_upsert
 from lakelayers.tables.partitioning import ONE_PARTITION
@@ -49,6 +55,20 @@ def bronze_undeclared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return undeclared_fields(messages, shipped("taxi_metrics").bronze.schema().names)
 
 
+def bronze_schema_proposal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A bronze schema for all that taxi producers send, and how many values it would still lose."""
+    messages = Sandbox(spark, data_dir).topic(TRIP_TOPIC).read()
+    record = parse_strict(utf8_text(F.col("msg_value")), VariantType())
+    return propose_schemas(messages.select(F.lit(TRIP_TOPIC).alias("feed"), record.alias("record")))
+
+
+def silver_filter_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages each filter of the hourly taxi metrics drops, and how many on its own."""
+    product = shipped("taxi_metrics_hourly")
+    unfiltered = replace(product, silver=replace(product.silver, filters=()), gold=None)
+    return filter_impact(evaluate(unfiltered, Sandbox(spark, data_dir)), product.silver.filters)
+
+
 def message_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much resent messages, which no layer removes, inflate each vendor's fares."""
     trips = evaluate(shipped("live_fares"), Sandbox(spark, data_dir))

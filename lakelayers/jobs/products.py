@@ -7,9 +7,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelayers.jobs.sandbox import DEFINITION_FOLDER, TRIP_TOPIC, Sandbox, shipped
+from lakelayers.jobs.sandbox import (
+    DEFINITION_FOLDER,
+    TRIP_TOPIC,
+    Sandbox,
+    shipped,
+    with_window_bounds,
+)
 from lakelayers.operators.audits import reconcile
-from lakelayers.plans.batch import backfill
+from lakelayers.plans.batch import backfill, compare_gold
 from lakelayers.plans.definitions import Definitions
 from lakelayers.plans.product import LAYERS, Product
 from lakelayers.session import materialize
@@ -114,6 +120,15 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.select("vendor_id", *counts, "silver_fare", "untimed_fare", "gold_fare")
 
 
+def product_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold rows that a stricter filter would change or remove, before anything is rebuilt."""
+    lake = Sandbox(spark, data_dir)
+    refresh(shipped("archive_metrics"), lake)
+    changes = compare_gold(shipped("archive_metrics_timed"), lake)
+    fares = "old.total_fare AS fare_before", "new.total_fare AS fare_after"
+    return with_window_bounds(changes.selectExpr("window", "vendor_id", "change", *fares))
+
+
 def _run_by_name(spark: SparkSession, data_dir: str, product_name: str) -> DataFrame:
     lake = Sandbox(spark, data_dir)
     run_step(lake, DEFINITION_FOLDER, product_name)

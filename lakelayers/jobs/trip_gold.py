@@ -18,7 +18,7 @@ from lakelayers.jobs.sandbox import (
 from lakelayers.operators.aggregate import Aggregation, TimeWindow, aggregate
 from lakelayers.operators.merge import latest_per_key, preview_merge
 from lakelayers.plans.batch import evaluate
-from lakelayers.streaming.refresh import refresh
+from lakelayers.streaming.refresh import refresh, refresh_together
 from lakelayers.tables.partitioning import buckets_for, by_key_hash
 
 
@@ -132,9 +132,8 @@ def gold_shared_silver_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     products = {label: shipped(f"fares_{label}") for label in first_runs}
     for run_no in lake.replay(TRIP_ARCHIVE, "2024-03-16"):
         refresh(shipped("refined_trips"), lake)
-        for label, product in products.items():
-            if run_no >= first_runs[label]:
-                refresh(product, lake)
+        due = [products[label] for label, first_run in first_runs.items() if first_run <= run_no]
+        refresh_together(due, lake)
 
     def labelled(label: str) -> DataFrame:
         gold = products[label].gold

@@ -102,6 +102,26 @@ def lateness_profile(rows: DataFrame, window: TimeWindow, amount: str) -> DataFr
     return grouped.agg(F.count("*").alias("messages"), F.sum(amount).alias("total"))
 
 
+def filter_impact(rows: DataFrame, predicates: Sequence[str]) -> DataFrame:
+    """Per SQL `predicate`: the rows `checked`, and those that it finds `failed` or `unknown`.
+
+    `only_reason` counts the rows that no other predicate drops, which relaxing it would let in.
+    """
+    passes = [F.expr(sql).cast("boolean") for sql in predicates]
+    objections = sum(F.when(passed, 0).otherwise(1) for passed in passes)
+    figures = [
+        F.struct(
+            F.lit(sql).alias("predicate"),
+            F.count("*").alias("checked"),
+            F.count_if(~passed).alias("failed"),
+            F.count_if(passed.isNull()).alias("unknown"),
+            F.count_if(~passed.eqNullSafe(True) & (objections == 1)).alias("only_reason"),
+        )
+        for sql, passed in zip(predicates, passes)
+    ]
+    return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+
+
 def reconcile(key: str, *ledgers: DataFrame) -> DataFrame:
     """Sum each ledger's other columns per key, side by side; what a ledger lacks counts as 0.
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakelayers.functions.json import fits_exactly, object_fields, parse_strict, utf8_text
-from lakelayers.functions.schemas import column
 
 ENVELOPE = ("msg_partition", "msg_offset", "topic", "arrived_at", "msg_value")
 
@@ -35,28 +34,23 @@ def quarantine(messages: DataFrame, schema: StructType) -> DataFrame:
     fields that were sent with a value but decode to null.
     """
     value = F.col("msg_value")
-    suspects = messages.where(~fits_exactly(utf8_text(value), schema))
-    compared = suspects.select(
-        *ENVELOPE,
-        F.inline(
-            F.array(
-                F.struct(
-                    object_fields(utf8_text(value)).alias("sent"),
-                    parse_strict(utf8_text(value), schema).alias("decoded"),
-                )
-            )
-        ),
-    )
-    sent, decoded = column("sent"), column("decoded")
-    lost = (
-        F.when(sent[name].isNotNull() & decoded[name].isNull(), name)
-        for name in sorted(schema.names)
-    )
-    bad_fields = F.nullif(F.concat_ws(",", *lost), F.lit(""))
+    text = utf8_text(value)
+    # One parse clears nearly every message. Only the others are compared field by field.
+    suspects = messages.where(~fits_exactly(text, schema))
+    compared = suspects.select(*ENVELOPE, F.explode(F.array(_lost_fields(text, schema))).alias("lost"))
+    bad_fields = F.nullif(F.array_join("lost", ","), F.lit(""))
     reason = (
         F.when(value.isNull() | (F.length(value) == 0), "empty")
-        .when(sent.isNull(), "not_an_object")
-        .when(bad_fields.isNotNull(), "mistyped")
+        .when(F.isnull("lost"), "not_an_object")
+        .when(F.isnotnull(bad_fields), "mistyped")
     )
     explained = compared.select(*ENVELOPE, reason.alias("reason"), bad_fields.alias("bad_fields"))
-    return explained.where(F.col("reason").isNotNull())
+    return explained.where(F.isnotnull("reason"))
+
+
+def _lost_fields(text: Column, schema: StructType) -> Column:
+    """The declared fields that have a value but decode to null, sorted; null for a non-object."""
+    sent = F.map_keys(F.map_filter(object_fields(text), lambda _, value: F.isnotnull(value)))
+    decoded = F.to_json(parse_strict(text, schema), {"ignoreNullFields": "true"})
+    declared_and_sent = F.array_intersect(F.lit(schema.names), sent)
+    return F.sort_array(F.array_except(declared_and_sent, F.json_object_keys(decoded)))

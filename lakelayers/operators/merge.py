@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType
 
 from lakelayers.functions.schemas import column, quoted
 
+_ROUNDING_TOLERANCE = 1e-9
+
 
 def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target after an upsert: all source rows, and the target rows that none matches."""
@@ -21,20 +26,24 @@ def preview_merge(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
 
     The action is "updated", "inserted" (`old` is null) or "kept" (`new` equals `old`).
     """
+    action = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "kept").otherwise("updated")
+    new = F.coalesce("new", "old").alias("new")
+    pairs = _pair_up(target, source, keys)
+    return pairs.select(*map(column, keys), action.alias("merge_action"), "old", new)
 
-    def packed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(*map(column, keys), F.struct("*").alias("whole_row")).alias(side)
 
-    old, incoming = F.col("target.whole_row"), F.col("source.whole_row")
-    new = F.coalesce(incoming, old)
-    action = F.when(old.isNull(), "inserted").when(incoming.isNull(), "kept").otherwise("updated")
-    pairs = packed(target, "target").join(packed(source, "source"), _same_keys(keys), "full")
-    return pairs.select(
-        *(new[key].alias(key) for key in keys),
-        action.alias("merge_action"),
-        old.alias("old"),
-        new.alias("new"),
-    )
+def compare_rows(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose rows differ, with the `change` and their `old` and `new` row.
+
+    The change is "added", "removed" or "changed". Only shared columns are compared, and doubles
+    may differ as much as adding them up in another order can explain.
+    """
+    old, new = F.col("old"), F.col("new")
+    shared = (field for field in after.schema if field.name in before.columns)
+    same = reduce(operator.and_, (_agree(old[f.name], new[f.name], f.dataType) for f in shared))
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(~same, "changed")
+    changes = _pair_up(before, after, keys).withColumn("change", change)
+    return changes.where(F.isnotnull("change")).select(*map(column, keys), "change", "old", "new")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -59,6 +68,25 @@ def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFra
     return rows.alias("target").join(source, _same_keys(keys), "left").select("target.*", *added)
 
 
+def _pair_up(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key of either side, with the target's row as `old` and the source's as `new`."""
+
+    def packed(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(*map(column, keys), F.struct("*").alias("whole_row")).alias(side)
+
+    pairs = packed(target, "target").join(packed(source, "source"), _same_keys(keys), "full")
+    either = (f"coalesce(source.{key}, target.{key}) AS {key}" for key in map(quoted, keys))
+    return pairs.selectExpr(*either, "target.whole_row AS old", "source.whole_row AS new")
+
+
+def _agree(left: Column, right: Column, data_type: DataType) -> Column:
+    equal = left.eqNullSafe(right)
+    if not isinstance(data_type, DoubleType):
+        return equal
+    allowed = _ROUNDING_TOLERANCE * F.greatest(F.least(F.abs(left), F.abs(right)), F.lit(1))
+    return equal | (F.abs(left - right) <= allowed).eqNullSafe(True)
+
+
 def _same_keys(keys: Sequence[str]) -> list[Column]:
     return [
         F.col(f"target.{name}").eqNullSafe(F.col(f"source.{name}")) for name in map(quoted, keys)

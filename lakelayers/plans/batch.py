@@ -6,7 +6,9 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from lakelayers.errors import LakeError
 from lakelayers.lake import Lake
+from lakelayers.operators.merge import compare_rows
 from lakelayers.plans.lifecycle import reset
 from lakelayers.plans.product import Product
 from lakelayers.plans.stages import ProductPlan
@@ -30,3 +32,18 @@ def evaluate(product: Product, lake: Lake) -> DataFrame:
     bronze = product.bronze and replace(product.bronze, table=None)
     unstored = replace(product, bronze=bronze, silver=replace(product.silver, table=None))
     return ProductPlan(unstored, lake).output.batch()
+
+
+def compare_gold(product: Product, lake: Lake) -> DataFrame:
+    """How the stored gold table differs from what the definition gives over the whole source.
+
+    With a revised definition, this previews a rebuild. With the running one it audits the table,
+    and is empty after a refresh. The columns are those of `compare_rows`.
+    """
+    if product.gold is None or not lake.table(product.gold.table).exists():
+        raise LakeError(f"{product.name} has no gold table to compare with")
+    stored, computed = lake.table(product.gold.table).read(), evaluate(product, lake)
+    keys = product.gold.aggregation.key_columns(computed)
+    if absent := [key for key in keys if key not in stored.columns]:
+        raise LakeError(f"{product.gold.table} is not grouped by {absent[0]}")
+    return compare_rows(stored, computed, keys)

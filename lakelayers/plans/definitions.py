@@ -29,6 +29,9 @@ class Definitions:
 
     @classmethod
     def from_folder(cls, folder: str | Path) -> Definitions:
+        """The files directly inside a folder on this machine."""
+        if not Path(folder).is_dir():
+            raise ProductNotFoundError(f"there is no folder {folder}")
         paths = sorted(Path(folder).glob(f"*{SUFFIX}"))
         return cls({path.name: path.read_text("utf-8", "surrogateescape") for path in paths})
 
@@ -116,7 +119,7 @@ class _Section:
 
     def optional_child(self, key: str, build: Callable[[_Section], T]) -> T | None:
         values = self.optional(key, dict)
-        return None if values is None else _Section(values, f"{self._where}.{key}").parse(build)
+        return _Section(values, f"{self._where}.{key}").parse(build) if values else None
 
 
 def _product(section: _Section) -> Product:

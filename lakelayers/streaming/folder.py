@@ -7,6 +7,9 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
 from lakelayers.errors import DefinitionError, LakeError, ProductNotFoundError
 from lakelayers.lake import Lake
 from lakelayers.plans.batch import backfill
@@ -49,7 +52,7 @@ def refresh_folder(
     def run(file_name: str) -> Outcome:
         try:
             return _refresh_file(definitions, file_name, lake_for)
-        except LakeError as error:
+        except (LakeError, PySparkException, Py4JJavaError) as error:
             log.warning("%s: %s", file_name, error)
             return Outcome(file_name, _status(error), problem=str(error))
 
@@ -75,7 +78,7 @@ def _refresh_file(
     return Outcome(file_name, "ok", size(product.bronze), size(product.silver), size(product.gold))
 
 
-def _status(error: LakeError) -> str:
+def _status(error: Exception) -> str:
     if isinstance(error, ProductNotFoundError):
         return "not_found"
     return "invalid" if isinstance(error, DefinitionError) else "failed"

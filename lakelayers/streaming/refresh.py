@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from itertools import groupby
 from pathlib import Path
 
@@ -22,11 +23,15 @@ log = logging.getLogger(__name__)
 
 
 def run_step(
-    lake: Lake, definition_folder: str | Path, product_name: str, step: str | None = None
+    lake: Lake,
+    definition_folder: str | Path,
+    product_name: str,
+    step: str | None = None,
+    rebuild: bool = False,
 ) -> list[BatchReport]:
     """What a scheduled task calls: refresh one layer of a named product, or all of them."""
     product = Definitions.from_folder(definition_folder).product(product_name)
-    return refresh(product, lake, [step] if step else None)
+    return refresh(product, lake, [step] if step else None, rebuild)
 
 
 def refresh(
@@ -55,13 +60,20 @@ def refresh(
     reports: list[BatchReport] = []
     for layer, layer_stages in groupby(stages, key=lambda stage: stage.layer):
         log.info("refreshing %s of %s", layer, product.name)
-        reports += _run_together(list(layer_stages), rebuild)
+        reports += _run_layer(list(layer_stages), rebuild)
         if any(report.error for report in reports):
             raise LayerFailedError(reports)
     return reports
 
 
-def _run_together(stages: Sequence[Stage], rebuild: bool) -> list[BatchReport]:
+def refresh_together(products: Sequence[Product], lake: Lake) -> list[BatchReport]:
+    """Refresh products side by side. They may read the same tables, but not each other's."""
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(refresh, product, lake) for product in products]
+    return [report for run in runs for report in run.result()]
+
+
+def _run_layer(stages: Sequence[Stage], rebuild: bool) -> list[BatchReport]:
     running: list[tuple[Stage, StreamingQuery]] = []
     try:
         for stage in stages:
