@@ -7,6 +7,8 @@ Within a well-formed one, a mistyped field is null and spares the others.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
@@ -19,8 +21,8 @@ STRICT_OPTIONS = {
 }
 
 # Documents are parsed inside a frame that ends with this field. The parser reaches it only if
-# nothing trails the document.
-_END = "eof"
+# nothing trails the document. The name is random, so that no trailing text can spell it.
+_END = f"end_{secrets.token_hex(4)}"
 
 
 def utf8_text(value: Column) -> Column:

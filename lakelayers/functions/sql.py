@@ -33,8 +33,10 @@ _FUNCTIONS = {
     "iso_timestamp": f"(text STRING) RETURNS TIMESTAMP RETURN {_ISO_TIMESTAMP}",
     "seconds_between": """(earlier TIMESTAMP, later TIMESTAMP) RETURNS BIGINT
         RETURN unix_seconds(later) - unix_seconds(earlier)""",
+    # Whole seconds never fall halfway between two hundredths of a minute, so this equals
+    # round(minutes, 2), which is far slower because it goes through decimal text.
     "minutes_between": """(earlier TIMESTAMP, later TIMESTAMP) RETURNS DOUBLE
-        RETURN round((unix_seconds(later) - unix_seconds(earlier)) / 60, 2)""",
+        RETURN rint((unix_seconds(later) - unix_seconds(earlier)) * 100 / 60) / 100""",
     "date_path": "(moment TIMESTAMP) RETURNS STRING RETURN date_format(moment, 'yyyy/MM/dd')",
     "money_total": """(amounts ARRAY<DECIMAL(18, 2)>) RETURNS DECIMAL(18, 2)
         RETURN aggregate(

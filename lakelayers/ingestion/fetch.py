@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -39,7 +39,13 @@ class Answers:
     def attach_bodies(self, answered: DataFrame, how: str = "inner") -> DataFrame:
         """Rows from `attach`, once per page, with its `page_no` and `body`."""
         key = [name for name in self.bodies.columns if name not in ("page_no", "body")]
-        return answered.join(self.bodies, key, how)
+        # JSON compresses so well that Spark, going by file size, would broadcast far too much.
+        return answered.join(self.bodies.hint("merge"), key, how)
+
+    def only_to(self, requests: DataFrame) -> Answers:
+        """Without the answers to other requests, so that a few requests shuffle only a few rows."""
+        asked = requests.select(*REQUEST), list(REQUEST), "left_semi"
+        return replace(self, rows=self.rows.join(*asked), bodies=self.bodies.join(*asked))
 
 
 def fetch(

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+import string
 import time
 from http.client import HTTPException, HTTPResponse
 from typing import NamedTuple
 from urllib import request
 from urllib.error import HTTPError
-from urllib.parse import urljoin
+from urllib.parse import quote, urljoin
 
 _BOM = "\N{BYTE ORDER MARK}"
 _CHUNK_BYTES = 1 << 16
@@ -33,8 +34,9 @@ def http_get(
     """
     started = time.monotonic()
     status_code = body = next_url = None
+    escaped = quote(url, safe=string.punctuation)
     try:
-        with (opener or web_opener()).open(url, timeout=timeout_seconds) as reply:
+        with (opener or web_opener()).open(escaped, timeout=timeout_seconds) as reply:
             status_code = reply.status
             if link := _NEXT_LINK.search(", ".join(reply.headers.get_all("Link", []))):
                 next_url = urljoin(reply.url, link[1])

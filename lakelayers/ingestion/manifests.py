@@ -53,6 +53,8 @@ def read_manifest(location: Location) -> DataFrame:
     folder of files must state them. Raises `ManifestError` if a file is unreadable or a number
     is used twice.
     """
+    if not location.exists() or not location.size():
+        raise ManifestError(f"{location} is missing or blank")
     entries = _entries(read_files(location))
     entries = materialize(entries.withColumn("entry_no", F.coalesce("entry_no", "entry_pos")))
     unreadable = entries.where(F.col("entry_pos") == _WHOLE_FILE)

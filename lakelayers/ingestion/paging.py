@@ -42,7 +42,7 @@ def fetch_pages(
     starts = requests.where(F.isnotnull("url")).select(*REQUEST).distinct()
     pending = starts.select("*", F.col("url").alias("listing_url"), F.array("url").alias("visited"))
     for page_no in count(1):
-        answers = fetch(pending, transport, retries, first_attempt)
+        answers = fetch(pending, transport, retries, first_attempt).only_to(pending)
         pages = answers.attach(pending).withColumn("stop_reason", stop_reason)
         if keep_bodies:
             pages = answers.attach_bodies(pages, "left").drop("page_no")

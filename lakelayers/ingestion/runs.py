@@ -93,6 +93,8 @@ class Ingestion:
         failed = stored.where(has_failed)
         (attempts_so_far,) = failed.select(F.max("attempts")).first()
         if attempts_so_far is None:
+            if stored.isEmpty() and not self.status_table.is_empty():
+                raise LakeError(f"there was no run on {run_date} to restart")
             return
 
         requests = failed.select(*_REQUEST_COLUMNS).withColumn("run_date", F.lit(run_date))

@@ -4,7 +4,9 @@ from lakelayers.jobs.common_sql import (
     DECODED_TRIPS,
     LIVE_TRIPS,
     TRIP_FIELDS,
+    iso_time,
     messages,
+    seconds_between,
     window_bounds,
 )
 
@@ -47,6 +49,28 @@ UNDECLARED_FIELDS = f"""
     GROUP BY field_name
 """
 
+FILTER_IMPACT = f"""
+    SELECT predicate, count(*) AS checked,
+        count(*) FILTER (NOT verdicts[place]) AS failed,
+        count(*) FILTER (verdicts[place] IS NULL) AS unknown,
+        count(*) FILTER (
+            verdicts[place] IS NOT TRUE AND len([passed FOR passed IN verdicts IF passed]) = 2
+        ) AS only_reason
+    FROM (
+        SELECT
+            [
+                fare_amount > 0,
+                trip_distance > 0,
+                {seconds_between(iso_time("pickup_datetime"), iso_time("dropoff_datetime"))} > 0
+            ] AS verdicts,
+            unnest([1, 2, 3]) AS place,
+            unnest(['fare_amount > 0', 'trip_distance > 0', 'trip_duration_minutes > 0'])
+                AS predicate
+        FROM {DECODED_TRIPS}
+    )
+    GROUP BY 1
+"""
+
 RESENT_FARES = f"""
     SELECT vendor_id, count(*) AS messages, sum(fare_amount) AS total_fare,
         count(*) FILTER (copy_no > 1) AS resends,

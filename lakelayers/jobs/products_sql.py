@@ -78,3 +78,14 @@ LAYER_FIGURES_PER_VENDOR = f"""
     LEFT JOIN silver ON silver.vendor_id IS NOT DISTINCT FROM bronze.vendor_id
     LEFT JOIN gold ON gold.vendor_id IS NOT DISTINCT FROM bronze.vendor_id
 """
+
+_FARES_WITH_AND_WITHOUT_DURATION = """
+    if(bool_or(trip_duration_minutes > 0), 'changed', 'removed') AS change,
+    sum(fare_amount) AS fare_before,
+    sum(fare_amount) FILTER (trip_duration_minutes > 0) AS fare_after
+"""
+
+CHANGES_UNDER_STRICTER_FILTER = f"""
+    {per_window_and_vendor(ARCHIVED_TRIPS, _FARES_WITH_AND_WITHOUT_DURATION)}
+    HAVING count(*) > count(*) FILTER (trip_duration_minutes > 0)
+"""

@@ -111,6 +111,13 @@ PAGED_LISTINGS = f"""
     QUALIFY len(visited) = max(len(visited)) OVER listing
 """
 
+LANDED_LISTINGS = f"""
+    SELECT destination.path AS path, destination.file_name AS file_name, entry_no, records
+    FROM ({PAGED_LISTINGS}) JOIN api_endpoints USING (entry_no)
+    WHERE stop_reason <> 'failed'
+    QUALIFY entry_no = max(entry_no) OVER (PARTITION BY path, file_name)
+"""
+
 _IS_READABLE = "coalesce(json_type(try_cast(content AS JSON)) = 'ARRAY', false)"
 
 MANIFEST_ENTRIES = f"""

@@ -15,10 +15,9 @@ from lakelayers.functions.schemas import column, quoted
 _ROUNDING_TOLERANCE = 1e-9
 
 
-def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The target after an upsert: all source rows, and the target rows that none matches."""
-    kept = target.alias("target").join(source.alias("source"), _same_keys(keys), "left_anti")
-    return kept.unionByName(source)
+def unmatched_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The target rows that an upsert keeps, because no source row has their key."""
+    return target.alias("target").join(source.alias("source"), _same_keys(keys), "left_anti")
 
 
 def preview_merge(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -87,7 +86,7 @@ def _agree(left: Column, right: Column, data_type: DataType) -> Column:
     return equal | (F.abs(left - right) <= allowed).eqNullSafe(True)
 
 
-def _same_keys(keys: Sequence[str]) -> list[Column]:
-    return [
-        F.col(f"target.{name}").eqNullSafe(F.col(f"source.{name}")) for name in map(quoted, keys)
-    ]
+def _same_keys(keys: Sequence[str]) -> Column:
+    """Without keys, each side is a single row, and the two match."""
+    conditions = (f"target.{key} <=> source.{key}" for key in map(quoted, keys))
+    return F.expr(" AND ".join(conditions) or "true")

@@ -61,5 +61,9 @@ class Flow:
     def batch(self) -> DataFrame:
         return self.transform(*(feed.read() for feed in self.feeds))
 
+    def empty_batch(self) -> DataFrame:
+        """The result for no input at all."""
+        return self.transform(*(feed.read().limit(0) for feed in self.feeds))
+
     def stream(self) -> DataFrame:
         return self.transform(*(feed.read_stream() for feed in self.feeds))

@@ -42,7 +42,7 @@ class ChangeLog(Follower):
         self._keys = ("batch_id", *gold_keys)
 
     def update(self, gold: Table, changes: DataFrame, batch_id: int) -> None:
-        self.table.upsert(self._entries(changes, batch_id), self._keys)
+        self.table.upsert_partitions(self._entries(changes, batch_id), self._keys)
 
     @staticmethod
     def _entries(changes: DataFrame, batch_id: int) -> DataFrame:
@@ -72,7 +72,7 @@ class RollupTable(Follower):
         # A group that keeps gold's window lies within one partition, so no others can change.
         keeps_window = is_by_window(self.partition_by) and self._aggregation.window is None
         detail = gold.read_partitions_of(changes) if keeps_window else gold.read()
-        self.table.upsert(aggregate(detail, self._aggregation), self._keys)
+        self.table.upsert_partitions(aggregate(detail, self._aggregation), self._keys)
 
 
 class TopTable(Follower):

@@ -37,7 +37,7 @@ def verify(stage: Stage) -> None:
         raise StaleLayerError(f"{table.name} exists, but was not built from a definition")
     _verify_definition(stage, properties)
     generation = properties[GENERATION]
-    if not _is_used(stage.checkpoints / generation) and not table.is_empty():
+    if not (_is_used(stage.checkpoints / generation) or stage.is_single_row or table.is_empty()):
         raise StaleLayerError(f"{table.name} holds rows that no checkpoint accounts for")
     for follower in stage.followers:
         if follower.table.generation() != generation:
@@ -72,6 +72,8 @@ def reset(stage: Stage, rows: DataFrame | None = None) -> None:
     for follower in stage.followers:
         follower.table.create(follower.schema, follower.partition_by, generation)
     provenance = {_RULES: _rules(stage), _INPUTS: _inputs(stage)}
+    if rows is None and stage.is_single_row:
+        rows = stage.flow.empty_batch()
     contents = stage.schema if rows is None else rows
     stage.table.create(contents, stage.partition_by, generation | provenance)
 

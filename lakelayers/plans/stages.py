@@ -41,6 +41,11 @@ class Stage:
     def schema(self) -> StructType:
         return self.flow.sample.schema
 
+    @property
+    def is_single_row(self) -> bool:
+        """Whether the table is a grand total, which has its row even before there is any input."""
+        return self.keys == ()
+
 
 class ProductPlan:
     """A product's stages on a lake. Building one resolves all its SQL, and writes nothing.
@@ -53,6 +58,7 @@ class ProductPlan:
         self._lake = lake
         self._stages: list[Stage] = []
         self._sources: list[Feed] = []
+        self._table_names: set[str] = set()
         try:
             flow = self._bronze(product.bronze) if product.bronze else self._source_table()
             flow = self._silver(product.silver, flow)
@@ -131,13 +137,20 @@ class ProductPlan:
         return flow
 
     def _followers(self, gold: Gold, sample: DataFrame, keys: Sequence[str]) -> Iterator[Follower]:
-        table = self._lake.table
         if gold.change_log_table:
-            yield ChangeLog(table(gold.change_log_table), sample, keys)
+            yield ChangeLog(self._claim_table(gold.change_log_table), sample, keys)
         if rollup := gold.rollup:
-            yield RollupTable(table(rollup.table), sample, gold)
+            yield RollupTable(self._claim_table(rollup.table), sample, gold)
         if top := gold.top:
-            yield TopTable(table(top.table), sample, keys, top.by, top.limit)
+            yield TopTable(self._claim_table(top.table), sample, keys, top.by, top.limit)
+
+    def _claim_table(self, name: str) -> Table:
+        """A table for this product to write, which it must use for nothing else."""
+        source = self.product.source
+        if name in self._table_names or name in (source.table, source.archive):
+            raise DefinitionError(f"{self.product.name} uses the table {name} twice")
+        self._table_names.add(name)
+        return self._lake.table(name)
 
     def _source_table(self, name: str | None = None) -> Flow:
         name = name or self.product.source.table
@@ -164,9 +177,7 @@ class ProductPlan:
             return flow
         if repeated := repeated_names(flow.sample.columns):
             raise DefinitionError(f"{name} would have several columns named {min(repeated)}")
-        if any(stage.table.name == name for stage in self._stages):
-            raise DefinitionError(f"{self.product.name} writes {name} twice")
-        table = self._lake.table(name)
+        table = self._claim_table(name)
         checkpoints = self._lake.checkpoints(name, getattr(self.product, layer).checkpoint_path)
         self._stages.append(Stage(layer, table, checkpoints, flow, keys, partition_by, followers))
         return flow.stored_in(table)

@@ -25,14 +25,18 @@ _DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Parsing JSON and writing many partitions cost far more per byte than Spark assumes. These
-    # two let a small batch use all cores, and have no effect on a large one.
-    "spark.sql.files.openCostInBytes": "256k",
+    # Writing many partitions costs far more per byte than Spark assumes. This lets a small batch
+    # use all cores, and has no effect on a large one.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # Spark takes a file's size for the size of its rows, and would broadcast tables that are many
+    # times too large. With this, it decides on all but the smallest after measuring them.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # Unlike Spark's default encoding, this one has statistics that let readers skip by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_FEWEST_CLUSTER_PARTITIONS = 200
+
 
 def create_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A configured session for a scheduled run. The master comes from `spark-submit`."""
@@ -46,8 +50,9 @@ def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session for the library. Calling it again is harmless."""
     for key, value in _REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    defaults = _DEFAULT_SETTINGS | (_single_machine_settings(spark) if _is_local(spark) else {})
-    for key, value in defaults.items():
+    cores = spark.sparkContext.defaultParallelism
+    sized = _single_machine_settings(cores) if _is_local(spark) else _cluster_settings(cores)
+    for key, value in (_DEFAULT_SETTINGS | sized).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     register_sql_functions(spark)
@@ -99,12 +104,22 @@ def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
-def _single_machine_settings(spark: SparkSession) -> dict[str, str]:
+def _cluster_settings(cores: int) -> dict[str, str]:
+    return {
+        # Gold's state keeps the partition count of its first run, so that must suit the cluster.
+        "spark.sql.shuffle.partitions": str(max(_FEWEST_CLUSTER_PARTITIONS, 2 * cores)),
+        # Opening a remote file takes about as long as parsing this much JSON.
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+
+
+def _single_machine_settings(cores: int) -> dict[str, str]:
     """Spark's own defaults for these assume a cluster and remote storage."""
-    cores = str(spark.sparkContext.defaultParallelism)
     return {
-        "spark.sql.shuffle.partitions": cores,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.minPartitionNum": str(2 * cores),
+        "spark.sql.files.openCostInBytes": "16k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
         # On a local disk the default starts several processes for each rename.
         "spark.sql.streaming.checkpointFileManagerClass": (

@@ -1,4 +1,4 @@
-"""Whole files at exact paths, which Spark's own writers cannot name."""
+"""Text files in folder trees, at exact paths that Spark's own writers cannot name."""
 
 from __future__ import annotations
 
@@ -12,8 +12,9 @@ from urllib.parse import quote
 import pyarrow
 import pyarrow.fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 import lakelayers
 from lakelayers.filesystem import Location
@@ -22,7 +23,10 @@ from lakelayers.functions.json import utf8_text
 # Tasks get the few functions they call by value, so executors need not install the package.
 cloudpickle.register_pickle_by_value(lakelayers)
 
+Reader = DataFrameReader | DataStreamReader
+
 _LONGEST_NAME = 200
+_BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def safe_name(name: str) -> str:
@@ -54,13 +58,32 @@ def read_files(location: Location) -> DataFrame:
     )
 
 
+def read_lines(
+    reader: Reader, folder: Location, whole_files: bool, path_pattern: str | None = None
+) -> DataFrame:
+    """Each `line` of the files below `folder`, or of those whose path matches a pattern.
+
+    Taking `whole_files` is several times faster for many small ones, because Spark's line reader
+    is costly to set up per file. Large files need that reader, which splits them over tasks.
+    """
+    reader = reader.option("recursiveFileLookup", "true")
+    if whole_files:
+        files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder.path)
+        line = F.explode(F.split(F.col("content").cast("string"), "\n"))
+    else:
+        files, line = reader.text(folder.path), F.col("value")
+    if path_pattern:
+        files = files.where(F.col("_metadata.file_path").rlike(path_pattern))
+    return files.select(line.alias("line")).where("line != ''")
+
+
 def write_files(
     rows: DataFrame,
     root: Location,
     path_of: Callable[[dict], str],
     render: Callable[[Iterator[dict]], Iterable[str]],
-) -> None:
-    """Write files below `root` on the executors, streaming the rows through.
+) -> int:
+    """Write files below `root` on the executors, and return the size of the largest.
 
     Consecutive rows with the same `path_of` make one file, whose text `render` gives in pieces.
     Each file appears whole or not at all, and a retried task writes the same files again.
@@ -70,24 +93,25 @@ def write_files(
     def write(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
         store, base = _open_store(root_uri)
         task_rows = (row for batch in batches for row in batch.to_pylist())
-        files = 0
-        for relative_path, file_rows in groupby(task_rows, path_of):
+        sizes = (
             _write_whole(store, f"{base}/{relative_path}", render(file_rows))
-            files += 1
-        yield pyarrow.record_batch({"files": [files]})
+            for relative_path, file_rows in groupby(task_rows, path_of)
+        )
+        yield pyarrow.record_batch({"size": [max(sizes, default=0)]})
 
     root.make_folder()
-    rows.mapInArrow(write, "files BIGINT").write.format("noop").mode("append").save()
+    (largest,) = rows.mapInArrow(write, "size BIGINT").agg(F.max("size")).first()
+    return largest or 0
 
 
-def _write_whole(store: pyarrow.fs.FileSystem, path: str, pieces: Iterable[str]) -> None:
+def _write_whole(store: pyarrow.fs.FileSystem, path: str, pieces: Iterable[str]) -> int:
     folder = posixpath.dirname(path)
     store.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
     with store.open_output_stream(draft) as stream:
-        for piece in pieces:
-            stream.write(piece.encode())
+        size = sum(stream.write(piece.encode()) for piece in pieces)
     store.move(draft, path)
+    return size
 
 
 def _open_store(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:

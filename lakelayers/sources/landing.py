@@ -17,15 +17,14 @@ from collections.abc import Iterator, Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, StructType, VariantType
 
 from lakelayers.filesystem import Location
 from lakelayers.functions.json import STRICT_OPTIONS
 from lakelayers.sources.feeds import REMEMBER_ALL_FILES
-from lakelayers.sources.files import safe_name, write_files
+from lakelayers.sources.files import Reader, read_lines, safe_name, write_files
 
 _PROVENANCE_TYPES = {
     "run_date": "date",
@@ -41,17 +40,25 @@ _ORIGIN = ("run_date", *DESTINATION, "entry_no")
 _SUFFIX = ".json"
 _BETWEEN_ELEMENTS = re.compile(r"[\s,]*")
 
+_SMALL_FILE_BYTES = 32 << 20
+_LARGE_FILES_MARK = "_has_large_files"
+
 
 class LandingZone:
     """A folder of landed responses.
 
     Undated, a response lands at `<path>/<file_name>` and replaces the one before it. Dated, it
     lands at `<path>/<yyyy>/<MM>/<dd>/<file_name>`, so that every run date is kept.
+
+    Readers take each file in one piece, until one of more than `small_file_bytes` has landed.
     """
 
-    def __init__(self, root: Location, dated: bool = False):
+    def __init__(
+        self, root: Location, dated: bool = False, small_file_bytes: int = _SMALL_FILE_BYTES
+    ):
         self.root = root
         self.dated = dated
+        self._small_file_bytes = small_file_bytes
 
     @property
     def file_key(self) -> tuple[str, ...]:
@@ -67,7 +74,9 @@ class LandingZone:
         pages = pages.select(*_ORIGIN, "page_no", "body")
         # Spreading by file keeps the tasks even, however many destinations share one URL.
         by_file = pages.repartition(*self.file_key).sortWithinPartitions(*self.file_key, "page_no")
-        write_files(by_file, self.root, partial(_file_path, dated=self.dated), _json_lines)
+        path_of = partial(_file_path, dated=self.dated)
+        if write_files(by_file, self.root, path_of, _json_lines) > self._small_file_bytes:
+            (self.root / _LARGE_FILES_MARK).write_text("")
 
     def feed(
         self,
@@ -76,15 +85,32 @@ class LandingZone:
         stream_options: Mapping[str, str] | None = None,
     ) -> LandedRecords:
         """The records at or below a destination `path`, typed, or else as variants."""
-        folder = self.root / _folder_path(path) if path else self.root
-        return LandedRecords(folder, record_type or VariantType(), stream_options or {})
+        return LandedRecords(self, path, record_type or VariantType(), stream_options or {})
 
     def contents(self) -> DataFrame:
         """One row per landed file: whose response it holds, and how many `records`."""
-        lines = _load(self.root.spark.read, self.root, _line_schema())
-        files = lines.groupBy("run_date", *DESTINATION, "entry_no")
+        files = self.lines(self.root.spark.read, _line_schema()).groupBy(*_ORIGIN)
         return files.agg(F.count("position").alias("records"))
 
+    def folder(self, path: str | None) -> Location:
+        """Where the responses at or below a destination `path` land."""
+        return self.root / _folder_path(path) if path else self.root
+
+    def lines(
+        self,
+        reader: Reader,
+        schema: StructType,
+        path: str | None = None,
+        run_date: date | None = None,
+    ) -> DataFrame:
+        """The landed lines in `schema`. Files of another `path` or `run_date` are not opened."""
+        folder = self.folder(path)
+        folder.make_folder()
+        all_small = not (self.root / _LARGE_FILES_MARK).exists()
+        in_date_folder = f"/{_date_path(run_date)}/[^/]+$" if run_date else None
+        lines = read_lines(reader, folder, all_small, in_date_folder)
+        return lines.select(F.inline(F.array(F.from_json("line", schema, STRICT_OPTIONS))))
+
 
 class LandedRecords:
     """A feed with one row per landed record: the `PROVENANCE` columns and the `record`.
@@ -92,13 +118,21 @@ class LandedRecords:
     A stream reads each file name once, so it suits dated landings only.
     """
 
-    def __init__(self, folder: Location, record_type: DataType, stream_options: Mapping[str, str]):
-        self._folder = folder
+    def __init__(
+        self,
+        zone: LandingZone,
+        path: str | None,
+        record_type: DataType,
+        stream_options: Mapping[str, str],
+    ):
+        self._zone = zone
+        self._spark = zone.root.spark
+        self._path = path
         self._record_type = record_type
         self._stream_options = REMEMBER_ALL_FILES | dict(stream_options)
 
     def identity(self) -> str:
-        return f"landing {self._folder.qualified()}"
+        return f"landing {self._zone.folder(self._path).qualified()}"
 
     def exists(self) -> bool:
         """A folder in which nothing has landed yet is simply empty."""
@@ -108,18 +142,18 @@ class LandedRecords:
         return _line_schema().add("record", self._record_type)
 
     def read(self) -> DataFrame:
-        return self._records(self._folder.spark.read)
+        return self._records(self._spark.read)
 
     def read_date(self, run_date: date) -> DataFrame:
-        """The records of one date of a dated landing, without opening the other dates' files."""
-        in_date_folder = f"/{_date_path(run_date)}/[^/]+$"
-        return self.read().where(F.col("_metadata.file_path").rlike(in_date_folder))
+        """The records of one date of a dated landing."""
+        return self._records(self._spark.read, run_date)
 
     def read_stream(self) -> DataFrame:
-        return self._records(self._folder.spark.readStream.options(**self._stream_options))
+        return self._records(self._spark.readStream.options(**self._stream_options))
 
-    def _records(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return _load(reader, self._folder, self.schema()).where(F.isnotnull("position"))
+    def _records(self, reader: Reader, run_date: date | None = None) -> DataFrame:
+        lines = self._zone.lines(reader, self.schema(), self._path, run_date)
+        return lines.where(F.isnotnull("position"))
 
 
 def _line_schema() -> StructType:
@@ -129,14 +163,6 @@ def _line_schema() -> StructType:
     return schema
 
 
-def _load(
-    reader: DataFrameReader | DataStreamReader, folder: Location, schema: StructType
-) -> DataFrame:
-    folder.make_folder()
-    options = STRICT_OPTIONS | {"recursiveFileLookup": "true"}
-    return reader.schema(schema).options(**options).json(folder.path)
-
-
 def _date_path(run_date: date) -> str:
     return run_date.isoformat().replace("-", "/")
 

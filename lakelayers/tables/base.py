@@ -92,6 +92,10 @@ class Table(ABC):
         else:
             self._create(contents, properties, None)
 
+    def upsert_partitions(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Upsert rows that include every key of the partitions they fall in."""
+        self.upsert(rows, keys)
+
     def finish_upsert(self) -> None:
         """Complete an upsert that a crash interrupted, where the format can leave one."""
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructT
 
 from lakelayers.errors import LakeError
 from lakelayers.functions.schemas import nullable, quoted
+from lakelayers.session import cached
 from lakelayers.tables.base import GENERATION, Table
 from lakelayers.tables.partitioning import is_by_window
 
@@ -69,7 +70,8 @@ class CatalogTable(Table):
         view = f"changes_{uuid.uuid4().hex}"
         rows.createTempView(view)
         try:
-            rows.sparkSession.sql(self.upsert_statement(view, keys, self._scope_of(rows)))
+            with cached(rows):
+                rows.sparkSession.sql(self.upsert_statement(view, keys, self._scope_of(rows)))
         finally:
             rows.sparkSession.catalog.dropTempView(view)
 

@@ -20,8 +20,8 @@ from pyspark.sql.types import StructType
 
 from lakelayers.filesystem import Location, ScratchFolder
 from lakelayers.functions.schemas import nullable
-from lakelayers.operators.merge import merge_rows
-from lakelayers.session import cached
+from lakelayers.operators.merge import unmatched_rows
+from lakelayers.session import materialize
 from lakelayers.tables.base import GENERATION, PARTITION_BY, Table
 
 _PARTITION = "lake_partition"
@@ -80,7 +80,7 @@ class ParquetTable(Table):
         _write(rows, self.folder, self._partition_by())
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Rewrite only the partitions that `rows` touch.
+        """Rewrite only the partitions that `rows` touch. `rows` is computed once.
 
         Spark swaps partitions one by one, so a crash in mid-swap could lose the untouched rows of
         one. The merged rows are therefore staged first, and the next upsert finishes the swap.
@@ -89,17 +89,18 @@ class ParquetTable(Table):
         if not keys or self.is_empty():
             self.overwrite_partitions(rows)
             return
-        with cached(rows):
-            touched = self._stored_partitions_of(rows)
-            if not touched:
-                self.overwrite_partitions(rows)
-                return
-            staged = ScratchFolder(self._staging, "merged")
-            merge_rows(self._read(touched), rows, keys).write.parquet(staged.path)
+        staged = ScratchFolder(self._staging, "merged")
+        changes = materialize(rows, staged)
+        if touched := self._stored_partitions_of(changes):
+            kept = unmatched_rows(self._read(touched), changes, keys)
+            kept.write.mode("append").parquet(staged.path)
         (self._staging / "pending").write_text(staged.name)
         self.finish_upsert()
         staged.remove()
 
+    def upsert_partitions(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self.overwrite_partitions(rows)
+
     def finish_upsert(self) -> None:
         pending = self._staging / "pending"
         if pending.exists() and (staged := pending.read_text()):

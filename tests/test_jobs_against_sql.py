@@ -32,6 +32,7 @@ JOBS_AND_SQL = {
     products.gold_backfill_handover: products_sql.METRICS_OF_ARCHIVE_AND_TOPIC,
     products.product_chain_via_topic: products_sql.DAILY_FARES,
     products.layer_reconciliation: products_sql.LAYER_FIGURES_PER_VENDOR,
+    products.product_change_preview: products_sql.CHANGES_UNDER_STRICTER_FILTER,
     recovery.taxi_product_crash_recovery: recovery_sql.COUNTED_TAXI_METRICS,
     recovery.gold_lost_table_recovery: trip_gold_sql.ARCHIVE_METRICS,
     recovery.product_redefine_rebuild: recovery_sql.HOURLY_TAXI_METRICS,
@@ -72,6 +73,7 @@ JOBS_AND_SQL = {
     audits.topic_partition_progress: audits_sql.PARTITION_PROGRESS,
     audits.bronze_tip_drift: audits_sql.TIP_ADOPTION,
     audits.bronze_undeclared_fields: audits_sql.UNDECLARED_FIELDS,
+    audits.silver_filter_impact: audits_sql.FILTER_IMPACT,
     audits.message_duplicate_audit: audits_sql.RESENT_FARES,
     audits.message_lateness_profile: audits_sql.LATENESS_BANDS,
     rest.api_landing_replace: rest_sql.CURRENT_LANDINGS,
@@ -80,6 +82,7 @@ JOBS_AND_SQL = {
     rest.api_failed_rerun: rest_sql.OUTCOMES_AFTER_RESTART,
     rest.api_source_health: rest_sql.SOURCE_HEALTH,
     rest.api_paged_fetch: rest_sql.PAGED_LISTINGS,
+    rest.api_paged_landing: rest_sql.LANDED_LISTINGS,
     rest.manifest_validate: rest_sql.MANIFEST_PROBLEMS,
     landed.api_hourly_distance_product: landed_sql.DISTANCE_BY_HOUR,
     landed.api_landed_bronze: landed_sql.LANDED_BREWERIES,
