@@ -1,8 +1,10 @@
-"""Helpers for building small inputs and comparing results."""
+"""Helpers for comparing results and for looking at plans and files."""
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -38,6 +40,20 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(actual, expected.to_pylist())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def files_in(folder: object, pattern: str = "*") -> dict[str, int]:
+    """The visible files below a folder by relative path, with the time each was written."""
+    root = Path(str(folder))
+    paths = (path for path in root.rglob(pattern) if path.is_file() and path.name[0] != ".")
+    return {str(path.relative_to(root)): path.stat().st_mtime_ns for path in paths}
+
+
 def _plain(value):
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))
