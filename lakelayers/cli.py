@@ -64,7 +64,8 @@ def _check(spark: SparkSession, options: Namespace) -> bool:
 def _refresh(spark: SparkSession, options: Namespace) -> bool:
     """Bring a product's tables up to date with whatever is new."""
     lake = _lake(spark, options)
-    for batch in run_step(lake, options.definitions, options.product, options.step, options.rebuild):
+    batches = run_step(lake, options.definitions, options.product, options.step, options.rebuild)
+    for batch in batches:
         figures = f"read {batch.rows_read}, wrote {batch.rows_written}"
         print(f"{batch.table_name}, batch {batch.batch_id}: {figures}")
     return True
@@ -132,8 +133,8 @@ def _product(options: Namespace) -> Product:
 
 def _lake(spark: SparkSession, options: Namespace) -> Lake:
     limit = {"maxBytesPerTrigger": options.max_batch_bytes} if options.max_batch_bytes else {}
-    external_tables = dict(options.external_table)
-    return Lake(spark, options.lake, _broker(options, limit), options.catalog, external_tables, limit)
+    broker, external_tables = _broker(options, limit), dict(options.external_table)
+    return Lake(spark, options.lake, broker, options.catalog, external_tables, limit)
 
 
 def _broker(options: Namespace, file_options: dict[str, str]) -> Broker | None:

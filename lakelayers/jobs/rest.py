@@ -115,6 +115,6 @@ def manifest_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _first_answers(lake: Sandbox, run_date: date) -> DataFrame:
-    """One day's answers without retries. Paging consults them per page, so it pays to store them."""
+    """One day's answers without retries. Paging reads them per page, so storing them pays."""
     is_first = (F.col("run_date") == run_date) & (F.col("attempt") == 1)
     return recorded_network(lake).answers.where(is_first)

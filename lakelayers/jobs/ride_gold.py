@@ -48,8 +48,9 @@ def gold_rider_sketch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
         for grain, start in starts.items()
     )
-    days = refreshed_gold(spark, data_dir, "rider_sketches").select("*", F.inline(F.array(*periods)))
-    return days.groupBy("grain", "period_start").agg(
+    days = refreshed_gold(spark, data_dir, "rider_sketches")
+    per_period = days.select("*", F.inline(F.array(*periods))).groupBy("grain", "period_start")
+    return per_period.agg(
         F.sum("rides").alias("rides"),
         F.hll_sketch_estimate(F.hll_union_agg("rider_sketch")).alias("riders"),
     )

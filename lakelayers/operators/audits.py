@@ -38,7 +38,7 @@ def undeclared_fields(messages: DataFrame, declared: Sequence[str]) -> DataFrame
     """
     known = F.lit(list(declared))
     sent = F.map_keys(object_fields(utf8_text(F.col("msg_value"))))
-    extras = messages.select(F.explode(F.array_except(sent, known)).alias("field_name"), "arrived_at")
+    extras = messages.withColumn("field_name", F.explode(F.array_except(sent, known)))
     name = _ascii_lower(F.col("field_name"))
     look_alikes = F.filter(known, lambda candidate: _ascii_lower(candidate) == name)
     fields = extras.groupBy("field_name").agg(

@@ -37,7 +37,7 @@ def quarantine(messages: DataFrame, schema: StructType) -> DataFrame:
     text = utf8_text(value)
     # One parse clears nearly every message. Only the others are compared field by field.
     suspects = messages.where(~fits_exactly(text, schema))
-    compared = suspects.select(*ENVELOPE, F.explode(F.array(_lost_fields(text, schema))).alias("lost"))
+    compared = suspects.withColumn("lost", F.explode(F.array(_lost_fields(text, schema))))
     bad_fields = F.nullif(F.array_join("lost", ","), F.lit(""))
     reason = (
         F.when(value.isNull() | (F.length(value) == 0), "empty")

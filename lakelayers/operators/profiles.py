@@ -20,7 +20,8 @@ _CONTAINER = [*_NODE, "type"]
 
 def field_profile(records: DataFrame) -> DataFrame:
     """How many `records` of each feed have each top-level `field_name` with each `json_type`."""
-    fields = records.select("feed", F.explode(_fields(F.col("record"))).alias("field_name", "value"))
+    each_field = F.explode(_fields(F.col("record"))).alias("field_name", "value")
+    fields = records.select("feed", each_field)
     grouped = fields.groupBy("feed", "field_name", json_type(F.col("value")).alias("json_type"))
     return grouped.agg(F.count("*").alias("records"))
 
@@ -85,7 +86,8 @@ def _children(containers: DataFrame) -> DataFrame:
         value.try_cast("ARRAY<VARIANT>"),
         lambda element: F.struct(F.lit(None).cast("string").alias("key"), element.alias("value")),
     )
-    children = containers.select(*_NODE, F.inline(F.coalesce(F.map_entries(_fields(value)), elements)))
+    members = F.coalesce(F.map_entries(_fields(value)), elements)
+    children = containers.select(*_NODE, F.inline(members))
     path = F.array_append("path", F.col("key"))
     return children.select("feed", path.alias("path"), "value", variant_kind(value).alias("kind"))
 
@@ -125,7 +127,8 @@ def _declare(nodes: DataFrame, members: DataFrame | None) -> DataFrame:
         .when(type_name == "STRUCT", "MAP<STRING, STRING>")
         .otherwise(type_name)
     )
-    lost = F.col("values") - F.col("fits") + F.when(is_spelled_out, F.col("lost_inside")).otherwise(0)
+    lost_inside = F.when(is_spelled_out, F.col("lost_inside")).otherwise(0)
+    lost = F.col("values") - F.col("fits") + lost_inside
     return nodes.select(*_NODE, "values", declaration.alias("declaration"), lost.alias("lost"))
 
 

@@ -56,7 +56,8 @@ def test_riders_from_merged_sketches_are_within_five_percent(spark, data_dir, ex
 def test_fare_quantiles_are_real_fares_of_nearly_the_right_rank(spark, data_dir, exact):
     per_vendor = f"SELECT vendor_id, list_sort(list(fare_amount)) FROM {ARCHIVED_TRIPS} GROUP BY 1"
     sorted_fares = dict(exact(per_vendor))
-    for vendor, trips, *estimates in trip_gold.gold_fare_quantiles_approx(spark, data_dir).collect():
+    quantiles = trip_gold.gold_fare_quantiles_approx(spark, data_dir)
+    for vendor, trips, *estimates in quantiles.collect():
         fares = sorted_fares.pop(vendor)
         assert trips == len(fares) and estimates == sorted(estimates)
         for quantile, fare in zip((0.5, 0.9, 0.99), estimates, strict=True):
@@ -110,7 +111,7 @@ def test_each_declared_product_is_reported_with_its_table_sizes(spark, tmp_path)
     ]
     table = pandas.DataFrame(files, columns=["file_name", "content"])
     table.to_parquet(tmp_path / "product_files.parquet")
-    trips = [trip(None, "10:00", 1), trip(None, "10:01", 1), trip("a", "?", 1), trip("a", "10:00", 0)]
+    trips = [*[trip(None, "10:00", 1)] * 2, trip("a", "?", 1), trip("a", "10:00", 0)]
     messages(spark, *trips, None).write.parquet(str(tmp_path / "trip_messages.parquet"))
     assert rows_of(products.declared_products_refresh(spark, str(tmp_path))) == [
         ("fares.yml", "ok", 5, 3, 1),

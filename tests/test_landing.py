@@ -14,7 +14,9 @@ from lakelayers.sources.landing import LandingZone
 from tests.samples import DAY_1, DAY_2
 from tests.support import files_in, plan_of, rows_of
 
-PAGE_SCHEMA = "run_date DATE, path STRING, file_name STRING, entry_no LONG, page_no INT, body STRING"
+PAGE_SCHEMA = """
+    run_date DATE, path STRING, file_name STRING, entry_no BIGINT, page_no INT, body STRING
+"""
 RECORD = StructType().add("id", "integer").add("name", "string")
 
 
@@ -30,7 +32,8 @@ def land(zone, *pages):
 def test_safe_names_are_distinct_visible_path_segments(names):
     safe = set(map(safe_name, names))
     assert len(safe) == len(names)
-    assert all(name[0] not in "._" and len(name) < 250 and not set(name) & set("/*{") for name in safe)
+    for name in safe:
+        assert name[0] not in "._" and len(name) < 250 and not set(name) & set("/*{")
 
 
 def test_records_land_exactly_as_they_were_sent(lake):
@@ -44,11 +47,11 @@ def test_records_land_exactly_as_they_were_sent(lake):
 @pytest.mark.parametrize(("limit", "reader"), [(1000, "binaryFile"), (10, "text")])
 def test_small_and_large_files_give_the_same_typed_records(lake, limit, reader):
     zone = LandingZone(lake.location, dated=True, small_file_bytes=limit)
-    body = '[{"id": 1, "name": "é "}, {"id": "2", "name": 7}, "{\\"id\\": 3}", [{"id": 4}], null]'
+    body = '[{"id": 1, "name": "é"}, {"id": "2", "name": 7}, "{\\"id\\": 3}", [{"id": 4}], null]'
     land(zone, page(body), page([{"id": 5}], day=DAY_2), page([{"id": 6}], path="sites2"))
     records = zone.feed("sites", RECORD).read_date(DAY_1).select("position", "record.*")
     no_objects = [(position, None, None) for position in (3, 4, 5)]
-    assert rows_of(records) == [(1, 1, "é "), (2, None, "7"), *no_objects]
+    assert rows_of(records) == [(1, 1, "é"), (2, None, "7"), *no_objects]
     assert f"Scan {reader}" in plan_of(records)
 
 

@@ -115,7 +115,7 @@ def test_catalog_tables_resume_and_gain_columns(spark, catalog_lake, database):
     assert rows_of(silver.select("vendor", "tip")) == [("a", None), ("b", 2)]
 
 
-def test_a_catalog_upsert_resolves_to_a_merge_and_lacks_only_the_format(catalog_lake, database, rows):
+def test_a_catalog_upsert_is_a_merge_that_lacks_only_the_format(catalog_lake, database, rows):
     table = catalog_lake.table(f"{database}.values")
     table.create(rows((1, "a")), BY_TENS)
     assert "ON target.`id` <=> source.`id` " in table.upsert_statement("changes", KEY)
