@@ -10,9 +10,9 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
-from lakelayers.errors import LakeError
+from lakelayers.errors import LakeError, StaleLayerError
 from lakelayers.filesystem import Location
-from lakelayers.ingestion.manifests import read_manifest, validate_manifests
+from lakelayers.ingestion.manifests import manifest_files, read_manifest, validate_manifests
 from lakelayers.ingestion.runs import Ingestion
 from lakelayers.ingestion.transports import (
     DEFAULT_TIMEOUT_SECONDS,
@@ -26,8 +26,8 @@ from lakelayers.plans.batch import backfill
 from lakelayers.plans.definitions import Definitions
 from lakelayers.plans.product import LAYERS, Product
 from lakelayers.plans.stages import ProductPlan
+from lakelayers.scratch import temporary_scratch
 from lakelayers.session import create_session
-from lakelayers.sources.files import read_files
 from lakelayers.sources.kafka import KafkaBroker, SaslPlain
 from lakelayers.sources.topics import Broker, FileBroker
 from lakelayers.streaming.folder import refresh_folder
@@ -44,9 +44,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     spark = create_session(f"lakelayers {options.command}")
     try:
-        return 0 if options.run(spark, options) else 1
+        with temporary_scratch():
+            return 0 if options.run(spark, options) else 1
     except LakeError as error:
-        print(f"error: {error}", file=sys.stderr)
+        advice = "; refresh with --rebuild" if isinstance(error, StaleLayerError) else ""
+        print(f"error: {error}{advice}", file=sys.stderr)
         return 1
 
 
@@ -120,7 +122,7 @@ def _ingest(spark: SparkSession, options: Namespace) -> bool:
 def _validate(spark: SparkSession, options: Namespace) -> bool:
     """List what is wrong with the manifests in a folder tree."""
     is_clean = True
-    problems = validate_manifests(read_files(Location(spark, options.manifests)))
+    problems = validate_manifests(manifest_files(Location(spark, options.manifests)))
     for file_path, entry_pos, problem in problems.toLocalIterator():
         print(f"{file_path}, entry {entry_pos}: {problem}")
         is_clean = False

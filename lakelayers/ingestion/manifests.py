@@ -13,7 +13,7 @@ from lakelayers.errors import ManifestError
 from lakelayers.filesystem import Location
 from lakelayers.functions.json import array_elements
 from lakelayers.operators.merge import look_up
-from lakelayers.session import materialize
+from lakelayers.scratch import materialize
 from lakelayers.sources.files import read_files
 from lakelayers.sources.landing import DESTINATION
 
@@ -37,6 +37,13 @@ def flatten_entries(entries: DataFrame) -> DataFrame:
     return entries.select("*", "destination.*").drop("destination")
 
 
+def manifest_files(location: Location) -> DataFrame:
+    """The `file_path` and `content` of a manifest file, or of all those in a folder tree."""
+    if not location.exists() or not location.size():
+        raise ManifestError(f"{location} is missing or blank")
+    return read_files(location)
+
+
 def scan_manifests(folder: Location) -> DataFrame:
     """Every entry of the files in a folder tree, by `file_path` and `entry_pos` (from 1).
 
@@ -53,9 +60,7 @@ def read_manifest(location: Location) -> DataFrame:
     folder of files must state them. Raises `ManifestError` if a file is unreadable or a number
     is used twice.
     """
-    if not location.exists() or not location.size():
-        raise ManifestError(f"{location} is missing or blank")
-    entries = _entries(read_files(location))
+    entries = _entries(manifest_files(location))
     entries = materialize(entries.withColumn("entry_no", F.coalesce("entry_no", "entry_pos")))
     unreadable = entries.where(F.col("entry_pos") == _WHOLE_FILE)
     reused = entries.groupBy("entry_no").count().where(F.col("count") > 1)

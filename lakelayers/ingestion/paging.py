@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakelayers.ingestion.fetch import Answers, fetch
 from lakelayers.ingestion.transports import OK, REQUEST, Transport
 from lakelayers.operators.merge import look_up
-from lakelayers.session import materialize, scratch_folder
+from lakelayers.scratch import materialize, scratch_folder
 
 
 def fetch_pages(

@@ -14,7 +14,8 @@ from lakelayers.ingestion.manifests import is_complete
 from lakelayers.ingestion.paging import fetch_listings
 from lakelayers.ingestion.transports import INVALID, OK, Transport
 from lakelayers.operators.merge import latest_per_key
-from lakelayers.session import cached, materialize
+from lakelayers.scratch import materialize, temporary_scratch
+from lakelayers.session import cached
 from lakelayers.sources.landing import DESTINATION, LandingZone
 from lakelayers.tables.parquet import ParquetTable
 
@@ -70,6 +71,7 @@ class Ingestion:
     retries: int = 0
     follow_pages: bool = False
 
+    @temporary_scratch()
     def run(self, entries: DataFrame, run_date: date, *more_dates: date) -> None:
         """Request every complete entry. Running a date again replaces that date's outcomes.
 
@@ -85,6 +87,7 @@ class Ingestion:
             self.zone.land(answers.attach_bodies(self._holders(outcomes)))
             self._record(outcomes)
 
+    @temporary_scratch()
     def restart(self, run_date: date) -> None:
         """Request only the entries that the status table lists as failed on that date."""
         if self.status_table is None or not self.status_table.exists():

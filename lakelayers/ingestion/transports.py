@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from lakelayers.functions.json import record_count
 from lakelayers.ingestion.http import Response, http_get
-from lakelayers.session import materialize
+from lakelayers.scratch import materialize
 
 OK = "ok"
 NO_ANSWER = "no_answer"

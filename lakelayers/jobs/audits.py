@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import StructType, VariantType
 
 from lakelayers.functions.json import parse_strict, utf8_text
 from lakelayers.jobs.sandbox import RIDE_TOPIC, TRIP_TOPIC, Sandbox, shipped
@@ -43,7 +43,9 @@ def topic_partition_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_tip_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each vendor began to send tips, and how often it does."""
     messages = Sandbox(spark, data_dir).topic(TRIP_TOPIC).read()
-    trips = decode_messages(messages, shipped("taxi_metrics").bronze.schema(), ["arrived_at"])
+    declared = shipped("taxi_metrics").bronze.schema()
+    needed = StructType([declared["vendor_id"], declared["tip_amount"]])
+    trips = decode_messages(messages, needed, ["arrived_at"])
     return field_adoption(trips, "vendor_id", "tip_amount").withColumnsRenamed(
         {"with_field": "with_tip", "first_at": "first_tip_at", "before_first": "before_first_tip"}
     )

@@ -49,27 +49,22 @@ UNDECLARED_FIELDS = f"""
     GROUP BY field_name
 """
 
-FILTER_IMPACT = f"""
-    SELECT predicate, count(*) AS checked,
-        count(*) FILTER (NOT verdicts[place]) AS failed,
-        count(*) FILTER (verdicts[place] IS NULL) AS unknown,
-        count(*) FILTER (
-            verdicts[place] IS NOT TRUE AND len([passed FOR passed IN verdicts IF passed]) = 2
-        ) AS only_reason
-    FROM (
-        SELECT
-            [
-                fare_amount > 0,
-                trip_distance > 0,
-                {seconds_between(iso_time("pickup_datetime"), iso_time("dropoff_datetime"))} > 0
-            ] AS verdicts,
-            unnest([1, 2, 3]) AS place,
-            unnest(['fare_amount > 0', 'trip_distance > 0', 'trip_duration_minutes > 0'])
-                AS predicate
-        FROM {DECODED_TRIPS}
-    )
-    GROUP BY 1
-"""
+_SECONDS = seconds_between(iso_time("pickup_datetime"), iso_time("dropoff_datetime"))
+_FILTERS = ("fare_amount > 0", "trip_distance > 0", "trip_duration_minutes > 0")
+
+
+def _impact_of(predicate: str) -> str:
+    others_pass = " AND ".join(other for other in _FILTERS if other != predicate)
+    return f"""
+        SELECT '{predicate}' AS predicate, count(*) AS checked,
+            count(*) FILTER (NOT {predicate}) AS failed,
+            count(*) FILTER (({predicate}) IS NULL) AS unknown,
+            count(*) FILTER (({predicate}) IS NOT TRUE AND {others_pass}) AS only_reason
+        FROM (SELECT *, {_SECONDS} / 60 AS trip_duration_minutes FROM {DECODED_TRIPS})
+    """
+
+
+FILTER_IMPACT = " UNION ALL ".join(map(_impact_of, _FILTERS))
 
 RESENT_FARES = f"""
     SELECT vendor_id, count(*) AS messages, sum(fare_amount) AS total_fare,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +18,18 @@ from lakelayers.operators.audits import reconcile
 from lakelayers.plans.batch import backfill, compare_gold
 from lakelayers.plans.definitions import Definitions
 from lakelayers.plans.product import LAYERS, Product
-from lakelayers.session import materialize
-from lakelayers.streaming.folder import OUTCOME_SCHEMA, refresh_folder
+from lakelayers.scratch import materialize
+from lakelayers.session import side_by_side
+from lakelayers.streaming.folder import Outcome, refresh_folder
 from lakelayers.streaming.progress import LayerFailedError, report_frame
 from lakelayers.streaming.refresh import refresh, run_step
 
 _PARALLEL_PRODUCTS = 4
 
+_OUTCOME_SCHEMA = """
+    file_name STRING, status STRING, bronze_rows BIGINT, silver_rows BIGINT, gold_rows BIGINT
+"""
+
 
 def taxi_product_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare, tip and distance per vendor and 10 minutes, through bronze, silver and gold."""
@@ -80,8 +85,15 @@ def declared_products_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     # Definitions are configuration: a few short texts, however much data they describe.
     files = Sandbox(spark, data_dir).recorded("product_files").read()
     definitions = Definitions(dict(files.select("file_name", "content").collect()))
-    outcomes = refresh_folder(definitions, lambda _: Sandbox(spark, data_dir), _PARALLEL_PRODUCTS)
-    return spark.createDataFrame(map(tuple, outcomes), OUTCOME_SCHEMA).drop("problem")
+    lake_for = cache(lambda _: Sandbox(spark, data_dir))
+
+    def with_sizes(outcome: Outcome) -> tuple:
+        product = outcome.product
+        sizes = (product and _table_size(lake_for(product), product, layer) for layer in LAYERS)
+        return outcome.file_name, outcome.status, *sizes
+
+    outcomes = refresh_folder(definitions, lake_for, _PARALLEL_PRODUCTS)
+    return spark.createDataFrame(side_by_side(with_sizes, outcomes), _OUTCOME_SCHEMA)
 
 
 def product_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +151,11 @@ def _layer_tables(lake: Sandbox, product: Product) -> list[DataFrame]:
     return [lake.read(getattr(product, layer).table) for layer in LAYERS]
 
 
+def _table_size(lake: Sandbox, product: Product, layer_name: str) -> int | None:
+    layer = getattr(product, layer_name)
+    return lake.table(layer.table).read().count() if layer and layer.table else None
+
+
 def _table_figures(lake: Sandbox, product: Product, run_no: int) -> DataFrame:
     bronze, silver, gold = _layer_tables(lake, product)
     run, rows = F.lit(run_no).alias("run_no"), F.count("*")

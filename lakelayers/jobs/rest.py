@@ -14,7 +14,7 @@ from lakelayers.ingestion.paging import fetch_pages, summarize_listings
 from lakelayers.ingestion.runs import Ingestion, plan_requests, source_health, statuses
 from lakelayers.ingestion.transports import OK, RecordedTransport
 from lakelayers.jobs.sandbox import Sandbox
-from lakelayers.session import materialize
+from lakelayers.scratch import materialize
 
 RUN_DATES = APRIL_30, MAY_1, MAY_2 = date(2024, 4, 30), date(2024, 5, 1), date(2024, 5, 2)
 

@@ -16,7 +16,7 @@ from lakelayers.filesystem import Location
 from lakelayers.lake import Lake
 from lakelayers.plans.definitions import Definitions
 from lakelayers.plans.product import Product
-from lakelayers.session import scratch_folder
+from lakelayers.scratch import scratch_folder
 from lakelayers.sources.feeds import Feed, ParquetFeed, empty_stream
 from lakelayers.streaming.refresh import refresh
 

@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
+from lakelayers.errors import LakeError
 from lakelayers.filesystem import Location
 from lakelayers.session import configure
 from lakelayers.sources.feeds import Feed, ParquetFeed
@@ -18,6 +19,8 @@ from lakelayers.tables.base import Table
 from lakelayers.tables.catalog import CatalogTable
 from lakelayers.tables.parquet import ParquetTable
 
+_PATTERN_CHARACTERS = set("*?[]{}\\")
+
 
 @dataclass
 class Lake:
@@ -39,6 +42,8 @@ class Lake:
     stream_options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
+        if _PATTERN_CHARACTERS & set(self.location.qualified()):
+            raise LakeError(f"Spark would read {self.root} as a pattern; choose another folder")
         configure(self.spark)
 
     @property

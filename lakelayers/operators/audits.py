@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakelayers.functions.json import object_fields, utf8_text
 from lakelayers.operators.aggregate import TimeWindow
 from lakelayers.operators.merge import look_up
-from lakelayers.session import materialize
+from lakelayers.scratch import materialize
 
 # Lateness bands, each with the number of hours that it stays under.
 _LATENESS_BANDS = {"open": 0, "hour": 1, "day": 24, "week": 7 * 24}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakelayers.functions.json import json_type, variant_kind
 from lakelayers.operators.merge import look_up
-from lakelayers.session import materialize
+from lakelayers.scratch import materialize
 
 _KINDS = ("string", "integer", "fraction", "boolean", "array", "object")
 
@@ -27,18 +27,19 @@ def field_profile(records: DataFrame) -> DataFrame:
 
 
 def propose_schemas(
-    records: DataFrame, min_share: float = 0.95, max_fields: int = 1000
+    records: DataFrame, min_share: float = 0.95, max_fields: int = 1000, max_depth: int = 12
 ) -> DataFrame:
-    """A bronze `schema_string` for each feed, from all its records and to any depth.
+    """A bronze `schema_string` for each feed, from all its records, nested fields included.
 
     Spark's own inference makes a number a string as soon as one record quotes it. Here a field
     gets the type that fits at least `min_share` of its values, and only otherwise STRING, which
     takes anything. `lost_values` counts the values that would decode to null.
 
     An object with more than `max_fields` names is keyed by data, and becomes a map. If the
-    records themselves are like that, they have no schema and `schema_string` is null.
+    records themselves are like that, they have no schema and `schema_string` is null. Values
+    nested deeper than `max_depth` are declared as STRING, which keeps their JSON text.
     """
-    levels = _levels(records)
+    levels = _levels(records, max_depth)
     tallies = reduce(DataFrame.unionByName, (level.drop("value") for level in levels))
     tallies = tallies.groupBy(*_NODE).agg(
         F.count_if(F.col("kind") != "null").alias("values"),
@@ -64,7 +65,11 @@ def _fields(value: Column) -> Column:
     return value.try_cast("MAP<STRING, VARIANT>")
 
 
-def _levels(records: DataFrame) -> list[DataFrame]:
+def _elements(value: Column) -> Column:
+    return value.try_cast("ARRAY<VARIANT>")
+
+
+def _levels(records: DataFrame, max_depth: int) -> list[DataFrame]:
     """Every value with its node and kind, by depth. Level 0 holds the records that are objects."""
     roots = records.where(_fields(F.col("record")).isNotNull()).select(
         "feed",
@@ -73,17 +78,20 @@ def _levels(records: DataFrame) -> list[DataFrame]:
         F.lit("object").alias("kind"),
     )
     containers = materialize(roots)
-    levels = [containers]
-    while len(levels) == 1 or not containers.isEmpty():
+    levels = [containers, _children(containers)]
+    is_container = F.isnotnull(_fields(F.col("value"))) | F.isnotnull(_elements(F.col("value")))
+    while len(levels) <= max_depth:
+        containers = materialize(levels[-1].where(is_container).drop("kind"))
+        if containers.isEmpty():
+            break
         levels.append(_children(containers))
-        containers = materialize(levels[-1].where(F.col("kind").isin("object", "array")))
     return levels
 
 
 def _children(containers: DataFrame) -> DataFrame:
     value = F.col("value")
     elements = F.transform(
-        value.try_cast("ARRAY<VARIANT>"),
+        _elements(value),
         lambda element: F.struct(F.lit(None).cast("string").alias("key"), element.alias("value")),
     )
     members = F.coalesce(F.map_entries(_fields(value)), elements)

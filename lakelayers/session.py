@@ -1,17 +1,20 @@
-"""Session settings that the library depends on, and shared scratch space."""
+"""Session settings that the library depends on, and helpers for running jobs in a session."""
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from lakelayers.errors import LakeError
-from lakelayers.filesystem import Location, ScratchFolder
 from lakelayers.functions.sql import register_sql_functions
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 # Results depend on these, so they override the caller's values.
 _REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -51,7 +54,7 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in _REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
     cores = spark.sparkContext.defaultParallelism
-    sized = _single_machine_settings(cores) if _is_local(spark) else _cluster_settings(cores)
+    sized = _single_machine_settings(cores) if is_local(spark) else _cluster_settings(cores)
     for key, value in (_DEFAULT_SETTINGS | sized).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -82,26 +85,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
-    """A new folder under `spark.checkpoint.dir`, which every executor can reach."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not _is_local(spark):
-            raise LakeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="lakelayers-"))
-        shared = context.getCheckpointDir()
-    return ScratchFolder(Location(spark, shared), label)
-
+def side_by_side(run: Callable[[T], R], items: Iterable[T], limit: int | None = None) -> list[R]:
+    """Run Spark jobs for several items at once, in the caller's job group and scheduler pool."""
+    inherit = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(limit) as pool:
+        runs = [pool.submit(inherit(run), item) for item in items]
+    return [finished.result() for finished in runs]
 
-def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
-    """Compute `rows` once into a scratch table that outlives any executor, and read it back.
 
-    Unlike a checkpoint, the result has a known size and can be read column by column.
-    """
-    folder = folder or scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+def is_local(spark: SparkSession) -> bool:
+    """Whether Spark runs in a single process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def _cluster_settings(cores: int) -> dict[str, str]:
@@ -127,7 +121,3 @@ def _single_machine_settings(cores: int) -> dict[str, str]:
             ".FileSystemBasedCheckpointFileManager"
         ),
     }
-
-
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"

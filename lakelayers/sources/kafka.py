@@ -13,8 +13,6 @@ from pyspark.sql.types import StructType
 from lakelayers.functions.json import encode_object
 from lakelayers.sources.topics import MESSAGE_SCHEMA
 
-_LOGIN_MODULE = "org.apache.kafka.common.security.plain.PlainLoginModule"
-
 # Without a limit on its records, a task reads a whole topic partition, however busy that is.
 _READ_DEFAULTS = {"startingOffsets": "earliest", "maxRecordsPerPartition": "1000000"}
 
@@ -32,10 +30,11 @@ _CONNECTOR_COLUMNS = {
 
 @dataclass(frozen=True)
 class SaslPlain:
-    """A user name and password, sent over TLS."""
+    """A user name and password, sent over TLS. Some platforms rename Kafka's `login_module`."""
 
     username: str
     password: str = field(repr=False)
+    login_module: str = "org.apache.kafka.common.security.plain.PlainLoginModule"
 
     def options(self) -> dict[str, str]:
         # Spark redacts this option in plans and logs, because its value holds the word "password".
@@ -43,7 +42,7 @@ class SaslPlain:
         return {
             "kafka.security.protocol": "SASL_SSL",
             "kafka.sasl.mechanism": "PLAIN",
-            "kafka.sasl.jaas.config": f"{_LOGIN_MODULE} required {login};",
+            "kafka.sasl.jaas.config": f"{self.login_module} required {login};",
         }
 
 
@@ -51,25 +50,31 @@ class SaslPlain:
 class KafkaBroker:
     """A Kafka cluster.
 
-    `options` go to the connector as they are; `maxOffsetsPerTrigger` bounds the size of a batch.
+    Attributes:
+        options: Go to the connector as they are; `maxOffsetsPerTrigger` bounds the size of a batch.
+        connector: The name of the Spark data source that talks to the cluster.
     """
 
     servers: str
     credentials: SaslPlain | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connector: str = "kafka"
 
     def topic(self, spark: SparkSession, name: str) -> KafkaTopic:
         login = self.credentials.options() if self.credentials else {}
         options = {"kafka.bootstrap.servers": self.servers, **login, **self.options}
-        return KafkaTopic(spark, name, options)
+        return KafkaTopic(spark, name, self.connector, options)
 
 
 class KafkaTopic:
     """One topic of a `KafkaBroker`."""
 
-    def __init__(self, spark: SparkSession, name: str, connection: Mapping[str, str]):
+    def __init__(
+        self, spark: SparkSession, name: str, connector: str, connection: Mapping[str, str]
+    ):
         self.name = name
         self._spark = spark
+        self._connector = connector
         self._connection = dict(connection)
 
     def identity(self) -> str:
@@ -90,7 +95,7 @@ class KafkaTopic:
 
     def publish(self, rows: DataFrame) -> None:
         """Delivery is at least once: a task that is retried sends its messages again."""
-        writer = rows.select(encode_object("*").alias("value")).write.format("kafka")
+        writer = rows.select(encode_object("*").alias("value")).write.format(self._connector)
         writer.options(**self._connection, topic=self.name).mode("append").save()
 
     def read_options(self) -> dict[str, str]:
@@ -98,12 +103,8 @@ class KafkaTopic:
         return _READ_DEFAULTS | self._connection | {"subscribe": self.name}
 
     def _subscribe(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return as_messages(reader.format("kafka").options(**self.read_options()).load())
-
-
-def as_messages(records: DataFrame) -> DataFrame:
-    """The connector's records in `MESSAGE_SCHEMA`."""
-    return records.select(*(F.col(was).alias(name) for name, was in _CONNECTOR_COLUMNS.items()))
+        records = reader.format(self._connector).options(**self.read_options()).load()
+        return records.select(*(F.col(was).alias(name) for name, was in _CONNECTOR_COLUMNS.items()))
 
 
 def _jaas_string(text: str) -> str:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -14,7 +13,8 @@ from lakelayers.errors import DefinitionError, LakeError, ProductNotFoundError
 from lakelayers.lake import Lake
 from lakelayers.plans.batch import backfill
 from lakelayers.plans.definitions import SUFFIX, Definitions
-from lakelayers.plans.product import Layer
+from lakelayers.plans.product import Product
+from lakelayers.session import side_by_side
 from lakelayers.streaming.refresh import refresh
 
 log = logging.getLogger(__name__)
@@ -23,59 +23,37 @@ log = logging.getLogger(__name__)
 class Outcome(NamedTuple):
     """`status` is "ok", "not_found", "invalid" (cannot run) or "failed" (went wrong this time).
 
-    The counts are the sizes of the product's stored tables, and None unless it is ok.
+    There is a `product` if it is ok, and a `problem` otherwise.
     """
 
     file_name: str
     status: str
-    bronze_rows: int | None = None
-    silver_rows: int | None = None
-    gold_rows: int | None = None
+    product: Product | None = None
     problem: str | None = None
 
 
-OUTCOME_SCHEMA = """
-    file_name STRING, status STRING, bronze_rows BIGINT, silver_rows BIGINT, gold_rows BIGINT,
-    problem STRING
-"""
-
-
 def refresh_folder(
-    definitions: Definitions, lake_for: Callable[[str], Lake], parallel_products: int = 1
+    definitions: Definitions, lake_for: Callable[[Product], Lake], parallel_products: int = 1
 ) -> list[Outcome]:
     """Run each file's product through to gold. One product's trouble stops no other.
 
-    `lake_for` gives the lake for a product's name. Products that read each other's tables must
-    run one at a time, which is in order of their file names.
+    Products that read each other's tables must run one at a time, which is in order of their
+    file names.
     """
 
     def run(file_name: str) -> Outcome:
         try:
-            return _refresh_file(definitions, file_name, lake_for)
+            product = definitions.product(file_name.removesuffix(SUFFIX))
+            if product.gold is None:
+                raise DefinitionError(f"{product.name} declares no measure")
+            bring_up_to_date = backfill if product.source.snapshot else refresh
+            bring_up_to_date(product, lake_for(product))
         except (LakeError, PySparkException, Py4JJavaError) as error:
             log.warning("%s: %s", file_name, error)
             return Outcome(file_name, _status(error), problem=str(error))
+        return Outcome(file_name, "ok", product)
 
-    with ThreadPoolExecutor(parallel_products) as pool:
-        return list(pool.map(run, sorted(definitions.files)))
-
-
-def _refresh_file(
-    definitions: Definitions, file_name: str, lake_for: Callable[[str], Lake]
-) -> Outcome:
-    product = definitions.product(file_name.removesuffix(SUFFIX))
-    if product.gold is None:
-        raise DefinitionError(f"{product.name} declares no measure")
-    lake = lake_for(product.name)
-    if product.source.snapshot:
-        backfill(product, lake)
-    else:
-        refresh(product, lake)
-
-    def size(layer: Layer | None) -> int | None:
-        return lake.table(layer.table).read().count() if layer and layer.table else None
-
-    return Outcome(file_name, "ok", size(product.bronze), size(product.silver), size(product.gold))
+    return side_by_side(run, sorted(definitions.files), parallel_products)
 
 
 def _status(error: Exception) -> str:

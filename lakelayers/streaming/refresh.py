@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from itertools import groupby
 from pathlib import Path
 
@@ -16,6 +15,7 @@ from lakelayers.plans.definitions import Definitions
 from lakelayers.plans.lifecycle import prepare, verify
 from lakelayers.plans.product import Product
 from lakelayers.plans.stages import ProductPlan, Stage
+from lakelayers.session import side_by_side
 from lakelayers.streaming.progress import BatchReport, LayerFailedError, await_streams
 from lakelayers.streaming.sinks import start_append, start_upsert
 
@@ -68,9 +68,8 @@ def refresh(
 
 def refresh_together(products: Sequence[Product], lake: Lake) -> list[BatchReport]:
     """Refresh products side by side. They may read the same tables, but not each other's."""
-    with ThreadPoolExecutor() as pool:
-        runs = [pool.submit(refresh, product, lake) for product in products]
-    return [report for run in runs for report in run.result()]
+    runs = side_by_side(lambda product: refresh(product, lake), products)
+    return [report for reports in runs for report in reports]
 
 
 def _run_layer(stages: Sequence[Stage], rebuild: bool) -> list[BatchReport]:

@@ -46,10 +46,6 @@ class Table(ABC):
     @abstractmethod
     def read(self) -> DataFrame: ...
 
-    @abstractmethod
-    def read_stream(self) -> DataFrame:
-        """The existing rows, then only later appends."""
-
     @abstractmethod
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a partition with any of `rows`."""
@@ -69,11 +65,20 @@ class Table(ABC):
         `rows` must hold each key once. Without keys, all rows match, so they replace the table.
         """
 
+    @abstractmethod
+    def _read_stream(self) -> DataFrame: ...
+
     @abstractmethod
     def _create(
         self, schema: StructType, properties: Mapping[str, str], rows: DataFrame | None
     ) -> None: ...
 
+    def read_stream(self) -> DataFrame:
+        """The existing rows, then only later appends."""
+        if PARTITION_BY in self.properties():
+            raise LakeError(f"{self.name} is upserted, so a stream would count its rows again")
+        return self._read_stream()
+
     def create(
         self,
         contents: DataFrame | StructType,

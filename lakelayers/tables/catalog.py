@@ -49,9 +49,6 @@ class CatalogTable(Table):
         self._spark.catalog.refreshTable(self._sql_name)
         return self._spark.table(self._sql_name)
 
-    def read_stream(self) -> DataFrame:
-        return self._spark.readStream.options(**self._stream_options).table(self._sql_name)
-
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         partition = F.expr(f"string({self._partition_by()})")
         return self.read().where(partition.isin(self._partitions_of(rows)))
@@ -93,6 +90,9 @@ class CatalogTable(Table):
         (earliest,) = rows.select(F.unix_micros(F.min("window.start"))).first()
         return [] if earliest is None else [f"target.window.start >= timestamp_micros({earliest})"]
 
+    def _read_stream(self) -> DataFrame:
+        return self._spark.readStream.options(**self._stream_options).table(self._sql_name)
+
     def _create(
         self, schema: StructType, properties: Mapping[str, str], rows: DataFrame | None
     ) -> None:

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from lakelayers.filesystem import Location, ScratchFolder
 from lakelayers.functions.schemas import nullable
 from lakelayers.operators.merge import unmatched_rows
-from lakelayers.session import materialize
+from lakelayers.scratch import materialize
 from lakelayers.tables.base import GENERATION, PARTITION_BY, Table
 
 _PARTITION = "lake_partition"
@@ -59,10 +59,6 @@ class ParquetTable(Table):
     def read(self) -> DataFrame:
         return self._read([self.folder]).drop(_PARTITION)
 
-    def read_stream(self) -> DataFrame:
-        reader = self._spark.readStream.schema(self.schema()).options(**self._stream_options)
-        return reader.parquet(self.folder.path)
-
     def read_partition(self, value: object) -> DataFrame:
         return self._read(self._stored_partitions([value]))
 
@@ -107,6 +103,10 @@ class ParquetTable(Table):
             self.overwrite_partitions(self._read([self._staging / staged]))
             pending.write_text("")
 
+    def _read_stream(self) -> DataFrame:
+        reader = self._spark.readStream.schema(self.schema()).options(**self._stream_options)
+        return reader.parquet(self.folder.path)
+
     def _create(
         self, schema: StructType, properties: Mapping[str, str], rows: DataFrame | None
     ) -> None:
@@ -128,8 +128,8 @@ class ParquetTable(Table):
 
     def _stored_partitions(self, values: Sequence[object]) -> list[Location]:
         folder = self.folder
-        partitions = (folder / f"{_PARTITION}={value}" for value in values)
-        return [partition for partition in partitions if partition.exists()]
+        wanted = {f"{_PARTITION}={value}" for value in values}
+        return [folder / name for name in folder.names() if name in wanted]
 
     @property
     def _staging(self) -> Location:

@@ -154,7 +154,10 @@ def test_executors_request_a_shared_url_once_and_repeat_only_failures(spark, lak
 
     transport = HttpTransport(retry_pause_seconds=0, parallel_requests=2, send=send)
     ingestion = ingestion_into(lake, transport, retries=2)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch_before = set(shared.iterdir())
     ingestion.run(manifest(spark, "aab", "xyz"), DAY_1)
+    assert set(shared.iterdir()) == scratch_before
     assert sorted(log.read_text().splitlines()) == ["/a within 100", *["/b within 100"] * 2]
     assert outcomes(ingestion, "attempts", "status") == [(1, "ok"), (1, "ok"), (2, "ok")]
     assert len(landed(ingestion)) == 3

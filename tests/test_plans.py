@@ -11,7 +11,6 @@ from lakelayers.ingestion.runs import plan_requests
 from lakelayers.jobs.rest import MAY_1, deployed_entries, recorded_network
 from lakelayers.jobs.sandbox import Sandbox, shipped
 from lakelayers.operators.merge import latest_per_key, look_up
-from lakelayers.session import scratch_folder
 from tests.support import plan_of
 
 
@@ -64,7 +63,3 @@ def test_a_look_up_splits_a_hot_key_over_several_tasks(spark):
     found = look_up(rows, rows.groupBy("key").count(), ["key"]).agg(F.max("count"), F.max("id"))
     assert tuple(found.collect()[0]) == (30_000, 89_999)
     assert "skew=true" in plan_of(found)
-
-
-def test_scratch_space_is_in_the_folder_that_the_cluster_shares(spark):
-    assert scratch_folder(spark, "rows").path.startswith(spark.conf.get("spark.checkpoint.dir"))

@@ -63,3 +63,11 @@ def test_each_feed_gets_the_types_that_fit_nearly_all_its_values(spark):
         "too_wide": (None, 0),
         "no_fields": (None, 0),
     }
+
+
+def test_very_deep_values_are_kept_as_text(spark):
+    sent = {"a": [{"b": {"c": [1]}}]}
+    proposal = propose_schemas(records(spark, feed=[sent]), max_depth=2).first()
+    assert (proposal.schema_string, proposal.lost_values) == ("a ARRAY<MAP<STRING, STRING>>", 0)
+    decoded = decode_messages(messages(spark, sent), StructType.fromDDL(proposal.schema_string))
+    assert decoded.first().a == [{"b": '{"c":[1]}'}]

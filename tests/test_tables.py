@@ -82,6 +82,16 @@ def test_a_table_without_partitions_takes_no_upsert(lake, rows):
         table.upsert(rows((1, "b")), KEY)
 
 
+def test_an_upserted_table_cannot_feed_a_stream(table):
+    with pytest.raises(LakeError, match="would count its rows again"):
+        table.read_stream()
+
+
+def test_a_lake_that_readers_could_not_find_again_is_rejected(spark, tmp_path):
+    with pytest.raises(LakeError, match="as a pattern"):
+        Lake(spark, str(tmp_path / "lake [1]"))
+
+
 def test_no_table_name_leaves_the_lake(lake):
     for name in ("../outside", "/absolute", "a/../../b", ".."):
         folder = Path(lake.table(name).location.path).resolve()

@@ -1,13 +1,14 @@
 """Publishing, and connecting to Kafka. The credentials are made up for the tests."""
 
 import json
+from pathlib import Path
 
-from lakelayers import KafkaBroker, SaslPlain
+from lakelayers import KafkaBroker, Lake, SaslPlain, refresh
 from lakelayers.operators.decode import decode_messages
-from lakelayers.sources.kafka import as_messages
 from lakelayers.sources.topics import MESSAGE_SCHEMA
-from tests.samples import at
-from tests.support import rows_of
+from tests.kafka_stand_in import register_kafka_stand_in
+from tests.samples import at, fares_product, trip
+from tests.support import files_in, rows_of
 
 
 def test_published_rows_are_keyless_omit_nulls_and_decode_unchanged(spark, lake):
@@ -52,10 +53,15 @@ def test_printing_a_broker_shows_no_secret(spark):
     assert "made-up" not in f"{broker} {topic} {topic.identity()}"
 
 
-def test_the_connectors_records_become_messages(spark):
-    records = spark.createDataFrame(
-        [],
-        "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
-        "timestamp TIMESTAMP, timestampType INT",
-    )
-    assert as_messages(records).schema == MESSAGE_SCHEMA
+def test_bronze_resumes_through_a_connector_and_stores_no_secret(spark, tmp_path):
+    connector = register_kafka_stand_in(spark)
+    broker = KafkaBroker(str(tmp_path), SaslPlain("reader", "made-up"), connector=connector)
+    lake = Lake(spark, str(tmp_path / "lake"), broker)
+    topic, product = lake.topic("trips"), fares_product(bronze={"keep_envelope": True})
+    assert topic.read_stream().schema == MESSAGE_SCHEMA
+    for vendor in "ab":
+        topic.publish(spark.createDataFrame([trip(vendor, "10:00", 1)]).coalesce(1))
+        refresh(product, lake, ["bronze"])
+    bronze = lake.table("bronze.trips").read().select("topic", "msg_offset", "vendor")
+    assert rows_of(bronze) == [("trips", 0, "a"), ("trips", 1, "b")]
+    assert not any(b"made-up" in Path(lake.root, name).read_bytes() for name in files_in(lake.root))
