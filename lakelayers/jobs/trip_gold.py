@@ -19,6 +19,7 @@ from lakelayers.operators.aggregate import Aggregation, TimeWindow, aggregate
 from lakelayers.operators.merge import latest_per_key, preview_merge
 from lakelayers.plans.batch import evaluate
 from lakelayers.streaming.refresh import refresh, refresh_together
+from lakelayers.tables.base import MERGE_SHARE
 from lakelayers.tables.partitioning import buckets_for, by_key_hash
 
 
@@ -145,7 +146,10 @@ def gold_shared_silver_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive after two batches of corrections, each of which replaces or adds whole rows."""
+    """The archive after two batches of corrections, each of which replaces or adds whole rows.
+
+    Corrections are few and scattered, so the archive is rewritten only once they add up.
+    """
     lake = Sandbox(spark, data_dir)
     key = ["record_id"]
     columns = [*key, "correction_id", *shipped("taxi_metrics").bronze.schema().names]
@@ -159,5 +163,5 @@ def trip_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = lake.table("silver.corrected_trips")
     partition_by = by_key_hash(key, buckets_for(archive.location.size()))
     for batch in batches:
-        table.create_or_upsert(batch.select(*columns), key, partition_by)
+        table.create_or_upsert(batch.select(*columns), key, partition_by, {MERGE_SHARE: "0.25"})
     return table.read()

@@ -16,7 +16,7 @@ from lakelayers.errors import LostTableError, StaleLayerError
 from lakelayers.filesystem import Location
 from lakelayers.functions.schemas import widen
 from lakelayers.plans.stages import Stage
-from lakelayers.tables.base import GENERATION, PARTITION_BY, new_generation
+from lakelayers.tables.base import GENERATION, new_generation
 
 _RULES = "lakelayers.rules"
 _INPUTS = "lakelayers.inputs"
@@ -75,7 +75,7 @@ def reset(stage: Stage, rows: DataFrame | None = None) -> None:
     if rows is None and stage.is_single_row:
         rows = stage.flow.empty_batch()
     contents = stage.schema if rows is None else rows
-    stage.table.create(contents, stage.partition_by, generation | provenance)
+    stage.table.create(contents, properties={**stage.layout, **generation, **provenance})
 
 
 def _verify_definition(stage: Stage, properties: dict[str, str]) -> None:
@@ -85,8 +85,8 @@ def _verify_definition(stage: Stage, properties: dict[str, str]) -> None:
     # A rule that only fills a new column cannot contradict the rows that are already stored.
     if _rules(stage, ignoring=added) != properties.get(_RULES):
         raise StaleLayerError(f"{name} was built under other rules")
-    if stage.partition_by != properties.get(PARTITION_BY):
-        raise StaleLayerError(f"{name} is partitioned differently")
+    if not stage.layout.items() <= properties.items():
+        raise StaleLayerError(f"{name} is merged or partitioned differently")
     if _inputs(stage) != properties.get(_INPUTS):
         raise StaleLayerError(f"the input of {name} was changed or rebuilt")
 

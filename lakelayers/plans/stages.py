@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException, IllegalArgumentException
@@ -22,20 +22,23 @@ from lakelayers.plans.followers import ChangeLog, Follower, RollupTable, TopTabl
 from lakelayers.plans.product import Bronze, Gold, Product, Silver
 from lakelayers.sources.feeds import Feed, empty_stream
 from lakelayers.sources.landing import PROVENANCE
-from lakelayers.tables.base import Table
+from lakelayers.tables.base import MERGE_SHARE, PARTITION_BY, Table
 
 
 @dataclass(frozen=True)
 class Stage:
-    """One table and the flow that fills it: by appending, or by upserting if there are `keys`."""
+    """One table and the flow that fills it: by appending, or by upserting if there are `keys`.
+
+    `layout` holds the table properties that decide where an upserted row is stored.
+    """
 
     layer: str
     table: Table
     checkpoints: Location
     flow: Flow
-    keys: tuple[str, ...] | None = None
-    partition_by: str | None = None
-    followers: tuple[Follower, ...] = ()
+    keys: tuple[str, ...] | None
+    layout: Mapping[str, str]
+    followers: tuple[Follower, ...]
 
     @property
     def schema(self) -> StructType:
@@ -133,7 +136,8 @@ class ProductPlan:
         flow = flow.then(lambda rows: aggregate(rows, gold.aggregation), _gold_rules(gold))
         keys = gold.aggregation.key_columns(flow.sample)
         followers = tuple(self._followers(gold, flow.sample, keys))
-        self._store("gold", gold.table, flow, keys, gold.partition_by(keys), followers)
+        layout = {PARTITION_BY: gold.partition_by(keys), MERGE_SHARE: str(gold.merge_share)}
+        self._store("gold", gold.table, flow, keys, layout, followers)
         return flow
 
     def _followers(self, gold: Gold, sample: DataFrame, keys: Sequence[str]) -> Iterator[Follower]:
@@ -169,7 +173,7 @@ class ProductPlan:
         name: str | None,
         flow: Flow,
         keys: tuple[str, ...] | None = None,
-        partition_by: str | None = None,
+        layout: Mapping[str, str] | None = None,
         followers: tuple[Follower, ...] = (),
     ) -> Flow:
         """Add the stage that writes `flow` to a table, and return the flow that reads it back."""
@@ -179,7 +183,7 @@ class ProductPlan:
             raise DefinitionError(f"{name} would have several columns named {min(repeated)}")
         table = self._claim_table(name)
         checkpoints = self._lake.checkpoints(name, getattr(self.product, layer).checkpoint_path)
-        self._stages.append(Stage(layer, table, checkpoints, flow, keys, partition_by, followers))
+        self._stages.append(Stage(layer, table, checkpoints, flow, keys, layout or {}, followers))
         return flow.stored_in(table)
 
 

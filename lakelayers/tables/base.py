@@ -6,7 +6,8 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,8 @@ from lakelayers.tables.partitioning import ONE_PARTITION
 # Table properties.
 GENERATION = "lakelayers.generation"
 PARTITION_BY = "lakelayers.partition_by"
+# The share of a Parquet table's size that upserts must add up to before it is rewritten.
+MERGE_SHARE = "lakelayers.merge_share"
 
 
 def new_generation() -> str:
@@ -46,10 +49,6 @@ class Table(ABC):
     @abstractmethod
     def read(self) -> DataFrame: ...
 
-    @abstractmethod
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a partition with any of `rows`."""
-
     @abstractmethod
     def alter(self, schema: StructType, properties: Mapping[str, str]) -> None:
         """Adopt a wider schema and set properties, without rewriting any row."""
@@ -79,6 +78,10 @@ class Table(ABC):
             raise LakeError(f"{self.name} is upserted, so a stream would count its rows again")
         return self._read_stream()
 
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a partition with any of `rows`."""
+        return self._read_partitions(self._partitions_of(rows))
+
     def create(
         self,
         contents: DataFrame | StructType,
@@ -104,12 +107,18 @@ class Table(ABC):
     def finish_upsert(self) -> None:
         """Complete an upsert that a crash interrupted, where the format can leave one."""
 
-    def create_or_upsert(self, rows: DataFrame, keys: Sequence[str], partition_by: str) -> None:
+    def create_or_upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        partition_by: str,
+        properties: Mapping[str, str] | None = None,
+    ) -> None:
         """Create the table from `rows` if it does not exist, else upsert them."""
         if self.exists():
             self.upsert(rows, keys)
         else:
-            self.create(rows, partition_by)
+            self.create(rows, partition_by, properties)
 
     def generation(self) -> str | None:
         return self.properties().get(GENERATION) if self.exists() else None
@@ -117,6 +126,12 @@ class Table(ABC):
     def identity(self) -> str:
         return f"table {self.name}, generation {self.generation()}"
 
+    def _read_partitions(self, partitions: Sequence[str]) -> DataFrame:
+        return self.read().where(self._is_in(partitions))
+
+    def _is_in(self, partitions: Sequence[str]) -> Column:
+        return F.expr(f"string({self._partition_by()})").isin(*partitions)
+
     def _partition_by(self) -> str:
         if partition_by := self.properties().get(PARTITION_BY):
             return partition_by

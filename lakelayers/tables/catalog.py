@@ -49,10 +49,6 @@ class CatalogTable(Table):
         self._spark.catalog.refreshTable(self._sql_name)
         return self._spark.table(self._sql_name)
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        partition = F.expr(f"string({self._partition_by()})")
-        return self.read().where(partition.isin(self._partitions_of(rows)))
-
     def alter(self, schema: StructType, properties: Mapping[str, str]) -> None:
         if added := ", ".join(_added_columns(self.schema(), schema)):
             self._spark.sql(f"ALTER TABLE {self._sql_name} ADD COLUMNS ({added})")

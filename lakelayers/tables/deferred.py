@@ -1,0 +1,67 @@
+"""Upserts that wait beside a Parquet table until they are worth a rewrite.
+
+Where keys are scattered, even a small batch touches every partition. Merging each one would cost
+as much as the table is large, whereas setting it aside costs as much as the batch is.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from lakelayers.filesystem import Location
+from lakelayers.operators.merge import latest_per_key, unmatched_rows
+
+_BATCH = "lake_batch"
+
+# Readers open every waiting batch, so there must not be too many, however small they are.
+_MOST_BATCHES = 100
+
+
+class DeferredUpserts:
+    """Numbered batches of rows. A batch counts only once the index includes it."""
+
+    def __init__(self, folder: Location, schema: StructType):
+        self._folder = folder
+        self._schema = schema
+        self._index = folder / "index.json"
+        index = json.loads(self._index.read_text()) if self._index.exists() else {}
+        self._keys = index.get("keys", [])
+        self._count = index.get("batches", 0)
+
+    def add(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        rows.hint("rebalance").write.mode("overwrite").parquet(self._batch(self._count).path)
+        self._record(keys, self._count + 1)
+
+    def clear(self) -> None:
+        self._record(self._keys, 0)
+
+    def are_due(self, limit_bytes: float) -> bool:
+        size = sum(batch.size() for batch in self._batches())
+        return size >= limit_bytes or self._count >= _MOST_BATCHES
+
+    def latest(self) -> DataFrame:
+        """The last waiting row of each key."""
+        reader = self._folder.spark.read.schema(self._schema).option("basePath", self._folder.path)
+        waiting = reader.parquet(*map(str, self._batches()))
+        return latest_per_key(waiting, self._keys, [_BATCH]).drop(_BATCH)
+
+    def applied_to(self, stored: DataFrame) -> DataFrame:
+        """The stored rows as they will be after the merge."""
+        if not self._count:
+            return stored
+        latest = self.latest()
+        return unmatched_rows(stored, latest, self._keys).unionByName(latest)
+
+    def _batch(self, number: int) -> Location:
+        return self._folder / f"{_BATCH}={number}"
+
+    def _batches(self) -> list[Location]:
+        return [self._batch(number) for number in range(self._count)]
+
+    def _record(self, keys: Sequence[str], count: int) -> None:
+        self._index.write_text(json.dumps({"keys": list(keys), "batches": count}))
+        self._keys, self._count = keys, count

@@ -1,8 +1,9 @@
 """Tables as plain Parquet folders, for clusters without a table format or a metastore.
 
-    <location>/table.json            schema and properties, as a metastore would hold them
-    <location>/<generation>/         the rows, readable with `spark.read.parquet`
-    <location>/<generation>.staging/ upserts in progress
+    <location>/table.json             schema and properties, as a metastore would hold them
+    <location>/<generation>/          the rows, readable with `spark.read.parquet`
+    <location>/<generation>.staging/  merges in progress
+    <location>/<generation>.deferred/ upserts that wait for a merge, if there is a `MERGE_SHARE`
 
 Earlier generations are left in place. An upsert survives a crash at any point, but is not atomic
 for concurrent readers; use a catalog table where that matters.
@@ -22,7 +23,8 @@ from lakelayers.filesystem import Location, ScratchFolder
 from lakelayers.functions.schemas import nullable
 from lakelayers.operators.merge import unmatched_rows
 from lakelayers.scratch import materialize
-from lakelayers.tables.base import GENERATION, PARTITION_BY, Table
+from lakelayers.tables.base import GENERATION, MERGE_SHARE, PARTITION_BY, Table
+from lakelayers.tables.deferred import DeferredUpserts
 
 _PARTITION = "lake_partition"
 
@@ -57,13 +59,10 @@ class ParquetTable(Table):
         return json.loads(self._description.read_text())["properties"]
 
     def read(self) -> DataFrame:
-        return self._read([self.folder]).drop(_PARTITION)
+        return self._deferred().applied_to(self._read([self.folder]).drop(_PARTITION))
 
     def read_partition(self, value: object) -> DataFrame:
-        return self._read(self._stored_partitions([value]))
-
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        return self._read(self._stored_partitions_of(rows))
+        return self._read_partitions([str(value)])
 
     def alter(self, schema: StructType, properties: Mapping[str, str]) -> None:
         self._describe(schema, self.properties() | dict(properties))
@@ -76,23 +75,18 @@ class ParquetTable(Table):
         _write(rows, self.folder, self._partition_by())
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Rewrite only the partitions that `rows` touch. `rows` is computed once.
-
-        Spark swaps partitions one by one, so a crash in mid-swap could lose the untouched rows of
-        one. The merged rows are therefore staged first, and the next upsert finishes the swap.
-        """
+        """`rows` is computed once, so it may be the batch of a stateful stream."""
         self.finish_upsert()
         if not keys or self.is_empty():
             self.overwrite_partitions(rows)
-            return
-        staged = ScratchFolder(self._staging, "merged")
-        changes = materialize(rows, staged)
-        if touched := self._stored_partitions_of(changes):
-            kept = unmatched_rows(self._read(touched), changes, keys)
-            kept.write.mode("append").parquet(staged.path)
-        (self._staging / "pending").write_text(staged.name)
-        self.finish_upsert()
-        staged.remove()
+        elif merge_share := float(self.properties().get(MERGE_SHARE, 0)):
+            deferred = self._deferred()
+            deferred.add(rows, keys)
+            if deferred.are_due(merge_share * self.folder.size()):
+                self._merge(deferred.latest(), keys)
+                deferred.clear()
+        else:
+            self._merge(rows, keys)
 
     def upsert_partitions(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self.overwrite_partitions(rows)
@@ -103,6 +97,25 @@ class ParquetTable(Table):
             self.overwrite_partitions(self._read([self._staging / staged]))
             pending.write_text("")
 
+    def _merge(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Rewrite the partitions that `rows` touch, and no others.
+
+        Spark swaps partitions one by one, so a crash in mid-swap could lose the untouched rows of
+        one. The merged rows are therefore staged first, and the next upsert finishes the swap.
+        """
+        staged = ScratchFolder(self._staging, "merged")
+        changes = materialize(rows, staged)
+        if touched := self._stored_partitions(self._partitions_of(changes)):
+            kept = unmatched_rows(self._read(touched), changes, keys)
+            kept.write.mode("append").parquet(staged.path)
+        (self._staging / "pending").write_text(staged.name)
+        self.finish_upsert()
+        staged.remove()
+
+    def _read_partitions(self, partitions: Sequence[str]) -> DataFrame:
+        stored = self._read(self._stored_partitions(partitions))
+        return self._deferred().applied_to(stored).where(self._is_in(partitions))
+
     def _read_stream(self) -> DataFrame:
         reader = self._spark.readStream.schema(self.schema()).options(**self._stream_options)
         return reader.parquet(self.folder.path)
@@ -123,17 +136,17 @@ class ParquetTable(Table):
     def _read(self, folders: Sequence[Location]) -> DataFrame:
         return self._spark.read.schema(self.schema()).parquet(*map(str, folders))
 
-    def _stored_partitions_of(self, rows: DataFrame) -> list[Location]:
-        return self._stored_partitions(self._partitions_of(rows))
+    def _deferred(self) -> DeferredUpserts:
+        return DeferredUpserts(self.location / f"{self.folder.name}.deferred", self.schema())
 
-    def _stored_partitions(self, values: Sequence[object]) -> list[Location]:
+    def _stored_partitions(self, partitions: Sequence[str]) -> list[Location]:
         folder = self.folder
-        wanted = {f"{_PARTITION}={value}" for value in values}
+        wanted = {f"{_PARTITION}={partition}" for partition in partitions}
         return [folder / name for name in folder.names() if name in wanted]
 
     @property
     def _staging(self) -> Location:
-        return self.location / f"{self.properties()[GENERATION]}.staging"
+        return self.location / f"{self.folder.name}.staging"
 
 
 def _write(rows: DataFrame, folder: Location, partition_by: str | None) -> None:

@@ -7,10 +7,12 @@ import pytest
 from pyspark.errors import UnsupportedOperationException
 
 from lakelayers import Lake, LakeError, StaleLayerError, refresh
+from lakelayers.tables.base import MERGE_SHARE
+from lakelayers.tables.deferred import DeferredUpserts
 from lakelayers.tables.parquet import ParquetTable
 from lakelayers.tables.partitioning import ONE_PARTITION, by_key_hash
 from tests.samples import FARE_FIELDS, fares_product, send, trip
-from tests.support import files_in, rows_of
+from tests.support import assert_same_rows, files_in, rows_of
 
 KEY = ["id"]
 BY_TENS = "coalesce(id, 0) DIV 10"
@@ -62,6 +64,50 @@ def test_a_crash_while_partitions_are_swapped_loses_no_row(table, rows, monkeypa
     assert rows_of(table.read()) == [(None, "a"), (1, "e"), (2, "c"), (11, "f")]
 
 
+@pytest.fixture
+def large_table(spark, lake):
+    """A table that is large enough for a few rows to be set aside, and its expected contents."""
+    table = lake.table("gold.large")
+    contents = spark.range(4000).selectExpr("int(id) AS id", "md5(string(id)) AS value")
+    table.create(contents, "coalesce(id, 0) % 2", {MERGE_SHARE: "0.1"})
+    return table, dict(contents.collect())
+
+
+def many_changes(label):
+    return {key: f"{label} {uuid.uuid4()}" for key in range(3000, 5000)}
+
+
+def test_small_upserts_show_at_once_but_are_merged_only_when_they_add_up(large_table, rows):
+    table, expected = large_table
+    steps = [
+        ({1: "a", 2: "b", None: "c"}, False),
+        ({1: None, None: "d", 9000: "e"}, False),
+        (many_changes("f") | {2: "g"}, True),
+        ({}, False),
+        ({3: "h"}, False),
+    ]
+    for changes, is_merged in steps:
+        before = files_in(table.folder)
+        table.upsert(rows(*changes.items()), KEY)
+        expected |= changes
+        assert (files_in(table.folder) != before) == is_merged
+        assert_same_rows(table.read(), list(expected.items()))
+    even = [(key, value) for key, value in expected.items() if (key or 0) % 2 == 0]
+    assert_same_rows(table.read_partitions_of(rows((2, "any"))), even)
+
+
+def test_a_crash_right_after_a_deferred_merge_brings_no_old_value_back(
+    large_table, rows, monkeypatch
+):
+    table, expected = large_table
+    merged = many_changes("a")
+    with monkeypatch.context() as patched:
+        patched.setattr(DeferredUpserts, "clear", lambda _: None)
+        table.upsert(rows(*merged.items()), KEY)
+    table.upsert(rows((3000, "newer")), KEY)
+    assert_same_rows(table.read(), list((expected | merged | {3000: "newer"}).items()))
+
+
 def test_without_keys_an_upsert_replaces_the_table(lake, rows):
     table = lake.table("gold.total")
     for value in "ab":
