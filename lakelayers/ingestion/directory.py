@@ -1,4 +1,4 @@
-"""Keep the latest known row of everything that a series of snapshots has ever listed."""
+"""Directories: endpoints that serve a whole listing again on every run."""
 
 from __future__ import annotations
 
@@ -11,19 +11,26 @@ from lakelayers.tables.base import Table
 from lakelayers.tables.partitioning import DEFAULT_BUCKETS, by_key_hash
 
 
+def listing(landed: DataFrame, key: str) -> DataFrame:
+    """The `record` that landed last for each value of its field `key`, with its `run_date`.
+
+    Records without a key are skipped.
+    """
+    order = ["run_date", "entry_no", "position"]
+    keyed = landed.select(F.col("record")[key].alias("key"), "record", *order)
+    latest = latest_per_key(keyed.where(F.isnotnull("key")), ["key"], order)
+    return latest.select("record", "run_date")
+
+
 def merge_snapshot(
     table: Table, landed: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS
 ) -> None:
     """Upsert one date's landed records by `key`, creating the table if need be.
 
-    The table has the record's fields, `first_seen` and `last_seen`. Records without a key are
-    skipped, and of several with one key the last to land wins. Dates may be applied again or out
-    of order: an older snapshot never replaces a newer row.
+    The table has the record's fields, `first_seen` and `last_seen`. Dates may be applied again or
+    out of order: an older snapshot never replaces a newer row.
     """
-    keyed = landed.select(
-        F.col("record")[key].alias("key"), "record", "run_date", "entry_no", "position"
-    ).where(F.col("key").isNotNull())
-    listed = latest_per_key(keyed, ["key"], ["entry_no", "position"]).select(
+    listed = listing(landed, key).select(
         "record.*", F.col("run_date").alias("first_seen"), F.col("run_date").alias("last_seen")
     )
     if table.exists():

@@ -37,19 +37,9 @@ def statuses(requests: DataFrame, answers: Answers) -> DataFrame:
     return answers.attach(requests).select(*_STATUS_COLUMNS)
 
 
-def source_health(outcomes: DataFrame) -> DataFrame:
-    """Entries by outcome, records and response times, per source and run date of `statuses`."""
-    succeeded = F.col("status") == OK
-    elapsed = F.when(succeeded, F.col("elapsed_ms"))
-    return outcomes.groupBy("source_name", "run_date").agg(
-        F.count("*").alias("entries"),
-        F.count_if(F.col("status") == INVALID).alias("invalid"),
-        F.count_if(succeeded).alias("succeeded"),
-        F.count_if(_has_failed()).alias("failed"),
-        F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
-        F.avg(elapsed).alias("avg_elapsed_ms"),
-        F.max(elapsed).alias("max_elapsed_ms"),
-    )
+def has_failed() -> Column:
+    """Whether a request was sent, but without success."""
+    return ~F.col("status").isin(OK, INVALID)
 
 
 @dataclass(frozen=True)
@@ -92,8 +82,8 @@ class Ingestion:
         """Request only the entries that the status table lists as failed on that date."""
         if self.status_table is None or not self.status_table.exists():
             raise LakeError("a restart needs the status table of the run before it")
-        stored, has_failed = self.status_table.read_partition(run_date), _has_failed()
-        failed = stored.where(has_failed)
+        stored = self.status_table.read_partition(run_date)
+        failed, settled = stored.where(has_failed()), stored.where(~has_failed())
         (attempts_so_far,) = failed.select(F.max("attempts")).first()
         if attempts_so_far is None:
             if stored.isEmpty() and not self.status_table.is_empty():
@@ -102,7 +92,7 @@ class Ingestion:
 
         requests = failed.select(*_REQUEST_COLUMNS).withColumn("run_date", F.lit(run_date))
         answers = self._fetch(requests, attempts_so_far + 1)
-        outcomes = materialize(stored.where(~has_failed).unionByName(statuses(requests, answers)))
+        outcomes = materialize(settled.unionByName(statuses(requests, answers)))
         recovered = self._holders(outcomes).where(F.col("attempts") > attempts_so_far)
         self.zone.land(answers.attach_bodies(recovered))
         self._record(outcomes)
@@ -121,7 +111,3 @@ class Ingestion:
             self.status_table.overwrite_partitions(outcomes)
         else:
             self.status_table.create(outcomes, partition_by="run_date")
-
-
-def _has_failed() -> Column:
-    return ~F.col("status").isin(OK, INVALID)

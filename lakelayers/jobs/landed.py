@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import date
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelayers.ingestion.directory import merge_snapshot
+from lakelayers.ingestion.directory import listing, merge_snapshot
 from lakelayers.ingestion.runs import Ingestion
 from lakelayers.jobs.rest import RUN_DATES, deployed_entries, recorded_network
 from lakelayers.jobs.sandbox import Sandbox, shipped
+from lakelayers.operators.merge import compare_rows
 from lakelayers.operators.profiles import field_profile, propose_schemas
 from lakelayers.plans.batch import backfill
 from lakelayers.plans.product import Source
+from lakelayers.scratch import materialize
 from lakelayers.streaming.refresh import refresh
 
 
@@ -61,6 +65,26 @@ def brewery_directory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory.read()
 
 
+def brewery_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The breweries that each run after the first added to the directory, removed or changed.
+
+    A failed endpoint keeps its last good file, so its breweries do not seem to have closed.
+    """
+    lake, product = Sandbox(spark, data_dir), shipped("current_breweries")
+    landed = lake.landing_zone().feed(product.source.landing, product.bronze.schema())
+    snapshots = {
+        run_date: materialize(listing(landed.read(), "brewery_id").select("record.*"))
+        for run_date in _land_day_by_day(lake, product.source)
+    }
+    changes = (
+        compare_rows(snapshots[before], snapshots[after], ["brewery_id"]).select(
+            F.lit(after).alias("run_date"), "brewery_id", "change"
+        )
+        for before, after in pairwise(snapshots)
+    )
+    return reduce(DataFrame.union, changes)
+
+
 def api_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields each feed sends, with which JSON types and how often."""
     return field_profile(_all_records(Sandbox(spark, data_dir)))

@@ -57,6 +57,38 @@ BREWERY_DIRECTORY = f"""
     QUALIFY row_number() OVER (brewery ORDER BY run_date DESC, entry_no DESC, place DESC) = 1
 """
 
+
+def _directory_on(day: str) -> str:
+    current = f"""(
+        FROM {DATED_RESPONSES} WHERE run_date <= '{day}'
+        QUALIFY run_date = max(run_date) OVER (PARTITION BY path, file_name)
+    )"""
+    return f"""(
+        SELECT DISTINCT ON (brewery_id) brewery_id, struct_pack({_BREWERY_COLUMNS}) AS brewery
+        FROM {_breweries(current)}
+        WHERE brewery_id IS NOT NULL
+        ORDER BY run_date DESC, entry_no DESC, place DESC
+    )"""
+
+
+def _changes(before: str, after: str) -> str:
+    return f"""
+        SELECT DATE '{after}' AS run_date, brewery_id,
+            CASE
+                WHEN earlier.brewery_id IS NULL THEN 'added'
+                WHEN later.brewery_id IS NULL THEN 'removed'
+                ELSE 'changed'
+            END AS change
+        FROM {_directory_on(before)} AS earlier
+        FULL JOIN {_directory_on(after)} AS later USING (brewery_id)
+        WHERE earlier.brewery IS DISTINCT FROM later.brewery
+    """
+
+
+BREWERY_CHANGES = f"""
+    {_changes("2024-04-30", "2024-05-01")} UNION ALL {_changes("2024-05-01", "2024-05-02")}
+"""
+
 FIELD_TYPES_PER_FEED = f"""
     SELECT split_part(landed.path, '/', 1) AS feed, member.key AS field_name,
         CASE

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from lakelayers.functions.sql import date_path
 from lakelayers.ingestion.fetch import fetch
+from lakelayers.ingestion.health import source_health, stale_destinations
 from lakelayers.ingestion.manifests import flatten_entries, is_complete, validate_manifests
 from lakelayers.ingestion.paging import fetch_pages, summarize_listings
-from lakelayers.ingestion.runs import Ingestion, plan_requests, source_health, statuses
+from lakelayers.ingestion.runs import Ingestion, plan_requests, statuses
 from lakelayers.ingestion.transports import OK, RecordedTransport
 from lakelayers.jobs.sandbox import Sandbox
 from lakelayers.scratch import materialize
@@ -84,9 +85,12 @@ def api_failed_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_source_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successes, failures, volume and response times per source and day, for monitoring."""
-    lake = Sandbox(spark, data_dir)
-    requests = plan_requests(deployed_entries(lake), *RUN_DATES)
-    return source_health(statuses(requests, fetch(requests, recorded_network(lake))))
+    return source_health(_daily_statuses(Sandbox(spark, data_dir)))
+
+
+def api_stale_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The destinations that hold an old response or none after the last daily run, and why."""
+    return stale_destinations(_daily_statuses(Sandbox(spark, data_dir)))
 
 
 def api_paged_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +118,11 @@ def manifest_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_manifests(Sandbox(spark, data_dir).recorded("manifest_files").read())
 
 
+def _daily_statuses(lake: Sandbox) -> DataFrame:
+    requests = plan_requests(deployed_entries(lake), *RUN_DATES)
+    return statuses(requests, fetch(requests, recorded_network(lake)))
+
+
 def _first_answers(lake: Sandbox, run_date: date) -> DataFrame:
     """One day's answers without retries. Paging reads them per page, so storing them pays."""
     is_first = (F.col("run_date") == run_date) & (F.col("attempt") == 1)

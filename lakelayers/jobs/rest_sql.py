@@ -87,6 +87,18 @@ SOURCE_HEALTH = f"""
     GROUP BY 1, 2
 """
 
+STALE_DESTINATIONS = f"""
+    SELECT path, file_name,
+        max(run_date) FILTER (status = 'ok') OVER destination AS landed_on,
+        run_date AS last_run,
+        status AS last_status
+    FROM {attempts(1)}
+    WHERE url IS NOT NULL
+    WINDOW destination AS (PARTITION BY path, file_name)
+    QUALIFY row_number() OVER (destination ORDER BY run_date DESC, entry_no DESC) = 1
+        AND landed_on IS DISTINCT FROM run_date
+"""
+
 PAGED_LISTINGS = f"""
     WITH RECURSIVE good_pages AS (
         SELECT url, records, next_url FROM {_ANSWERS}

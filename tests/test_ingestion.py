@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from lakelayers import HttpTransport, Ingestion, LakeError, RecordedTransport, backfill, refresh
+from lakelayers.ingestion.health import stale_destinations
 from lakelayers.ingestion.http import Response
 from lakelayers.ingestion.paging import fetch_pages, summarize_listings
 from lakelayers.ingestion.runs import plan_requests
@@ -82,6 +83,8 @@ def test_a_success_replaces_its_destination_and_a_failure_leaves_it(spark, lake)
     expected = [("emptied", DAY_2, 1, 0), ("failing", DAY_1, 2, 2), ("shared", DAY_2, 3, 1)]
     assert landed(ingestion) == expected
     assert outcomes(ingestion, "run_date") == [(DAY_1,), (DAY_2,)] * 4
+    stale = stale_destinations(ingestion.status_table.read())
+    assert rows_of(stale) == [("trips", "failing", DAY_1, DAY_2, "no_answer")]
 
 
 def test_retries_stop_at_the_first_success_or_the_last_attempt(spark, lake):

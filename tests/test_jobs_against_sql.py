@@ -81,6 +81,7 @@ JOBS_AND_SQL = {
     rest.api_fetch_retries: rest_sql.OUTCOMES_WITH_RETRIES,
     rest.api_failed_rerun: rest_sql.OUTCOMES_AFTER_RESTART,
     rest.api_source_health: rest_sql.SOURCE_HEALTH,
+    rest.api_stale_destinations: rest_sql.STALE_DESTINATIONS,
     rest.api_paged_fetch: rest_sql.PAGED_LISTINGS,
     rest.api_paged_landing: rest_sql.LANDED_LISTINGS,
     rest.manifest_validate: rest_sql.MANIFEST_PROBLEMS,
@@ -89,6 +90,7 @@ JOBS_AND_SQL = {
     landed.brewery_daily_counts: landed_sql.BREWERIES_PER_DATE,
     landed.brewery_snapshot_product: landed_sql.CURRENT_BREWERIES,
     landed.brewery_directory_upsert: landed_sql.BREWERY_DIRECTORY,
+    landed.brewery_snapshot_changes: landed_sql.BREWERY_CHANGES,
     landed.api_field_profile: landed_sql.FIELD_TYPES_PER_FEED,
 }
 
