@@ -9,6 +9,9 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# Spark's readers skip the files and folders whose names start like this.
+_HIDDEN = ("_", ".")
+
 
 class Location:
     """A file or folder, for listings and small control files. Data goes through Spark."""
@@ -47,8 +50,18 @@ class Location:
             yield from (status.getPath().getName() for status in self._fs.listStatus(self._path))
 
     def has_data(self) -> bool:
-        """Whether this folder holds anything besides the names that Spark's readers skip."""
-        return any(not name.startswith(("_", ".")) for name in self.names())
+        """Whether this folder holds anything that is not hidden."""
+        return any(not name.startswith(_HIDDEN) for name in self.names())
+
+    def empty_files(self) -> Iterator[str]:
+        """The relative paths of the files below this folder that have no bytes, unless hidden."""
+        prefix, listing = f"{self.qualified()}/", self._fs.listFiles(self._path, True)
+        while listing.hasNext():
+            status = listing.next()
+            if status.getLen() == 0:
+                path = status.getPath().toString().removeprefix(prefix)
+                if not any(name.startswith(_HIDDEN) for name in path.split("/")):
+                    yield path
 
     def size(self) -> int:
         """Total bytes at or below this path."""

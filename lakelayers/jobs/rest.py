@@ -17,7 +17,8 @@ from lakelayers.ingestion.transports import OK, RecordedTransport
 from lakelayers.jobs.sandbox import Sandbox
 from lakelayers.scratch import materialize
 
-RUN_DATES = APRIL_30, MAY_1, MAY_2 = date(2024, 4, 30), date(2024, 5, 1), date(2024, 5, 2)
+APRIL_30, MAY_1, MAY_2 = date(2024, 4, 30), date(2024, 5, 1), date(2024, 5, 2)
+RUN_DATES = (APRIL_30, MAY_1, MAY_2)
 
 
 def deployed_entries(lake: Sandbox) -> DataFrame:

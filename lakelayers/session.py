@@ -43,7 +43,7 @@ _FEWEST_CLUSTER_PARTITIONS = 200
 
 def create_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A configured session for a scheduled run. The master comes from `spark-submit`."""
-    builder = SparkSession.builder.appName(app_name)
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     # Recording the Python call site of every column takes longer than planning a small batch.
     builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
     return configure(builder.config(map=dict(settings or {})).getOrCreate())

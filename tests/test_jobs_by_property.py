@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql.types import DoubleType, LongType, StructType
 
 from lakelayers.jobs import audits, landed, products, ride_gold, trip_gold
-from lakelayers.jobs.common_sql import ARCHIVED_TRIPS, RIDES, TRIP_FIELDS, window_bounds
+from lakelayers.jobs.common_sql import ARCHIVED_TRIPS, TRIP_FIELDS
 from lakelayers.jobs.landed_sql import FIELD_TYPES_PER_FEED
 from lakelayers.jobs.products_sql import TABLE_SIZES_PER_RUN
+from lakelayers.jobs.ride_gold_sql import EXACT_RIDERS_PER_PERIOD, EXACT_RIDERS_PER_STATION_AND_WEEK
 from lakelayers.operators.decode import decode_messages
 from tests.samples import FARES_YAML, messages, trip
 from tests.support import duckdb_over, rows_of
@@ -32,24 +33,12 @@ def assert_riders_within(share, estimated, counted):
 
 
 def test_riders_per_station_and_week_are_within_ten_percent(spark, data_dir, exact):
-    counted = exact(f"""
-        SELECT {window_bounds("started_at", "7 days")}, origin.station_id,
-            count(*), count(DISTINCT rider_id)
-        FROM {RIDES} WHERE started_at IS NOT NULL GROUP BY ALL
-    """)
+    counted = exact(EXACT_RIDERS_PER_STATION_AND_WEEK)
     assert_riders_within(0.1, ride_gold.gold_distinct_riders_approx(spark, data_dir), counted)
 
 
 def test_riders_from_merged_sketches_are_within_five_percent(spark, data_dir, exact):
-    counted = exact(f"""
-        SELECT grain, period_start, count(*), count(DISTINCT rider_id)
-        FROM (
-            SELECT rider_id, unnest(['day', 'month', 'all']) AS grain,
-                unnest([started_at, date_trunc('month', started_at), NULL])::DATE AS period_start
-            FROM {RIDES} WHERE started_at IS NOT NULL AND rider_id IS NOT NULL
-        )
-        GROUP BY ALL
-    """)
+    counted = exact(EXACT_RIDERS_PER_PERIOD)
     assert_riders_within(0.05, ride_gold.gold_rider_sketch_rollup(spark, data_dir), counted)
 
 

@@ -51,6 +51,7 @@ def test_a_deployed_manifest_is_numbered_in_order(spark, tmp_path):
     [
         ({"a.json": "[{"}, "a.json is not a JSON array"),
         ({"a.json": [entry()], "b.json": [entry()]}, "several entries have the number 1"),
+        ({"a.json": [], "_SUCCESS": "", "b/c.json": ""}, ": b/c.json is not a JSON array"),
         ({"a.json": ""}, "missing or blank"),
         ({}, "missing or blank"),
     ],
