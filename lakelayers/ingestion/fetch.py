@@ -13,6 +13,8 @@ from lakelayers.operators.merge import latest_per_key
 
 _ASSESSMENT = ("status", "records", "elapsed_ms", "next_url")
 
+_SALTS_PER_URL = 256
+
 
 @dataclass(frozen=True)
 class Answers:
@@ -20,7 +22,7 @@ class Answers:
 
     Attributes:
         rows: The final answer per `url` and `run_date`, with the number of `attempts` it took.
-        bodies: Each `body` with its `page_no`, under the columns that identify its answer.
+        bodies: Each `body` under the columns that identify its answer; in listings, by `page_no`.
         last_attempt: The attempt in which a request without a row last went unanswered.
     """
 
@@ -37,16 +39,30 @@ class Answers:
         return answered.withColumns({"attempts": attempts, "status": status})
 
     def attach_bodies(self, answered: DataFrame, how: str = "inner") -> DataFrame:
-        """Rows from `attach`, once per page, with its `page_no` and `body`."""
-        key = [name for name in self.bodies.columns if name not in ("page_no", "body")]
+        """Rows from `attach` with their `body`; in listings, once per page."""
         # JSON compresses so well that Spark, going by file size, would broadcast far too much.
-        return answered.join(self.bodies.hint("merge"), key, how)
+        return answered.join(self.bodies.hint("merge"), self._body_key, how)
+
+    def spread_bodies(self, answered: DataFrame, unique_column: str) -> DataFrame:
+        """Like `attach_bodies`, for rows of which very many may share an answer.
+
+        Spark's own handling of skew misses that case, because the rows are small until each has
+        its copy. So a body is first copied once per salt in use, and from there once per row.
+        """
+        key = [*self._body_key, "salt"]
+        salted = answered.withColumn("salt", F.pmod(F.xxhash64(unique_column), _SALTS_PER_URL))
+        per_salt = self.attach_bodies(salted.select(*key).distinct())
+        return salted.join(per_salt.hint("merge"), key).drop("salt")
 
     def only_to(self, requests: DataFrame) -> Answers:
         """Without the answers to other requests, so that a few requests shuffle only a few rows."""
         asked = requests.select(*REQUEST), list(REQUEST), "left_semi"
         return replace(self, rows=self.rows.join(*asked), bodies=self.bodies.join(*asked))
 
+    @property
+    def _body_key(self) -> list[str]:
+        return [name for name in self.bodies.columns if name not in ("page_no", "body")]
+
 
 def fetch(
     requests: DataFrame, transport: Transport, retries: int = 0, first_attempt: int = 1
@@ -66,7 +82,7 @@ def fetch(
 
     answers = reduce(DataFrame.unionByName, tries)
     rows = answers.select(*REQUEST, "attempts", *_ASSESSMENT)
-    bodies = answers.drop(*_ASSESSMENT).withColumn("page_no", F.lit(1))
+    bodies = answers.drop(*_ASSESSMENT)
     return Answers(_final_answers(rows, last_attempt) if retries else rows, bodies, last_attempt)
 
 

@@ -45,7 +45,7 @@ def fetch_pages(
         answers = fetch(pending, transport, retries, first_attempt).only_to(pending)
         pages = answers.attach(pending).withColumn("stop_reason", stop_reason)
         if keep_bodies:
-            pages = answers.attach_bodies(pages, "left").drop("page_no")
+            pages = answers.attach_bodies(pages, "left")
         step = Observation()
         pages = pages.observe(step, F.count_if(goes_on).alias("unfinished"))
         pages = materialize(pages, folder / f"page_no={page_no}")

@@ -71,10 +71,10 @@ class Ingestion:
         answers = self._fetch(requests, first_attempt=1)
         outcomes = statuses(requests, answers)
         if self.status_table is None:
-            self.zone.land(answers.attach_bodies(self._holders(outcomes)))
+            self._land(self._holders(outcomes), answers)
             return
         with cached(outcomes):
-            self.zone.land(answers.attach_bodies(self._holders(outcomes)))
+            self._land(self._holders(outcomes), answers)
             self._record(outcomes)
 
     @temporary_scratch()
@@ -94,7 +94,7 @@ class Ingestion:
         answers = self._fetch(requests, attempts_so_far + 1)
         outcomes = materialize(settled.unionByName(statuses(requests, answers)))
         recovered = self._holders(outcomes).where(F.col("attempts") > attempts_so_far)
-        self.zone.land(answers.attach_bodies(recovered))
+        self._land(recovered, answers)
         self._record(outcomes)
 
     def _fetch(self, requests: DataFrame, first_attempt: int) -> Answers:
@@ -106,6 +106,9 @@ class Ingestion:
         successes = outcomes.where(F.col("status") == OK)
         return latest_per_key(successes, self.zone.file_key, ["run_date", "entry_no"])
 
+    def _land(self, holders: DataFrame, answers: Answers) -> None:
+        self.zone.land(answers.spread_bodies(holders, "entry_no"))
+
     def _record(self, outcomes: DataFrame) -> None:
         if self.status_table.exists():
             self.status_table.overwrite_partitions(outcomes)

@@ -68,14 +68,15 @@ class LandingZone:
     def land(self, pages: DataFrame) -> None:
         """Write one response to each file that `pages` names.
 
-        A response is one or more rows with the same run_date, path, file_name and entry_no, each
-        with a `page_no` and a `body` that is a well-formed JSON array or object.
+        A row has a run_date, path, file_name and entry_no, and a `body` that is a well-formed JSON
+        array or object. If there is a `page_no`, a response may consist of several rows.
         """
-        pages = pages.select(*_ORIGIN, "page_no", "body")
-        # Spreading by file keeps the tasks even, however many destinations share one URL.
-        by_file = pages.repartition(*self.file_key).sortWithinPartitions(*self.file_key, "page_no")
+        if "page_no" in pages.columns:
+            by_file = pages.repartition(*self.file_key)
+            pages = by_file.sortWithinPartitions(*self.file_key, "page_no")
         path_of = partial(_file_path, dated=self.dated)
-        if write_files(by_file, self.root, path_of, _json_lines) > self._small_file_bytes:
+        largest = write_files(pages.select(*_ORIGIN, "body"), self.root, path_of, _json_lines)
+        if largest > self._small_file_bytes:
             (self.root / _LARGE_FILES_MARK).write_text("")
 
     def feed(

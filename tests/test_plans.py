@@ -1,12 +1,14 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from collections import Counter
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakelayers import evaluate
-from lakelayers.ingestion.fetch import fetch
+from lakelayers.ingestion.fetch import Answers, fetch
 from lakelayers.ingestion.runs import plan_requests
 from lakelayers.jobs.rest import MAY_1, deployed_entries, recorded_network
 from lakelayers.jobs.sandbox import Sandbox, shipped
@@ -45,6 +47,15 @@ def test_response_bodies_are_never_broadcast(sandbox):
     assert "BroadcastExchange" not in operators(plan_of(with_bodies))
 
 
+def test_the_copies_of_a_shared_response_are_made_by_several_tasks(spark):
+    bodies = spark.createDataFrame([("/a", Random(7).randbytes(2000).hex())], ["url", "body"])
+    answers = Answers(bodies.select("url"), bodies, last_attempt=1)
+    entries = spark.createDataFrame([(number, "/a") for number in range(3000)], ["id", "url"])
+    copies = answers.spread_bodies(entries, "id").select(F.spark_partition_id(), "body")
+    per_task = Counter(task for task, _ in copies.collect())
+    assert per_task.total() == 3000 and max(per_task.values()) < 2000
+
+
 def test_the_latest_row_per_key_is_chosen_before_the_shuffle(spark):
     plan = plan_of(latest_per_key(spark.range(9).selectExpr("id % 2 key", "id"), ["key"], ["id"]))
     assert "partial_max_by" in plan and "Window" not in operators(plan)
