@@ -36,6 +36,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "10",
     # Unlike Spark's default encoding, this one has statistics that let readers skip by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Rows for Python hold whole texts, and each batch lies in memory outside the heap twice.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 _FEWEST_CLUSTER_PARTITIONS = 200
