@@ -1,17 +1,34 @@
 """Strict JSON parsing with built-in functions.
 
 Left alone, `from_json` accepts single quotes, NaN, text after the document and some documents
-that break inside a nested value. Here a document is either well-formed, or null as a whole.
-Within a well-formed one, a mistyped field is null and spares the others.
+that break inside a nested value. It reads "1,50" as the decimal 150, and drops a whole array for
+one element of the wrong kind. Here a document is either well-formed, or null as a whole. Within a
+well-formed one, a mistyped field or element is null and spares the others.
 """
 
 from __future__ import annotations
 
+import operator
 import secrets
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    FractionalType,
+    IntegralType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -20,10 +37,14 @@ STRICT_OPTIONS = {
     "enableDateTimeParsingFallback": "false",
 }
 
-# Documents are parsed inside a frame that ends with this field. The parser reaches it only if
-# nothing trails the document. The name is random, so that no trailing text can spell it.
+# A document is parsed as the first of two elements in an array, and the second is an end mark.
+# Trailing text would add an element or close the array before the mark. The names are random, so
+# that no text can spell the mark or open the array again.
+_DOCS = f"docs_{secrets.token_hex(4)}"
 _END = f"end_{secrets.token_hex(4)}"
 
+_TAKES_ANYTHING = (StringType(), VariantType())
+
 
 def utf8_text(value: Column) -> Column:
     """Bytes as text, or null if they are not valid UTF-8."""
@@ -31,25 +52,37 @@ def utf8_text(value: Column) -> Column:
 
 
 def parse_strict(text: Column, data_type: DataType) -> Column:
-    """The document as `data_type`, or null if it is malformed or of another kind."""
+    """The document as `data_type`, or null if it is malformed or of another kind.
+
+    The type is a struct of any nesting, a variant, or an array or map of strings.
+    """
+    quick_type = _reading_type(data_type, decimals=VariantType())
+    careful_type = _reading_type(data_type, decimals=VariantType(), elements=VariantType())
 
     def unframe(frame: Column) -> Column:
+        document = _converted(frame[_DOCS][0], quick_type, data_type, rebuild=True)
         # An error may be a mistyped field or broken syntax. Only those rows are scanned again.
-        sound = frame["error"].isNull() | _is_well_formed(text)
-        return F.when(_holds_one_document(frame) & sound, frame["docs"][0])
+        is_clean = frame["error"].isNull()
+        if careful_type != quick_type:
+            is_whole = is_clean | _has_its_collections(frame[_DOCS][0], quick_type)
+            again = F.from_json(text, careful_type, STRICT_OPTIONS)
+            by_element = _let(again, lambda read: _converted(read, careful_type, data_type))
+            document = F.when(is_whole, document).otherwise(by_element)
+        return F.when(_holds_one_document(frame) & (is_clean | _is_well_formed(text)), document)
 
-    # The lambda binds the frame, so that it is parsed once however often it is mentioned.
-    return F.transform(F.array(_parse_framed(text, data_type)), unframe)[0]
+    return _let(_parse_framed(text, quick_type), unframe)
 
 
 def fits_exactly(text: Column, data_type: DataType) -> Column:
     """Whether the text is one well-formed `data_type` without a mistyped field. Never null."""
 
     def is_clean(frame: Column) -> Column:
-        present = F.get(frame["docs"], 0).isNotNull()
+        present = F.get(frame[_DOCS], 0).isNotNull()
         return (_holds_one_document(frame) & frame["error"].isNull() & present).eqNullSafe(True)
 
-    return F.exists(F.array(_parse_framed(text, data_type)), is_clean)
+    # A decimal objects to an overflow, and a double to quotes.
+    readings = dict.fromkeys([data_type, _reading_type(data_type, decimals=DoubleType())])
+    return reduce(operator.and_, (_let(_parse_framed(text, one), is_clean) for one in readings))
 
 
 def object_fields(text: Column) -> Column:
@@ -104,21 +137,102 @@ def encode_object(*columns: Column | str) -> Column:
     return F.to_json(F.struct(*columns), options).cast("binary")
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Bind `value` in a lambda, so that it is computed once however often `use` mentions it."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def _parse_framed(text: Column, data_type: DataType) -> Column:
-    frame = (
-        StructType()
-        .add("docs", ArrayType(data_type))
-        .add(_END, BooleanType())
-        .add("error", StringType())
-    )
-    framed = F.concat(F.lit('{"docs":['), text, F.lit(f'],"{_END}":true}}'))
+    if isinstance(data_type, StructType):
+        data_type = StructType([*data_type, StructField(_END, StringType())])
+    end_mark = f'["{_END}"]' if isinstance(data_type, ArrayType) else f'{{"{_END}":"{_END}"}}'
+    frame = StructType().add(_DOCS, ArrayType(data_type)).add("error", StringType())
+    framed = F.concat(F.lit(f'{{"{_DOCS}":['), text, F.lit(f",{end_mark}]}}"))
     return F.from_json(framed, frame, STRICT_OPTIONS | {"columnNameOfCorruptRecord": "error"})
 
 
 def _holds_one_document(frame: Column) -> Column:
-    return frame[_END] & (F.array_size(frame["docs"]) == 1)
+    return (F.array_size(frame[_DOCS]) == 2) & F.get(frame[_DOCS], 1).cast("string").contains(_END)
 
 
 def _is_well_formed(text: Column) -> Column:
-    framed = F.concat(F.lit('{"skipped":'), text, F.lit(f',"{_END}":true}}'))
-    return F.from_json(framed, f"{_END} BOOLEAN", STRICT_OPTIONS)[_END]
+    framed = F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
+    elements = F.from_json(framed, ArrayType(StringType()), STRICT_OPTIONS)
+    return F.get(elements, 1) == _END
+
+
+def _reading_type(
+    declared: DataType, decimals: DataType, elements: DataType | None = None
+) -> DataType:
+    """The type with stand-ins for its `decimals`, and for `elements` that could be mistyped."""
+
+    def member(inner: DataType) -> DataType:
+        is_replaced = elements is not None and inner not in _TAKES_ANYTHING
+        return elements if is_replaced else _reading_type(inner, decimals)
+
+    match declared:
+        case StructType():
+            types = (_reading_type(field.dataType, decimals, elements) for field in declared)
+            return StructType(list(map(StructField, declared.names, types)))
+        case ArrayType():
+            return ArrayType(member(declared.elementType))
+        case MapType():
+            return MapType(declared.keyType, member(declared.valueType))
+    return decimals if isinstance(declared, DecimalType) else declared
+
+
+def _has_its_collections(value: Column, read: DataType) -> Column:
+    """Whether no array or map in a value can have been spoilt by a mistyped element."""
+    match read:
+        case StructType():
+            nested = (f for f in read if isinstance(f.dataType, StructType | ArrayType | MapType))
+            checks = [_has_its_collections(value[field.name], field.dataType) for field in nested]
+            return value.isNull() | reduce(operator.and_, checks, F.lit(True))
+        case ArrayType() if read.elementType not in _TAKES_ANYTHING:
+            inside = F.forall(value, lambda item: _has_its_collections(item, read.elementType))
+            return value.isNotNull() & inside
+    return F.lit(not isinstance(read, MapType) or read.valueType in _TAKES_ANYTHING)
+
+
+def _converted(value: Column, read: DataType, declared: DataType, rebuild: bool = False) -> Column:
+    """A value of its reading type as the declared one. To `rebuild` a struct drops other fields."""
+    match read:
+        case StructType() if rebuild or read != declared:
+            fields = (
+                _converted(value[own.name], own.dataType, wanted.dataType).alias(own.name)
+                for own, wanted in zip(read, declared)
+            )
+            return F.when(value.isNotNull(), F.struct(*fields))
+        case _ if read == declared:
+            return value
+        case ArrayType():
+            types = read.elementType, declared.elementType
+            return F.transform(value, lambda element: _converted(element, *types))
+        case MapType():
+            types = read.valueType, declared.valueType
+            return F.transform_values(value, lambda _, element: _converted(element, *types))
+    return _from_variant(value, declared)
+
+
+def _from_variant(value: Column, declared: DataType) -> Column:
+    """Unlike a cast, this turns no string into a number and no number into a boolean."""
+    match declared:
+        case StructType():
+            level = StructType([StructField(name, VariantType()) for name in declared.names])
+        case ArrayType():
+            level = ArrayType(VariantType())
+        case MapType():
+            level = MapType(declared.keyType, VariantType())
+        case IntegralType():
+            return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(declared))
+        case FractionalType():
+            is_number = F.left(F.schema_of_variant(value), F.lit(3)).isin("BIG", "DEC", "DOU")
+            return F.when(is_number, value.try_cast(declared))
+        case BooleanType():
+            return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast(declared))
+        case StringType():
+            return value.try_cast(declared)
+        case _:
+            text = F.to_json(F.struct(value.alias("value")))
+            return F.from_json(text, StructType().add("value", declared), STRICT_OPTIONS)["value"]
+    return _let(value.try_cast(level), lambda read: _converted(read, level, declared))

@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
+from lakelayers.functions.json import record_count
 from lakelayers.operators.decode import decode_messages, quarantine
 from tests.samples import messages
 from tests.support import rows_of
@@ -29,6 +30,10 @@ NOT_OBJECTS = [
     '{"name": "x"}, {"name": "y"}',
     '{"name": "x"}]',
     '{"name": "x"}],"eof":true}',
+    '{"name": "x", "price": 9.5}],"zones":[3',
+    '{"name": "x"}, null],"zones":[3',
+    '{"name": "x"}, {}],"docs":[{"name": "y"}',
+    '{"name": "x", "count": "one"}, "more": 1',
     "{'name': 'x'}",
     '{"name": "x", "price": NaN}',
     b'{"name": "\xff"}',
@@ -78,10 +83,61 @@ def test_nested_types_are_kept_and_only_the_top_level_is_promoted(spark):
     ]
 
 
-def test_a_mistyped_element_does_not_leak_into_other_fields(spark):
-    schema = StructType.fromDDL("items ARRAY<STRUCT<id: INT>>, id INT")
-    values = [{"items": [1, {"id": 2}], "id": 3}, {"id": 3, "items": [[], "x", {"id": 2}]}]
-    assert [row[1] for row in decoded(spark, schema, values)] == [3, 3]
+def test_a_mistyped_element_is_null_and_spares_the_others(spark):
+    schema = StructType.fromDDL("items ARRAY<STRUCT<id: INT, day: DATE>>, id INT")
+    values = [
+        {"items": [1, {"id": 2, "day": "2024-02-29"}, None], "id": 3},
+        {"id": 3, "items": [[], '{"id": 1}', {"id": 2.0, "day": "2024-02"}, {"ID": 1}, {"id": 2}]},
+        {"items": {"id": 2}, "id": 3},
+    ]
+    assert decoded(spark, schema, values) == [
+        ([None, (2, date(2024, 2, 29)), None], 3),
+        ([None, None, (None, None), (None, None), (2, None)], 3),
+        (None, 3),
+    ]
+
+
+def test_maps_and_nested_arrays_are_decoded_element_by_element(spark):
+    schema = StructType.fromDDL(
+        "counts MAP<STRING, INT>, grid STRUCT<rows: ARRAY<ARRAY<DOUBLE>>>, flags ARRAY<BOOLEAN>"
+    )
+    sent = {
+        "counts": {"a": "1", "b": 2, "c": [3]},
+        "grid": {"rows": [[1, "2", 0.5], 7, []]},
+        "flags": [1, "true", False],
+    }
+    assert decode_messages(messages(spark, sent), schema).first().asDict(recursive=True) == {
+        "counts": {"a": None, "b": 2, "c": None},
+        "grid": {"rows": [[1.0, None, 0.5], None, []]},
+        "flags": [None, None, False],
+    }
+
+
+def test_only_a_json_number_is_a_decimal(spark):
+    schema = StructType.fromDDL(
+        "total DECIMAL(22, 2), charges ARRAY<STRUCT<kind: STRING, amount: DECIMAL(8, 2)>>"
+    )
+    values = [
+        '{"total": "1.50", "charges": [{"kind": 7, "amount": "1,50"}, {"amount": 15e-1}]}',
+        '{"total": 12345678901234567890.12, "charges": [{"amount": 2}, 7, {"amount": 1e9}]}',
+        '{"total": true, "charges": [{"kind": "a", "amount": "1.50"}, "b"]}',
+        '{"total": 1e30}',
+    ]
+    assert decoded(spark, schema, values) == [
+        (None, [("7", None), (None, Decimal("1.50"))]),
+        (Decimal("12345678901234567890.12"), [(None, Decimal("2.00")), None, (None, None)]),
+        (None, [("a", None), None]),
+        (None, None),
+    ]
+    problems = quarantine(messages(spark, *values), schema).select("msg_offset", "bad_fields")
+    assert rows_of(problems) == [(0, "total"), (2, "total"), (3, "total")]
+
+
+def test_text_after_a_response_makes_it_malformed(spark):
+    bodies = ["[1,2]", '[1,2]],"x":[3', "[1],[2]", '{"a":1},"b":2', '{}],"x":[{}']
+    counts = spark.createDataFrame(enumerate(bodies), ["no", "body"])
+    counts = counts.select("no", record_count(counts["body"]))
+    assert [count for _, count in rows_of(counts)] == [2, None, None, None, None]
 
 
 def test_quarantine_tells_why_a_message_loses_data(spark):
