@@ -58,7 +58,7 @@ def bronze_undeclared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_schema_proposal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A bronze schema for all that taxi producers send, and how many values it would still lose."""
+    """A bronze type for each field that taxi producers send, and how many values it would lose."""
     messages = Sandbox(spark, data_dir).topic(TRIP_TOPIC).read()
     record = parse_strict(utf8_text(F.col("msg_value")), VariantType())
     return propose_schemas(messages.select(F.lit(TRIP_TOPIC).alias("feed"), record.alias("record")))

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakelayers.functions.json import json_type, variant_kind
-from lakelayers.operators.merge import look_up
+from lakelayers.functions.schemas import quoted
 from lakelayers.scratch import materialize
 
 _KINDS = ("string", "integer", "fraction", "boolean", "array", "object")
 
 # A node is one place in a feed's records. Its path lists field names, and null for "an element".
 _NODE = ["feed", "path"]
-_CONTAINER = [*_NODE, "type"]
+
+_WITHOUT_MEMBERS = {"ARRAY": "ARRAY<STRING>", "STRUCT": "MAP<STRING, STRING>"}
 
 
 def field_profile(records: DataFrame) -> DataFrame:
@@ -26,41 +29,54 @@ def field_profile(records: DataFrame) -> DataFrame:
     return grouped.agg(F.count("*").alias("records"))
 
 
-def propose_schemas(
-    records: DataFrame, min_share: float = 0.95, max_fields: int = 1000, max_depth: int = 12
-) -> DataFrame:
-    """A bronze `schema_string` for each feed, from all its records, nested fields included.
+def propose_schemas(records: DataFrame, min_share: float = 0.95) -> DataFrame:
+    """A bronze `type` for each field of each feed, from all its records and at any depth.
 
     Spark's own inference makes a number a string as soon as one record quotes it. Here a field
-    gets the type that fits at least `min_share` of its values, and only otherwise STRING, which
+    gets the type that fits at least `min_share` of its `values`, and only otherwise STRING, which
     takes anything. `lost_values` counts the values that would decode to null.
 
-    An object with more than `max_fields` names is keyed by data, and becomes a map. If the
-    records themselves are like that, they have no schema and `schema_string` is null. Values
-    nested deeper than `max_depth` are declared as STRING, which keeps their JSON text.
+    There is one row per `path`, however wide or deep the records are. A path lists field names,
+    and null for the elements of an array; `field` spells it out. The members of a STRUCT or ARRAY
+    have rows of their own. A field has no type if it lies within a STRING, or if a commoner name
+    differs from it only in case, which Spark cannot hold. `schema_string` writes the rows as DDL.
     """
-    levels = _levels(records, max_depth)
-    tallies = reduce(DataFrame.unionByName, (level.drop("value") for level in levels))
+    tallies = reduce(DataFrame.unionByName, (level.drop("value") for level in _levels(records)))
     tallies = tallies.groupBy(*_NODE).agg(
         F.count_if(F.col("kind") != "null").alias("values"),
         *(F.count_if(F.col("kind") == kind).alias(kind) for kind in _KINDS),
     )
-    nodes = materialize(tallies.select(*_NODE, "values", F.inline(F.array(_best_type(min_share)))))
-
-    members = None
-    for depth in range(len(levels) - 1, 0, -1):
-        declared = materialize(_declare(nodes.where(F.size("path") == depth), members))
-        members = _as_members(declared, max_fields)
-    roots = nodes.where(F.size("path") == 0).join(members, _CONTAINER, "left")
-    return roots.select(
+    nodes = tallies.select(*_NODE, "values", F.inline(F.array(_best_type(min_share))))
+    parent, name = F.slice("path", 1, F.size("path") - 1), F.element_at("path", -1)
+    spellings = Window.partitionBy("feed", parent, F.lower(name)).orderBy(F.desc("values"), name)
+    nodes = materialize(nodes.withColumn("is_commonest", F.row_number().over(spellings) == 1))
+
+    is_reached = F.zeroifnull("enclosing") == F.size("path") - 1
+    kept = F.when(F.col("is_commonest"), F.col("fits")).otherwise(0)
+    steps = F.transform("path", lambda step: F.coalesce(F.concat(F.lit("."), step), F.lit("[]")))
+    return nodes.join(_enclosing_containers(nodes), _NODE, "left").select(
         "feed",
-        F.col("values").alias("records"),
-        F.coalesce("width", F.lit(0)).alias("fields"),
-        F.coalesce("lost_inside", F.lit(0)).alias("lost_values"),
-        F.col("members").alias("schema_string"),
+        F.substr(F.array_join(steps, ""), F.lit(2)).alias("field"),
+        F.when(is_reached & F.col("is_commonest"), F.col("type")).alias("type"),
+        "values",
+        F.when(is_reached, F.col("values") - kept).otherwise(0).alias("lost_values"),
+        "path",
     )
 
 
+def schema_string(proposal: DataFrame, feed: str) -> str:
+    """One feed's proposed fields as DDL, to be pasted into a definition."""
+    members = defaultdict(list)
+    typed = proposal.where(F.col("feed").eqNullSafe(feed) & F.isnotnull("type"))
+    for path, kind in typed.orderBy(F.size("path").desc(), "path").select("path", "type").collect():
+        if kind in _WITHOUT_MEMBERS:
+            inside = ", ".join(members.pop(tuple(path), []))
+            kind = f"{kind}<{inside}>" if inside else _WITHOUT_MEMBERS[kind]
+        *parent, name = path
+        members[tuple(parent)].append(kind if name is None else f"{quoted(name)} {kind}")
+    return ", ".join(members[()])
+
+
 def _fields(value: Column) -> Column:
     return value.try_cast("MAP<STRING, VARIANT>")
 
@@ -69,23 +85,15 @@ def _elements(value: Column) -> Column:
     return value.try_cast("ARRAY<VARIANT>")
 
 
-def _levels(records: DataFrame, max_depth: int) -> list[DataFrame]:
-    """Every value with its node and kind, by depth. Level 0 holds the records that are objects."""
-    roots = records.where(_fields(F.col("record")).isNotNull()).select(
-        "feed",
-        F.array().cast("ARRAY<STRING>").alias("path"),
-        F.col("record").alias("value"),
-        F.lit("object").alias("kind"),
+def _levels(records: DataFrame) -> Iterator[DataFrame]:
+    """Every value inside the records that are objects, with its node and kind, depth by depth."""
+    containers = records.where(_fields(F.col("record")).isNotNull()).select(
+        "feed", F.array().cast("ARRAY<STRING>").alias("path"), F.col("record").alias("value")
     )
-    containers = materialize(roots)
-    levels = [containers, _children(containers)]
     is_container = F.isnotnull(_fields(F.col("value"))) | F.isnotnull(_elements(F.col("value")))
-    while len(levels) <= max_depth:
-        containers = materialize(levels[-1].where(is_container).drop("kind"))
-        if containers.isEmpty():
-            break
-        levels.append(_children(containers))
-    return levels
+    yield (level := _children(materialize(containers)))
+    while not (containers := materialize(level.where(is_container).drop("kind"))).isEmpty():
+        yield (level := _children(containers))
 
 
 def _children(containers: DataFrame) -> DataFrame:
@@ -121,52 +129,16 @@ def _best_type(min_share: float) -> Column:
     return F.coalesce(*good_enough, choice(F.lit("STRING"), values))
 
 
-def _declare(nodes: DataFrame, members: DataFrame | None) -> DataFrame:
-    """Spell out each node's `declaration` from its members, and count the values it has `lost`."""
-    if members is None:
-        nodes = nodes.withColumns({"members": F.lit(None).cast("string"), "lost_inside": F.lit(0)})
-    else:
-        nodes = nodes.join(members, _CONTAINER, "left")
-    type_name, inside = F.col("type"), F.col("members")
-    is_spelled_out = type_name.isin("ARRAY", "STRUCT") & inside.isNotNull()
-    declaration = (
-        F.when(is_spelled_out, F.format_string("%s<%s>", type_name, inside))
-        .when(type_name == "ARRAY", "ARRAY<STRING>")
-        .when(type_name == "STRUCT", "MAP<STRING, STRING>")
-        .otherwise(type_name)
-    )
-    lost_inside = F.when(is_spelled_out, F.col("lost_inside")).otherwise(0)
-    lost = F.col("values") - F.col("fits") + lost_inside
-    return nodes.select(*_NODE, "values", declaration.alias("declaration"), lost.alias("lost"))
-
-
-def _as_members(declared: DataFrame, max_fields: int) -> DataFrame:
-    """Per parent node and its `type`: the `width`, the `members` as DDL and the values lost."""
-    name = F.element_at("path", -1)
-    member = F.concat_ws(" ", _quoted_if_needed(name), "declaration")
-    values = F.col("values")
-
-    # Spark cannot hold two names that differ only in case, so the commoner spelling wins.
-    spellings = declared.groupBy(
+def _enclosing_containers(nodes: DataFrame) -> DataFrame:
+    """For each nested node, how many of its ancestors get the type that leads on to it."""
+    depth = F.col("depth")
+    steps = nodes.select(*_NODE, F.posexplode("path").alias("depth", "step")).where(depth > 0)
+    needs = steps.select(
         "feed",
-        F.slice("path", 1, F.size("path") - 1).alias("parent"),
-        F.when(name.isNull(), "ARRAY").otherwise("STRUCT").alias("type"),
-        F.lower(name).alias("name"),
+        F.col("path").alias("descendant"),
+        F.slice("path", 1, depth).alias("path"),
+        F.when(F.isnull("step"), "ARRAY").otherwise("STRUCT").alias("type"),
     )
-    winner = F.max(F.struct(values, member.alias("member"), (values - F.col("lost")).alias("kept")))
-    fields = spellings.agg(
-        winner["member"].alias("member"), (F.sum(values) - winner["kept"]).alias("lost")
-    ).withColumnRenamed("parent", "path")
-
-    widths = fields.groupBy(*_CONTAINER).agg(F.count("*").alias("width"))
-    listed = F.when(F.col("width") <= max_fields, F.struct("name", "member"))
-    members = F.array_join(F.array_sort(F.collect_list(listed))["member"], ", ")
-    per_parent = look_up(fields, widths, _CONTAINER).groupBy(*_CONTAINER, "width")
-    return per_parent.agg(
-        F.nullif(members, F.lit("")).alias("members"), F.sum("lost").alias("lost_inside")
-    )
-
-
-def _quoted_if_needed(name: Column) -> Column:
-    quoted = F.concat(F.lit("`"), F.replace(name, F.lit("`"), F.lit("``")), F.lit("`"))
-    return F.when(name.rlike(r"^[A-Za-z_]\w*\z"), name).otherwise(quoted)
+    met = needs.join(nodes.where("is_commonest"), [*_NODE, "type"], "left_semi")
+    per_node = met.groupBy("feed", F.col("descendant").alias("path"))
+    return per_node.agg(F.count("*").alias("enclosing"))

@@ -5,7 +5,7 @@ import json
 from pyspark.sql.types import StructType
 
 from lakelayers.operators.decode import decode_messages
-from lakelayers.operators.profiles import field_profile, propose_schemas
+from lakelayers.operators.profiles import field_profile, propose_schemas, schema_string
 from tests.samples import messages
 from tests.support import rows_of
 
@@ -16,6 +16,12 @@ def records(spark, **feeds):
     return texts.selectExpr("feed", "parse_json(text) AS record")
 
 
+def assert_decodes_without_loss(spark, proposal, sent):
+    schema = StructType.fromDDL(schema_string(proposal, "feed"))
+    decoded = decode_messages(messages(spark, *sent), schema)
+    assert [json.loads(text) for text in decoded.toJSON().collect()] == sent
+
+
 def test_a_profile_counts_each_top_level_field_by_json_type(spark):
     values = [1, 2.5, 1e300, 10**25, "3", None, True, [1], {"inner": 1}]
     sent = records(spark, feed=[*({"v": value} for value in values), {"V": 1}, [{"v": 1}], "{}"])
@@ -35,39 +41,50 @@ def test_a_proposed_schema_decodes_nested_records_without_loss(spark):
         {"id": 1, "odd `name`": True, "stops": [{"at": {"lat": 1}}, {"at": {"lat": 1.5}}]},
         {"grid": [[1], []], "note": "x"},
     ]
-    proposal = propose_schemas(records(spark, feed=sent)).first()
-    assert (proposal.records, proposal.fields, proposal.lost_values) == (2, 5, 0)
-    decoded = decode_messages(messages(spark, *sent), StructType.fromDDL(proposal.schema_string))
-    assert [json.loads(text) for text in decoded.toJSON().collect()] == sent
+    proposal = propose_schemas(records(spark, feed=sent))
+    assert rows_of(proposal.select("field", "type", "values", "lost_values")) == [
+        ("grid", "ARRAY", 1, 0),
+        ("grid[]", "ARRAY", 2, 0),
+        ("grid[][]", "BIGINT", 1, 0),
+        ("id", "BIGINT", 1, 0),
+        ("note", "STRING", 1, 0),
+        ("odd `name`", "BOOLEAN", 1, 0),
+        ("stops", "ARRAY", 1, 0),
+        ("stops[]", "STRUCT", 2, 0),
+        ("stops[].at", "STRUCT", 2, 0),
+        ("stops[].at.lat", "DOUBLE", 2, 0),
+    ]
+    assert_decodes_without_loss(spark, proposal, sent)
 
 
 def test_each_feed_gets_the_types_that_fit_nearly_all_its_values(spark):
-    feeds = records(
-        spark,
-        rarely_quoted=[{"n": 1}] * 9 + [{"n": "1"}],
-        often_quoted=[{"n": 1}, {"n": "1"}],
-        misspelled=[{"n": 1}, {"n": 2}, {"N": 3}],
-        hollow=[{"a": None, "b": [], "c": {}}],
-        keyed_by_data=[{"by_id": {"a": 1, "b": 1, "c": 1, "d": 1}}],
-        too_wide=[{"a": 1, "b": 1, "c": 1, "d": 1}],
-        no_fields=[{}],
-        no_objects=[1],
-    )
-    proposals = propose_schemas(feeds, min_share=0.9, max_fields=3)
-    assert {row.feed: (row.schema_string, row.lost_values) for row in proposals.collect()} == {
-        "rarely_quoted": ("n BIGINT", 1),
-        "often_quoted": ("n STRING", 0),
-        "misspelled": ("n BIGINT", 1),
-        "hollow": ("a STRING, b ARRAY<STRING>, c MAP<STRING, STRING>", 0),
-        "keyed_by_data": ("by_id MAP<STRING, STRING>", 0),
-        "too_wide": (None, 0),
-        "no_fields": (None, 0),
+    sent = {
+        "rarely_quoted": [{"n": 1}] * 9 + [{"n": "1"}],
+        "often_quoted": [{"n": 1}, {"n": "1"}],
+        "misspelled": [{"n": 1}, {"n": 2}, {"N": {"inner": 3}}],
+        "hollow": [{"a": None, "b": [], "c": {}}],
+        "mixed": [{"m": {"inner": {"n": 1}}}, {"m": [1]}],
+        "no_fields": [{}],
+        "no_objects": [1],
+    }
+    proposal = propose_schemas(records(spark, **sent), min_share=0.9).cache()
+    lost = dict(proposal.groupBy("feed").sum("lost_values").collect())
+    assert {feed: (schema_string(proposal, feed), lost.get(feed)) for feed in sent} == {
+        "rarely_quoted": ("`n` BIGINT", 1),
+        "often_quoted": ("`n` STRING", 0),
+        "misspelled": ("`n` BIGINT", 1),
+        "hollow": ("`a` STRING, `b` ARRAY<STRING>, `c` MAP<STRING, STRING>", 0),
+        "mixed": ("`m` STRING", 0),
+        "no_fields": ("", None),
+        "no_objects": ("", None),
     }
 
 
-def test_very_deep_values_are_kept_as_text(spark):
-    sent = {"a": [{"b": {"c": [1]}}]}
-    proposal = propose_schemas(records(spark, feed=[sent]), max_depth=2).first()
-    assert (proposal.schema_string, proposal.lost_values) == ("a ARRAY<MAP<STRING, STRING>>", 0)
-    decoded = decode_messages(messages(spark, sent), StructType.fromDDL(proposal.schema_string))
-    assert decoded.first().a == [{"b": '{"c":[1]}'}]
+def test_very_wide_and_very_deep_records_are_described_in_full(spark):
+    deep = 1
+    for _ in range(7):
+        deep = {"a": [deep]}
+    sent = [{f"field_{number}": number for number in range(1001)}, {"deep": deep}]
+    proposal = propose_schemas(records(spark, feed=sent))
+    assert rows_of(proposal.selectExpr("count(type)", "max(size(path))")) == [(1001 + 15, 15)]
+    assert_decodes_without_loss(spark, proposal, sent)
