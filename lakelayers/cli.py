@@ -26,7 +26,7 @@ from lakelayers.plans.batch import backfill
 from lakelayers.plans.definitions import Definitions
 from lakelayers.plans.product import LAYERS, Product
 from lakelayers.plans.stages import ProductPlan
-from lakelayers.scratch import temporary_scratch
+from lakelayers.scratch import materialize, temporary_scratch
 from lakelayers.session import create_session
 from lakelayers.sources.kafka import KafkaBroker, SaslPlain
 from lakelayers.sources.topics import Broker, FileBroker
@@ -65,9 +65,8 @@ def _check(spark: SparkSession, options: Namespace) -> bool:
 
 def _refresh(spark: SparkSession, options: Namespace) -> bool:
     """Bring a product's tables up to date with whatever is new."""
-    lake = _lake(spark, options)
-    batches = run_step(lake, options.definitions, options.product, options.step, options.rebuild)
-    for batch in batches:
+    step = options.definitions, options.product, options.step
+    for batch in run_step(_lake(spark, options), *step, options.rebuild, options.rebuild_from):
         figures = f"read {batch.rows_read}, wrote {batch.rows_written}"
         print(f"{batch.table_name}, batch {batch.batch_id}: {figures}")
     return True
@@ -121,12 +120,15 @@ def _ingest(spark: SparkSession, options: Namespace) -> bool:
 
 def _validate(spark: SparkSession, options: Namespace) -> bool:
     """List what is wrong with the manifests in a folder tree."""
-    is_clean = True
-    problems = validate_manifests(manifest_files(Location(spark, options.manifests)))
-    for file_path, entry_pos, problem in problems.toLocalIterator():
+    problems = materialize(validate_manifests(manifest_files(Location(spark, options.manifests))))
+    if options.report:
+        problems.write.parquet(options.report)
+    shown, count = problems.orderBy(*problems.columns).head(options.show), problems.count()
+    for file_path, entry_pos, problem in shown:
         print(f"{file_path}, entry {entry_pos}: {problem}")
-        is_clean = False
-    return is_clean
+    if count > len(shown):
+        print(f"and {count - len(shown)} more")
+    return not count
 
 
 def _product(options: Namespace) -> Product:
@@ -152,7 +154,8 @@ def _broker(options: Namespace, file_options: dict[str, str]) -> Broker | None:
 def _transport(spark: SparkSession, options: Namespace) -> Transport:
     if options.recording:
         return RecordedTransport.of(spark.read.parquet(options.recording), options.timeout)
-    return HttpTransport(options.timeout, parallel_requests=options.parallel_requests)
+    pauses = options.request_interval, options.retry_pause
+    return HttpTransport(options.timeout, *pauses, options.parallel_requests)
 
 
 def _parser() -> ArgumentParser:
@@ -172,12 +175,15 @@ def _parser() -> ArgumentParser:
     refresh = command("refresh", _refresh, **product)
     refresh.add_argument("--step", choices=LAYERS, help="run only this layer")
     refresh.add_argument("--rebuild", action="store_true", help="start stale layers over")
+    refresh.add_argument("--rebuild-from", choices=LAYERS, help="start over here, stale or not")
     _add_lake_options(refresh)
     _add_lake_options(command("refresh-all", _refresh_all, **folder))
     _add_lake_options(command("backfill", _backfill, **product))
     _add_lake_options(command("publish", _publish, table="table to read", topic="topic to write"))
     _add_ingest_options(command("ingest", _ingest, manifest="manifest file, or a folder of them"))
-    command("validate", _validate, manifests="manifest file, or a folder tree of them")
+    validate = command("validate", _validate, manifests="manifest file, or a folder tree of them")
+    validate.add_argument("--report", metavar="PATH", help="write all problems here, as Parquet")
+    validate.add_argument("--show", type=int, default=100, help="how many problems to print")
     return parser
 
 
@@ -204,5 +210,8 @@ def _add_ingest_options(parser: ArgumentParser) -> None:
     option("--follow-pages", action="store_true", help="land whole listings")
     option("--retries", type=int, default=0, help="further attempts per failed request")
     option("--timeout", type=float, default=DEFAULT_TIMEOUT_SECONDS, help="seconds per response")
+    interval, pause = HttpTransport.request_interval_seconds, HttpTransport.retry_pause_seconds
+    option("--request-interval", type=float, default=interval, help="seconds between requests")
+    option("--retry-pause", type=float, default=pause, help="seconds before a further attempt")
     option("--parallel-requests", type=int, help="by default one per core")
     option("--recording", help="answer from recorded responses, rather than over HTTP")

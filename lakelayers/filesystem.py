@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from functools import cached_property
 
+import pyarrow
 from pyspark.sql import SparkSession
 
 # Spark's readers skip the files and folders whose names start like this.
@@ -53,15 +54,22 @@ class Location:
         """Whether this folder holds anything that is not hidden."""
         return any(not name.startswith(_HIDDEN) for name in self.names())
 
-    def empty_files(self) -> Iterator[str]:
-        """The relative paths of the files below this folder that have no bytes, unless hidden."""
-        prefix, listing = f"{self.qualified()}/", self._fs.listFiles(self._path, True)
-        while listing.hasNext():
-            status = listing.next()
-            if status.getLen() == 0:
-                path = status.getPath().toString().removeprefix(prefix)
-                if not any(name.startswith(_HIDDEN) for name in path.split("/")):
-                    yield path
+    def matches_any(self) -> bool:
+        """Whether this path, read as a pattern, names anything."""
+        return bool(self._fs.globStatus(self._path))
+
+    def files_relative_to(self, folder: Location) -> pyarrow.Array:
+        """The paths of all files at or below this one, including those that Spark would hide.
+
+        Hadoop lists them, as it does for any file scan, and hands them over in one piece.
+        """
+        jvm, new_array = self.spark._jvm, self.spark.sparkContext._gateway.new_array
+        hadoop = getattr(jvm, "org.apache.spark.deploy.SparkHadoopUtil").get()
+        listing = hadoop.listLeafStatuses(self._fs, self._path)
+        listing.copyToArray(statuses := new_array(self._hadoop_class("FileStatus"), listing.size()))
+        paths = self._hadoop_class("FileUtil").stat2Paths(statuses)
+        joined = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return pyarrow.array(f"\0{joined}".split(f"\0{folder.qualified()}/")[1:], pyarrow.string())
 
     def size(self) -> int:
         """Total bytes at or below this path."""
@@ -70,6 +78,10 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def move_to(self, target: Location) -> None:
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not rename {self} to {target}")
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

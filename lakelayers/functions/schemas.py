@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,6 +55,20 @@ def widen(stored: DataType, declared: DataType, path: str = "") -> DataType:
     )
 
 
+def leaves(data_type: DataType, path: str = "") -> Iterator[tuple[str, DataType]]:
+    """The path and type of everything in a type that holds no further fields or elements."""
+    match data_type:
+        case StructType():
+            for field in data_type:
+                yield from leaves(field.dataType, f"{path}.{quoted(field.name)}".lstrip("."))
+        case ArrayType():
+            yield from leaves(data_type.elementType, f"{path}[]")
+        case MapType():
+            yield from leaves(data_type.valueType, f"{path}[{data_type.keyType.simpleString()}]")
+        case _:
+            yield path, data_type
+
+
 def nullable(data_type: DataType) -> DataType:
     """The type with every field nullable and without field metadata."""
     return widen(data_type, data_type)

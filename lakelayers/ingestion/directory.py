@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakelayers.functions.schemas import column
-from lakelayers.operators.merge import latest_per_key
+from lakelayers.operators.merge import latest_per_key, preview_merge
+from lakelayers.session import cached
 from lakelayers.tables.base import Table
 from lakelayers.tables.partitioning import DEFAULT_BUCKETS, by_key_hash
 
@@ -35,17 +35,16 @@ def merge_snapshot(
     )
     if table.exists():
         table.finish_upsert()
-        table.upsert(_with_history(listed, table.read(), key), [key])
+        with cached(listed):
+            merged = _with_history(listed, table.read_partitions_of(listed), key)
+            table.rewrite_partitions(merged, [key])
     else:
         table.create(listed, by_key_hash([key], buckets))
 
 
 def _with_history(listed: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    before = F.col("stored_row")
-    is_outdated = before["last_seen"] > F.col("last_seen")
-    merged = {
-        name: F.when(is_outdated, before[name]).otherwise(column(name)) for name in listed.columns
-    }
-    merged["first_seen"] = F.least(before["first_seen"], "first_seen")
-    paired = listed.join(stored.select(column(key), F.struct("*").alias("stored_row")), key, "left")
-    return paired.select(*(value.alias(name) for name, value in merged.items()))
+    """For each key of either side, the row that was seen last, with the first date of both."""
+    old, new = F.col("old"), F.col("new")
+    latest = F.when(old["last_seen"] > new["last_seen"], old).otherwise(new)
+    merged = latest.withField("first_seen", F.least(old["first_seen"], new["first_seen"]))
+    return preview_merge(stored, listed, [key]).select(F.inline(F.array(merged)))

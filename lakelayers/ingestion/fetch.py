@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from lakelayers.ingestion.transports import INVALID, NO_ANSWER, OK, REQUEST, Transport
 from lakelayers.operators.merge import latest_per_key
+from lakelayers.operators.skew import SALT, shuffle_partitions, with_salts
+from lakelayers.scratch import materialize
 
-_ASSESSMENT = ("status", "records", "elapsed_ms", "next_url")
-
-_SALTS_PER_URL = 256
+_ASSESSMENT = ("status", "records", "digest", "elapsed_ms", "next_url")
 
 
 @dataclass(frozen=True)
@@ -22,7 +22,8 @@ class Answers:
 
     Attributes:
         rows: The final answer per `url` and `run_date`, with the number of `attempts` it took.
-        bodies: Each `body` under the columns that identify its answer; in listings, by `page_no`.
+        bodies: Each `body` under the columns that identify its answer. A listing has one per
+            page, with the `records_before` it.
         last_attempt: The attempt in which a request without a row last went unanswered.
     """
 
@@ -30,38 +31,30 @@ class Answers:
     bodies: DataFrame
     last_attempt: int
 
+    def stored(self) -> Answers:
+        """With `rows` computed once, so that no body is assessed again however they are used."""
+        return replace(self, rows=materialize(self.rows))
+
     def attach(self, requests: DataFrame) -> DataFrame:
         """The requests with their answers' columns. One without a `url` is "invalid"."""
-        unsent = F.isnull("url")
-        attempts = F.when(unsent, 0).otherwise(F.coalesce("attempts", F.lit(self.last_attempt)))
-        status = F.when(unsent, INVALID).otherwise(F.coalesce("status", F.lit(NO_ANSWER)))
-        answered = requests.join(self.rows, list(REQUEST), "left")
-        return answered.withColumns({"attempts": attempts, "status": status})
-
-    def attach_bodies(self, answered: DataFrame, how: str = "inner") -> DataFrame:
-        """Rows from `attach` with their `body`; in listings, once per page."""
-        # JSON compresses so well that Spark, going by file size, would broadcast far too much.
-        return answered.join(self.bodies.hint("merge"), self._body_key, how)
-
-    def spread_bodies(self, answered: DataFrame, unique_column: str) -> DataFrame:
-        """Like `attach_bodies`, for rows of which very many may share an answer.
-
-        Spark's own handling of skew misses that case, because the rows are small until each has
-        its copy. So a body is first copied once per salt in use, and from there once per row.
+        unanswered = {"attempts": self.last_attempt, "status": NO_ANSWER}
+        sent = requests.where(F.isnotnull("url")).join(self.rows, list(REQUEST), "left")
+        # These would all meet in one task of the join.
+        unsent = requests.where(F.isnull("url"))
+        unsent = unsent.withColumns({"attempts": F.lit(0), "status": F.lit(INVALID)})
+        return sent.fillna(unanswered).unionByName(unsent, allowMissingColumns=True)
+
+    def attach_bodies(self, answered: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+        """Stored rows from `attach` with their `body`; in listings, once per page.
+
+        Very many rows may share an answer. Spark's own handling of skew misses that, because the
+        rows are small until each has its copy, so they are dealt out by the column `spread_by`.
         """
-        key = [*self._body_key, "salt"]
-        salted = answered.withColumn("salt", F.pmod(F.xxhash64(unique_column), _SALTS_PER_URL))
-        per_salt = self.attach_bodies(salted.select(*key).distinct())
-        return salted.join(per_salt.hint("merge"), key).drop("salt")
-
-    def only_to(self, requests: DataFrame) -> Answers:
-        """Without the answers to other requests, so that a few requests shuffle only a few rows."""
-        asked = requests.select(*REQUEST), list(REQUEST), "left_semi"
-        return replace(self, rows=self.rows.join(*asked), bodies=self.bodies.join(*asked))
-
-    @property
-    def _body_key(self) -> list[str]:
-        return [name for name in self.bodies.columns if name not in ("page_no", "body")]
+        key = [name for name in self.bodies.columns if name not in ("records_before", "body")]
+        rows, bodies = with_salts(answered, self.bodies, key, spread_by=spread_by)
+        rows = rows.repartition(shuffle_partitions(rows.sparkSession), *key, SALT)
+        # JSON compresses so well that Spark, going by file size, would broadcast far too much.
+        return rows.join(bodies.hint("merge"), [*key, SALT], how).drop(SALT)
 
 
 def fetch(

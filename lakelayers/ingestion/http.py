@@ -1,10 +1,13 @@
-"""One anonymous GET request, with certificates checked."""
+"""Anonymous GET requests, with certificates checked."""
 
 from __future__ import annotations
 
+import json
 import re
 import string
 import time
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from http.client import HTTPException, HTTPResponse
 from typing import NamedTuple
 from urllib import request
@@ -25,6 +28,52 @@ class Response(NamedTuple):
     next_url: str | None = None
 
 
+@dataclass(frozen=True)
+class Client:
+    """Sends the requests of one task, one after the other."""
+
+    send: Callable[[str, float], Response]
+    timeout_seconds: float
+    request_interval_seconds: float
+    retry_pause_seconds: float
+
+    def get(self, url: str) -> Response:
+        response = self.send(url, self.timeout_seconds)
+        time.sleep(self.request_interval_seconds)
+        return response
+
+    def pages(self, url: str, attempts: range) -> Iterator[dict]:
+        """The last response to each page of a listing, until one fails, ends it or loops back."""
+        place, visited = {"listing_url": url, "records_before": 0}, set()
+        while url is not None and url not in visited:
+            visited.add(url)
+            for attempt in attempts:
+                time.sleep(self.retry_pause_seconds if attempt > attempts.start else 0)
+                response = self.get(url)
+                if (records := self._records_in(response)) is not None:
+                    break
+            page = {"url": url, "page_no": len(visited), "attempts": attempt}
+            yield place | page | response._asdict()
+            if records is None:
+                return
+            place["records_before"] += records
+            url = response.next_url
+
+    def _records_in(self, response: Response) -> int | None:
+        """None unless it is a success, which a task must know to retry a page or to go on."""
+        is_late = response.elapsed_ms > self.timeout_seconds * 1000
+        if response.status_code not in range(200, 300) or is_late:
+            return None
+        try:
+            # Parsing "NaN" and "Infinity" as integers rejects them, as strict JSON does.
+            document = json.loads(response.body or "", parse_constant=int)
+        except (ValueError, RecursionError):
+            return None
+        if isinstance(document, list):
+            return len(document)
+        return 1 if isinstance(document, dict) else None
+
+
 def http_get(
     url: str, timeout_seconds: float, opener: request.OpenerDirector | None = None
 ) -> Response:

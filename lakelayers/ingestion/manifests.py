@@ -41,10 +41,9 @@ def manifest_files(location: Location) -> DataFrame:
     """The `file_path` and `content` of a manifest file, or of all those in a folder tree."""
     if not location.exists() or not location.size():
         raise ManifestError(f"{location} is missing or blank")
-    files = read_files(location)
-    # Spark passes over these, but a manifest that has lost its content must not go unnoticed.
-    emptied = [(path, "") for path in location.empty_files()]
-    return files.union(location.spark.createDataFrame(emptied, files.schema)) if emptied else files
+    # Spark leaves this empty mark in a folder that it has written.
+    is_mark = F.col("file_path").rlike("(^|/)_SUCCESS$") & F.col("content").eqNullSafe("")
+    return read_files(location).where(~is_mark)
 
 
 def scan_manifests(folder: Location) -> DataFrame:

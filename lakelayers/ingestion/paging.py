@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import DataFrame, GroupedData, Observation
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lakelayers.ingestion.fetch import Answers, fetch
-from lakelayers.ingestion.transports import OK, REQUEST, Transport
+from lakelayers.ingestion.transports import OK, REQUEST, HttpTransport, Transport
 from lakelayers.operators.merge import look_up
-from lakelayers.scratch import materialize, scratch_folder
+from lakelayers.scratch import materialize
+
+_LISTING = ("listing_url", "run_date")
 
 
 def fetch_pages(
@@ -22,38 +22,19 @@ def fetch_pages(
 ) -> DataFrame:
     """Follow the next links from each distinct request, however many pages there are.
 
-    One row per page requested: `listing_url`, `page_no`, its `url` and its answer. The last page
-    of a listing has a `stop_reason`: "end", "loop" (the link leads back) or "failed".
-
-    All listings advance together, one page per step, and each step is written out so that a lost
-    executor never causes earlier pages to be requested again.
+    One row per page requested: `listing_url`, `page_no`, the `records_before` it, its `url` and
+    its answer. A listing stops at a page that fails, has no link, or links to an earlier one.
     """
-    spark = requests.sparkSession
-    folder = scratch_folder(spark, "pages")
-    next_url = F.col("next_url")
-    stop_reason = (
-        F.when(F.col("status") != OK, "failed")
-        .when(next_url.isNull(), "end")
-        .when(F.array_contains("visited", next_url), "loop")
-    )
-    goes_on = F.isnull("stop_reason")
-    next_page = [next_url.alias("url"), F.array_append("visited", next_url).alias("visited")]
-
-    starts = requests.where(F.isnotnull("url")).select(*REQUEST).distinct()
-    pending = starts.select("*", F.col("url").alias("listing_url"), F.array("url").alias("visited"))
-    for page_no in count(1):
-        answers = fetch(pending, transport, retries, first_attempt).only_to(pending)
-        pages = answers.attach(pending).withColumn("stop_reason", stop_reason)
-        if keep_bodies:
-            pages = answers.attach_bodies(pages, "left")
-        step = Observation()
-        pages = pages.observe(step, F.count_if(goes_on).alias("unfinished"))
-        pages = materialize(pages, folder / f"page_no={page_no}")
-        if not step.get["unfinished"]:
-            break
-        pending = pages.where(goes_on).select("listing_url", "run_date", *next_page)
-    schema = f"{pages.drop('visited').schema.toDDL()}, page_no INT"
-    return spark.read.schema(schema).parquet(folder.path)
+    if isinstance(transport, HttpTransport):
+        return transport.follow(requests, range(first_attempt, first_attempt + retries + 1))
+    answers = fetch(requests, transport, retries, first_attempt).stored()
+    earlier = Window.partitionBy(*_LISTING).orderBy("page_no")
+    records_before = F.sum("records").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    pages = answers.attach(_recorded_pages(requests, answers))
+    pages = pages.withColumn("records_before", F.zeroifnull(records_before))
+    if keep_bodies:
+        return answers.attach_bodies(materialize(pages), "listing_url", "left")
+    return pages
 
 
 def fetch_listings(
@@ -61,27 +42,58 @@ def fetch_listings(
 ) -> Answers:
     """Like `fetch`, but each answer is a whole listing, which fails if any of its pages does."""
     pages = fetch_pages(requests, transport, retries, first_attempt, keep_bodies=True)
-    status = F.max_by("status", "page_no")
+    failed_page = F.when(F.col("status") != OK, F.col("page_no"))
+    status = F.coalesce(F.min_by("status", failed_page), F.lit(OK))
     listings = _per_listing(pages).agg(
         F.max("attempts").alias("attempts"),
         status.alias("status"),
         F.when(status == OK, F.sum("records")).alias("records"),
         F.sum("elapsed_ms").try_cast("int").alias("elapsed_ms"),
+        F.when(status == OK, F.bit_xor(F.xxhash64("page_no", "digest"))).alias("digest"),
     )
-    bodies = pages.select(F.col("listing_url").alias("url"), "run_date", "page_no", "body")
+    bodies = pages.select(F.col("listing_url").alias("url"), "run_date", "records_before", "body")
     return Answers(listings.hint("rebalance"), bodies, first_attempt + retries)
 
 
 def summarize_listings(requests: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each request with its successful `pages`, their `records`, `stop_reason` and `last_url`."""
+    """Each request with its successful `pages`, their `records`, `stop_reason` and `last_url`.
+
+    The reason is "end", "loop" (the link leads back) or "failed".
+    """
+    if_last = (
+        F.when(F.col("status") != OK, "failed").when(F.isnull("next_url"), "end").otherwise("loop")
+    )
     listings = _per_listing(pages).agg(
         F.count_if(F.col("status") == OK).cast("int").alias("pages"),
         F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
-        F.max("stop_reason").alias("stop_reason"),
+        F.max_by(if_last, "page_no").alias("stop_reason"),
         F.max_by("url", "page_no").alias("last_url"),
     )
     return look_up(requests.where(F.isnotnull("url")), listings, REQUEST)
 
 
+def _recorded_pages(requests: DataFrame, answers: Answers) -> DataFrame:
+    """The `url` and `page_no` of each listing's pages, where all links are known in advance.
+
+    Each step jumps as far ahead as the pages known so far reach, and then joins the jumps into
+    ones of twice the length. A listing of a thousand pages thus takes ten steps.
+    """
+    starts = requests.where(F.isnotnull("url")).select(*REQUEST).distinct()
+    pages = starts.select(F.col("url").alias("listing_url"), *REQUEST, F.lit(1).alias("page_no"))
+    jumps = answers.rows.where(F.col("status") == OK).select(*REQUEST, "next_url").dropna()
+    length = 1
+    while True:
+        ahead = pages.join(jumps, list(REQUEST)).select(
+            "listing_url", "next_url", "run_date", F.col("page_no") + length
+        )
+        first_visits = pages.union(ahead).groupBy("listing_url", *REQUEST)
+        pages = materialize(first_visits.agg(F.min("page_no").alias("page_no")))
+        length *= 2
+        if pages.where(F.col("page_no") == length).isEmpty():
+            return pages
+        doubled = jumps.toDF("origin", "run_date", "url").join(jumps, list(REQUEST))
+        jumps = materialize(doubled.select(F.col("origin").alias("url"), "run_date", "next_url"))
+
+
 def _per_listing(pages: DataFrame) -> GroupedData:
     return pages.groupBy(F.col("listing_url").alias("url"), "run_date")

@@ -15,12 +15,11 @@ from lakelayers.ingestion.paging import fetch_listings
 from lakelayers.ingestion.transports import INVALID, OK, Transport
 from lakelayers.operators.merge import latest_per_key
 from lakelayers.scratch import materialize, temporary_scratch
-from lakelayers.session import cached
 from lakelayers.sources.landing import DESTINATION, LandingZone
 from lakelayers.tables.parquet import ParquetTable
 
 _REQUEST_COLUMNS = ("run_date", "entry_no", "source_name", "url", *DESTINATION)
-_STATUS_COLUMNS = (*_REQUEST_COLUMNS, "attempts", "status", "records", "elapsed_ms")
+_STATUS_COLUMNS = (*_REQUEST_COLUMNS, "attempts", "status", "records", "elapsed_ms", "digest")
 
 
 def plan_requests(entries: DataFrame, *run_dates: date) -> DataFrame:
@@ -33,7 +32,7 @@ def plan_requests(entries: DataFrame, *run_dates: date) -> DataFrame:
 
 
 def statuses(requests: DataFrame, answers: Answers) -> DataFrame:
-    """Each request with its `attempts`, `status`, `records` and `elapsed_ms`."""
+    """Each request with its `attempts`, `status`, `records`, `elapsed_ms` and `digest`."""
     return answers.attach(requests).select(*_STATUS_COLUMNS)
 
 
@@ -69,12 +68,9 @@ class Ingestion:
         """
         requests = plan_requests(entries, run_date, *more_dates)
         answers = self._fetch(requests, first_attempt=1)
-        outcomes = statuses(requests, answers)
-        if self.status_table is None:
-            self._land(self._holders(outcomes), answers)
-            return
-        with cached(outcomes):
-            self._land(self._holders(outcomes), answers)
+        outcomes = materialize(statuses(requests, answers))
+        self._land(self._holders(outcomes), answers, [run_date, *more_dates])
+        if self.status_table is not None:
             self._record(outcomes)
 
     @temporary_scratch()
@@ -94,7 +90,7 @@ class Ingestion:
         answers = self._fetch(requests, attempts_so_far + 1)
         outcomes = materialize(settled.unionByName(statuses(requests, answers)))
         recovered = self._holders(outcomes).where(F.col("attempts") > attempts_so_far)
-        self._land(recovered, answers)
+        self._land(recovered, answers, [run_date])
         self._record(outcomes)
 
     def _fetch(self, requests: DataFrame, first_attempt: int) -> Answers:
@@ -106,8 +102,9 @@ class Ingestion:
         successes = outcomes.where(F.col("status") == OK)
         return latest_per_key(successes, self.zone.file_key, ["run_date", "entry_no"])
 
-    def _land(self, holders: DataFrame, answers: Answers) -> None:
-        self.zone.land(answers.spread_bodies(holders, "entry_no"))
+    def _land(self, holders: DataFrame, answers: Answers, run_dates: list[date]) -> None:
+        new = materialize(self.zone.without_landed(holders, run_dates))
+        self.zone.land(answers.attach_bodies(new, "entry_no"))
 
     def _record(self, outcomes: DataFrame) -> None:
         if self.status_table.exists():

@@ -5,7 +5,6 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Protocol
 
 import pyarrow
 from pyspark.sql import DataFrame
@@ -14,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakelayers.functions.json import record_count
-from lakelayers.ingestion.http import Response, http_get
+from lakelayers.ingestion.http import Client, Response, http_get
 from lakelayers.scratch import materialize
 
 OK = "ok"
@@ -33,21 +32,17 @@ _RESPONSE_SCHEMA = (
     .add("body", "string")
     .add("next_url", "string")
 )
-
-
-class Transport(Protocol):
-    """Where answers come from."""
-
-    def answer(self, requests: DataFrame, attempt: int) -> DataFrame:
-        """The answers to each `url` and `run_date` in `requests`, as `assess` returns them.
-
-        There is at most one row per request, and maybe rows that were not asked for. Reading the
-        result twice must not send anything twice.
-        """
+_PAGE_SCHEMA = (
+    StructType(list(_RESPONSE_SCHEMA))
+    .add("attempts", "integer")
+    .add("listing_url", "string")
+    .add("page_no", "integer")
+    .add("records_before", "long")
+)
 
 
 def assess(responses: DataFrame, timeout_seconds: float) -> DataFrame:
-    """Give each response a `status`, and count the `records` of the successful ones.
+    """Give each response a `status`, and a successful one its number of `records` and a `digest`.
 
     The status is the first that applies of "no_answer", "timeout", "http_error", "bad_body" (not
     a well-formed JSON array or object) and "ok".
@@ -60,7 +55,8 @@ def assess(responses: DataFrame, timeout_seconds: float) -> DataFrame:
     )
     counted = responses.withColumn("records", F.when(fault.isNull(), record_count(F.col("body"))))
     status = F.coalesce(fault, F.when(F.isnull("records"), "bad_body").otherwise(OK))
-    return counted.withColumn("status", status).drop("status_code")
+    digest = F.when(F.isnotnull("records"), F.xxhash64("body"))
+    return counted.withColumns({"status": status, "digest": digest}).drop("status_code")
 
 
 @dataclass(frozen=True)
@@ -100,25 +96,38 @@ class HttpTransport:
     send: Callable[[str, float], Response] = http_get
 
     def answer(self, requests: DataFrame, attempt: int) -> DataFrame:
-        distinct = requests.select(*REQUEST).where(F.col("url").isNotNull()).distinct()
-        if attempt > 1 and not distinct.isEmpty():
+        """The assessed answer to each `url` and `run_date` in `requests`."""
+        if attempt > 1 and not requests.where(F.isnotnull("url")).isEmpty():
             time.sleep(self.retry_pause_seconds)
-        tasks = self.parallel_requests or requests.sparkSession.sparkContext.defaultParallelism
-        sender = _sender(self.send, self.timeout_seconds, self.request_interval_seconds)
-        responses = distinct.repartition(tasks, "url").mapInArrow(sender, _RESPONSE_SCHEMA)
-        # Stored, so that losing an executor later never causes a request to be sent again.
-        return materialize(assess(responses, self.timeout_seconds))
+        client = self._client()
+        return self._send_all(requests, _RESPONSE_SCHEMA, lambda url: [client.get(url)._asdict()])
+
+    def follow(self, requests: DataFrame, attempts: range) -> DataFrame:
+        """The assessed pages of each request's listing, which one task follows to its end."""
+        if not attempts:
+            raise ValueError("retries cannot be negative")
+        client = self._client()
+        return self._send_all(requests, _PAGE_SCHEMA, lambda url: client.pages(url, attempts))
 
+    def _client(self) -> Client:
+        pauses = self.request_interval_seconds, self.retry_pause_seconds
+        return Client(self.send, self.timeout_seconds, *pauses)
 
-def _sender(send: Callable[[str, float], Response], timeout: float, interval: float) -> Callable:
-    schema = to_arrow_schema(_RESPONSE_SCHEMA)
+    def _send_all(self, requests: DataFrame, schema: StructType, rows_for: Callable) -> DataFrame:
+        arrow_schema = to_arrow_schema(schema)
 
-    def send_all(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
-        for batch in batches:
-            for request in batch.to_pylist():
-                response = send(request["url"], timeout)
+        def send(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+            for request in (row for batch in batches for row in batch.to_pylist()):
                 # One response per batch, so that a task never holds more than one body.
-                yield pyarrow.RecordBatch.from_pylist([request | response._asdict()], schema)
-                time.sleep(interval)
+                for row in rows_for(request["url"]):
+                    yield pyarrow.RecordBatch.from_pylist([request | row], arrow_schema)
+
+        distinct = requests.select(*REQUEST).where(F.isnotnull("url")).distinct()
+        tasks = self.parallel_requests or requests.sparkSession.sparkContext.defaultParallelism
+        responses = distinct.repartition(tasks, "url").mapInArrow(send, schema)
+        # Stored, so that losing an executor later never causes a request to be sent again.
+        return materialize(assess(responses, self.timeout_seconds))
+
 
-    return send_all
+# Either gives at most one answer per request, and sends nothing again when that is read twice.
+Transport = RecordedTransport | HttpTransport

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 from itertools import pairwise
@@ -31,6 +32,24 @@ def api_hourly_distance_product(spark: SparkSession, data_dir: str) -> DataFrame
     return lake.read(product.gold.table)
 
 
+def api_landing_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and their mean distance by hour, after restarts changed files that were already read.
+
+    A plain refresh would refuse to go on over a replaced file. The rebuild reloads all three
+    layers from what has landed, and requests nothing.
+    """
+    lake, product = Sandbox(spark, data_dir), shipped("hourly_trips")
+    ingestion, entries = _ingestion_for(lake, product.source)
+    ingestion = replace(ingestion, status_table=lake.status_table())
+    ingestion.run(entries, *RUN_DATES)
+    refresh(product, lake)
+    for run_date in RUN_DATES:
+        ingestion.restart(run_date)
+    refresh(product, lake, rebuild=True)
+    refresh(product, lake)
+    return lake.read(product.gold.table)
+
+
 def api_landed_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed brewery record, appended to bronze once as each day arrives."""
     lake, product = Sandbox(spark, data_dir), shipped("brewery_listings")
@@ -91,7 +110,7 @@ def api_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def api_schema_proposal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A bronze schema for each feed, and how many landed values it would turn into nulls."""
+    """A bronze type for each field of each feed, and how many landed values it would lose."""
     return propose_schemas(_all_records(Sandbox(spark, data_dir)))
 
 

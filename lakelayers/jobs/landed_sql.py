@@ -1,7 +1,11 @@
 """What the jobs in `landed` return, as DuckDB SQL."""
 
 from lakelayers.jobs.common_sql import field, fields, iso_time
-from lakelayers.jobs.rest_sql import CURRENT_RESPONSES, DATED_RESPONSES
+from lakelayers.jobs.rest_sql import (
+    CURRENT_RESPONSES,
+    DATED_RESPONSES,
+    DATED_RESPONSES_AFTER_RESTART,
+)
 
 _BREWERY_FIELDS = {
     "brewery_id": "VARCHAR",
@@ -36,6 +40,14 @@ DISTANCE_BY_HOUR = f"""
     GROUP BY 1
 """
 
+TRIPS_BY_HOUR_AFTER_RESTART = f"""
+    SELECT hour({iso_time(field("record", "pickup_time", "VARCHAR"))})::INTEGER AS pickup_hour,
+        count(*) AS trips,
+        avg({field("record", "trip_distance", "DOUBLE")}) AS avg_distance
+    FROM {_records(DATED_RESPONSES_AFTER_RESTART, "trips/")}
+    GROUP BY 1
+"""
+
 LANDED_BREWERIES = f"""
     SELECT run_date, path, file_name, {_BREWERY_COLUMNS} FROM {_breweries(DATED_RESPONSES)}
 """

@@ -7,8 +7,10 @@ from functools import cache, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakelayers.errors import DefinitionError
 from lakelayers.jobs.sandbox import (
     DEFINITION_FOLDER,
+    RIDE_TOPIC,
     TRIP_TOPIC,
     Sandbox,
     shipped,
@@ -85,7 +87,12 @@ def declared_products_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     # Definitions are configuration: a few short texts, however much data they describe.
     files = Sandbox(spark, data_dir).recorded("product_files").read()
     definitions = Definitions(dict(files.select("file_name", "content").collect()))
-    lake_for = cache(lambda _: Sandbox(spark, data_dir))
+
+    @cache
+    def lake_for(product: Product) -> Sandbox:
+        if product.source.topic not in (TRIP_TOPIC, RIDE_TOPIC):
+            raise DefinitionError(f"{product.name} reads no known topic")
+        return Sandbox(spark, data_dir)
 
     def with_sizes(outcome: Outcome) -> tuple:
         product = outcome.product

@@ -6,12 +6,13 @@ The damage is done in a sandbox, and only to files that the same drill wrote.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lakelayers.errors import LostTableError
+from lakelayers.errors import LakeError, LostTableError, StaleLayerError
 from lakelayers.jobs.sandbox import TRIP_ARCHIVE, TRIP_TOPIC, Sandbox, shipped
 from lakelayers.plans.product import LAYERS
 from lakelayers.streaming.progress import LayerFailedError
@@ -25,6 +26,10 @@ class DrillCrash(RuntimeError):
     """A failure that a drill caused on purpose."""
 
 
+class DrillError(LakeError):
+    """A drill's fault did not occur or went unnoticed, so the drill has shown nothing."""
+
+
 class CrashingSandbox(Sandbox):
     """Each table in `doomed` fails once: after a batch is written, before it is checkpointed."""
 
@@ -70,10 +75,9 @@ def taxi_product_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame
     messages.release()
     lake.doomed = {getattr(product, layer).table for layer in LAYERS}
     for layer in LAYERS:
-        try:
+        crash = f"{getattr(product, layer).table} crashed"
+        with _must_fail((DrillCrash, LayerFailedError), crash):
             refresh(product, lake)
-        except (DrillCrash, LayerFailedError):
-            log.info("%s has crashed; starting the run again", layer)
     refresh(product, lake)
     return lake.read(product.gold.table)
 
@@ -87,10 +91,9 @@ def gold_lost_table_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
     lake.scratch.remove(lake.table(product.gold.table).location)
     records.release()
-    try:
+    with _must_fail(LostTableError, product.gold.table):
         refresh(product, lake)
-    except LostTableError:
-        refresh(product, lake, rebuild=True)
+    refresh(product, lake, rebuild=True)
     return lake.read(product.gold.table)
 
 
@@ -102,5 +105,20 @@ def product_redefine_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     messages.release()
     refresh(original, lake)
     messages.release()
+    with _must_fail(StaleLayerError, revised.silver.table):
+        refresh(revised, lake)
     refresh(revised, lake, rebuild=True)
     return lake.read(revised.gold.table)
+
+
+@contextmanager
+def _must_fail(expected: type | tuple[type, ...], mentioning: str) -> Iterator[None]:
+    """Demand one particular failure of a block. Any other is passed on."""
+    try:
+        yield
+    except expected as error:
+        if mentioning not in str(error):
+            raise
+        log.info("as planned: %s", error)
+    else:
+        raise DrillError(f"the run should have failed with: {mentioning}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,6 @@ from lakelayers.ingestion.paging import fetch_pages, summarize_listings
 from lakelayers.ingestion.runs import Ingestion, plan_requests, statuses
 from lakelayers.ingestion.transports import OK, RecordedTransport
 from lakelayers.jobs.sandbox import Sandbox
-from lakelayers.scratch import materialize
 
 APRIL_30, MAY_1, MAY_2 = date(2024, 4, 30), date(2024, 5, 1), date(2024, 5, 2)
 RUN_DATES = (APRIL_30, MAY_1, MAY_2)
@@ -26,10 +26,10 @@ def deployed_entries(lake: Sandbox) -> DataFrame:
     return flatten_entries(lake.recorded("api_endpoints").read())
 
 
-def recorded_network(lake: Sandbox) -> RecordedTransport:
-    """Answers requests as the endpoints did on the `RUN_DATES`."""
+def recorded_network(lake: Sandbox, run_dates: Sequence[date] = RUN_DATES) -> RecordedTransport:
+    """Answers requests as the endpoints did on those dates."""
     responses = lake.recorded("api_responses").read()
-    return RecordedTransport.of(responses.where(F.col("run_date").isin(*RUN_DATES)))
+    return RecordedTransport.of(responses.where(F.col("run_date").isin(*run_dates)))
 
 
 def api_landing_replace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,18 +98,17 @@ def api_paged_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pages and records each valid entry's listing has, and why it stops."""
     lake = Sandbox(spark, data_dir)
     requests = plan_requests(deployed_entries(lake), MAY_1).select("entry_no", "url", "run_date")
-    network = RecordedTransport(materialize(_first_answers(lake, MAY_1).drop("body")))
-    return summarize_listings(requests, fetch_pages(requests, network)).drop("url", "run_date")
+    pages = fetch_pages(requests, recorded_network(lake, [MAY_1]))
+    return summarize_listings(requests, pages).drop("url", "run_date")
 
 
 def api_paged_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each destination holds when whole listings land, rather than their first pages.
+    """What each destination holds after the run of 1 May, if whole listings land.
 
     A listing with a failed page does not land, so that no reader takes a part for the whole.
     """
     lake = Sandbox(spark, data_dir)
-    network = RecordedTransport(materialize(_first_answers(lake, MAY_1)))
-    ingestion = Ingestion(network, lake.landing_zone(), follow_pages=True)
+    ingestion = Ingestion(recorded_network(lake, [MAY_1]), lake.landing_zone(), follow_pages=True)
     ingestion.run(deployed_entries(lake), MAY_1)
     return ingestion.zone.contents().select("path", "file_name", "entry_no", "records")
 
@@ -122,9 +121,3 @@ def manifest_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def _daily_statuses(lake: Sandbox) -> DataFrame:
     requests = plan_requests(deployed_entries(lake), *RUN_DATES)
     return statuses(requests, fetch(requests, recorded_network(lake)))
-
-
-def _first_answers(lake: Sandbox, run_date: date) -> DataFrame:
-    """One day's answers without retries. Paging reads them per page, so storing them pays."""
-    is_first = (F.col("run_date") == run_date) & (F.col("attempt") == 1)
-    return recorded_network(lake).answers.where(is_first)

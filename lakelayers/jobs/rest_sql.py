@@ -43,6 +43,14 @@ DATED_RESPONSES = f"""(
     QUALIFY entry_no = max(entry_no) OVER (PARTITION BY run_date, path, file_name)
 )"""
 
+DATED_RESPONSES_AFTER_RESTART = f"""(
+    FROM {attempts(2)}
+    WHERE status = 'ok'
+    QUALIFY row_number() OVER (
+        PARTITION BY run_date, path, file_name ORDER BY entry_no DESC, attempt
+    ) = 1
+)"""
+
 CURRENT_RESPONSES = f"""(
     FROM {DATED_RESPONSES} QUALIFY run_date = max(run_date) OVER (PARTITION BY path, file_name)
 )"""

@@ -19,7 +19,6 @@ from lakelayers.operators.aggregate import Aggregation, TimeWindow, aggregate
 from lakelayers.operators.merge import latest_per_key, preview_merge
 from lakelayers.plans.batch import evaluate
 from lakelayers.streaming.refresh import refresh, refresh_together
-from lakelayers.tables.base import MERGE_SHARE
 from lakelayers.tables.partitioning import buckets_for, by_key_hash
 
 
@@ -110,20 +109,16 @@ def gold_merge_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = evaluate(shipped("archived_trips"), Sandbox(spark, data_dir))
     trips = trips.withColumn("is_new", F.col("loaded_at") >= F.lit("2024-03-16").cast("timestamp"))
     fares = Aggregation(
-        expressions=("sum(fare_amount) AS total_fare", "bool_or(is_new) AS is_touched"),
+        expressions=(
+            """CASE WHEN every(is_new) THEN 'inserted' WHEN any(is_new) THEN 'updated' ELSE 'kept'
+            END AS merge_action""",
+            "sum(fare_amount) FILTER (WHERE NOT is_new) AS old_total_fare",
+            "sum(fare_amount) AS total_fare",
+        ),
         group_by=("vendor_id",),
         window=TimeWindow("pickup_datetime", "10 minutes"),
     )
-    target = aggregate(trips.where("NOT is_new"), fares).drop("is_touched")
-    source = aggregate(trips, fares).where("is_touched").drop("is_touched")
-    actions = preview_merge(target, source, ["window", "vendor_id"]).select(
-        "window",
-        "vendor_id",
-        "merge_action",
-        F.col("old.total_fare").alias("old_total_fare"),
-        "new.total_fare",
-    )
-    return with_window_bounds(actions)
+    return with_window_bounds(aggregate(trips, fares))
 
 
 def gold_shared_silver_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,10 +141,7 @@ def gold_shared_silver_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive after two batches of corrections, each of which replaces or adds whole rows.
-
-    Corrections are few and scattered, so the archive is rewritten only once they add up.
-    """
+    """The archive after two batches of corrections, each of which replaces or adds whole rows."""
     lake = Sandbox(spark, data_dir)
     key = ["record_id"]
     columns = [*key, "correction_id", *shipped("taxi_metrics").bronze.schema().names]
@@ -163,5 +155,5 @@ def trip_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = lake.table("silver.corrected_trips")
     partition_by = by_key_hash(key, buckets_for(archive.location.size()))
     for batch in batches:
-        table.create_or_upsert(batch.select(*columns), key, partition_by, {MERGE_SHARE: "0.25"})
+        table.create_or_upsert(batch.select(*columns), key, partition_by)
     return table.read()

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from lakelayers.errors import LakeError
 from lakelayers.filesystem import Location
-from lakelayers.session import configure
+from lakelayers.session import configure, is_local
 from lakelayers.sources.feeds import Feed, ParquetFeed
 from lakelayers.sources.files import safe_name
 from lakelayers.sources.landing import LandingZone
@@ -44,6 +44,9 @@ class Lake:
     def __post_init__(self) -> None:
         if _PATTERN_CHARACTERS & set(self.location.qualified()):
             raise LakeError(f"Spark would read {self.root} as a pattern; choose another folder")
+        is_on_own_disk = self.location.qualified().startswith("file:")
+        if is_on_own_disk and not self.root.startswith("file:") and not is_local(self.spark):
+            raise LakeError(f"{self.root} is local to each machine; spell a shared mount as file:")
         configure(self.spark)
 
     @property

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
-from numbers import Real
 from pathlib import Path
 from typing import Any, TypeVar
 
@@ -183,7 +182,6 @@ def _gold(section: _Section, default_table: str) -> Gold:
         aggregation=section.child("aggregation", _aggregation),
         partition_period=section.optional("partition_period", str, DEFAULT_PERIOD),
         buckets=section.positive("buckets", DEFAULT_BUCKETS),
-        merge_share=float(section.optional("merge_share", Real, 0)),
         change_log_table=section.optional("change_log_table", str),
         rollup=section.optional_child("rollup", _rollup),
         top=section.optional_child("top", _top_list),

@@ -13,10 +13,14 @@ from lakelayers.sources.feeds import Feed
 
 
 class Rule(NamedTuple):
-    """One piece of a definition that shapes a table's rows; `column` if it sets only that one."""
+    """One piece of a definition that shapes a table's rows; `column` if it sets only that one.
+
+    A rule that merely `declares` a field may be added at any time, but not changed afterwards.
+    """
 
     text: str
     column: str | None = None
+    declares: bool = False
 
 
 @dataclass(frozen=True)

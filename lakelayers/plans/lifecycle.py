@@ -16,6 +16,7 @@ from lakelayers.errors import LostTableError, StaleLayerError
 from lakelayers.filesystem import Location
 from lakelayers.functions.schemas import widen
 from lakelayers.plans.stages import Stage
+from lakelayers.sources.landing import LandedRecords
 from lakelayers.tables.base import GENERATION, new_generation
 
 _RULES = "lakelayers.rules"
@@ -25,45 +26,35 @@ log = logging.getLogger(__name__)
 
 
 def verify(stage: Stage) -> None:
-    """Raise a `StaleLayerError` unless the stage is new or can resume. Writes nothing."""
-    table = stage.table
-    if not table.exists():
-        if any(_is_used(stage.checkpoints / name) for name in stage.checkpoints.names()):
-            raise LostTableError(f"{table.name} is gone, but its checkpoint has been used")
-        return
-
-    properties = table.properties()
-    if GENERATION not in properties:
-        raise StaleLayerError(f"{table.name} exists, but was not built from a definition")
-    _verify_definition(stage, properties)
-    generation = properties[GENERATION]
-    if not (_is_used(stage.checkpoints / generation) or stage.is_single_row or table.is_empty()):
-        raise StaleLayerError(f"{table.name} holds rows that no checkpoint accounts for")
-    for follower in stage.followers:
-        if follower.table.generation() != generation:
-            raise LostTableError(f"{follower.table.name} no longer follows {table.name}")
+    """Raise a `StaleLayerError` unless the stage is new or can resume. Changes no table."""
+    _verify_tables(stage)
+    for number, feed in enumerate(stage.flow.feeds):
+        if isinstance(feed, LandedRecords) and (generation := stage.table.generation()):
+            source_log = stage.checkpoints / generation / "sources" / str(number)
+            if file := feed.replaced_file(source_log):
+                raise StaleLayerError(f"{stage.table.name} has read {file}, which was replaced")
 
 
-def prepare(stage: Stage, rebuild: bool = False) -> Location:
-    """Make the stage's table ready for its stream, and return the checkpoint to use.
-
-    The table is created if it is new, and widened if the definition adds columns. A stale one is
-    reset if `rebuild` is set.
-    """
-    table = stage.table
+def reset_if_stale(stage: Stage) -> None:
     try:
         verify(stage)
     except StaleLayerError as error:
-        if not rebuild:
-            raise
-        log.warning("rebuilding %s: %s", table.name, error)
+        log.warning("rebuilding %s: %s", stage.table.name, error)
         reset(stage)
+
+
+def prepare(stage: Stage) -> Location:
+    """Make the stage's table ready for its stream, and return the checkpoint to use.
+
+    The table is created if it is new, and widened if the definition adds columns. Raises a
+    `StaleLayerError` if an earlier stage has just replaced its input.
+    """
+    _verify_tables(stage)
+    if stage.table.exists():
+        _adopt_additions(stage)
     else:
-        if table.exists():
-            _adopt_new_columns(stage)
-        else:
-            reset(stage)
-    return stage.checkpoints / table.generation()
+        reset(stage)
+    return stage.checkpoints / stage.table.generation()
 
 
 def reset(stage: Stage, rows: DataFrame | None = None) -> None:
@@ -78,12 +69,33 @@ def reset(stage: Stage, rows: DataFrame | None = None) -> None:
     stage.table.create(contents, properties={**stage.layout, **generation, **provenance})
 
 
+def _verify_tables(stage: Stage) -> None:
+    table = stage.table
+    if not table.exists():
+        if any(_is_used(stage.checkpoints / name) for name in stage.checkpoints.names()):
+            raise LostTableError(f"{table.name} is gone, but its checkpoint has been used")
+        return
+
+    properties = table.properties()
+    if GENERATION not in properties:
+        raise StaleLayerError(f"{table.name} exists, but was not built from a definition")
+    _verify_definition(stage, properties)
+    generation = properties[GENERATION]
+    if not (_is_used(stage.checkpoints / generation) or stage.is_single_row or table.is_empty()):
+        raise StaleLayerError(f"{table.name} holds rows that no checkpoint accounts for")
+    for follower in stage.followers:
+        if follower.table.generation() != generation:
+            raise LostTableError(f"{follower.table.name} no longer follows {table.name}")
+
+
 def _verify_definition(stage: Stage, properties: dict[str, str]) -> None:
     name = stage.table.name
     stored = stage.table.schema()
     added = set(widen(stored, stage.schema).names) - set(stored.names)
-    # A rule that only fills a new column cannot contradict the rows that are already stored.
-    if _rules(stage, ignoring=added) != properties.get(_RULES):
+    # A rule that fills a new column or declares a new field cannot contradict the stored rows.
+    before = json.loads(properties.get(_RULES, "[]"))
+    rules = (rule for rule in stage.flow.rules if rule.column not in added)
+    if [rule.text for rule in rules if rule.text in before or not rule.declares] != before:
         raise StaleLayerError(f"{name} was built under other rules")
     if not stage.layout.items() <= properties.items():
         raise StaleLayerError(f"{name} is merged or partitioned differently")
@@ -91,15 +103,15 @@ def _verify_definition(stage: Stage, properties: dict[str, str]) -> None:
         raise StaleLayerError(f"the input of {name} was changed or rebuilt")
 
 
-def _adopt_new_columns(stage: Stage) -> None:
+def _adopt_additions(stage: Stage) -> None:
     stored = stage.table.schema()
     widened = widen(stored, stage.schema)
-    if widened != stored:
+    if widened != stored or _rules(stage) != stage.table.properties()[_RULES]:
         stage.table.alter(widened, {_RULES: _rules(stage)})
 
 
-def _rules(stage: Stage, ignoring: set[str] = frozenset()) -> str:
-    return json.dumps([rule.text for rule in stage.flow.rules if rule.column not in ignoring])
+def _rules(stage: Stage) -> str:
+    return json.dumps([rule.text for rule in stage.flow.rules])
 
 
 def _inputs(stage: Stage) -> str:

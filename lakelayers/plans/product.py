@@ -127,7 +127,6 @@ class Gold(Layer):
     Attributes:
         partition_period: With a window, the calendar period that one partition covers.
         buckets: Without a window, the number of partitions that the keys are spread over.
-        merge_share: Set upserts aside until they add up to this share of the table's size.
         change_log_table: Where each batch's changed groups are also logged.
     """
 
@@ -135,7 +134,6 @@ class Gold(Layer):
     aggregation: Aggregation
     partition_period: str = DEFAULT_PERIOD
     buckets: int = DEFAULT_BUCKETS
-    merge_share: float = 0.0
     change_log_table: str | None = None
     rollup: Rollup | None = None
     top: TopList | None = None
@@ -143,8 +141,6 @@ class Gold(Layer):
     def __post_init__(self) -> None:
         if self.partition_period not in PERIODS:
             raise DefinitionError(f"partition_period must be one of {', '.join(PERIODS)}")
-        if not 0 <= self.merge_share <= 1:
-            raise DefinitionError("merge_share must be between 0 and 1")
 
     def partition_by(self, keys: Sequence[str]) -> str:
         """The partition expression for gold, or for a rollup of it, with these key columns."""

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from lakelayers.errors import DefinitionError
 from lakelayers.filesystem import Location, ScratchFolder
-from lakelayers.functions.schemas import column, repeated_names
+from lakelayers.functions.schemas import column, leaves, repeated_names
 from lakelayers.lake import Lake
 from lakelayers.operators.aggregate import aggregate
 from lakelayers.operators.decode import ENVELOPE, decode_messages, quarantine
@@ -22,7 +22,7 @@ from lakelayers.plans.followers import ChangeLog, Follower, RollupTable, TopTabl
 from lakelayers.plans.product import Bronze, Gold, Product, Silver
 from lakelayers.sources.feeds import Feed, empty_stream
 from lakelayers.sources.landing import PROVENANCE
-from lakelayers.tables.base import MERGE_SHARE, PARTITION_BY, Table
+from lakelayers.tables.base import PARTITION_BY, Table
 
 
 @dataclass(frozen=True)
@@ -99,6 +99,9 @@ class ProductPlan:
     def _bronze(self, bronze: Bronze) -> Flow:
         source, schema = self.product.source, bronze.schema()
         flow = self._landed(bronze, schema) if source.landing else self._decoded(bronze, schema)
+        if bronze.table is None:
+            # No table's schema would show that a field has changed its type.
+            flow = flow.then(lambda rows: rows, _field_rules(schema))
         if source.archive:
             decoded = flow.sample.schema
             archive = self._source_table(source.archive).then(lambda rows: _conform(rows, decoded))
@@ -136,7 +139,7 @@ class ProductPlan:
         flow = flow.then(lambda rows: aggregate(rows, gold.aggregation), _gold_rules(gold))
         keys = gold.aggregation.key_columns(flow.sample)
         followers = tuple(self._followers(gold, flow.sample, keys))
-        layout = {PARTITION_BY: gold.partition_by(keys), MERGE_SHARE: str(gold.merge_share)}
+        layout = {PARTITION_BY: gold.partition_by(keys)}
         self._store("gold", gold.table, flow, keys, layout, followers)
         return flow
 
@@ -193,6 +196,11 @@ def _with_expressions(flow: Flow, expressions: Sequence[str]) -> Flow:
     return flow.then(lambda rows: assign(rows, assignments), rules)
 
 
+def _field_rules(schema: StructType) -> list[Rule]:
+    fields = sorted(f"FIELD {path} {kind.simpleString()}" for path, kind in leaves(schema))
+    return [Rule(field, declares=True) for field in fields]
+
+
 def _gold_rules(gold: Gold) -> Iterator[Rule]:
     yield Rule(str(gold.aggregation))
     if gold.rollup:

@@ -7,11 +7,15 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+import lakelayers
 from lakelayers.functions.sql import register_sql_functions
 
+# Tasks get the functions that they call by value, so executors need not install the package.
+cloudpickle.register_pickle_by_value(lakelayers)
+
 T = TypeVar("T")
 R = TypeVar("R")
 
@@ -28,6 +32,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A batch then uploads the groups that it changed, rather than a snapshot of all.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Writing many partitions costs far more per byte than Spark assumes. This lets a small batch
     # use all cores, and has no effect on a large one.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",

@@ -1,32 +1,23 @@
-"""Text files in folder trees, at exact paths that Spark's own writers cannot name."""
+"""Text files in folder trees, whatever their names."""
 
 from __future__ import annotations
 
 import hashlib
-import posixpath
 import uuid
-from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
 from urllib.parse import quote
 
 import pyarrow
-import pyarrow.fs
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, DataFrameReader
+import pyarrow.compute
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-import lakelayers
 from lakelayers.filesystem import Location
 from lakelayers.functions.json import utf8_text
 
-# Tasks get the few functions they call by value, so executors need not install the package.
-cloudpickle.register_pickle_by_value(lakelayers)
-
-Reader = DataFrameReader | DataStreamReader
-
 _LONGEST_NAME = 200
-_BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
+# The relative paths that Spark's readers pass over.
+_HIDDEN_PATH = r"(^|/)[._]|\._COPYING_(/|$)"
 
 
 def safe_name(name: str) -> str:
@@ -47,76 +38,31 @@ def safe_name(name: str) -> str:
 def read_files(location: Location) -> DataFrame:
     """Each file at or below `location`: its relative `file_path` and its UTF-8 `content`.
 
-    The content is null if it is not UTF-8. As everywhere in Spark, empty files and names that
-    start with "." or "_" are skipped.
-    """
-    folder = location.parent if location.is_file() else location
-    reader = location.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    return reader.load(location.path).select(
-        F.substr("path", F.lit(len(folder.qualified()) + 2)).alias("file_path"),
-        utf8_text(F.col("content")).alias("content"),
-    )
-
-
-def read_lines(
-    reader: Reader, folder: Location, whole_files: bool, path_pattern: str | None = None
-) -> DataFrame:
-    """Each `line` of the files below `folder`, or of those whose path matches a pattern.
-
-    Taking `whole_files` is several times faster for many small ones, because Spark's line reader
-    is costly to set up per file. Large files need that reader, which splits them over tasks.
-    """
-    reader = reader.option("recursiveFileLookup", "true")
-    if whole_files:
-        files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder.path)
-        line = F.explode(F.split(F.col("content").cast("string"), "\n"))
-    else:
-        files, line = reader.text(folder.path), F.col("value")
-    if path_pattern:
-        files = files.where(F.col("_metadata.file_path").rlike(path_pattern))
-    return files.select(line.alias("line")).where("line != ''")
-
-
-def write_files(
-    rows: DataFrame,
-    root: Location,
-    path_of: Callable[[dict], str],
-    render: Callable[[Iterator[dict]], Iterable[str]],
-) -> int:
-    """Write files below `root` on the executors, and return the size of the largest.
-
-    Consecutive rows with the same `path_of` make one file, whose text `render` gives in pieces.
-    Each file appears whole or not at all, and a retried task writes the same files again.
+    The content is null if it is not UTF-8. Unlike Spark's readers, this includes empty files, and
+    files and folders whose names start with "." or "_". The executors read all of them.
     """
-    root_uri = root.qualified()
-
-    def write(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
-        store, base = _open_store(root_uri)
-        task_rows = (row for batch in batches for row in batch.to_pylist())
-        sizes = (
-            _write_whole(store, f"{base}/{relative_path}", render(file_rows))
-            for relative_path, file_rows in groupby(task_rows, path_of)
-        )
-        yield pyarrow.record_batch({"size": [max(sizes, default=0)]})
-
-    root.make_folder()
-    (largest,) = rows.mapInArrow(write, "size BIGINT").agg(F.max("size")).first()
-    return largest or 0
-
-
-def _write_whole(store: pyarrow.fs.FileSystem, path: str, pieces: Iterable[str]) -> int:
-    folder = posixpath.dirname(path)
-    store.create_dir(folder)
-    draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
-    with store.open_output_stream(draft) as stream:
-        size = sum(stream.write(piece.encode()) for piece in pieces)
-    store.move(draft, path)
-    return size
-
-
-def _open_store(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return pyarrow.fs.LocalFileSystem(), rest
-    scheme = "s3" if scheme == "s3a" else scheme
-    return pyarrow.fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
+    spark, folder = location.spark, location.parent if location.is_file() else location
+    paths = location.files_relative_to(folder)
+    is_hidden = pyarrow.compute.match_substring_regex(paths, _HIDDEN_PATH)
+
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    file_path = F.substr("path", F.lit(len(folder.qualified()) + 2))
+    files = reader.load(location.path).select(file_path.alias("file_path"), "content")
+    if hidden := paths.filter(is_hidden).to_pylist():
+        visible = files.where(~F.col("file_path").rlike(_HIDDEN_PATH))
+        files = visible.union(_read_under_aliases(folder, hidden))
+
+    listed = spark.createDataFrame(pyarrow.table({"file_path": paths}))
+    empty = listed.join(files, "file_path", "left_anti").withColumn("content", F.lit(""))
+    return files.withColumn("content", utf8_text(F.col("content"))).union(empty)
+
+
+def _read_under_aliases(folder: Location, paths: list[str]) -> DataFrame:
+    """Read files through a Hadoop mount table, which shows each under the hex of its path."""
+    table, root = uuid.uuid4().hex, folder.qualified()
+    targets = {path.encode().hex(): quote(f"{root}/{path}", safe="/:@") for path in paths}
+    mounts = {f"fs.viewfs.mounttable.{table}.link./{alias}": to for alias, to in targets.items()}
+    reader = folder.spark.read.format("binaryFile").options(**mounts)
+    files = reader.load([f"viewfs://{table}/{alias}" for alias in targets])
+    file_path = F.unhex(F.substring_index("path", "/", -1)).cast("string")
+    return files.select(file_path.alias("file_path"), "content")

@@ -1,83 +1,93 @@
-"""The landing zone: REST responses kept as JSON files, one per destination.
+"""The landing zone: REST responses kept as JSON, in one folder per destination.
 
-A file holds one line per record. The record is kept as it was sent, next to where it came from:
+    feed=trips/year=2024/month=05/day=01/path=trips%2Fnorth/file_name=a.json/part-<id>.txt
 
-    {"run_date": "2024-05-01", "path": "trips/north", "file_name": "a.json", "entry_no": 7,
-     "position": 1, "record": {...}}
+The feed is the first folder of the destination's path, and only a dated zone has the date. A file
+holds one line per response or page, with the records as they were sent and where they came from:
 
-An empty response leaves a single line without position or record, so that the destination still
-tells whose response it holds.
+    {"run_date":"2024-05-01","path":"trips/north","file_name":"a.json","entry_no":7,"digest":42,
+     "records_before":0,"records":[{...}, {...}]}
+
+Spark writes the files itself, so a zone can lie on any storage that the session is set up for.
 """
 
 from __future__ import annotations
 
-import json
+import hashlib
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType, VariantType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType, VariantType
 
 from lakelayers.filesystem import Location
-from lakelayers.functions.json import STRICT_OPTIONS
+from lakelayers.functions.json import parse_strict
 from lakelayers.sources.feeds import REMEMBER_ALL_FILES
-from lakelayers.sources.files import Reader, read_lines, safe_name, write_files
-
-_PROVENANCE_TYPES = {
-    "run_date": "date",
-    "path": "string",
-    "file_name": "string",
-    "entry_no": "long",
-    "position": "long",
-}
-PROVENANCE = tuple(_PROVENANCE_TYPES)
+
 DESTINATION = ("path", "file_name")
 
-_ORIGIN = ("run_date", *DESTINATION, "entry_no")
-_SUFFIX = ".json"
-_BETWEEN_ELEMENTS = re.compile(r"[\s,]*")
+_ORIGIN_TYPES = {"run_date": "date", "path": "string", "file_name": "string", "entry_no": "long"}
+_HEADER_TYPES = _ORIGIN_TYPES | {"digest": "long", "records_before": "long"}
+PROVENANCE = (*_ORIGIN_TYPES, "position")
+
+_DATE_FOLDERS = {"year": "yyyy", "month": "MM", "day": "dd"}
 
-_SMALL_FILE_BYTES = 32 << 20
-_LARGE_FILES_MARK = "_has_large_files"
+# Any file system can hold these names. Others are cut and tidied, and told apart by their hash.
+_PLAIN_NAME = r"[A-Za-z0-9._/-]{0,79}[A-Za-z0-9]"
+_ODD_CHARACTER = r"[^A-Za-z0-9.-]"
+_LONGEST_HINT = 40
 
 
 class LandingZone:
     """A folder of landed responses.
 
-    Undated, a response lands at `<path>/<file_name>` and replaces the one before it. Dated, it
-    lands at `<path>/<yyyy>/<MM>/<dd>/<file_name>`, so that every run date is kept.
-
-    Readers take each file in one piece, until one of more than `small_file_bytes` has landed.
+    Undated, a response replaces the one before it at its destination. Dated, it replaces only
+    that of the same run date.
     """
 
-    def __init__(
-        self, root: Location, dated: bool = False, small_file_bytes: int = _SMALL_FILE_BYTES
-    ):
+    def __init__(self, root: Location, dated: bool = False):
         self.root = root
         self.dated = dated
-        self._small_file_bytes = small_file_bytes
 
     @property
     def file_key(self) -> tuple[str, ...]:
-        """The columns that decide which file a response lands in."""
+        """The columns that decide where a response lands."""
         return ("run_date", *DESTINATION) if self.dated else DESTINATION
 
     def land(self, pages: DataFrame) -> None:
-        """Write one response to each file that `pages` names.
+        """Replace what each destination in `pages` holds. Nothing is parsed or shuffled.
 
-        A row has a run_date, path, file_name and entry_no, and a `body` that is a well-formed JSON
-        array or object. If there is a `page_no`, a response may consist of several rows.
+        A row has a run_date, path, file_name and entry_no, the `digest` of the whole response and
+        a `body` that is a well-formed JSON array or object. A response of several pages has a row
+        for each, with the number of `records_before` it.
         """
-        if "page_no" in pages.columns:
-            by_file = pages.repartition(*self.file_key)
-            pages = by_file.sortWithinPartitions(*self.file_key, "page_no")
-        path_of = partial(_file_path, dated=self.dated)
-        largest = write_files(pages.select(*_ORIGIN, "body"), self.root, path_of, _json_lines)
-        if largest > self._small_file_bytes:
-            (self.root / _LARGE_FILES_MARK).write_text("")
+        if "records_before" not in pages.columns:
+            pages = pages.withColumn("records_before", F.lit(0))
+        dates = {name: F.date_format("run_date", part) for name, part in _DATE_FOLDERS.items()}
+        folders = {
+            "feed": _folder_name(F.substring_index("path", "/", 1)),
+            **(dates if self.dated else {}),
+            **{name: _folder_name(F.col(name)) for name in DESTINATION},
+        }
+        lines = pages.select(_line(), *(value.alias(name) for name, value in folders.items()))
+        writer = lines.write.partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").text(self.root.path)
+
+    def without_landed(self, responses: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+        """Leave out the responses that a dated zone holds already, going by their `digest`.
+
+        Their files then stay as they are, and so do the products that have read them.
+        """
+        if not self.dated:
+            return responses
+        days = (self.root / f"feed=*/{_date_folder(run_date)}" for run_date in run_dates)
+        if not (landed := [day.path for day in days if day.matches_any()]):
+            return responses
+        headers = _parsed(self.root.spark.read, landed, _schema(_HEADER_TYPES))
+        return responses.join(headers, [*_ORIGIN_TYPES, "digest"], "left_anti")
 
     def feed(
         self,
@@ -86,128 +96,124 @@ class LandingZone:
         stream_options: Mapping[str, str] | None = None,
     ) -> LandedRecords:
         """The records at or below a destination `path`, typed, or else as variants."""
-        return LandedRecords(self, path, record_type or VariantType(), stream_options or {})
+        return LandedRecords(self.root, path, record_type or VariantType(), stream_options or {})
 
     def contents(self) -> DataFrame:
-        """One row per landed file: whose response it holds, and how many `records`."""
-        files = self.lines(self.root.spark.read, _line_schema()).groupBy(*_ORIGIN)
-        return files.agg(F.count("position").alias("records"))
-
-    def folder(self, path: str | None) -> Location:
-        """Where the responses at or below a destination `path` land."""
-        return self.root / _folder_path(path) if path else self.root
-
-    def lines(
-        self,
-        reader: Reader,
-        schema: StructType,
-        path: str | None = None,
-        run_date: date | None = None,
-    ) -> DataFrame:
-        """The landed lines in `schema`. Files of another `path` or `run_date` are not opened."""
-        folder = self.folder(path)
-        folder.make_folder()
-        all_small = not (self.root / _LARGE_FILES_MARK).exists()
-        in_date_folder = f"/{_date_path(run_date)}/[^/]+$" if run_date else None
-        lines = read_lines(reader, folder, all_small, in_date_folder)
-        return lines.select(F.inline(F.array(F.from_json("line", schema, STRICT_OPTIONS))))
+        """One row per landed response: whose it is, and how many `records` it has."""
+        self.root.make_folder()
+        pages = _parsed(self.root.spark.read, self.root.path, _line_schema(StringType()))
+        return pages.groupBy(*_ORIGIN_TYPES).agg(F.sum(F.array_size("records")).alias("records"))
 
 
 class LandedRecords:
     """A feed with one row per landed record: the `PROVENANCE` columns and the `record`.
 
-    A stream reads each file name once, so it suits dated landings only.
+    A stream cannot take back what it has read, so it suits dated landings only.
     """
 
     def __init__(
         self,
-        zone: LandingZone,
+        root: Location,
         path: str | None,
         record_type: DataType,
         stream_options: Mapping[str, str],
     ):
-        self._zone = zone
-        self._spark = zone.root.spark
+        self._spark = root.spark
+        self._folder = root / f"feed={_feed_name(path)}" if path else root
         self._path = path
         self._record_type = record_type
         self._stream_options = REMEMBER_ALL_FILES | dict(stream_options)
 
     def identity(self) -> str:
-        return f"landing {self._zone.folder(self._path).qualified()}"
+        return f"landing {self._path} in {self._folder.qualified()}"
 
     def exists(self) -> bool:
         """A folder in which nothing has landed yet is simply empty."""
         return True
 
     def schema(self) -> StructType:
-        return _line_schema().add("record", self._record_type)
+        return _schema(_ORIGIN_TYPES).add("position", "long").add("record", self._record_type)
 
     def read(self) -> DataFrame:
         return self._records(self._spark.read)
 
     def read_date(self, run_date: date) -> DataFrame:
-        """The records of one date of a dated landing."""
-        return self._records(self._spark.read, run_date)
+        """The records of one date of a dated landing. No other date's files are listed."""
+        day = (self._folder if self._path else self._folder / "feed=*") / _date_folder(run_date)
+        if not day.matches_any():
+            return self._spark.createDataFrame([], self.schema())
+        return self._records(self._spark.read, day)
 
     def read_stream(self) -> DataFrame:
         return self._records(self._spark.readStream.options(**self._stream_options))
 
-    def _records(self, reader: Reader, run_date: date | None = None) -> DataFrame:
-        lines = self._zone.lines(reader, self.schema(), self._path, run_date)
-        return lines.where(F.isnotnull("position"))
+    def replaced_file(self, source_log: Location) -> str | None:
+        """One of the files in a stream's `source_log` that is no longer there, if there is any."""
+        if not source_log.has_data():
+            return None
+        logged = self._spark.read.schema("path STRING").json(source_log.path).dropna()
+        present = self._spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        self._folder.make_folder()
+        present = present.load(self._folder.path).select("_metadata.file_path")
+        read, landed = (
+            paths.select(F.substring_index(paths[0], "/feed=", -1).alias("file"))
+            for paths in (logged, present)
+        )
+        return read.join(landed, "file", "left_anti").agg(F.url_decode(F.min("file"))).first()[0]
+
+    def _records(
+        self, reader: DataFrameReader | DataStreamReader, folder: Location | None = None
+    ) -> DataFrame:
+        self._folder.make_folder()
+        pages = _parsed(reader, (folder or self._folder).path, _line_schema(self._record_type))
+        if self._path:
+            pages = pages.where(F.concat("path", F.lit("/")).startswith(f"{self._path}/"))
+        records = pages.select(*_HEADER_TYPES, F.posexplode("records").alias("index", "record"))
+        position = (F.col("records_before") + F.col("index") + 1).alias("position")
+        return records.select(*_ORIGIN_TYPES, position, "record")
+
+
+def _line() -> Column:
+    # JSON strings cannot hold raw line breaks, so these are all mere spacing.
+    body = F.replace(F.replace("body", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    is_array = F.col("body").rlike(r"\A\s*+\[")
+    records = F.when(is_array, body).otherwise(F.concat(F.lit("["), body, F.lit("]")))
+    header = F.rtrim(F.to_json(F.struct(*_HEADER_TYPES)), F.lit("}"))
+    return F.concat(header, F.lit(',"records":'), records, F.lit("}"))
+
+
+def _parsed(
+    reader: DataFrameReader | DataStreamReader, folders: str | list[str], schema: StructType
+) -> DataFrame:
+    lines = reader.option("recursiveFileLookup", "true").text(folders)
+    return lines.select(F.inline(F.array(parse_strict(F.col("value"), schema))))
 
 
-def _line_schema() -> StructType:
+def _schema(types: Mapping[str, str]) -> StructType:
     schema = StructType()
-    for name, data_type in _PROVENANCE_TYPES.items():
+    for name, data_type in types.items():
         schema.add(name, data_type)
     return schema
 
 
-def _date_path(run_date: date) -> str:
-    return run_date.isoformat().replace("-", "/")
-
+def _line_schema(record_type: DataType) -> StructType:
+    return _schema(_HEADER_TYPES).add("records", ArrayType(record_type))
 
-def _folder_path(path: str) -> str:
-    """Only files end in ".json", so that one destination's folder is never another's file."""
-    segments = (safe_name(segment) for segment in path.split("/"))
-    return "/".join(re.sub(r"\.json$", "%2Ejson", segment) for segment in segments)
 
+def _date_folder(run_date: date) -> str:
+    return f"year={run_date.year:04}/month={run_date.month:02}/day={run_date.day:02}"
 
-def _file_path(page: dict, dated: bool) -> str:
-    folder = _folder_path(page["path"])
-    if dated:
-        folder = f"{folder}/{_date_path(page['run_date'])}"
-    name = safe_name(page["file_name"])
-    return f"{folder}/{name}" if name.endswith(_SUFFIX) else f"{folder}/{name}%{_SUFFIX}"
 
+def _folder_name(name: Column) -> Column:
+    hint = F.left(F.regexp_replace(name, _ODD_CHARACTER, "-"), F.lit(_LONGEST_HINT))
+    is_plain = name.rlike(rf"\A{_PLAIN_NAME}\z")
+    return F.when(is_plain, name).otherwise(F.concat_ws("~", hint, F.sha2(name, 256)))
 
-def _json_lines(pages: Iterator[dict]) -> Iterator[str]:
-    """One response's file, page by page. Positions run on from one page to the next."""
-    written = 0
-    for page in pages:
-        origin = json.dumps({name: page[name] for name in _ORIGIN}, default=str)
-        opening = origin.removesuffix("}")
-        lines = [
-            f'{opening}, "position": {position}, "record": {record}}}\n'
-            for position, record in enumerate(_split_records(page["body"]), start=written + 1)
-        ]
-        written += len(lines)
-        yield "".join(lines)
-    if not written:
-        yield f"{origin}\n"
 
-
-def _split_records(body: str) -> Iterator[str]:
-    """The text of an array's elements, or of the single object, each on one line."""
-    # JSON strings cannot hold raw line breaks, so these are all mere spacing.
-    body = body.replace("\n", " ").replace("\r", " ").strip()
-    if not body.startswith("["):
-        yield body
-        return
-    decoder = json.JSONDecoder()
-    start = _BETWEEN_ELEMENTS.match(body, 1).end()
-    while body[start] != "]":
-        _, end = decoder.raw_decode(body, start)
-        yield body[start:end]
-        start = _BETWEEN_ELEMENTS.match(body, end).end()
+def _feed_name(path: str) -> str:
+    """What `_folder_name` makes of a path's first folder."""
+    name = path.partition("/")[0]
+    if re.fullmatch(_PLAIN_NAME, name):
+        return name
+    hint = re.sub(_ODD_CHARACTER, "-", name)[:_LONGEST_HINT]
+    return f"{hint}~{hashlib.sha256(name.encode()).hexdigest()}"

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from lakelayers.errors import LakeError
 from lakelayers.lake import Lake
 from lakelayers.plans.definitions import Definitions
-from lakelayers.plans.lifecycle import prepare, verify
-from lakelayers.plans.product import Product
+from lakelayers.plans.lifecycle import prepare, reset, reset_if_stale, verify
+from lakelayers.plans.product import LAYERS, Product
 from lakelayers.plans.stages import ProductPlan, Stage
 from lakelayers.session import side_by_side
 from lakelayers.streaming.progress import BatchReport, LayerFailedError, await_streams
@@ -28,20 +28,26 @@ def run_step(
     product_name: str,
     step: str | None = None,
     rebuild: bool = False,
+    rebuild_from: str | None = None,
 ) -> list[BatchReport]:
     """What a scheduled task calls: refresh one layer of a named product, or all of them."""
     product = Definitions.from_folder(definition_folder).product(product_name)
-    return refresh(product, lake, [step] if step else None, rebuild)
+    return refresh(product, lake, [step] if step else None, rebuild, rebuild_from)
 
 
 def refresh(
-    product: Product, lake: Lake, layers: Sequence[str] | None = None, rebuild: bool = False
+    product: Product,
+    lake: Lake,
+    layers: Sequence[str] | None = None,
+    rebuild: bool = False,
+    rebuild_from: str | None = None,
 ) -> list[BatchReport]:
     """Run the product's layers in order, each from its own checkpoint until it has caught up.
 
     The whole definition is checked before anything is written. A layer that no longer fits its
-    checkpoint is an error, unless `rebuild` is set: then it and the layers after it start over
-    from their input, and the layers before it carry on.
+    checkpoint, or has read a landed file that was replaced since, is an error unless `rebuild` is
+    set: then it and the layers after it start over from their input, and the layers before it
+    carry on. The layer `rebuild_from` and those after it start over in any case.
 
     Raises:
         DefinitionError: The product cannot run.
@@ -53,14 +59,15 @@ def refresh(
     plan = ProductPlan(product, lake)
     stages = plan.stages(layers or plan.layers)
     plan.check_streamable()
-    if not rebuild:
-        for stage in stages:
+    forced = LAYERS[LAYERS.index(rebuild_from) :] if rebuild_from else ()
+    for stage in stages:
+        if not rebuild and stage.layer not in forced:
             verify(stage)
 
     reports: list[BatchReport] = []
     for layer, layer_stages in groupby(stages, key=lambda stage: stage.layer):
         log.info("refreshing %s of %s", layer, product.name)
-        reports += _run_layer(list(layer_stages), rebuild)
+        reports += _run_layer(list(layer_stages), rebuild, layer in forced)
         if any(report.error for report in reports):
             raise LayerFailedError(reports)
     return reports
@@ -72,11 +79,11 @@ def refresh_together(products: Sequence[Product], lake: Lake) -> list[BatchRepor
     return [report for reports in runs for report in reports]
 
 
-def _run_layer(stages: Sequence[Stage], rebuild: bool) -> list[BatchReport]:
+def _run_layer(stages: Sequence[Stage], rebuild: bool, force: bool) -> list[BatchReport]:
     running: list[tuple[Stage, StreamingQuery]] = []
     try:
         for stage in stages:
-            running.append((stage, _start(stage, rebuild)))
+            running.append((stage, _start(stage, rebuild, force)))
         return await_streams(running)
     finally:
         for _, query in running:
@@ -84,12 +91,16 @@ def _run_layer(stages: Sequence[Stage], rebuild: bool) -> list[BatchReport]:
                 query.stop()
 
 
-def _start(stage: Stage, rebuild: bool) -> StreamingQuery:
+def _start(stage: Stage, rebuild: bool, force: bool) -> StreamingQuery:
     for feed in stage.flow.feeds:
         if not feed.exists():
             raise LakeError(f"{stage.table.name} has no input yet; run the layer before it first")
     rows = stage.flow.stream()
-    checkpoint = prepare(stage, rebuild)
+    if force:
+        reset(stage)
+    elif rebuild:
+        reset_if_stale(stage)
+    checkpoint = prepare(stage)
     if stage.keys is None:
         return start_append(rows, stage.table, checkpoint)
     return start_upsert(rows, stage.table, checkpoint, stage.keys, stage.followers)

@@ -6,8 +6,7 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -17,8 +16,9 @@ from lakelayers.tables.partitioning import ONE_PARTITION
 # Table properties.
 GENERATION = "lakelayers.generation"
 PARTITION_BY = "lakelayers.partition_by"
-# The share of a Parquet table's size that upserts must add up to before it is rewritten.
-MERGE_SHARE = "lakelayers.merge_share"
+
+# Holds the value of a table's partition expression. Readers of the table do not see it.
+PARTITION_COLUMN = "lake_partition"
 
 
 def new_generation() -> str:
@@ -67,6 +67,9 @@ class Table(ABC):
     @abstractmethod
     def _read_stream(self) -> DataFrame: ...
 
+    @abstractmethod
+    def _read_partitions(self, partitions: Sequence[str]) -> DataFrame: ...
+
     @abstractmethod
     def _create(
         self, schema: StructType, properties: Mapping[str, str], rows: DataFrame | None
@@ -104,21 +107,19 @@ class Table(ABC):
         """Upsert rows that include every key of the partitions they fall in."""
         self.upsert(rows, keys)
 
+    def rewrite_partitions(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Like `upsert_partitions`, for rows that are computed from those very partitions."""
+        self.upsert(rows, keys)
+
     def finish_upsert(self) -> None:
         """Complete an upsert that a crash interrupted, where the format can leave one."""
 
-    def create_or_upsert(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        partition_by: str,
-        properties: Mapping[str, str] | None = None,
-    ) -> None:
+    def create_or_upsert(self, rows: DataFrame, keys: Sequence[str], partition_by: str) -> None:
         """Create the table from `rows` if it does not exist, else upsert them."""
         if self.exists():
             self.upsert(rows, keys)
         else:
-            self.create(rows, partition_by, properties)
+            self.create(rows, partition_by)
 
     def generation(self) -> str | None:
         return self.properties().get(GENERATION) if self.exists() else None
@@ -126,12 +127,6 @@ class Table(ABC):
     def identity(self) -> str:
         return f"table {self.name}, generation {self.generation()}"
 
-    def _read_partitions(self, partitions: Sequence[str]) -> DataFrame:
-        return self.read().where(self._is_in(partitions))
-
-    def _is_in(self, partitions: Sequence[str]) -> Column:
-        return F.expr(f"string({self._partition_by()})").isin(*partitions)
-
     def _partition_by(self) -> str:
         if partition_by := self.properties().get(PARTITION_BY):
             return partition_by

@@ -13,12 +13,11 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructT
 from lakelayers.errors import LakeError
 from lakelayers.functions.schemas import nullable, quoted
 from lakelayers.session import cached
-from lakelayers.tables.base import GENERATION, Table
-from lakelayers.tables.partitioning import is_by_window
+from lakelayers.tables.base import GENERATION, PARTITION_BY, PARTITION_COLUMN, Table
 
 
 class CatalogTable(Table):
-    """A catalog table. Its format takes care of atomic commits and of the file layout."""
+    """A catalog table. Its format takes care of atomic commits."""
 
     def __init__(
         self,
@@ -40,14 +39,13 @@ class CatalogTable(Table):
         return self.read().isEmpty()
 
     def schema(self) -> StructType:
-        return nullable(self._spark.table(self._sql_name).schema)
+        return nullable(self._spark.table(self._sql_name).drop(PARTITION_COLUMN).schema)
 
     def properties(self) -> dict[str, str]:
         return dict(self._spark.sql(f"SHOW TBLPROPERTIES {self._sql_name}").collect())
 
     def read(self) -> DataFrame:
-        self._spark.catalog.refreshTable(self._sql_name)
-        return self._spark.table(self._sql_name)
+        return self._stored().drop(PARTITION_COLUMN)
 
     def alter(self, schema: StructType, properties: Mapping[str, str]) -> None:
         if added := ", ".join(_added_columns(self.schema(), schema)):
@@ -61,17 +59,18 @@ class CatalogTable(Table):
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         view = f"changes_{uuid.uuid4().hex}"
-        rows.createTempView(view)
+        rows.withColumn(PARTITION_COLUMN, F.expr(self._partition_by())).createTempView(view)
         try:
             with cached(rows):
-                rows.sparkSession.sql(self.upsert_statement(view, keys, self._scope_of(rows)))
+                rows.sparkSession.sql(self.upsert_statement(view, keys, self._partitions_of(rows)))
         finally:
             rows.sparkSession.catalog.dropTempView(view)
 
-    def upsert_statement(self, view: str, keys: Sequence[str], scope: Sequence[str] = ()) -> str:
-        """The SQL that upserts `view`. `scope` holds predicates that narrow the search."""
+    def upsert_statement(self, view: str, keys: Sequence[str], touched: Sequence[str] = ()) -> str:
+        """The SQL that upserts `view`, and searches only the `touched` partitions if given any."""
         if not keys:
             return f"INSERT OVERWRITE {self._sql_name} BY NAME SELECT * FROM {view}"
+        scope = [f"target.{self._is_in(touched)}"] if touched else []
         same_keys = [f"target.{key} <=> source.{key}" for key in map(quoted, keys)]
         return (
             f"MERGE INTO {self._sql_name} AS target USING {view} AS source "
@@ -79,12 +78,18 @@ class CatalogTable(Table):
             "WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *"
         )
 
-    def _scope_of(self, rows: DataFrame) -> list[str]:
-        """A bound on the windows in `rows`, which lets the format skip files of older ones."""
-        if not is_by_window(self._partition_by()):
-            return []
-        (earliest,) = rows.select(F.unix_micros(F.min("window.start"))).first()
-        return [] if earliest is None else [f"target.window.start >= timestamp_micros({earliest})"]
+    def _stored(self) -> DataFrame:
+        self._spark.catalog.refreshTable(self._sql_name)
+        return self._spark.table(self._sql_name)
+
+    def _read_partitions(self, partitions: Sequence[str]) -> DataFrame:
+        return self._stored().where(self._is_in(partitions)).drop(PARTITION_COLUMN)
+
+    def _is_in(self, partitions: Sequence[str]) -> str:
+        """A predicate on the bare partition column, which any format can prune by."""
+        data_type = self._spark.table(self._sql_name).schema[PARTITION_COLUMN].dataType
+        values = (f"CAST('{value}' AS {data_type.simpleString()})" for value in sorted(partitions))
+        return f"{PARTITION_COLUMN} IN ({', '.join(values) or 'NULL'})"
 
     def _read_stream(self) -> DataFrame:
         return self._spark.readStream.options(**self._stream_options).table(self._sql_name)
@@ -94,7 +99,11 @@ class CatalogTable(Table):
     ) -> None:
         if rows is None:
             rows = self._spark.createDataFrame([], nullable(schema))
-        writer = rows.writeTo(self._sql_name).using(self._format)
+        writer = rows.writeTo(self._sql_name)
+        if partition_by := properties.get(PARTITION_BY):
+            placed = rows.withColumn(PARTITION_COLUMN, F.expr(partition_by))
+            writer = placed.writeTo(self._sql_name).partitionedBy(F.col(PARTITION_COLUMN))
+        writer = writer.using(self._format)
         for key, value in properties.items():
             writer = writer.tableProperty(key, value)
         if not self.exists():

@@ -3,10 +3,11 @@
     <location>/table.json             schema and properties, as a metastore would hold them
     <location>/<generation>/          the rows, readable with `spark.read.parquet`
     <location>/<generation>.staging/  merges in progress
-    <location>/<generation>.deferred/ upserts that wait for a merge, if there is a `MERGE_SHARE`
+    <location>/<generation>.retired/  the partitions that merges have replaced
 
-Earlier generations are left in place. An upsert survives a crash at any point, but is not atomic
-for concurrent readers; use a catalog table where that matters.
+Earlier generations and retired partitions are never read again, and are left for their owner to
+expire. An upsert survives a crash at any point, but is not atomic for concurrent readers; use a
+catalog table where that matters.
 """
 
 from __future__ import annotations
@@ -23,10 +24,7 @@ from lakelayers.filesystem import Location, ScratchFolder
 from lakelayers.functions.schemas import nullable
 from lakelayers.operators.merge import unmatched_rows
 from lakelayers.scratch import materialize
-from lakelayers.tables.base import GENERATION, MERGE_SHARE, PARTITION_BY, Table
-from lakelayers.tables.deferred import DeferredUpserts
-
-_PARTITION = "lake_partition"
+from lakelayers.tables.base import GENERATION, PARTITION_BY, PARTITION_COLUMN, Table
 
 
 class ParquetTable(Table):
@@ -59,7 +57,7 @@ class ParquetTable(Table):
         return json.loads(self._description.read_text())["properties"]
 
     def read(self) -> DataFrame:
-        return self._deferred().applied_to(self._read([self.folder]).drop(_PARTITION))
+        return self._read([self.folder]).drop(PARTITION_COLUMN)
 
     def read_partition(self, value: object) -> DataFrame:
         return self._read_partitions([str(value)])
@@ -70,51 +68,60 @@ class ParquetTable(Table):
     def start_append(self, writer: DataStreamWriter) -> StreamingQuery:
         return writer.format("parquet").start(self.folder.path)
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall in, and no others."""
-        _write(rows, self.folder, self._partition_by())
+    def overwrite_partitions(self, contents: DataFrame | Location) -> None:
+        """Replace the partitions that some rows fall in, or that a staged folder holds."""
+        folder = self.folder
+        if isinstance(contents, DataFrame):
+            _write(contents, folder, self._partition_by(), overwrite=True)
+            return
+        retired = self.location / f"{folder.name}.retired" / contents.name
+        retired.make_folder()
+        stored = set(folder.names())
+        for name in filter(lambda name: name.startswith(PARTITION_COLUMN), contents.names()):
+            if name in stored:
+                (folder / name).move_to(retired / name)
+            (contents / name).move_to(folder / name)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """`rows` is computed once, so it may be the batch of a stateful stream."""
+        """Rewrite the partitions that `rows` touch, and no others.
+
+        `rows` is computed once, so it may be the batch of a stateful stream.
+        """
         self.finish_upsert()
         if not keys or self.is_empty():
             self.overwrite_partitions(rows)
-        elif merge_share := float(self.properties().get(MERGE_SHARE, 0)):
-            deferred = self._deferred()
-            deferred.add(rows, keys)
-            if deferred.are_due(merge_share * self.folder.size()):
-                self._merge(deferred.latest(), keys)
-                deferred.clear()
-        else:
-            self._merge(rows, keys)
+            return
+        staged = ScratchFolder(self._staging, "changes")
+        changes = materialize(rows, staged)
+        if touched := self._partitions_of(changes):
+            kept = unmatched_rows(self._read_partitions(touched), changes, keys)
+            self.rewrite_partitions(kept.unionByName(changes), keys)
+        staged.remove()
 
     def upsert_partitions(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self.overwrite_partitions(rows)
 
-    def finish_upsert(self) -> None:
-        pending = self._staging / "pending"
-        if pending.exists() and (staged := pending.read_text()):
-            self.overwrite_partitions(self._read([self._staging / staged]))
-            pending.write_text("")
+    def rewrite_partitions(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Write the new partitions once, beside the table, and swap them in by renaming.
 
-    def _merge(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Rewrite the partitions that `rows` touch, and no others.
-
-        Spark swaps partitions one by one, so a crash in mid-swap could lose the untouched rows of
-        one. The merged rows are therefore staged first, and the next upsert finishes the swap.
+        If a crash interrupts the swap, the next upsert finishes it.
         """
-        staged = ScratchFolder(self._staging, "merged")
-        changes = materialize(rows, staged)
-        if touched := self._stored_partitions(self._partitions_of(changes)):
-            kept = unmatched_rows(self._read(touched), changes, keys)
-            kept.write.mode("append").parquet(staged.path)
+        staged = ScratchFolder(self._staging, "merge")
+        _write(rows, staged, self._partition_by())
         (self._staging / "pending").write_text(staged.name)
         self.finish_upsert()
         staged.remove()
 
+    def finish_upsert(self) -> None:
+        pending = self._staging / "pending"
+        if pending.exists() and (staged := pending.read_text()):
+            self.overwrite_partitions(self._staging / staged)
+            pending.write_text("")
+
     def _read_partitions(self, partitions: Sequence[str]) -> DataFrame:
-        stored = self._read(self._stored_partitions(partitions))
-        return self._deferred().applied_to(stored).where(self._is_in(partitions))
+        folder = self.folder
+        wanted = {f"{PARTITION_COLUMN}={partition}" for partition in partitions}
+        return self._read([folder / name for name in folder.names() if name in wanted])
 
     def _read_stream(self) -> DataFrame:
         reader = self._spark.readStream.schema(self.schema()).options(**self._stream_options)
@@ -136,24 +143,19 @@ class ParquetTable(Table):
     def _read(self, folders: Sequence[Location]) -> DataFrame:
         return self._spark.read.schema(self.schema()).parquet(*map(str, folders))
 
-    def _deferred(self) -> DeferredUpserts:
-        return DeferredUpserts(self.location / f"{self.folder.name}.deferred", self.schema())
-
-    def _stored_partitions(self, partitions: Sequence[str]) -> list[Location]:
-        folder = self.folder
-        wanted = {f"{_PARTITION}={partition}" for partition in partitions}
-        return [folder / name for name in folder.names() if name in wanted]
-
     @property
     def _staging(self) -> Location:
         return self.location / f"{self.folder.name}.staging"
 
 
-def _write(rows: DataFrame, folder: Location, partition_by: str | None) -> None:
+def _write(
+    rows: DataFrame, folder: Location, partition_by: str | None, overwrite: bool = False
+) -> None:
     if partition_by is None:
         rows.write.mode("append").parquet(folder.path)
         return
     # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-    placed = rows.withColumn(_PARTITION, F.expr(partition_by)).hint("rebalance", _PARTITION)
-    writer = placed.write.partitionBy(_PARTITION).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(folder.path)
+    placed = rows.withColumn(PARTITION_COLUMN, F.expr(partition_by))
+    writer = placed.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN)
+    writer.option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite" if overwrite else "append").parquet(folder.path)

@@ -13,7 +13,7 @@ from lakelayers.functions.schemas import quoted
 ONE_PARTITION = "0"
 
 PERIODS = ("day", "week", "month", "year")
-DEFAULT_PERIOD = "week"
+DEFAULT_PERIOD = "day"
 
 DEFAULT_BUCKETS = 16
 _BUCKET_BYTES = 1 << 30

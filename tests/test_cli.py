@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from lakelayers import HttpTransport, LakeError
 from lakelayers.cli import PASSWORD_VARIABLE, USERNAME_VARIABLE, main
 from tests.samples import DAY_1, FARES_YAML, RESPONSE_SCHEMA, response, send, trip
 from tests.support import files_in, rows_of
@@ -80,5 +81,25 @@ def test_an_ingestion_fails_until_a_restart_has_landed_everything(spark, run, la
     ingest = "ingest", manifest, "--lake", lake.root, "--recording", recording, "--date", DAY_1
     assert run(*ingest, "--dated") == (1, "no_answer: 1\n")
     assert run(*ingest, "--dated", "--restart") == (0, "ok: 1\n")
-    assert list(files_in(lake.location / "landing")) == ["dated/trips/2024/05/01/a.json"]
+    (file,) = files_in(lake.location / "landing/dated")
+    assert file.startswith("feed=trips/year=2024/month=05/day=01/path=trips/file_name=a.json/")
     assert run("validate", manifest) == (1, "manifest.json, entry 1: bad_scheme\n")
+
+
+def test_a_long_validation_prints_a_part_and_reports_all(spark, run, tmp_path):
+    manifest, report = tmp_path / "manifest.json", str(tmp_path / "report")
+    manifest.write_text(json.dumps([{}] * 3))
+    outcome = run("validate", manifest, "--show", 1, "--report", report)
+    assert outcome == (1, "manifest.json, entry 1: incomplete\nand 2 more\n")
+    assert spark.read.parquet(report).count() == 3
+
+
+def test_the_pauses_reach_the_transport(run, lake, tmp_path, monkeypatch):
+    def tell_pauses(transport, *_):
+        raise LakeError(f"{transport.request_interval_seconds}, {transport.retry_pause_seconds}")
+
+    monkeypatch.setattr(HttpTransport, "answer", tell_pauses)
+    (tmp_path / "manifest.json").write_text("[]")
+    ingest = "ingest", tmp_path / "manifest.json", "--lake", lake.root
+    assert run(*ingest) == (1, "error: 0.01, 30.0\n")
+    assert run(*ingest, "--request-interval", 2, "--retry-pause", 3) == (1, "error: 2.0, 3.0\n")

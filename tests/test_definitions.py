@@ -66,7 +66,6 @@ def test_extending_merges_mappings_and_replaces_lists():
         ({"silver": {"filters": [{"fare": 0}]}}, "must list SQL as text"),
         ({"gold": {"aggregation": {"expressions": []}}}, "expressions is missing"),
         ({"gold": {"buckets": 0}}, "positive number"),
-        ({"gold": {"merge_share": 25}}, "between 0 and 1"),
         ({"gold": {"partition_period": "hour"}}, "partition_period must be one of"),
     ],
 )

@@ -1,10 +1,19 @@
 """Running a manifest. The endpoints and their broken responses are made up for the tests."""
 
+import uuid
 from pathlib import Path
 
 import pytest
 
-from lakelayers import HttpTransport, Ingestion, LakeError, RecordedTransport, backfill, refresh
+from lakelayers import (
+    HttpTransport,
+    Ingestion,
+    LakeError,
+    RecordedTransport,
+    StaleLayerError,
+    backfill,
+    refresh,
+)
 from lakelayers.ingestion.health import stale_destinations
 from lakelayers.ingestion.http import Response
 from lakelayers.ingestion.paging import fetch_pages, summarize_listings
@@ -22,6 +31,21 @@ def recording(spark, *responses):
     return RecordedTransport.of(spark.createDataFrame(list(responses), RESPONSE_SCHEMA))
 
 
+def canned_http(spark, *responses):
+    """Sends from the executors as over a network, and gets the same answers as a recording."""
+    replies = {
+        (url, attempt): Response(status, elapsed_ms, body, next_url)
+        for url, body, _, attempt, status, elapsed_ms, next_url in responses
+    }
+    attempts = {}
+
+    def send(url, timeout_seconds):
+        attempts[url] = attempts.get(url, 0) + 1
+        return replies.get((url, attempts[url]), Response(None, 1))
+
+    return HttpTransport(request_interval_seconds=0, retry_pause_seconds=0, send=send)
+
+
 def manifest(spark, names, file_names=None):
     """Entries numbered from 1, each landing under its own name unless told otherwise."""
     pairs = enumerate(zip(names, file_names or names), start=1)
@@ -112,17 +136,18 @@ def test_a_restart_requests_only_failures_and_respects_manifest_order(spark, lak
     )
     ingestion = ingestion_into(lake, network)
     ingestion.run(manifest(spark, "fggfx", ["kept", "kept", "taken", "taken", "never"]), DAY_1)
-    kept = files_in(ingestion.zone.root, "kept*")
+    kept = files_in(ingestion.zone.root, "file_name=kept/*")
     ingestion.restart(DAY_1)
     assert outcomes(ingestion, "attempts") == [(2,), (1,), (1,), (2,), (2,)]
     assert landed(ingestion) == [("kept", DAY_1, 2, 1), ("taken", DAY_1, 4, 2)]
-    assert files_in(ingestion.zone.root, "kept*") == kept
+    assert files_in(ingestion.zone.root, "file_name=kept/*") == kept != {}
     with pytest.raises(LakeError, match="no run"):
         ingestion.restart(DAY_2)
 
 
-def test_listings_are_followed_to_their_end_and_land_whole_or_not_at_all(spark, lake):
-    network = recording(
+@pytest.mark.parametrize("transport", [recording, canned_http])
+def test_listings_are_followed_to_their_end_and_land_whole_or_not_at_all(spark, lake, transport):
+    network = transport(
         spark,
         response("a", "[1, 2]", next_page="a2"),
         response("a2", "[]", next_page="a3"),
@@ -146,6 +171,36 @@ def test_listings_are_followed_to_their_end_and_land_whole_or_not_at_all(spark,
     assert rows_of(records) == [("a", 1, 1), ("a", 2, 2), ("a", 3, 3), ("b", 1, 4), ("b", 2, 5)]
 
 
+@pytest.mark.parametrize("transport", [recording, canned_http])
+def test_each_page_has_its_own_retries(spark, lake, transport):
+    network = transport(
+        spark,
+        response("a", "[1]", next_page="a2"),
+        response("a2", "[NaN]", next_page="elsewhere"),
+        response("a2", '{"n": 2}', attempt=2, next_page="a3"),
+        response("a3", "[3]", attempt=2),
+    )
+    ingestion = ingestion_into(lake, network, retries=1, follow_pages=True)
+    ingestion.run(manifest(spark, "a"), DAY_1)
+    assert outcomes(ingestion, "attempts", "status", "records") == [(2, "ok", 3)]
+    assert rows_of(ingestion.zone.feed().read().select("position")) == [(1,), (2,), (3,)]
+
+
+@pytest.mark.parametrize(("transport", "most_jobs"), [(recording, 100), (canned_http, 10)])
+def test_a_long_looping_listing_takes_far_fewer_jobs_than_pages(spark, transport, most_jobs):
+    links = {page: page + 1 for page in range(1, 1000)} | {1000: 400}
+    pages = (response(f"p{page}", "[1, 2]", next_page=f"p{to}") for page, to in links.items())
+    requests, network = plan_requests(manifest(spark, ["p1"]), DAY_1), transport(spark, *pages)
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "paging")
+    try:
+        (listing,) = summarize_listings(requests, fetch_pages(requests, network)).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert listing[-4:] == (1000, 2000, "loop", "/p1000")
+    assert 0 < len(context.statusTracker().getJobIdsForGroup(group)) <= most_jobs
+
+
 def test_executors_request_a_shared_url_once_and_repeat_only_failures(spark, lake, tmp_path):
     log = tmp_path / "requests.log"
 
@@ -189,10 +244,47 @@ def test_a_product_reads_each_dated_file_once(spark, lake, two_days_of_fares):
     for dates in ([DAY_1], [DAY_1, DAY_2]):
         ingestion.run(manifest(spark, "a", ["a.json"]), *dates)
         refresh(product_over_landing(snapshot=False), lake)
-    assert Path(ingestion.zone.root.path, "trips/2024/05/02/a.json").is_file()
+    assert files_in(ingestion.zone.root, "year=2024/month=05/day=02/path=trips/file_name=a.json/*")
     assert rows_of(lake.table("gold.fares").read()) == [("a", 1, 1.0), ("b", 1, 2.0)]
 
 
+@pytest.fixture
+def restartable(spark, lake):
+    """A day has landed. Its restart will replace one file, empty another and add a third."""
+    network = recording(
+        spark,
+        response("o", '[{"vendor": "old", "fare": 1}]'),
+        response("n", '[{"vendor": "new", "fare": 2}]', attempt=2),
+        response("e", "[]", attempt=2),
+    )
+    ingestion = Ingestion(network, lake.landing_zone(dated=True), lake.status_table())
+    ingestion.run(manifest(spark, "onoen", ["a b", "a b", "emptied", "emptied", "added"]), DAY_1)
+    return ingestion
+
+
+def test_a_product_that_has_read_a_replaced_file_is_refused_until_rebuilt(lake, restartable):
+    product = product_over_landing(snapshot=False)
+    refresh(product, lake)
+    restartable.restart(DAY_1)
+    with pytest.raises(StaleLayerError, match="which was replaced"):
+        refresh(product, lake)
+    refresh(product, lake, rebuild=True)
+    for table in ("bronze.trips", "silver.trips"):
+        assert rows_of(lake.table(table).read().select("vendor")) == [("new",)] * 2
+    assert rows_of(lake.table("gold.fares").read()) == [("new", 2, 4.0)]
+    assert refresh(product, lake) == []
+
+
+def test_a_file_that_is_replaced_before_it_is_read_needs_no_rebuild(spark, lake, two_days_of_fares):
+    product, zone = product_over_landing(snapshot=False), lake.landing_zone(dated=True)
+    Ingestion(two_days_of_fares, zone).run(manifest(spark, "a"), DAY_1)
+    refresh(product, lake)
+    for network in (recording(spark, response("a", "[{}]", DAY_2)), two_days_of_fares):
+        Ingestion(network, zone).run(manifest(spark, "a"), DAY_2)
+    refresh(product, lake)
+    assert rows_of(lake.table("bronze.trips").read().select("vendor")) == [("a",), ("b",)]
+
+
 def test_a_product_over_snapshots_covers_only_the_latest(spark, lake, two_days_of_fares):
     product = product_over_landing(snapshot=True)
     for day in (DAY_1, DAY_2):

@@ -86,6 +86,7 @@ JOBS_AND_SQL = {
     rest.api_paged_landing: rest_sql.LANDED_LISTINGS,
     rest.manifest_validate: rest_sql.MANIFEST_PROBLEMS,
     landed.api_hourly_distance_product: landed_sql.DISTANCE_BY_HOUR,
+    landed.api_landing_reload: landed_sql.TRIPS_BY_HOUR_AFTER_RESTART,
     landed.api_landed_bronze: landed_sql.LANDED_BREWERIES,
     landed.brewery_daily_counts: landed_sql.BREWERIES_PER_DATE,
     landed.brewery_snapshot_product: landed_sql.CURRENT_BREWERIES,

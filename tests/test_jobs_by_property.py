@@ -7,12 +7,15 @@ import pandas
 import pytest
 from pyspark.sql.types import DoubleType, LongType, StructType
 
-from lakelayers.jobs import audits, landed, products, ride_gold, trip_gold
+from lakelayers import Lake, refresh
+from lakelayers.jobs import audits, landed, products, recovery, ride_gold, trip_gold
 from lakelayers.jobs.common_sql import ARCHIVED_TRIPS, TRIP_FIELDS
 from lakelayers.jobs.landed_sql import FIELD_TYPES_PER_FEED
 from lakelayers.jobs.products_sql import TABLE_SIZES_PER_RUN
 from lakelayers.jobs.ride_gold_sql import EXACT_RIDERS_PER_PERIOD, EXACT_RIDERS_PER_STATION_AND_WEEK
+from lakelayers.jobs.sandbox import Sandbox, shipped
 from lakelayers.operators.decode import decode_messages
+from lakelayers.operators.profiles import schema_string
 from tests.samples import FARES_YAML, messages, trip
 from tests.support import duckdb_over, rows_of
 
@@ -56,6 +59,60 @@ def test_fare_quantiles_are_real_fares_of_nearly_the_right_rank(spark, data_dir,
     assert not sorted_fares
 
 
+@pytest.mark.parametrize(
+    ("name", "estimate"),
+    [("station_riders", "riders"), ("rider_sketches", "hll_sketch_estimate(rider_sketch)")],
+)
+def test_the_riders_of_a_large_group_are_counted_once_across_batches(spark, lake, name, estimate):
+    product = shipped(name)
+    for first in (0, 30_000, 60_000):
+        rides = spark.range(first, first + 60_000).selectExpr(
+            "id AS rider_id",
+            "'2024-04-03T08:00:00' AS started_at",
+            "struct(1 AS station_id) AS origin",
+        )
+        lake.topic(product.source.topic).publish(rides)
+        refresh(product, lake)
+    gold = lake.table(product.gold.table).read().selectExpr("rides", estimate)
+    assert rows_of(gold) == [(180_000, pytest.approx(120_000, rel=0.05))]
+
+
+def test_the_quantiles_of_a_large_group_follow_drifting_batches(spark, data_dir, tmp_path):
+    archive, product = str(tmp_path / "archive"), shipped("fare_quantiles")
+    lake = Lake(spark, str(tmp_path / "lake"), external_tables={"trip_records": archive})
+    no_trips = spark.read.parquet(os.path.join(data_dir, "trip_records.parquet")).limit(0)
+    for first in (100_001, 1, 200_001):
+        trips = spark.range(first, first + 100_000).selectExpr(
+            "'1' AS vendor_id", "double(id) AS fare_amount", "double(1) AS trip_distance"
+        )
+        no_trips.unionByName(trips, allowMissingColumns=True).write.mode("append").parquet(archive)
+        refresh(product, lake)
+    ranks = [pytest.approx(share * 300_000, abs=0.002 * 300_000) for share in (0.5, 0.9, 0.99)]
+    assert rows_of(lake.table(product.gold.table).read()) == [("1", 300_000, *ranks)]
+
+
+def test_the_crash_drill_fails_if_nothing_crashes(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(recovery.CrashingSandbox, "table", Sandbox.table)
+    with pytest.raises(recovery.DrillError, match="bronze.taxi_trips crashed"):
+        recovery.taxi_product_crash_recovery(spark, data_dir)
+
+
+@pytest.mark.parametrize(
+    "drill", [recovery.gold_lost_table_recovery, recovery.product_redefine_rebuild]
+)
+def test_a_drill_fails_if_its_damage_is_not_refused(spark, data_dir, monkeypatch, drill):
+    monkeypatch.setattr(recovery, "refresh", lambda *_, **__: [])
+    with pytest.raises(recovery.DrillError):
+        drill(spark, data_dir)
+
+
+@pytest.mark.parametrize("job", [trip_gold.trip_corrections_upsert, ride_gold.gold_rider_totals])
+def test_any_parquet_reader_sees_what_an_upsert_job_returns(spark, data_dir, job):
+    result = job(spark, data_dir)
+    (folder,) = {path.rpartition("/lake_partition=")[0] for path in result.inputFiles()}
+    assert rows_of(spark.read.parquet(folder).select(*result.columns)) == rows_of(result)
+
+
 def test_the_run_report_agrees_with_the_tables(spark, data_dir, exact):
     ((_, bronze, silver, gold, _),) = exact(f"FROM ({TABLE_SIZES_PER_RUN}) WHERE run_no = 3")
     report = products.product_run_report(spark, data_dir).where("duration_ms > 0")
@@ -68,16 +125,17 @@ def test_the_run_report_agrees_with_the_tables(spark, data_dir, exact):
 
 def test_the_schemas_proposed_for_rest_feeds_cover_every_field(spark, data_dir, exact):
     sent = exact(f"SELECT DISTINCT feed, lower(field_name) FROM ({FIELD_TYPES_PER_FEED})")
-    proposals = landed.api_schema_proposal(spark, data_dir).collect()
-    schemas = {row.feed: StructType.fromDDL(row.schema_string) for row in proposals}
+    proposal = landed.api_schema_proposal(spark, data_dir)
+    feeds = [feed for (feed,) in proposal.select("feed").distinct().collect()]
+    schemas = {feed: StructType.fromDDL(schema_string(proposal, feed)) for feed in feeds}
     assert {(feed, name.lower()) for feed in schemas for name in schemas[feed].names} == set(sent)
     assert schemas["trips"]["trip_distance"].dataType == DoubleType()
     assert schemas["breweries"]["barrels"].dataType == LongType()
 
 
 def test_the_schema_proposed_for_the_taxi_topic_fills_all_its_columns(spark, data_dir):
-    (proposal,) = audits.bronze_schema_proposal(spark, data_dir).collect()
-    schema = StructType.fromDDL(proposal.schema_string)
+    proposal = audits.bronze_schema_proposal(spark, data_dir)
+    schema = StructType.fromDDL(schema_string(proposal, "trip_messages"))
     assert {*TRIP_FIELDS, "toll_amount", "meter", "zones"} <= set(schema.names)
     assert schema["fare_amount"].dataType == DoubleType()
     topic = spark.read.parquet(os.path.join(data_dir, "trip_messages.parquet"))
@@ -95,6 +153,7 @@ def test_each_declared_product_is_reported_with_its_table_sizes(spark, tmp_path)
         declared("generous", "fare > 0", "fare >= 0"),
         declared("unmeasured", "[count(*) AS trips, sum(fare) AS total]", "[]"),
         declared("unknown_topic", "trip_messages", "product_files"),
+        declared("without_topic", "topic: trip_messages", "landing: nowhere"),
         # Made up to be unreadable.
         ("unreadable.yml", "data_products: ["),
     ]
@@ -108,4 +167,5 @@ def test_each_declared_product_is_reported_with_its_table_sizes(spark, tmp_path)
         ("unknown_topic.yml", "invalid", None, None, None),
         ("unmeasured.yml", "invalid", None, None, None),
         ("unreadable.yml", "not_found", None, None, None),
+        ("without_topic.yml", "invalid", None, None, None),
     ]

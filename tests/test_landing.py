@@ -1,6 +1,7 @@
 """Landed files, and the directory of everything that they have listed."""
 
 import json
+import uuid
 from pathlib import Path
 
 import pytest
@@ -8,14 +9,15 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
+from lakelayers import Location
 from lakelayers.ingestion.directory import merge_snapshot
 from lakelayers.sources.files import safe_name
 from lakelayers.sources.landing import LandingZone
 from tests.samples import DAY_1, DAY_2
-from tests.support import files_in, plan_of, rows_of
+from tests.support import files_in, rows_of
 
 PAGE_SCHEMA = """
-    run_date DATE, path STRING, file_name STRING, entry_no BIGINT, page_no INT, body STRING
+    run_date DATE, path STRING, file_name STRING, entry_no BIGINT, digest BIGINT, body STRING
 """
 RECORD = StructType().add("id", "integer").add("name", "string")
 
@@ -39,20 +41,38 @@ def test_safe_names_are_distinct_visible_path_segments(names):
 def test_records_land_exactly_as_they_were_sent(lake):
     zone = lake.landing_zone()
     land(zone, page('[\r\n {"z": 1.50, "a": "],\\n"} ,\n[], "{}" ]'))
-    lines = Path(zone.root.path, "sites/a.json").read_text().splitlines()
-    assert [json.loads(line)["record"] for line in lines] == [{"z": 1.5, "a": "],\n"}, [], "{}"]
-    assert '"z": 1.50' in lines[0]
+    (file,) = Path(zone.root.path, "feed=sites/path=sites/file_name=a.json").glob("part-*")
+    (line,) = file.read_text().splitlines()
+    assert json.loads(line)["records"] == [{"z": 1.5, "a": "],\n"}, [], "{}"]
+    assert '"z": 1.50' in line
 
 
-@pytest.mark.parametrize(("limit", "reader"), [(1000, "binaryFile"), (10, "text")])
-def test_small_and_large_files_give_the_same_typed_records(lake, limit, reader):
-    zone = LandingZone(lake.location, dated=True, small_file_bytes=limit)
+def test_landed_records_decode_one_by_one(lake):
+    zone = lake.landing_zone(dated=True)
     body = '[{"id": 1, "name": "é"}, {"id": "2", "name": 7}, "{\\"id\\": 3}", [{"id": 4}], null]'
-    land(zone, page(body), page([{"id": 5}], day=DAY_2), page([{"id": 6}], path="sites2"))
+    land(zone, page(body), page({"id": 5}, day=DAY_2), page([{"id": 6}], path="sites2"))
     records = zone.feed("sites", RECORD).read_date(DAY_1).select("position", "record.*")
     no_objects = [(position, None, None) for position in (3, 4, 5)]
     assert rows_of(records) == [(1, 1, "é"), (2, None, "7"), *no_objects]
-    assert f"Scan {reader}" in plan_of(records)
+    assert rows_of(zone.feed(None, RECORD).read_date(DAY_2).select("record.id")) == [(5,)]
+    assert zone.feed("sites2", RECORD).read_date(DAY_2).isEmpty()
+
+
+def test_a_feed_can_be_any_folder_of_the_destinations(lake):
+    zone = lake.landing_zone()
+    land(zone, *(page([1], path) for path in ("a", "a/b", "a/b/c", "a/bc")))
+    assert rows_of(zone.feed("a/b").read().select("path")) == [("a/b",), ("a/b/c",)]
+
+
+def test_responses_land_on_storage_that_only_the_session_knows(spark, tmp_path):
+    store = uuid.uuid4().hex
+    mount = f"fs.viewfs.mounttable.{store}.link./lake"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    zone = LandingZone(Location(spark, f"viewfs://{store}/lake/landing"))
+    land(zone, page([1, 2]))
+    land(zone, page([3]))
+    assert rows_of(zone.feed("sites").read().selectExpr("int(record)")) == [(3,)]
+    assert len(files_in(tmp_path, "part-*")) == 1
 
 
 def test_odd_destinations_stay_inside_the_zone_and_apart_from_each_other(lake, tmp_path):
@@ -73,7 +93,9 @@ def test_odd_destinations_stay_inside_the_zone_and_apart_from_each_other(lake, t
     zone = lake.landing_zone()
     land(zone, *(page([1], path, file_name) for path, file_name in destinations))
     assert rows_of(zone.contents().select("path", "file_name")) == sorted(destinations)
-    assert len(files_in(zone.root)) == len(files_in(tmp_path)) == len(destinations)
+    assert len(files_in(zone.root, "part-*")) == len(files_in(tmp_path)) == len(destinations)
+    for path, file_name in destinations:
+        assert (path, file_name) in rows_of(zone.feed(path).read().select("path", "file_name"))
 
 
 def test_a_directory_keeps_the_latest_row_whatever_the_order_of_dates(lake):

@@ -60,8 +60,8 @@ def test_a_change_that_would_mix_old_and_new_rows_is_refused(running):
     assert_refused(refiltered, running, StaleLayerError, "silver.trips was built under other rules")
     hourly = fares_product(gold={"aggregation": {"window": {"duration": "1 hour"}}})
     assert_refused(hourly, running, StaleLayerError, "gold.fares was built under other rules")
-    by_day = fares_product(gold={"partition_period": "day"})
-    assert_refused(by_day, running, StaleLayerError, "partitioned differently")
+    by_week = fares_product(gold={"partition_period": "week"})
+    assert_refused(by_week, running, StaleLayerError, "partitioned differently")
     send(running, topic="other")
     moved = fares_product(source={"topic": "other"})
     assert_refused(moved, running, StaleLayerError, "input of bronze.trips was changed")
@@ -76,6 +76,27 @@ def test_a_rebuild_starts_at_the_first_changed_layer_and_does_what_the_preview_s
     assert totals(running) == [("b", 2.0), ("b", 4.0)]
 
 
+def test_a_rebuild_can_be_forced_from_any_layer(running):
+    reports = refresh(fares_product(), running, rebuild_from="silver")
+    assert rows_read(reports) == {"bronze": 1, "silver": 3, "gold": 3}
+    assert totals(running) == [("a", 1.0), ("b", 2.0), ("b", 4.0)]
+
+
+def test_a_bronze_that_is_not_stored_may_gain_fields_but_not_change_their_type(lake):
+    def unstored(fields):
+        layers = {"bronze": {"stored": False, "schema_string": fields}, "silver": {"stored": False}}
+        return fares_product(**layers, gold={"aggregation": {"expressions": ["count(*) AS trips"]}})
+
+    whole_fares = FARE_FIELDS.replace("DOUBLE", "INT")
+    send(lake, trip("a", "10:00", 1.5), trip("a", "10:01", 2))
+    refresh(unstored(whole_fares), lake)
+    refresh(unstored(f"tip INT, {whole_fares}"), lake)
+    assert_refused(unstored(f"tip DOUBLE, {whole_fares}"), lake, StaleLayerError, "other rules")
+    assert_refused(unstored(f"tip INT, {FARE_FIELDS}"), lake, StaleLayerError, "other rules")
+    refresh(unstored(f"tip INT, {FARE_FIELDS}"), lake, rebuild=True)
+    assert rows_of(lake.table("gold.fares").read().select("trips")) == [(2,)]
+
+
 def test_a_lost_table_is_rebuilt_whole_but_only_on_request(running):
     shutil.rmtree(running.table("gold.fares").location.path)
     assert_refused(fares_product(), running, LostTableError, "gold.fares is gone")

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from lakelayers import Location, ManifestError, read_manifest
-from lakelayers.ingestion.manifests import scan_manifests, validate_manifests
+from lakelayers.ingestion.manifests import manifest_files, scan_manifests, validate_manifests
 from tests.support import rows_of
 
 
@@ -40,6 +40,18 @@ def test_a_scan_reads_nested_folders_and_passes_over_unreadable_files(spark, tmp
     ]
 
 
+def test_no_name_hides_a_manifest(spark, tmp_path):
+    names = ["_shared/a.json", "team/_b.json", "team/ok.json", ".x/_ y/.50%.json", "_k=v/[c].json"]
+    files = {name: [entry(f"../{name}")] for name in names}
+    folder = folder_with(spark, tmp_path, files | {"team/_emptied.json": "", "_SUCCESS": ""})
+    found = scan_manifests(folder).select("file_path", "path")
+    assert rows_of(found) == [(name, f"../{name}") for name in sorted(names)]
+    expected = [("team/_emptied.json", 0, "unreadable_file")]
+    expected += [(name, 1, "unsafe_path") for name in names]
+    assert rows_of(validate_manifests(manifest_files(folder))) == sorted(expected)
+    assert read_manifest(folder / "team/_b.json").count() == 1
+
+
 def test_a_deployed_manifest_is_numbered_in_order(spark, tmp_path):
     folder = folder_with(spark, tmp_path, {"manifest.json": [entry("first"), entry("second")]})
     entries = read_manifest(folder / "manifest.json")

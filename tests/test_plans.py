@@ -5,13 +5,14 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from lakelayers import evaluate
-from lakelayers.ingestion.fetch import Answers, fetch
-from lakelayers.ingestion.runs import plan_requests
+from lakelayers import Ingestion, evaluate
+from lakelayers.ingestion.fetch import Answers
 from lakelayers.jobs.rest import MAY_1, deployed_entries, recorded_network
 from lakelayers.jobs.sandbox import Sandbox, shipped
+from lakelayers.jobs.trip_gold import gold_merge_actions
 from lakelayers.operators.merge import latest_per_key, look_up
 from tests.support import plan_of
 
@@ -41,17 +42,35 @@ def test_filters_and_column_choice_reach_the_scan(sandbox):
     assert "datetime" not in plan
 
 
-def test_response_bodies_are_never_broadcast(sandbox):
-    requests = plan_requests(deployed_entries(sandbox), MAY_1).withColumn("attempts", F.lit(1))
-    with_bodies = fetch(requests, recorded_network(sandbox)).attach_bodies(requests)
-    assert "BroadcastExchange" not in operators(plan_of(with_bodies))
+def test_ingestion_assesses_and_shuffles_bodies_once_and_never_broadcasts(sandbox, monkeypatch):
+    plans = []
+    for writer in ("parquet", "text"):
+
+        def write(self, path, write=getattr(DataFrameWriter, writer)):
+            plans.append(plan_of(self._df))
+            write(self, path)
+
+        monkeypatch.setattr(DataFrameWriter, writer, write)
+    ingestion = Ingestion(recorded_network(sandbox), sandbox.landing_zone())
+    ingestion.run(deployed_entries(sandbox), MAY_1)
+
+    (assessment,) = (plan for plan in plans if "from_json" in plan)
+    assert len(re.findall("ReadSchema: .*body:", assessment)) == 1
+    moves = re.findall(r"^\(\d+\) (\w*Exchange)\nInput.*\bbody#", "".join(plans), re.MULTILINE)
+    assert moves == ["Exchange"]
+    assert not re.search("Python|Arrow", "".join(plans))
+
+
+def test_merge_actions_take_one_scan_and_one_shuffle(spark, data_dir):
+    used = Counter(operators(plan_of(gold_merge_actions(spark, data_dir))))
+    assert (used["Scan"], used["Exchange"]) == (1, 1)
 
 
 def test_the_copies_of_a_shared_response_are_made_by_several_tasks(spark):
     bodies = spark.createDataFrame([("/a", Random(7).randbytes(2000).hex())], ["url", "body"])
     answers = Answers(bodies.select("url"), bodies, last_attempt=1)
     entries = spark.createDataFrame([(number, "/a") for number in range(3000)], ["id", "url"])
-    copies = answers.spread_bodies(entries, "id").select(F.spark_partition_id(), "body")
+    copies = answers.attach_bodies(entries, "id").select(F.spark_partition_id(), "body")
     per_task = Counter(task for task, _ in copies.collect())
     assert per_task.total() == 3000 and max(per_task.values()) < 2000
 

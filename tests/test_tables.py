@@ -5,14 +5,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import UnsupportedOperationException
+from pyspark.sql import DataFrameWriter
 
-from lakelayers import Lake, LakeError, StaleLayerError, refresh
-from lakelayers.tables.base import MERGE_SHARE
-from lakelayers.tables.deferred import DeferredUpserts
+from lakelayers import Lake, LakeError, Location, StaleLayerError, refresh
 from lakelayers.tables.parquet import ParquetTable
-from lakelayers.tables.partitioning import ONE_PARTITION, by_key_hash
+from lakelayers.tables.partitioning import ONE_PARTITION, by_key_hash, by_window_start
 from tests.samples import FARE_FIELDS, fares_product, send, trip
-from tests.support import assert_same_rows, files_in, rows_of
+from tests.support import files_in, plan_of, rows_of
 
 KEY = ["id"]
 BY_TENS = "coalesce(id, 0) DIV 10"
@@ -37,11 +36,13 @@ def test_an_upsert_replaces_and_inserts_and_can_be_repeated(table, rows):
 
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(table, rows):
-    before = files_in(table.location, "*.parquet")
+    before = files_in(table.folder, "*.parquet")
     table.upsert(rows((1, "e")), KEY)
-    after = files_in(table.location, "*.parquet")
+    after = files_in(table.folder, "*.parquet")
     assert len(after) == len(before)
     assert {Path(name).parent.name for name in before.keys() & after} == {"lake_partition=1"}
+    (replaced,), (retired,) = before.keys() - after, files_in(f"{table.folder}.retired")
+    assert retired.endswith(replaced) and not files_in(f"{table.folder}.staging", "*.parquet")
 
 
 def test_an_empty_upsert_changes_nothing(table, rows):
@@ -64,48 +65,37 @@ def test_a_crash_while_partitions_are_swapped_loses_no_row(table, rows, monkeypa
     assert rows_of(table.read()) == [(None, "a"), (1, "e"), (2, "c"), (11, "f")]
 
 
-@pytest.fixture
-def large_table(spark, lake):
-    """A table that is large enough for a few rows to be set aside, and its expected contents."""
+@pytest.mark.parametrize("renames_done", range(4))
+def test_a_crash_between_any_two_renames_loses_no_row(table, rows, monkeypatch, renames_done):
+    move, allowed = Location.move_to, iter(range(renames_done))
+
+    def move_or_crash(source, target):
+        if next(allowed, None) is None:
+            raise OSError("made-up crash")
+        move(source, target)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Location, "move_to", move_or_crash)
+        table.upsert(rows((1, "e"), (12, "f")), KEY)
+    table.finish_upsert()
+    assert rows_of(table.read()) == [(None, "a"), (1, "e"), (2, "c"), (11, "d"), (12, "f")]
+
+
+def test_a_small_upsert_reaches_the_files_and_writes_kept_rows_once(spark, lake, rows, monkeypatch):
     table = lake.table("gold.large")
     contents = spark.range(4000).selectExpr("int(id) AS id", "md5(string(id)) AS value")
-    table.create(contents, "coalesce(id, 0) % 2", {MERGE_SHARE: "0.1"})
-    return table, dict(contents.collect())
-
-
-def many_changes(label):
-    return {key: f"{label} {uuid.uuid4()}" for key in range(3000, 5000)}
-
-
-def test_small_upserts_show_at_once_but_are_merged_only_when_they_add_up(large_table, rows):
-    table, expected = large_table
-    steps = [
-        ({1: "a", 2: "b", None: "c"}, False),
-        ({1: None, None: "d", 9000: "e"}, False),
-        (many_changes("f") | {2: "g"}, True),
-        ({}, False),
-        ({3: "h"}, False),
-    ]
-    for changes, is_merged in steps:
-        before = files_in(table.folder)
-        table.upsert(rows(*changes.items()), KEY)
-        expected |= changes
-        assert (files_in(table.folder) != before) == is_merged
-        assert_same_rows(table.read(), list(expected.items()))
-    even = [(key, value) for key, value in expected.items() if (key or 0) % 2 == 0]
-    assert_same_rows(table.read_partitions_of(rows((2, "any"))), even)
-
-
-def test_a_crash_right_after_a_deferred_merge_brings_no_old_value_back(
-    large_table, rows, monkeypatch
-):
-    table, expected = large_table
-    merged = many_changes("a")
-    with monkeypatch.context() as patched:
-        patched.setattr(DeferredUpserts, "clear", lambda _: None)
-        table.upsert(rows(*merged.items()), KEY)
-    table.upsert(rows((3000, "newer")), KEY)
-    assert_same_rows(table.read(), list((expected | merged | {3000: "newer"}).items()))
+    table.create(contents, by_key_hash(KEY, 1))
+    write, rows_written = DataFrameWriter.parquet, []
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        rows_written.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    table.upsert(rows((1, "a"), (9000, "b")), KEY)
+    stored = spark.read.parquet(table.folder.path).select("id", "value")
+    assert rows_of(stored) == sorted((dict(contents.collect()) | {1: "a", 9000: "b"}).items())
+    assert rows_written == [2, 4001]
 
 
 def test_without_keys_an_upsert_replaces_the_table(lake, rows):
@@ -179,6 +169,33 @@ def test_a_catalog_upsert_is_a_merge_that_lacks_only_the_format(catalog_lake, da
         table.upsert(rows((1, "b")), KEY)
 
 
+def test_a_wrong_clock_does_not_widen_a_catalog_merge_to_all_history(
+    spark, catalog_lake, database, monkeypatch
+):
+    def windows(*days):
+        starts = spark.createDataFrame([(day,) for day in days], ["day"])
+        return starts.selectExpr("named_struct('start', timestamp(day)) AS window")
+
+    table = catalog_lake.table(f"{database}.windows")
+    table.create(windows("2009-01-01", "2024-04-30", "2024-05-01"), by_window_start("day"))
+    changes = windows("1969-12-31", "2024-05-01")
+    searched = table.read_partitions_of(changes)
+    assert searched.columns == ["window"] and searched.count() == 1
+    assert "PartitionFilters: [lake_partition" in plan_of(searched)
+
+    statements, build = [], table.upsert_statement
+
+    def record(*arguments):
+        statements.append(build(*arguments))
+        return statements[-1]
+
+    monkeypatch.setattr(table, "upsert_statement", record)
+    with pytest.raises(UnsupportedOperationException, match="MERGE INTO"):
+        table.upsert(changes, ["window"])
+    days = "CAST('1969-12-31' AS date), CAST('2024-05-01' AS date)"
+    assert f"ON target.lake_partition IN ({days}) AND" in statements[0]
+
+
 def test_someone_elses_catalog_table_is_never_replaced(spark, catalog_lake, database):
     spark.sql(f"CREATE TABLE {database}.bronze USING parquet AS SELECT 'theirs' AS vendor")
     send(catalog_lake, trip("a", "10:00", 1))
