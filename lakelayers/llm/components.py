@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakelayers.llm.skew import salted_join
+from lakelayers.operators.skew import salted_join
 from lakelayers.scratch import materialize
 
 

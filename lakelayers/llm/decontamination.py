@@ -22,9 +22,9 @@ from pyspark.sql.types import StructType
 
 from lakelayers.llm.bm25 import Bm25Index
 from lakelayers.llm.documents import KEY_TYPE, document_key, keyed_rows
-from lakelayers.llm.skew import salted_join
 from lakelayers.llm.tasks import Shared, text_chunks
 from lakelayers.llm.words import Sequences, hashed_words, letters_and_digits, ngrams, rolling_hashes
+from lakelayers.operators.skew import salted_join
 from lakelayers.scratch import materialize
 
 _TERM_WORDS = 2

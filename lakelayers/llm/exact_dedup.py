@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakelayers.llm.documents import document_key, keep_documents
-from lakelayers.llm.skew import salted_join, shuffle_partitions
+from lakelayers.operators.skew import salted_join, shuffle_partitions
 from lakelayers.scratch import materialize
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"

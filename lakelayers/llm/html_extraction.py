@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakelayers.llm.alignment import common_subsequence
+from lakelayers.llm.ordering import with_neighbours
 from lakelayers.llm.page_lines import Line, page_lines
-from lakelayers.llm.skew import salted_join, with_neighbours
 from lakelayers.llm.urls import url_host, url_path
+from lakelayers.operators.skew import salted_join
 from lakelayers.scratch import materialize
 
 _COPIED_SHARE = 0.9

@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from lakelayers.llm.components import connected_components
 from lakelayers.llm.documents import KEY_TYPE, document_key, keep_documents
 from lakelayers.llm.minhash import SKETCH_VALUE, Similarity
-from lakelayers.llm.skew import salted_join, shuffle_partitions
 from lakelayers.llm.tasks import group_starts, slices_within, text_chunks, whole_groups
 from lakelayers.llm.words import sorted_distinct
+from lakelayers.operators.skew import salted_join, shuffle_partitions
 from lakelayers.scratch import materialize
 
 _TILE = ("bucket", "low_block", "high_block")

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakelayers.llm.documents import document_key, one_row_per_key
-from lakelayers.llm.skew import salted_join, with_running_sum
+from lakelayers.llm.ordering import with_running_sum
+from lakelayers.operators.skew import salted_join
 from lakelayers.scratch import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"

@@ -1,50 +1,15 @@
-"""Joins and ordered scans that stay spread over all tasks when one key has most of the rows."""
+"""Window functions that stay spread over all tasks when one group has most of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakelayers.scratch import materialize
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", census: DataFrame | None = None
-) -> DataFrame:
-    """Look `rows` up in `table`, where any number of rows may share a key. Null equals null.
-
-    A key with more than one task's share of the rows is dealt over as many salts as it has
-    shares, and only its entries of `table` are copied. There are fewer such keys than tasks, which
-    bounds the broadcast. The keys are counted first: give a cheap `census` with the same keys if
-    `rows` are costly to compute twice.
-    """
-    census = rows if census is None else census
-    share = census.count() // shuffle_partitions(rows.sparkSession) + 1
-    counts = census.groupBy(F.xxhash64(key).alias("_hash")).count()
-    hot = counts.where(F.col("count") > share).toArrow()
-    table = table.withColumnRenamed(key, "_key")
-    matches = F.col(key).eqNullSafe(F.col("_key"))
-    if hot.num_rows:
-        hot_keys = F.broadcast(rows.sparkSession.createDataFrame(hot).toDF("_hash", "_rows"))
-        salts = F.coalesce(F.ceil(F.col("_rows") / share), F.lit(1))
-
-        def salted(side: DataFrame, side_key: str, salt: Column) -> DataFrame:
-            marked = side.join(hot_keys, F.xxhash64(side_key) == F.col("_hash"), "left")
-            return marked.select("*", salt).drop("_hash", "_rows")
-
-        # Unlike a random number, a row's partition is the same when its task is run again.
-        rows = salted(rows, key, F.pmod(F.spark_partition_id(), salts).alias("_salt"))
-        table = salted(table, "_key", F.explode(F.sequence(F.lit(0), salts - 1)).alias("_copy"))
-        matches &= F.col("_salt") == F.col("_copy")
-    return rows.join(table, matches, how).drop("_key", "_salt", "_copy")
-
-
 def with_running_sum(
     rows: DataFrame, name: str, value: Column, order: Sequence[Column], within: Sequence[str] = ()
 ) -> DataFrame:

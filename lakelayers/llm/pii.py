@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from lakelayers.llm.documents import KEY_TYPE, document_key
 from lakelayers.llm.identifiers import TELLTALE, candidate_spans, context_patterns
-from lakelayers.llm.skew import salted_join
 from lakelayers.llm.tasks import text_chunks
+from lakelayers.operators.skew import salted_join
 from lakelayers.scratch import materialize
 
 _MENTION_COLUMNS = (

@@ -20,12 +20,13 @@ from lakelayers.llm.identifiers import BASE_KINDS
 from lakelayers.llm.jaccard_join import near_duplicates
 from lakelayers.llm.labels import is_held_out
 from lakelayers.llm.mixing import plan_mix
+from lakelayers.llm.ordering import with_running_sum
 from lakelayers.llm.pii import personal_data
 from lakelayers.llm.quality import QualityModel, fit_quality_model, score_quality
-from lakelayers.llm.skew import salted_join, with_running_sum
 from lakelayers.llm.token_counts import length_histogram
 from lakelayers.llm.toxicity import fit_lexicon, score_toxicity
 from lakelayers.llm.url_filters import ALLOW, BLOCK, filter_urls
+from lakelayers.operators.skew import salted_join
 from lakelayers.scratch import materialize
 from lakelayers.session import configure
 

@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelayers.llm.skew import with_running_sum
+from lakelayers.llm.ordering import with_running_sum
 from lakelayers.llm.tasks import Shared
 from lakelayers.scratch import materialize
 

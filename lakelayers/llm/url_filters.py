@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from lakelayers.llm.components import connected_components
 from lakelayers.llm.markup import attributes, decoded, tokens
-from lakelayers.llm.skew import salted_join
 from lakelayers.llm.urls import lower_ascii, url_host, url_path, url_query
+from lakelayers.operators.skew import salted_join
 from lakelayers.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
