@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakelayers.operators.skew import salted_join
+from lakelayers.scratch import materialize
 
 
 def is_held_out(doc_id: Column, folds: int = 5) -> Column:
@@ -13,7 +13,15 @@ def is_held_out(doc_id: Column, folds: int = 5) -> Column:
     return F.crc32(doc_id.cast("string")) % folds == 0
 
 
-def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of `docs` that `labels` covers, each with the mean `label` of its `doc_id`."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """The `doc_id`, `text` and mean `label` of the documents with one of `max_examples` ids.
+
+    The ids are drawn from `labels` by their hash. That bounds their broadcast, so the corpus is
+    not shuffled for the sake of its few labelled rows. Null ids and labels are ignored.
+    """
     known = labels.select("doc_id", F.col("label").cast("double")).dropna()
-    return salted_join(docs, known.groupBy("doc_id").agg(F.avg("label").alias("label")), "doc_id")
+    known = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
+    if (count := known.count()) > max_examples:
+        draw = F.pmod(F.xxhash64("doc_id"), F.lit(count))
+        known = known.where(draw < 2 * max_examples).orderBy(draw, "doc_id").limit(max_examples)
+    return docs.select("doc_id", "text").join(F.broadcast(materialize(known)), "doc_id")

@@ -11,8 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakelayers.llm.documents import document_key
-from lakelayers.llm.labels import labelled
+from lakelayers.llm.labels import labelled_sample
 from lakelayers.llm.tasks import Shared, text_slices
 from lakelayers.llm.words import (
     Sequences,
@@ -22,7 +21,6 @@ from lakelayers.llm.words import (
     sorted_distinct,
     split_words,
 )
-from lakelayers.scratch import materialize
 
 # A text's terms are its words, their shapes and their lengths, and two kinds of repetition.
 _WORD_TERMS, _SHAPE_TERMS, _LENGTH_TERMS, _REPETITION_TERMS = 768, 238, 16, 2
@@ -71,12 +69,9 @@ def fit_quality_model(
     """Learn the space from the documents that `labels` (`doc_id`, `label` 0 or 1) covers.
 
     At most `max_examples` of them are used, chosen by a hash. That bounds the model, at 2 kB per
-    example while it is fitted. Null ids and labels are ignored, as are texts without words. A
-    repeated row is one example, and a document with several labels has their mean.
+    example while it is fitted. Null ids and labels are ignored, as are texts without words. An id
+    is one example however often it occurs, with the mean of its labels.
     """
-    texts = docs.select(document_key(), "text")
-    keys = labelled(materialize(texts.select("key.doc_id", "key").distinct()), labels)
-    sample = keys.orderBy(F.xxhash64("key"), "key").limit(max_examples)
 
     @F.arrow_udf("binary")
     def packed_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -85,11 +80,11 @@ def fit_quality_model(
             yield pa.array([row.tobytes() for chunk in chunks for row in chunk], pa.binary())
 
     examples = (
-        texts.join(F.broadcast(sample), "key")
-        .select("key.*", "label", packed_terms("text").alias("terms"))
-        .distinct()
+        labelled_sample(docs, labels, max_examples)
+        .groupBy("doc_id", "label")
+        .agg(F.max(packed_terms("text")).alias("terms"))
         .toArrow()
-        .sort_by([("doc_id", "ascending"), ("hash", "ascending")])
+        .sort_by("doc_id")
     )
     terms = np.frombuffer(b"".join(examples["terms"].to_pylist()), np.float16).reshape(-1, _TERMS)
     has_words = terms.any(axis=1)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelayers.llm.folding import folded_words
-from lakelayers.llm.labels import labelled
+from lakelayers.llm.labels import labelled_sample
 from lakelayers.llm.tasks import Shared
 from lakelayers.scratch import materialize
 
@@ -105,9 +105,10 @@ def fit_lexicon(
     labels: DataFrame,
     seed: Lexicon = ENGLISH_ABUSE,
     min_precision: float = 0.7,
+    max_examples: int = 500_000,
     max_entries: int = 100_000,
 ) -> Lexicon:
-    """Extend `seed` from all documents that `labels` (`doc_id`, `label` 0 or 1) covers.
+    """Extend `seed` from up to `max_examples` documents with `labels` (`doc_id`, `label` 0 or 1).
 
     A word or stem enters if at least `min_precision` of its uses are in toxic documents, and
     chance cannot explain that. This share is its weight. The `max_entries` best attested are kept,
@@ -116,7 +117,7 @@ def fit_lexicon(
     Null ids and labels are ignored, and a document with several labels is toxic if half of them
     say so. Without examples of both kinds, the result is `seed`.
     """
-    texts = labelled(docs.select("doc_id", "text"), labels)
+    texts = labelled_sample(docs, labels, max_examples)
     examples = materialize(texts.select("text", (F.col("label") >= 0.5).alias("toxic")))
     learned = _telling_entries(materialize(_word_uses(examples)), min_precision, max_entries)
     lexicon = replace(seed, weights={**seed.weights, **learned})
@@ -161,7 +162,8 @@ def _word_uses(examples: DataFrame) -> DataFrame:
 def _telling_entries(uses: DataFrame, min_precision: float, max_entries: int) -> dict[str, float]:
     word, toxic, clean = F.col("word"), F.col("toxic"), F.col("clean")
     uses = uses.where(word != "")
-    all_toxic, all_clean, tried = uses.agg(F.sum(toxic), F.sum(clean), F.count_if(toxic > 0)).first()
+    totals = uses.agg(F.sum(toxic), F.sum(clean), F.count_if(toxic > 0))
+    all_toxic, all_clean, tried = totals.first()
     if not all_toxic or not all_clean:
         return {}
 
@@ -187,8 +189,8 @@ def _telling_entries(uses: DataFrame, min_precision: float, max_entries: int) ->
     # Among so many words, chance gives about one a likelihood ratio as high as their number.
     evidence = surprise(toxic, all_toxic) + surprise(clean, all_clean)
     precision = toxic / (toxic + clean + 1)
-    leans_toxic = toxic / all_toxic > clean / all_clean
-    telling = entries.where(leans_toxic & (precision >= min_precision) & (evidence > math.log(tried)))
+    leans_toxic = (toxic / all_toxic > clean / all_clean) & (precision >= min_precision)
+    telling = entries.where(leans_toxic & (evidence > math.log(tried)))
     best = telling.orderBy(evidence.desc(), "entry").limit(max_entries)
     return dict(best.select("entry", precision).collect())
 
