@@ -18,6 +18,12 @@ from lakelayers.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+# What a URL can gain and still name the same page: a user, a "www" or mobile prefix, the root's
+# dot and a standard port; a final slash or index file; and parameters that only track a visit.
+_HOST_TRIMMINGS = r"\A([^@]*+@)?((www|m)\.)?|\.?(:(80|443))?\z"
+_PATH_TRIMMINGS = r"/(index\.(html?|php))?\z"
+_TRACKING_PARAMETER = r"[?&](utm_\w+|ref|fbclid|gclid)=[^&]*"
+
 _REFRESH = re.compile(r"""\s*+[0-9.]++\s*+[;,]\s*+(?:url\s*+=\s*+)?['"]?([^'"]+)""", re.IGNORECASE)
 _CLOSED_REFERENCE = re.compile(r"&#?\w++;")
 
@@ -29,25 +35,29 @@ def filter_urls(
 
     A rule fits its host and all subdomains, where the URL's path starts with the rule's. The
     longest rule decides, and of equally long ones an "allow". URLs are aliases if a chain of
-    `redirects` (`url`, `target`), refresh tags or canonical links joins them in either direction;
-    scheme and fragment make no difference. A page that no rule fits is blocked if one of its
-    aliases is, crawled or not. A page that a rule allows stays allowed.
+    `redirects` (`url`, `target`), refresh tags or canonical links joins them in either direction.
+    Every URL also counts as linked to its `plain_address`, and scheme and fragment make no
+    difference. A page that no rule fits is blocked if one of its aliases is, crawled or not. A page
+    that a rule allows stays allowed.
 
     The result has a row per input row: `page_id`, `host`, `path`, its own `rule` or null,
     `verdict`, and as `blocked_by` the rule that blocks it, directly or through an alias.
 
     A null URL or one without "://" has an empty host and path and no aliases, and is allowed. Rules
     and redirects with a null are ignored, except that a rule's null path is empty. Null ids are
-    passed on, repeated rows are returned again, other columns are ignored, and no rows give no rows.
+    passed on, repeated rows are returned again and other columns are ignored. No rows give no rows.
     """
     links = page_aliases(pages)
     if redirects is not None:
         links = links.union(redirects.select("url", "target"))
-    edges = links.select(_address(F.col("url")).alias("a"), _address(F.col("target")).alias("b"))
-    aliases = connected_components(edges.where("a.host != '' AND b.host != ''"))
+    ends = _address(F.col("url")).alias("a"), _address(F.col("target")).alias("b")
+    declared = materialize(links.select(*ends))
+    located = materialize(pages.select("page_id", _address(F.col("url")).alias("address")))
+    named = located.select("address").union(declared.select(F.explode(F.array("a", "b"))))
+    implied = named.select("address", plain_address(F.col("address")))
+    aliases = connected_components(declared.union(implied).where("a.host != '' AND b.host != ''"))
     aliases = aliases.withColumnRenamed("node", "address")
 
-    located = materialize(pages.select("page_id", _address(F.col("url")).alias("address")))
     addresses = located.select("address").union(aliases.select("address")).distinct()
     ruled = materialize(_deciding_rules(addresses, rules))
     blocked_components = (
@@ -81,6 +91,16 @@ def page_aliases(pages: DataFrame) -> DataFrame:
     return declaring.select("url", F.explode(targets("url", "html")).alias("target"))
 
 
+def plain_address(address: Column) -> Column:
+    """The form to which sites conventionally redirect an address (`host`, `path`, `query`)."""
+    query = F.regexp_replace(address["query"], _TRACKING_PARAMETER, "")
+    return F.struct(
+        F.regexp_replace(address["host"], _HOST_TRIMMINGS, "").alias("host"),
+        F.regexp_replace(address["path"], _PATH_TRIMMINGS, "").alias("path"),
+        F.regexp_replace(query, r"\A&", "?").alias("query"),
+    )
+
+
 def _address(url: Column) -> Column:
     return F.struct(
         url_host(url).alias("host"), url_path(url).alias("path"), url_query(url).alias("query")
