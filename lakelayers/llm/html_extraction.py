@@ -21,7 +21,7 @@ from lakelayers.operators.skew import salted_join
 from lakelayers.scratch import materialize
 
 _COPIED_SHARE = 0.9
-_HEADLINE_BONUS = 3
+_OPENING_BONUS = 4
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -36,10 +36,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     too: lines that it marks as such go, and paragraphs of a declared article stay even if shared.
     The remaining lines are joined by one space.
 
-    Null or empty HTML gives an empty text. A page without a host, or alone on it, is judged by its
-    markup alone. Pages with one path are never paired with each other, and the one with the lowest
-    id stands for them. Null ids are passed on, repeated rows are returned again, other columns are
-    ignored, and no rows give no rows.
+    Null or empty HTML gives an empty text, and is nobody's neighbour. A page without a host, or
+    alone on it, is judged by its markup alone. Pages with one path are never paired with each
+    other, and the one with the lowest id stands for them. Null ids are passed on, repeated rows are
+    returned again, other columns are ignored, and no rows give no rows.
     """
     url = F.col("url")
     place = F.struct(url_host(url).alias("host"), url_path(url).alias("path"))
@@ -106,8 +106,10 @@ def _fullest_part(lines: dict[int, Line]) -> range:
     for line in lines.values():
         sizes[line.box] += len(line.text)
     headlines = [number for number, line in lines.items() if line.is_headline][:1]
-    for number in headlines:
-        sizes[lines[number].box] *= _HEADLINE_BONUS
+    # Comments can be longer than the article, but do not follow the headline directly.
+    following = (line for number, line in lines.items() if headlines and number > headlines[0])
+    if opening := next(following, None):
+        sizes[opening.box] *= _OPENING_BONUS
     first, end = max(lines.values(), key=lambda line: sizes[line.box]).reach
     return range(min([first, *headlines]), end)
 
@@ -126,6 +128,7 @@ def _neighbours(pages: DataFrame) -> DataFrame:
         hosted.select("place.*", "page_id", line_fingerprints("html").alias("lines"))
         .groupBy("host", "path")
         .agg(first_page["lines"].alias("lines"))
+        .where(F.size("lines") > 0)
     )
     paired = with_neighbours(places, F.struct("path", "lines"), "path", within=["host"])
     return paired.select(F.struct("host", "path").alias("place"), "previous", "next")

@@ -32,12 +32,13 @@ _ENDED_BY = {
 # The words by which classes, ids and roles commonly name the surroundings of an article.
 _FURNITURE_NAME = re.compile(
     r"""(?<![a-z])(?<!with[-_])(?<!has[-_])(?<!no[-_])(?<!tag-)(?<!category-)(?:
-        ad | advert\w* | alert | alertdialog | aside | banner | breadcrumb | comment | complementary
-      | consent | contentinfo | cookie | copyright | dialog | disclaimer | disqus | foot | footer
-      | gdpr | header | login | masthead | menu | menubar | modal | nav | navbar | navigation
-      | newsletter | notice | pager | pagination | popup | promo | recommended | related | replies
-      | reply | search | share | sharing | sidebar | signup | social | sponsor\w* | subscribe
-      | toolbar | topbar | widget
+        ad | adsbygoogle | advert\w* | alert | alertdialog | aside | banner | breadcrumb | comment
+      | complementary | consent | contentinfo | cookie | copyright | dialog | disclaimer | disqus
+      | feedback | foot | footer | ftr | gdpr | hdr | header | login | masthead | menu | menubar
+      | modal | nav | navbar | navigation | newsletter | notice | notification | overlay | pager
+      | pagination | popup | promo | rail | recommended | related | replies | reply | search | share
+      | sharing | side | sidebar | signup | social | sponsor\w* | subscribe | teaser | toolbar
+      | topbar | trending | widget
     )s?(?![a-z])""",
     re.VERBOSE,
 )
@@ -70,7 +71,7 @@ class _Element:
     """An element, which holds the lines from `first` to before `end`."""
 
     is_unread = is_named_furniture = is_article = has_headline = False
-    is_furniture = in_article = False
+    is_furniture = in_main = in_article = False
     names = ""
     characters = 0
 
@@ -195,7 +196,9 @@ def _mark_parts(outline: _Outline) -> _Element | None:
             and 2 * element.characters > root.characters
         )
         is_marked = element.is_named_furniture or element.tag in _FURNITURE
-        element.is_furniture = element.parent.is_furniture or is_marked and not is_wrapper
+        element.in_main = element.tag == "main" or element.parent.in_main
+        if not (element.in_main and element.tag == "h1"):
+            element.is_furniture = element.parent.is_furniture or is_marked and not is_wrapper
 
     readable = [0]
     for text, block, linked in outline.lines:
