@@ -51,7 +51,7 @@ def personal_data(
     are the valid email addresses, IP addresses, card and phone numbers. They are always reported,
     and serve as seeds, along with any known `seeds` (`value`, `kind`) of the caller's own kinds.
     An identifier that was discovered in one place is reported in all. Where kinds tie, the last in
-    the alphabet wins. Intermediate tables hold hashes of identifiers and contexts, never their text.
+    the alphabet wins. Intermediate tables hold only hashes of identifiers and contexts.
 
     Null and empty texts have no spans. Null ids are passed on, repeated rows are reported again,
     and copies give a pattern no more weight. Other columns are ignored, and no rows give no rows.
