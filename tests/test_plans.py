@@ -14,6 +14,7 @@ from lakelayers.jobs.rest import MAY_1, deployed_entries, recorded_network
 from lakelayers.jobs.sandbox import Sandbox, shipped
 from lakelayers.jobs.trip_gold import gold_merge_actions
 from lakelayers.operators.merge import latest_per_key, look_up
+from lakelayers.operators.skew import salted_join
 from tests.support import plan_of
 
 
@@ -93,3 +94,17 @@ def test_a_look_up_splits_a_hot_key_over_several_tasks(spark):
     found = look_up(rows, rows.groupBy("key").count(), ["key"]).agg(F.max("count"), F.max("id"))
     assert tuple(found.collect()[0]) == (30_000, 89_999)
     assert "skew=true" in plan_of(found)
+
+
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_a_salted_join_deals_a_hot_key_out_and_keeps_every_row(spark, hot_key):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    rows = session.range(90_000, numPartitions=24).selectExpr(f"if(id % 3 = 0, {hot_key}, id) key")
+    counts = rows.groupBy("key").count().where("NOT key <=> 1")
+    joined = salted_join(rows, counts, "key", "left").withColumn("task", F.spark_partition_id())
+    found = joined.select("count", "task").collect()
+    assert Counter(count for count, _ in found) == {30_000: 30_000, 1: 59_999, None: 1}
+    assert max(Counter(task for _, task in found).values()) < 12_000
