@@ -18,7 +18,6 @@ from lakelayers.llm.tasks import Shared
 from lakelayers.scratch import materialize
 
 _SHORTEST_STEM, _LONGEST_STEM = 3, 10
-_FEWEST_WORDS_PER_STEM = 3
 _DENSITY_STEP = 1e-4
 
 
@@ -171,15 +170,13 @@ def _telling_entries(uses: DataFrame, min_precision: float, max_entries: int) ->
         F.when(F.length(word) >= length, F.concat(F.left(word, F.lit(length)), F.lit("*")))
         for length in range(_SHORTEST_STEM, _LONGEST_STEM + 1)
     )
+    # A stem must hold up without its commonest word, or "loser" alone would condemn "lose*".
+    discount = F.when(F.col("entry").endswith("*"), F.max(toxic)).otherwise(0)
     entries = (
         uses.withColumn("entry", F.explode(F.array_compact(F.array(word, *stems))))
         .groupBy("entry")
-        .agg(
-            F.count_if(toxic > 0).alias("words"),
-            F.sum(toxic).alias("toxic"),
-            F.sum(clean).alias("clean"),
-        )
-        .where(~F.col("entry").endswith("*") | (F.col("words") >= _FEWEST_WORDS_PER_STEM))
+        .agg((F.sum(toxic) - discount).alias("toxic"), F.sum(clean).alias("clean"))
+        .where(toxic > 0)
     )
 
     def surprise(count: Column, in_all: int) -> Column:

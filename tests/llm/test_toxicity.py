@@ -93,6 +93,14 @@ def test_a_learned_lexicon_knows_unseen_forms_and_ignores_the_words_of_copies(sp
     assert list(map(round, scores(documents(spark, unseen), lexicon))) == [1, 0] * 21
 
 
+def test_one_insult_does_not_condemn_the_words_that_start_like_it(spark):
+    texts = [edited(prose(n), 9, word="xorqen") for n in range(60)]
+    texts += [edited(prose(n), 9, word=f"xorq{ending}") for n, ending in enumerate("abcdef")]
+    texts += [prose(n) for n in range(100, 400)]
+    known = labels(spark, [(n, int(n < 63)) for n in range(len(texts))])
+    assert list(fit_lexicon(documents(spark, texts), known, Lexicon({})).weights) == ["xorqen"]
+
+
 def test_the_score_is_by_length_and_covers_the_whole_text(spark):
     long, insults = prose(1, 200_000), "you stupid idiot "
     found = scores(documents(spark, [insults, insults + long, f"{long} {insults * 2000}"]))
