@@ -1,6 +1,6 @@
 """The landing zone: REST responses kept as JSON, in one folder per destination.
 
-    feed=trips/year=2024/month=05/day=01/path=trips%2Fnorth/file_name=a.json/part-<id>.txt
+    feed=trips/year=2024/month=05/day=01/destination=trips%2Fnorth%2Fa.json/part-<id>.txt
 
 The feed is the first folder of the destination's path, and only a dated zone has the date. A file
 holds one line per response or page, with the records as they were sent and where they came from:
@@ -70,7 +70,8 @@ class LandingZone:
         folders = {
             "feed": _folder_name(F.substring_index("path", "/", 1)),
             **(dates if self.dated else {}),
-            **{name: _folder_name(F.col(name)) for name in DESTINATION},
+            # Encoding the name keeps "a" with "b/c" apart from "a/b" with "c".
+            "destination": _folder_name(F.concat_ws("/", "path", F.url_encode("file_name"))),
         }
         lines = pages.select(_line(), *(value.alias(name) for name, value in folders.items()))
         writer = lines.write.partitionBy(*folders).option("partitionOverwriteMode", "dynamic")

@@ -82,7 +82,7 @@ def test_an_ingestion_fails_until_a_restart_has_landed_everything(spark, run, la
     assert run(*ingest, "--dated") == (1, "no_answer: 1\n")
     assert run(*ingest, "--dated", "--restart") == (0, "ok: 1\n")
     (file,) = files_in(lake.location / "landing/dated")
-    assert file.startswith("feed=trips/year=2024/month=05/day=01/path=trips/file_name=a.json/")
+    assert file.startswith("feed=trips/year=2024/month=05/day=01/destination=trips%2Fa.json/")
     assert run("validate", manifest) == (1, "manifest.json, entry 1: bad_scheme\n")
 
 

@@ -136,11 +136,11 @@ def test_a_restart_requests_only_failures_and_respects_manifest_order(spark, lak
     )
     ingestion = ingestion_into(lake, network)
     ingestion.run(manifest(spark, "fggfx", ["kept", "kept", "taken", "taken", "never"]), DAY_1)
-    kept = files_in(ingestion.zone.root, "file_name=kept/*")
+    kept = files_in(ingestion.zone.root, "*kept/*")
     ingestion.restart(DAY_1)
     assert outcomes(ingestion, "attempts") == [(2,), (1,), (1,), (2,), (2,)]
     assert landed(ingestion) == [("kept", DAY_1, 2, 1), ("taken", DAY_1, 4, 2)]
-    assert files_in(ingestion.zone.root, "file_name=kept/*") == kept != {}
+    assert files_in(ingestion.zone.root, "*kept/*") == kept != {}
     with pytest.raises(LakeError, match="no run"):
         ingestion.restart(DAY_2)
 
@@ -244,7 +244,7 @@ def test_a_product_reads_each_dated_file_once(spark, lake, two_days_of_fares):
     for dates in ([DAY_1], [DAY_1, DAY_2]):
         ingestion.run(manifest(spark, "a", ["a.json"]), *dates)
         refresh(product_over_landing(snapshot=False), lake)
-    assert files_in(ingestion.zone.root, "year=2024/month=05/day=02/path=trips/file_name=a.json/*")
+    assert files_in(ingestion.zone.root, "year=2024/month=05/day=02/destination=trips%2Fa.json/*")
     assert rows_of(lake.table("gold.fares").read()) == [("a", 1, 1.0), ("b", 1, 2.0)]
 
 

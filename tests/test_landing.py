@@ -41,7 +41,7 @@ def test_safe_names_are_distinct_visible_path_segments(names):
 def test_records_land_exactly_as_they_were_sent(lake):
     zone = lake.landing_zone()
     land(zone, page('[\r\n {"z": 1.50, "a": "],\\n"} ,\n[], "{}" ]'))
-    (file,) = Path(zone.root.path, "feed=sites/path=sites/file_name=a.json").glob("part-*")
+    (file,) = Path(zone.root.path, "feed=sites/destination=sites%2Fa.json").glob("part-*")
     (line,) = file.read_text().splitlines()
     assert json.loads(line)["records"] == [{"z": 1.5, "a": "],\n"}, [], "{}"]
     assert '"z": 1.50' in line
