@@ -14,8 +14,8 @@ def document_key(*more: str) -> Column:
     Decisions are joined back by this key, so they reach the right rows even where ids are null or
     repeated. Keys sort by id, null first.
     """
-    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64("text", *more).alias("hash")).alias("key")
+    # In the very type that it has when read back, or a join would cast it and shuffle again.
+    return F.struct("doc_id", F.xxhash64("text", *more)).cast(KEY_TYPE).alias("key")
 
 
 def keyed_rows(docs: DataFrame, *more: str) -> DataFrame:

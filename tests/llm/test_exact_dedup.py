@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lakelayers.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, sha256
+from lakelayers.session import session_setting
 from tests.llm.corpora import documents, documents_with_ids, prose, with_clashing_columns
 from tests.support import plan_of, rows_of
 
@@ -82,3 +83,9 @@ def test_contents_are_combined_in_three_stages_without_python(spark, monkeypatch
     keys = re.findall(r"^Keys \[\d\]: \[(.*)\]", re.sub(r"#\d+", "", plans[0]), re.MULTILINE)
     assert keys == [*["digest, salt, content"] * 2, *["digest, content"] * 2]
     assert not re.search("Python|Arrow|Pandas", "".join(plans))
+
+
+def test_applying_the_decisions_shuffles_the_rows_once(spark):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = plan_of(drop_exact_duplicates(documents(spark, "abc")))
+    assert len(re.findall(r"Exchange\nInput.*(row#|valueWithExtremumOrdering)", plan)) == 1
