@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakelayers.errors import LakeError
 from lakelayers.filesystem import Location, ScratchFolder
-from lakelayers.session import is_local
+from lakelayers.session import is_local, session_setting
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
@@ -35,10 +37,12 @@ def temporary_scratch() -> Iterator[None]:
 def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table, and read it back.
 
-    Unlike a checkpoint, the result has a known size and can be read column by column.
+    Unlike a checkpoint, the result has a known size and can be read column by column. The shuffle
+    files that led to it are released at once, rather than at some later garbage collection.
     """
     folder = folder or scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder.path)
+    with session_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+        rows.write.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
