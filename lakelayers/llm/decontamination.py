@@ -31,6 +31,9 @@ _TERM_WORDS = 2
 _PIECE_STRIDE = 16
 _PASSAGE_STRIDE = 2 * _PIECE_STRIDE
 
+# Leaks are mostly rare, and then their removal needs no shuffle of the corpus.
+_MOST_BROADCAST_KEYS = 500_000
+
 _LEAK_COLUMNS = (
     f"key {KEY_TYPE}, item_id BIGINT, score DOUBLE, question_overlap DOUBLE, answer_overlap DOUBLE"
 )
@@ -86,6 +89,8 @@ def benchmark_leaks(
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows of `docs` in which `benchmark_leaks` finds nothing, with all their columns."""
     leaking = benchmark_leaks(docs, items, rule).select("key").distinct()
+    if leaking.count() <= _MOST_BROADCAST_KEYS:
+        return keyed_rows(docs).join(F.broadcast(leaking), "key", "left_anti").select("row.*")
     return salted_join(keyed_rows(docs), leaking, "key", "left_anti").select("row.*")
 
 

@@ -7,6 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from lakelayers.llm import decontamination
 from lakelayers.llm.bm25 import Bm25Index
 from lakelayers.llm.decontamination import benchmark_leaks, drop_contaminated, split_items
 from tests.llm.corpora import documents, documents_with_ids, edited, prose, with_clashing_columns
@@ -90,7 +91,9 @@ def test_a_benchmark_too_large_for_one_index_is_searched_in_shards(spark):
     assert found == [(n, n) for n in range(1, 30, 2)]
 
 
-def test_odd_documents_and_items_have_a_defined_result(spark):
+@pytest.mark.parametrize("broadcast_keys", [0, 10])
+def test_odd_documents_and_items_have_a_defined_result(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(decontamination, "_MOST_BROADCAST_KEYS", broadcast_keys)
     leak = f"{QUESTION} {ANSWER}"
     rows = [(None, leak), (None, prose(1)), (1, leak), (1, leak), (1, None), (2, ""), (2, "")]
     docs = with_clashing_columns(documents_with_ids(spark, [*rows, (3, "too short to tell")]))
