@@ -51,8 +51,8 @@ class LeakRule:
     """
 
     min_score: float = 0.25
-    run_words: int = 3
-    min_overlap: float = 0.6
+    run_words: int = 2
+    min_overlap: float = 0.5
     verbatim_words: int = 13
     min_words: int = 5
 
