@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -79,16 +80,23 @@ def fit_quality_model(
             chunks = (term_vectors(batch[part]).astype(np.float16) for part in text_slices(batch))
             yield pa.array([row.tobytes() for chunk in chunks for row in chunk], pa.binary())
 
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        terms = np.frombuffer(b"".join(row["terms"] for row in rows), np.float16)
+        marks = np.array([row["label"] for row in rows])
+        model = _fit(terms.reshape(-1, _TERMS), marks, dimensions)
+        yield pa.record_batch({"model": [pickle.dumps(vars(model))]})
+
     examples = (
         labelled_sample(docs, labels, max_examples)
         .groupBy("doc_id", "label")
         .agg(F.max(packed_terms("text")).alias("terms"))
-        .toArrow()
-        .sort_by("doc_id")
     )
-    terms = np.frombuffer(b"".join(examples["terms"].to_pylist()), np.float16).reshape(-1, _TERMS)
-    has_words = terms.any(axis=1)
-    return _fit(terms[has_words], examples["label"].to_numpy()[has_words], dimensions)
+    # The bounded sample is decomposed on an executor, so that only the model comes back.
+    fitted = examples.repartition(1).sortWithinPartitions("doc_id").mapInArrow(fit, "model BINARY")
+    if found := fitted.collect():
+        return QualityModel(**pickle.loads(found[0].model))
+    return _fit(np.zeros((0, _TERMS)), np.zeros(0), dimensions)
 
 
 def score_quality(
@@ -163,6 +171,8 @@ def _repetitions(words: Sequences, owners: np.ndarray) -> tuple[np.ndarray, np.n
 
 def _fit(terms: np.ndarray, labels: np.ndarray, dimensions: int) -> QualityModel:
     """A truncated singular value decomposition of the centred terms, through their Gram matrix."""
+    has_words = terms.any(axis=1)
+    terms, labels = terms[has_words], labels[has_words]
     centre = terms.sum(axis=0, dtype=np.float64) / max(len(terms), 1)
     blocks = np.array_split(terms, len(terms) // _EXAMPLES_AT_ONCE + 1)
     gram = sum((centred := block - centre).T @ centred for block in blocks)
