@@ -1,20 +1,20 @@
 """A self-join on the Jaccard index of word n-grams, with Bayesian pruning of the candidates.
 
 1. Documents with equal shingle sets become one node, so copies never form pairs.
-2. Nodes meet in the buckets of their MinHash bands. A large bucket is cut into blocks, and every
-   two blocks make a tile, so that no task holds more than two blocks of it.
-3. Within a tile, sketches are compared a few values at a time, and a pair is dropped as soon as it
-   is unlikely to reach the threshold (Satuluri and Parthasarathy, 2012).
-4. Only nodes with a surviving pair have their text sent to that tile, to be verified exactly.
-5. A tile reports how many links each node has, and one edge per node that keeps its links
-   connected. Pairs never become rows.
+2. Nodes meet in the buckets of their MinHash bands.
+3. In crowded buckets, each node is measured against a central one. The Jaccard distance is a
+   metric, so those within half the allowed distance are all similar to each other. They form a
+   core, whose links are counted without looking at its pairs.
+4. The sketches of all other pairs are compared a few values at a time, and a pair is dropped as
+   soon as it is unlikely to reach the threshold (Satuluri and Parthasarathy, 2012).
+5. The remaining pairs are verified on their whole texts, and links are joined into classes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +24,14 @@ from pyspark.sql import functions as F
 
 from lakelayers.llm.components import connected_components
 from lakelayers.llm.documents import KEY_TYPE, document_key, keep_documents
-from lakelayers.llm.minhash import SKETCH_VALUE, Similarity
-from lakelayers.llm.tasks import group_starts, slices_within, text_chunks, whole_groups
+from lakelayers.llm.minhash import Similarity
+from lakelayers.llm.tasks import text_chunks, text_slices
+from lakelayers.llm.tiles import assign_seats, promising_seats, verified_links
 from lakelayers.llm.words import sorted_distinct
-from lakelayers.operators.skew import salted_join, shuffle_partitions
+from lakelayers.operators.skew import salted_join
 from lakelayers.scratch import materialize
 
-_TILE = ("bucket", "low_block", "high_block")
-_SEAT = (*_TILE, "block", "band", "node")
-_BLOCK_SHINGLES = 1_000_000
-_PAIRS_AT_ONCE = 50_000
+_CROWDED_SHARE_OF_BLOCK = 0.25
 
 
 def near_duplicates(
@@ -49,21 +47,43 @@ def near_duplicates(
     copies of each other, and so do repeated rows. A null id counts as the lowest. Other columns
     are ignored, and no rows give no rows.
     """
+    return _classified(docs, similarity, block_size, (1 + similarity.threshold) / 2)
+
+
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 1000
+) -> DataFrame:
+    """The one row of each class that `near_duplicates` keeps, with all its columns."""
+    # Links need no counting here, so everything that is linked to a centre can be in its core.
+    classified = _classified(docs, similarity, block_size, similarity.threshold)
+    return keep_documents(docs, classified.where("kept"))
+
+
+def _classified(
+    docs: DataFrame, similarity: Similarity, block_size: int, core_threshold: float
+) -> DataFrame:
     texts = docs.select(document_key(), "text")
-    sketched = materialize(
-        texts.mapInArrow(
-            partial(_sketch, similarity),
-            f"key {KEY_TYPE}, digest BINARY, shingles BIGINT, sketch BINARY",
-        )
-    )
+    columns = f"key {KEY_TYPE}, digest BINARY, shingles BIGINT, sketch BINARY"
+    sketched = materialize(texts.mapInArrow(partial(_sketch, similarity), columns))
     nodes = materialize(
         sketched.groupBy("digest", "shingles", "sketch")
         .agg(F.min("key").alias("key"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    links = materialize(_links(nodes, texts, similarity, block_size))
-    members = salted_join(sketched.select("key", "digest"), _classes(nodes, links), "digest")
-    return members.select(
+    members = materialize(_bucket_members(nodes, similarity))
+    met = nodes.select("node", "key", "copies").join(members.select("node").distinct(), "node")
+    node_texts = materialize(texts.dropDuplicates(["key"]).join(met, "key").drop("key"))
+
+    crowds = members.where(F.col("nodes") > _CROWDED_SHARE_OF_BLOCK * block_size)
+    cores = _cores(crowds, node_texts, replace(similarity, threshold=core_threshold))
+    own_core = F.coalesce("core", -1 - F.col("node"))
+    members = members.join(cores.drop("copies"), "node", "left").withColumn("core", own_core)
+
+    seats = assign_seats(materialize(members), block_size)
+    seats = promising_seats(seats.join(nodes.select("node", "sketch"), "node"), similarity)
+    links = verified_links(materialize(seats).join(node_texts, "node"), similarity)
+    classes = _classes(nodes, materialize(links.unionByName(_links_within(cores))))
+    return salted_join(sketched.select("key", "digest"), classes, "digest").select(
         "key.doc_id",
         F.col("first.doc_id").alias("class_id"),
         "n_links",
@@ -72,69 +92,62 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The one row of each class that `near_duplicates` keeps, with all its columns."""
-    return keep_documents(docs, near_duplicates(docs, similarity).where("kept"))
-
-
-def _links(
-    nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int
-) -> DataFrame:
-    """Per tile, each linked `node` with its number of `links` and a `root` that it reaches."""
-    seats = _seats(nodes, similarity, block_size)
-    with_sketches = _by_tile(seats.join(nodes.select("node", "sketch"), "node"))
-    promising = materialize(with_sketches.mapInArrow(partial(_prune, similarity), seats.schema))
-
-    wanted = nodes.select("node", "key", "copies").join(promising, "node", "left_semi")
-    wanted_texts = texts.dropDuplicates(["key"]).join(wanted, "key").drop("key")
-    return _by_tile(promising.join(wanted_texts, "node")).mapInArrow(
-        partial(_verify, similarity), "node BIGINT, links BIGINT, root BIGINT"
-    )
-
-
-def _seats(nodes: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
-    """A row for each node and each tile in which it meets others."""
-    width = similarity.band_size * SKETCH_VALUE.itemsize
+def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `node` with every `band` and `bucket` in which it is one of several `nodes`."""
+    width = similarity.band_bytes
     buckets = [
         F.xxhash64(F.lit(band), F.substring("sketch", band * width + 1, width))
         for band in range(similarity.bands)
     ]
-    banded = nodes.select(
-        "node", "shingles", F.posexplode(F.array(*buckets)).alias("band", "bucket")
-    )
-    load = F.greatest(F.count("*") / block_size, F.sum("shingles") / _BLOCK_SHINGLES)
-    shared = (
-        banded.groupBy("bucket")
-        .agg(F.count("*").alias("nodes"), F.ceil(load).cast("int").alias("blocks"))
-        .where("nodes > 1")
-    )
-    return (
-        salted_join(banded, shared, "bucket")
-        .withColumn("block", F.pmod(F.hash("node"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("low_block", F.least("block", "other"))
-        .withColumn("high_block", F.greatest("block", "other"))
-        .select(*_SEAT)
-    )
+    each_bucket = F.posexplode(F.array(*buckets)).alias("band", "bucket")
+    banded = nodes.select("node", "shingles", each_bucket)
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("nodes")).where("nodes > 1")
+    return salted_join(banded, shared, "bucket")
+
+
+def _cores(crowds: DataFrame, node_texts: DataFrame, closeness: Similarity) -> DataFrame:
+    """Each `node` that is close to the centre of its buckets, with that `core` and its `copies`.
+
+    The most central node is the one that shares its buckets with the most others.
+    """
+    if crowds.isEmpty():
+        return node_texts.select("node", F.col("node").alias("core"), "copies").limit(0)
+
+    @F.arrow_udf("boolean")
+    def is_close(texts: pa.Array, centres: pa.Array) -> pa.Array:
+        found, first, second = [], np.array([0]), np.array([1])
+        for part in text_slices(texts, centres):
+            for pair in zip(closeness.shingles(texts[part]), closeness.shingles(centres[part])):
+                found.extend(closeness.are_similar(list(map(sorted_distinct, pair)), first, second))
+        return pa.array(found, pa.bool_())
+
+    standing = crowds.groupBy("node").agg(F.struct(F.sum("nodes"), "node").alias("standing"))
+    leaders = crowds.join(standing, "node").groupBy("bucket").agg(F.max("standing").alias("leader"))
+    followers = salted_join(crowds, leaders, "bucket").groupBy("node")
+    followers = materialize(followers.agg(F.max("leader")["node"].alias("core")))
+    centres = node_texts.selectExpr("node AS core", "text AS centre")
+    paired = salted_join(followers.join(node_texts, "node"), centres, "core", census=followers)
+    return materialize(paired.where(is_close("text", "centre")).select("node", "core", "copies"))
 
 
-def _by_tile(seats: DataFrame) -> DataFrame:
-    # A tile's work is out of proportion to its bytes, so Spark must not merge small partitions.
-    tasks = shuffle_partitions(seats.sparkSession)
-    return seats.repartition(tasks, *_TILE).sortWithinPartitions(*_TILE, "block", "node")
+def _links_within(cores: DataFrame) -> DataFrame:
+    sizes = cores.groupBy("core").agg(F.sum("copies").alias("size"))
+    sized = salted_join(cores, sizes, "core")
+    return sized.selectExpr("node", "size - copies AS links", "core AS root")
 
 
 def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """For each `digest`, its `n_links` and the key of the `first` document of its class."""
     components = connected_components(links.select("node", "root").toDF("a", "b"))
     firsts = components.join(nodes, "node").groupBy("component").agg(F.min("key").alias("first"))
-    linked = salted_join(components, firsts, "component").join(
-        links.groupBy("node").agg(F.sum("links").alias("links")), "node"
-    )
-    return nodes.join(linked, "node", "left").select(
-        "digest",
-        (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
-        F.coalesce("first", "key").alias("first"),
+    return (
+        nodes.join(salted_join(components, firsts, "component"), "node", "left")
+        .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .select(
+            "digest",
+            (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
+            F.coalesce("first", "key").alias("first"),
+        )
     )
 
 
@@ -150,68 +163,3 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
                 "sketch": [sketch.tobytes() for sketch in similarity.sketches(shingles)],
             }
         )
-
-
-def _prune(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tiles in whole_groups(batches, _TILE):
-        sketches = np.frombuffer(b"".join(tiles["sketch"].to_pylist()), SKETCH_VALUE)
-        promising = np.zeros(len(tiles), bool)
-        for left, right in _candidates(similarity, tiles, sketches.reshape(len(tiles), -1)):
-            promising[left] = promising[right] = True
-        yield tiles.select(_SEAT).filter(promising)
-
-
-def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tiles in whole_groups(text_chunks(batches), _TILE):
-        shingles = similarity.shingles(tiles["text"])
-        sets = [sorted_distinct(one) for one in shingles]
-        bounds = np.r_[group_starts(tiles, _TILE), len(tiles)]
-        nodes, copies = tiles["node"].to_numpy(), tiles["copies"].to_numpy()
-        links, roots = np.zeros(len(tiles), np.int64), np.arange(len(tiles))
-
-        candidates = _candidates(similarity, tiles, similarity.sketches(shingles))
-        left, right = map(np.concatenate, zip(*candidates))
-        similar = np.zeros(len(left), bool)
-        for (start, end), pairs in zip(pairwise(bounds), pairwise(np.searchsorted(left, bounds))):
-            own = slice(*pairs)
-            similar[own] = similarity.are_similar(
-                sets[start:end], left[own] - start, right[own] - start
-            )
-        left, right = left[similar], right[similar]
-
-        np.add.at(links, left, copies[right])
-        np.add.at(links, right, copies[left])
-        _unite(roots, left, right)
-        rows = pa.record_batch({"node": nodes, "links": links, "root": nodes[roots]})
-        yield rows.filter(links > 0)
-
-
-def _candidates(
-    similarity: Similarity, tiles: pa.RecordBatch, sketches: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of rows that survive pruning, a bounded number at a time, ordered by left row."""
-    rows = np.arange(len(tiles), dtype=np.int32)
-
-    def end_of_own(group: tuple[str, ...]) -> np.ndarray:
-        bounds = np.r_[group_starts(tiles, group), len(tiles)].astype(np.int32)
-        return np.repeat(bounds[1:], np.diff(bounds))
-
-    one_block = tiles["low_block"].to_numpy() == tiles["high_block"].to_numpy()
-    first_partner = np.where(one_block, rows + 1, end_of_own((*_TILE, "block")))
-    partners = end_of_own(_TILE) - first_partner
-    bands = tiles["band"].to_numpy()
-    for part in slices_within(partners, _PAIRS_AT_ONCE):
-        counts = partners[part]
-        offsets = first_partner[part] - (np.cumsum(counts, dtype=np.int32) - counts)
-        right = np.arange(counts.sum(), dtype=np.int32) + np.repeat(offsets, counts)
-        yield similarity.surviving_pairs(sketches, bands, np.repeat(rows[part], counts), right)
-
-
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Lower the `roots` of rows until the rows of each pair have the same."""
-    while len(left):
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(roots, shortcut := roots[roots]):
-            roots[:] = shortcut
-        apart = roots[left] != roots[right]
-        left, right = roots[left[apart]], roots[right[apart]]

@@ -36,6 +36,10 @@ class Similarity:
     tolerance: float = 1e-6
     seed: int = 0
 
+    @property
+    def band_bytes(self) -> int:
+        return self.band_size * SKETCH_VALUE.itemsize
+
     def shingles(self, texts: pa.Array) -> Sequences:
         return ngrams(hashed_words(texts, lower_case), self.shingle_words)
 

@@ -37,10 +37,10 @@ def slices_within(costs: np.ndarray, budget: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(costs)]))
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
+def text_slices(*columns: pa.Array) -> Iterator[slice]:
     """Slices of whole texts that are small enough to be worked on at once."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
-    return slices_within(sizes + _BYTES_PER_ROW, _CHUNK_BYTES)
+    sizes = (pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) for texts in columns)
+    return slices_within(sum(sizes) + _BYTES_PER_ROW, _CHUNK_BYTES)
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

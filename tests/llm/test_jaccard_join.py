@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lakelayers.llm import minhash
+from lakelayers.llm import jaccard_join, minhash, tiles
 from lakelayers.llm.jaccard_join import drop_near_duplicates, near_duplicates
 from lakelayers.llm.minhash import Similarity, intersection_sizes
 from tests.llm.corpora import documents, documents_with_ids, edited, prose, with_clashing_columns
@@ -43,7 +43,23 @@ def test_classes_and_link_counts_are_exact_however_buckets_are_cut(spark, block_
     texts += [prose(seed) for seed in range(50)]
     texts += [popular.upper(), popular.replace(" ", "\n "), None, "", " ", "a b", "A  b", "a b c"]
     random.shuffle(texts)
-    assert classes(documents(spark, texts), block_size=block_size) == classes_from_all_pairs(texts)
+    docs, expected = documents(spark, texts), classes_from_all_pairs(texts)
+    assert classes(docs, block_size=block_size) == expected
+    kept = drop_near_duplicates(docs, block_size=block_size).select("doc_id")
+    assert rows_of(kept) == sorted({(class_id,) for _, class_id, _ in expected})
+
+
+def test_a_large_group_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    template, seats = prose("template", 200), []
+
+    def count_seats(*arguments):
+        seats.append(tiles.assign_seats(*arguments))
+        return seats[0]
+
+    monkeypatch.setattr(jaccard_join, "assign_seats", count_seats)
+    docs = documents(spark, (f"{template} serial {number}" for number in range(5000)))
+    assert classes(docs) == [(number, 0, 4999) for number in range(5000)]
+    assert seats[0].count() == 0
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spark):
