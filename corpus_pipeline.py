@@ -6,6 +6,9 @@ It treats odd rows as the operator that it calls does, and passes all columns on
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from lakelayers.llm.exact_dedup import drop_exact_duplicates
 from lakelayers.llm.jaccard_join import drop_near_duplicates
 from lakelayers.llm.mixing import apply_mix
 from lakelayers.llm.quality import score_quality
-from lakelayers.scratch import materialize
+from lakelayers.scratch import materialize, temporary_scratch
+from lakelayers.session import create_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write the mix to a new folder, and remove the intermediate tables."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder with documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the mix, as Parquet")
+    options = parser.parse_args(arguments)
+    with temporary_scratch():
+        run(create_session("corpus pipeline"), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

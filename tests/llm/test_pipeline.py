@@ -1,5 +1,7 @@
 """The pipeline, with faults that are made up and planted among the sample documents."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,15 +42,25 @@ def test_each_stage_removes_its_own_kind_of_fault_and_nothing_else(spark, data_d
     assert ids(mix(spark, docs, data_dir)) <= texts.keys()
 
 
-def test_the_result_is_one_and_a_half_passes_over_distinct_documents(spark, data_dir, monkeypatch):
-    stored = []
-    monkeypatch.setattr(
-        corpus_pipeline, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1]
-    )
-    mixed = corpus_pipeline.run(spark, data_dir)
-    *_, cleaned, _ = stored
-    size = F.sum(F.regexp_count("text", F.lit(r"\S+")))
-    assert mixed.agg(size).first()[0] == pytest.approx(1.5 * cleaned.agg(size).first()[0], rel=0.02)
+def test_the_command_writes_one_and_a_half_passes_and_leaves_no_scratch(
+    spark, data_dir, tmp_path, monkeypatch
+):
+    words, shared = [], Path(spark.conf.get("spark.checkpoint.dir"))
+
+    def store_and_count(rows):
+        stored = materialize(rows)
+        words.append(stored.agg(F.sum(F.regexp_count("text", F.lit(r"\S+")))).first()[0])
+        return stored
+
+    monkeypatch.setattr(corpus_pipeline, "materialize", store_and_count)
+    scratch_before = set(shared.iterdir())
+    corpus_pipeline.main([data_dir, str(tmp_path / "mix")])
+    assert set(shared.iterdir()) == scratch_before
+
+    *filtered, in_mix = words
+    assert filtered == sorted(set(filtered), reverse=True)
+    assert in_mix == pytest.approx(1.5 * filtered[-1], rel=0.02)
+    mixed = spark.read.parquet(str(tmp_path / "mix"))
     assert mixed.select("text", "copy").distinct().count() == mixed.count()
     assert mixed.agg(F.max("copy")).first()[0] == 2
 
