@@ -44,8 +44,9 @@ class Lake:
     def __post_init__(self) -> None:
         if _PATTERN_CHARACTERS & set(self.location.qualified()):
             raise LakeError(f"Spark would read {self.root} as a pattern; choose another folder")
-        is_on_own_disk = self.location.qualified().startswith("file:")
-        if is_on_own_disk and not self.root.startswith("file:") and not is_local(self.spark):
+        known_as_shared = "file:", self.spark.conf.get("spark.checkpoint.dir", "file:")
+        is_on_disk = self.location.qualified().startswith("file:")
+        if is_on_disk and not self.root.startswith(known_as_shared) and not is_local(self.spark):
             raise LakeError(f"{self.root} is local to each machine; spell a shared mount as file:")
         configure(self.spark)
 

@@ -128,6 +128,16 @@ def test_a_lake_that_readers_could_not_find_again_is_rejected(spark, tmp_path):
         Lake(spark, str(tmp_path / "lake [1]"))
 
 
+def test_a_cluster_takes_a_local_folder_only_if_it_is_said_to_be_shared(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("lakelayers.lake.is_local", lambda _: False)
+    with pytest.raises(LakeError, match="local to each machine"):
+        Lake(spark, str(tmp_path))
+    for root in (tmp_path.as_uri(), f"{spark.conf.get('spark.checkpoint.dir')}/lake"):
+        assert Lake(spark, root).root == root
+
+
 def test_no_table_name_leaves_the_lake(lake):
     for name in ("../outside", "/absolute", "a/../../b", ".."):
         folder = Path(lake.table(name).location.path).resolve()
