@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from os.path import commonprefix
 
@@ -96,22 +96,33 @@ def main_text(lines: Sequence[Line], template: set[int]) -> str:
         if not line.is_furniture and (number not in template or line.in_article and line.is_prose)
     }
     is_declared = any(line.in_article for line in left.values())
-    within = left if is_declared or not left else _fullest_part(left)
+    within = left if is_declared or not left else _fullest_part(lines, left)
     return " ".join(line.text for number, line in left.items() if number in within)
 
 
-def _fullest_part(lines: dict[int, Line]) -> range:
-    """Where no article is declared: from the headline to the end of the box with the most text."""
-    sizes = Counter()
-    for line in lines.values():
-        sizes[line.box] += len(line.text)
-    headlines = [number for number, line in lines.items() if line.is_headline][:1]
+def _fullest_part(lines: Sequence[Line], left: dict[int, Line]) -> range:
+    """Where no article is declared: from the headline to the end of the box with the most text.
+
+    A box continues it if one of its first two lines is a paragraph in the same slot.
+    """
+    sizes, boxes = Counter(), defaultdict(list)
+    for number, line in enumerate(lines):
+        sizes[line.box] += len(line.text) if number in left else 0
+        boxes[line.box].append(line)
+    headlines = [number for number, line in left.items() if line.is_headline][:1]
     # Comments can be longer than the article, but do not follow the headline directly.
-    following = (line for number, line in lines.items() if headlines and number > headlines[0])
+    following = (line for number, line in left.items() if headlines and number > headlines[0])
     if opening := next(following, None):
         sizes[opening.box] *= _OPENING_BONUS
-    first, end = max(lines.values(), key=lambda line: sizes[line.box]).reach
-    return range(min([first, *headlines]), end)
+
+    best = max(left.values(), key=lambda one: (sizes[one.box], not one.is_headline, len(one.text)))
+    alike = {
+        box
+        for box, held in boxes.items()
+        if any(line.slot == best.slot and line.is_prose for line in held[:2])
+    }
+    inside = [number for number, line in left.items() if line.box in alike or line.box == best.box]
+    return range(min(inside + headlines), max(inside) + 1)
 
 
 def _neighbours(pages: DataFrame) -> DataFrame:

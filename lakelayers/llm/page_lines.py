@@ -55,7 +55,7 @@ class Line(NamedTuple):
 
     `is_furniture` if the markup puts it outside the article, `in_article` if it puts it inside,
     and `is_prose` if it is a paragraph, heading or the like. `box` numbers the container that it
-    shares with other lines, and `reach` spans the lines of that container and its like siblings.
+    shares with other lines, and lines with one `slot` are nested in the same tags and classes.
     """
 
     text: str
@@ -64,7 +64,7 @@ class Line(NamedTuple):
     is_prose: bool
     is_headline: bool
     box: int
-    reach: tuple[int, int]
+    slot: int
 
 
 class _Element:
@@ -169,7 +169,7 @@ def page_lines(page: str) -> list[Line]:
     """The visible lines of a page in order, with references decoded and white space collapsed."""
     outline = _Outline(page)
     article = _mark_parts(outline)
-    boxes, reaches = _boxes(outline.elements)
+    places = _places(outline.elements)
     lines = []
     for text, block, linked in outline.lines:
         is_prose, is_headline = block.tag in _PROSE, block.tag == "h1"
@@ -178,10 +178,8 @@ def page_lines(page: str) -> list[Line]:
         is_outside = article is not None and not block.in_article
         heads_article = is_outside and is_headline and not article.has_headline
         is_furniture = block.is_furniture or is_menu or is_outside and not heads_article
-        number, kind = boxes[block]
-        lines.append(
-            Line(text, is_furniture, block.in_article, is_prose, is_headline, number, reaches[kind])
-        )
+        marks = is_furniture, block.in_article, is_prose, is_headline
+        lines.append(Line(text, *marks, *places[block]))
     return lines
 
 
@@ -218,15 +216,13 @@ def _mark_parts(outline: _Outline) -> _Element | None:
     return article
 
 
-def _boxes(elements: list[_Element]) -> tuple[dict, dict]:
-    """The number and kind of each element's container, and the lines that each kind spans."""
-    boxes, reaches = {}, {}
-    for number, element in enumerate(elements):
-        if number and (element.tag not in _BOXES or element.end - element.first < 2):
-            boxes[element] = boxes[element.parent]
-            continue
-        has_siblings = element.names or element.tag == "section"
-        kind = (element.parent, element.tag, element.names) if has_siblings else number
-        boxes[element] = number, kind
-        reaches[kind] = reaches.get(kind, (element.first,))[0], element.end
-    return boxes, reaches
+def _places(elements: list[_Element]) -> dict[_Element, tuple[int, int]]:
+    """The box and the slot of each element."""
+    root, *others = elements
+    places, slots = {root: (0, 0)}, {}
+    for number, element in enumerate(others, start=1):
+        box, slot = places[element.parent]
+        is_box = element.tag in _BOXES and element.end - element.first > 1
+        slot = slots.setdefault((slot, element.tag, element.names), number)
+        places[element] = number if is_box else box, slot
+    return places
