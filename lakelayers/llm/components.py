@@ -12,16 +12,17 @@ from lakelayers.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that an edge (`a`, `b`) links to another, with a label of its `component`.
 
-    In every step, each node takes the name of the lowest among itself and its neighbours, in an
-    order drawn anew, and nodes of one name merge. That shrinks any graph by a constant factor, so
-    even a long chain takes logarithmically many steps (Łącki, Mirrokni and Włodarczyk, 2018).
+    In every step, each node takes the name of the lowest among itself and its neighbours, and nodes
+    of one name merge. Two steps in one order collapse a star of any size. The first two use the
+    nodes' own order, and then it is drawn at random, which shrinks any graph by a constant factor.
+    So even a long chain takes logarithmically many steps (Łącki, Mirrokni and Włodarczyk, 2018).
 
     The label is one of the component's nodes. Loops, repeated edges and null ends are ignored.
     """
     renamings = []
     edges = _simplified(edges)
     while not edges.isEmpty():
-        names = _lowest_neighbours(edges, seed=len(renamings))
+        names = _lowest_neighbours(edges, seed=len(renamings) // 2)
         renamings.append(names)
         renamed = edges
         for end in ("a", "b"):
@@ -42,7 +43,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name"))
+        F.struct(F.xxhash64(F.lit(seed), end) if seed else F.lit(0), F.col(end).alias("name"))
         for end in ("a", "b")
     ]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("low"))
