@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 SALT = "_salt"
 
+# So few rows are not worth a task of their own.
+_SMALLEST_SHARE = 100
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -56,7 +59,10 @@ def with_salts(
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The `_hash` and number of `_salts` of each hot key, or None if there is none."""
-    share = rows.count() // shuffle_partitions(rows.sparkSession) + 1
+    total = rows.count()
+    share = max(total // shuffle_partitions(rows.sparkSession) + 1, _SMALLEST_SHARE)
+    if total <= share:
+        return None
     salts = F.ceil(F.count("*") / share).alias("_salts")
     hot = rows.groupBy(F.xxhash64(*keys).alias("_hash")).agg(salts).where("_salts > 1").toArrow()
     return F.broadcast(rows.sparkSession.createDataFrame(hot)) if hot.num_rows else None
