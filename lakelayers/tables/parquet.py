@@ -6,8 +6,8 @@
     <location>/<generation>.retired/  the partitions that merges have replaced
 
 Earlier generations and retired partitions are never read again, and are left for their owner to
-expire. An upsert survives a crash at any point, but is not atomic for concurrent readers; use a
-catalog table where that matters.
+expire. An upsert survives a crash at any point if the storage renames folders atomically, but is
+not atomic for concurrent readers. Use a catalog table where either matters.
 """
 
 from __future__ import annotations
