@@ -103,7 +103,8 @@ def main_text(lines: Sequence[Line], template: set[int]) -> str:
 def _fullest_part(lines: Sequence[Line], left: dict[int, Line]) -> range:
     """Where no article is declared: from the headline to the end of the box with the most text.
 
-    A box continues it if one of its first two lines is a paragraph in the same slot.
+    A box continues it if one of its first two lines is a paragraph in the same slot, unless it
+    adjoins that box without a heading and has lost to it only for not following the headline.
     """
     sizes, boxes = Counter(), defaultdict(list)
     for number, line in enumerate(lines):
@@ -121,6 +122,11 @@ def _fullest_part(lines: Sequence[Line], left: dict[int, Line]) -> range:
         for box, held in boxes.items()
         if any(line.slot == best.slot and line.is_prose for line in held[:2])
     }
+    end = max(number for number, line in enumerate(lines) if line.box == best.box) + 1
+    for line in lines[end : end + 1]:
+        is_rival = opening and _OPENING_BONUS * sizes[line.box] > sizes[best.box]
+        if is_rival and line.slot == best.slot:
+            alike.discard(line.box)
     inside = [number for number, line in left.items() if line.box in alike or line.box == best.box]
     return range(min(inside + headlines), max(inside) + 1)
 

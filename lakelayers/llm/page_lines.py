@@ -223,6 +223,8 @@ def _places(elements: list[_Element]) -> dict[_Element, tuple[int, int]]:
     for number, element in enumerate(others, start=1):
         box, slot = places[element.parent]
         is_box = element.tag in _BOXES and element.end - element.first > 1
-        slot = slots.setdefault((slot, element.tag, element.names), number)
+        # The cells of a layout table hold different things, however alike they look.
+        looks = number if element.tag == "td" else (slot, element.tag, element.names)
+        slot = slots.setdefault(looks, number)
         places[element] = number if is_box else box, slot
     return places
