@@ -18,10 +18,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", census: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    census: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Look `rows` up in `table`, where any number of rows may share a key. Null equals null."""
-    rows, table = with_salts(rows, table, [key], census)
+    rows, table = with_salts(rows, table, [key], census, counts)
     table = table.withColumnsRenamed({key: "_key", SALT: "_copy"})
     matches = F.col(key).eqNullSafe(F.col("_key")) & (F.col(SALT) == F.col("_copy"))
     return rows.join(table, matches, how).drop("_key", SALT, "_copy")
@@ -32,6 +37,7 @@ def with_salts(
     table: DataFrame,
     keys: Sequence[str],
     census: DataFrame | None = None,
+    counts: DataFrame | None = None,
     spread_by: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides of a look-up with a column `SALT`, to be joined on along with the `keys`.
@@ -41,9 +47,14 @@ def with_salts(
     bounds the broadcast. Rows are dealt by the column `spread_by`, or else by their partition:
     unlike a random number, either is the same when a task is run again.
 
-    The keys are counted first. Give a cheap `census` with the same keys if `rows` are costly.
+    The keys are counted first, which takes a shuffle. Give a cheap `census` with the same keys if
+    `rows` are costly. If they have been counted already, give those `counts` instead: a row per
+    key, with its number of rows in the last column. Keys that are known to be rare may be missing.
     """
-    hot_keys = _hot_keys(rows if census is None else census, keys)
+    if counts is None:
+        hot_keys = _hot_keys_of_rows(rows if census is None else census, keys)
+    else:
+        hot_keys = _hot_keys_of_counts(counts)
     if hot_keys is None:
         return rows.withColumn(SALT, F.lit(0)), table.withColumn(SALT, F.lit(0))
 
@@ -57,12 +68,27 @@ def with_salts(
     return salted(rows, F.pmod(dealer, salts)), salted(table, every_salt)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The `_hash` and number of `_salts` of each hot key, or None if there is none."""
+def _hot_keys_of_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     total = rows.count()
-    share = max(total // shuffle_partitions(rows.sparkSession) + 1, _SMALLEST_SHARE)
-    if total <= share:
+    return _hot_keys(rows.groupBy(F.xxhash64(*keys).alias("_hash")).count(), total, most=total)
+
+
+def _hot_keys_of_counts(counts: DataFrame) -> DataFrame | None:
+    *keys, count = counts.columns
+    hashed = counts.select(F.xxhash64(*keys), count).toDF("_hash", "count")
+    total, most = hashed.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    return _hot_keys(hashed, total, most)
+
+
+def _hot_keys(counts: DataFrame, total: int, most: int) -> DataFrame | None:
+    """The `_hash` and number of `_salts` of each hot key, or None if there is none.
+
+    The `count` of all hashes adds up to `total`, and none has more than `most`.
+    """
+    spark = counts.sparkSession
+    share = max(total // shuffle_partitions(spark) + 1, _SMALLEST_SHARE)
+    if most <= share:
         return None
-    salts = F.ceil(F.count("*") / share).alias("_salts")
-    hot = rows.groupBy(F.xxhash64(*keys).alias("_hash")).agg(salts).where("_salts > 1").toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(hot)) if hot.num_rows else None
+    salts = F.ceil(F.col("count") / share).alias("_salts")
+    hot = counts.select("_hash", salts).where("_salts > 1").toArrow()
+    return F.broadcast(spark.createDataFrame(hot)) if hot.num_rows else None

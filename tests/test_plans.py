@@ -96,15 +96,23 @@ def test_a_look_up_splits_a_hot_key_over_several_tasks(spark):
     assert "skew=true" in plan_of(found)
 
 
+@pytest.mark.parametrize("counted", [False, True])
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
-def test_a_salted_join_deals_a_hot_key_out_and_keeps_every_row(spark, hot_key):
+def test_a_salted_join_deals_a_hot_key_out_and_keeps_every_row(spark, hot_key, counted):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "32")
     rows = session.range(90_000, numPartitions=24).selectExpr(f"if(id % 3 = 0, {hot_key}, id) key")
     counts = rows.groupBy("key").count().where("NOT key <=> 1")
-    joined = salted_join(rows, counts, "key", "left").withColumn("task", F.spark_partition_id())
-    found = joined.select("count", "task").collect()
+    joined = salted_join(rows, counts, "key", "left", counts=counts if counted else None)
+    found = joined.select("count", F.spark_partition_id()).collect()
     assert Counter(count for count, _ in found) == {30_000: 30_000, 1: 59_999, None: 1}
     assert max(Counter(task for _, task in found).values()) < 12_000
+
+
+@pytest.mark.parametrize("sizes", [[], [(1, 5)], [(1, 5), (2, 90_000)]])
+def test_a_salted_join_with_known_counts_reads_no_row_to_find_its_hot_keys(spark, sizes):
+    unreadable = spark.range(10).where("assert_true(id < 0) IS NULL").toDF("key")
+    counts = spark.createDataFrame(sizes, "key BIGINT, size BIGINT")
+    assert salted_join(unreadable, counts, "key", counts=counts).columns == ["key", "size"]
