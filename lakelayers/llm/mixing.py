@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakelayers.llm.documents import document_key, one_row_per_key
 from lakelayers.llm.ordering import with_running_sum
-from lakelayers.operators.skew import salted_join
+from lakelayers.operators.skew import SALT, salted_join, with_salts
 from lakelayers.scratch import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -73,10 +73,22 @@ def plan_mix(
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row of `docs` as often as `plan` takes it, numbered from 1 by a column `copy`."""
+    """Each row of `docs` as often as `plan` takes it, numbered from 1 by a column `copy`.
+
+    Rows that repeat an id, text and source are numbered together, as copies of one of them. There
+    may be too many for one task, so they are written in runs of about the root of their number. An
+    earlier `copy` is replaced, and no rows give no rows.
+    """
     taken = plan.where("copies > 0").groupBy("key").agg(F.sum("copies").alias("copies"))
-    rows = one_row_per_key(docs.drop("copy"), "source").join(taken, "key")
-    return rows.select("row.*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    taken = materialize(taken)
+    run_length = F.ceil(F.sqrt("copies"))
+    runs = taken.withColumn("first", F.explode(F.sequence(F.lit(1), "copies", run_length)))
+    rows = one_row_per_key(docs.drop("copy"), "source")
+    runs, rows = with_salts(runs, rows, ["key"], counts=taken, spread_by="first")
+    # A broadcast of the runs would leave them all to the task that holds their row.
+    placed = rows.join(runs.hint("merge"), ["key", SALT])
+    last = F.least("copies", F.col("first") + run_length - 1)
+    return placed.select("row.*", F.explode(F.sequence("first", last)).alias("copy"))
 
 
 def _quotas(sized: DataFrame, weights: DataFrame, total_share: float, max_copies: int) -> DataFrame:

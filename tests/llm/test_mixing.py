@@ -1,13 +1,15 @@
 """Mixing sources to target weights."""
 
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakelayers.llm.mixing import apply_mix, plan_mix
+from lakelayers.session import session_setting
 from tests.llm.corpora import with_clashing_columns
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 SCHEMA = "doc_id BIGINT, source STRING, text STRING"
 
@@ -89,6 +91,21 @@ def test_a_source_of_one_repeated_row_still_meets_its_target(spark):
     assert apply_mix(docs, plan).count() == 30
 
 
+def test_the_copies_of_a_much_repeated_row_are_numbered_through_several_tasks(spark):
+    docs = spark.range(5000).selectExpr("1L AS doc_id", "'a' AS source", "'w' AS text")
+    plan = plan_mix(docs, weights(spark, {"a": 1}), total_share=1.5, max_copies=2)
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        copies = rows_of(apply_mix(docs, plan).select("copy", F.spark_partition_id()))
+    assert [copy for copy, _ in copies] == list(range(1, 7501))
+    assert max(Counter(task for _, task in copies).values()) < 7500 / 2
+
+
+def test_applying_a_plan_shuffles_the_rows_once(spark):
+    docs = corpus(spark, {"a": [1, 2, 3]})
+    plan = plan_of(apply_mix(docs, plan_mix(docs, weights(spark, {"a": 1}), 1.5, 2)))
+    assert len(re.findall(r"Exchange\nInput.*(row#|valueWithExtremumOrdering)", plan)) == 1
+
+
 def test_no_documents_give_no_rows(spark):
     docs = corpus(spark, {})
     assert apply_mix(docs, plan_mix(docs, weights(spark, {}), 1.5, 2)).count() == 0
