@@ -22,11 +22,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     renamings = []
     edges = _simplified(edges)
     while not edges.isEmpty():
-        names = _lowest_neighbours(edges, seed=len(renamings) // 2)
+        nodes = _lowest_neighbours(edges, seed=len(renamings) // 2)
+        names, degrees = nodes.select("node", "name"), nodes.select("node", "degree")
         renamings.append(names)
         renamed = edges
         for end in ("a", "b"):
-            renamed = salted_join(renamed, names.toDF(end, f"new_{end}"), end, census=edges)
+            renamed = salted_join(renamed, names.toDF(end, f"new_{end}"), end, counts=degrees)
         edges = _simplified(renamed.select("new_a", "new_b").toDF("a", "b"))
 
     labels = renamings.pop() if renamings else edges
@@ -42,9 +43,11 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each `node` with its `degree` and the `name` of the lowest of itself and its neighbours."""
     ranked = [
         F.struct(F.xxhash64(F.lit(seed), end) if seed else F.lit(0), F.col(end).alias("name"))
         for end in ("a", "b")
     ]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("low"))
-    return materialize(offers.groupBy("node").agg(F.min("low")["name"].alias("name")))
+    name, degree = F.min("low")["name"].alias("name"), F.count("*").alias("degree")
+    return materialize(offers.groupBy("node").agg(name, degree))

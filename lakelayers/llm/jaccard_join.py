@@ -70,20 +70,22 @@ def _classified(
         .agg(F.min("key").alias("key"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    members = materialize(_bucket_members(nodes, similarity))
+    buckets, members = _shared_buckets(nodes, similarity)
     met = nodes.select("node", "key", "copies").join(members.select("node").distinct(), "node")
     node_texts = materialize(texts.dropDuplicates(["key"]).join(met, "key").drop("key"))
 
-    crowds = members.where(F.col("nodes") > _CROWDED_SHARE_OF_BLOCK * block_size)
-    cores = _cores(crowds, node_texts, replace(similarity, threshold=core_threshold))
+    is_crowded = F.col("nodes") > _CROWDED_SHARE_OF_BLOCK * block_size
+    closeness = replace(similarity, threshold=core_threshold)
+    cores = _cores(buckets.where(is_crowded), members.where(is_crowded), node_texts, closeness)
     own_core = F.coalesce("core", -1 - F.col("node"))
     members = members.join(cores.drop("copies"), "node", "left").withColumn("core", own_core)
 
-    seats = assign_seats(materialize(members), block_size)
+    seats = assign_seats(materialize(members), buckets, block_size)
     seats = promising_seats(seats.join(nodes.select("node", "sketch"), "node"), similarity)
     links = verified_links(materialize(seats).join(node_texts, "node"), similarity)
     classes = _classes(nodes, materialize(links.unionByName(_links_within(cores))))
-    return salted_join(sketched.select("key", "digest"), classes, "digest").select(
+    copies = nodes.select("digest", "copies")
+    return salted_join(sketched.select("key", "digest"), classes, "digest", counts=copies).select(
         "key.doc_id",
         F.col("first.doc_id").alias("class_id"),
         "n_links",
@@ -92,8 +94,8 @@ def _classified(
     )
 
 
-def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each `node` with every `band` and `bucket` in which it is one of several `nodes`."""
+def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Each `bucket` that has several `nodes`, and its members with their `node` and `band`."""
     width = similarity.band_bytes
     buckets = [
         F.xxhash64(F.lit(band), F.substring("sketch", band * width + 1, width))
@@ -101,16 +103,20 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     ]
     each_bucket = F.posexplode(F.array(*buckets)).alias("band", "bucket")
     banded = nodes.select("node", "shingles", each_bucket)
-    shared = banded.groupBy("bucket").agg(F.count("*").alias("nodes")).where("nodes > 1")
-    return salted_join(banded, shared, "bucket")
+    sizes = banded.groupBy("bucket").agg(F.count("*").alias("nodes"))
+    shared = materialize(sizes.where("nodes > 1"))
+    return shared, materialize(salted_join(banded, shared, "bucket", counts=shared))
 
 
-def _cores(crowds: DataFrame, node_texts: DataFrame, closeness: Similarity) -> DataFrame:
+def _cores(
+    buckets: DataFrame, crowds: DataFrame, node_texts: DataFrame, closeness: Similarity
+) -> DataFrame:
     """Each `node` that is close to the centre of its buckets, with that `core` and its `copies`.
 
-    The most central node is the one that shares its buckets with the most others.
+    `crowds` are the members of the crowded `buckets`. The most central node is the one that shares
+    its buckets with the most others.
     """
-    if crowds.isEmpty():
+    if buckets.isEmpty():
         return node_texts.select("node", F.col("node").alias("core"), "copies").limit(0)
 
     @F.arrow_udf("boolean")
@@ -123,7 +129,7 @@ def _cores(crowds: DataFrame, node_texts: DataFrame, closeness: Similarity) -> D
 
     standing = crowds.groupBy("node").agg(F.struct(F.sum("nodes"), "node").alias("standing"))
     leaders = crowds.join(standing, "node").groupBy("bucket").agg(F.max("standing").alias("leader"))
-    followers = salted_join(crowds, leaders, "bucket").groupBy("node")
+    followers = salted_join(crowds, leaders, "bucket", counts=buckets).groupBy("node")
     followers = materialize(followers.agg(F.max("leader")["node"].alias("core")))
     centres = node_texts.selectExpr("node AS core", "text AS centre")
     paired = salted_join(followers.join(node_texts, "node"), centres, "core", census=followers)

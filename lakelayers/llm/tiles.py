@@ -27,10 +27,11 @@ _BLOCK_SHINGLES = 1_000_000
 _PAIRS_AT_ONCE = 50_000
 
 
-def assign_seats(members: DataFrame, block_size: int) -> DataFrame:
+def assign_seats(members: DataFrame, buckets: DataFrame, block_size: int) -> DataFrame:
     """The seats of bucket `members`, which have a `bucket`, `band`, `node`, `core` and `shingles`.
 
-    A block holds about `block_size` nodes, and fewer if they are long.
+    `buckets` has the number of members of each. A block holds about `block_size` nodes, and fewer
+    if they are long.
     """
     cost = F.greatest("shingles", F.lit(_BLOCK_SHINGLES // block_size))
     cores = members.groupBy("bucket", "core")
@@ -48,7 +49,7 @@ def assign_seats(members: DataFrame, block_size: int) -> DataFrame:
     block = F.when(in_main_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     blocks_met = F.when(in_main_core, outer).otherwise(outer + inner)
     return (
-        salted_join(members, layouts.where(outer > 0), "bucket")
+        salted_join(members, layouts.where(outer > 0), "bucket", counts=buckets)
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks_met - 1)))
         .withColumn("low_block", F.least("block", "other"))
