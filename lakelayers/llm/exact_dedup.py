@@ -29,14 +29,7 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     Null, empty and blank texts form one group. A null id counts as the lowest. Repeated rows all
     count, and get the same answer. Other columns are ignored, and no rows give no rows.
     """
-    text = F.coalesce("text", F.lit(""))
-    content = text
-    for character in _WHITE_SPACE:
-        content = F.replace(content, F.lit(character))
-    rank = F.struct(-F.length(text), document_key())
-    rows = docs.select(rank.alias("rank"), content.alias("content"))
-    rows = rows.select("*", "rank.key", digest(F.col("content")).alias("digest"))
-
+    rows = _contents(docs, digest)
     winners = materialize(_winners(rows))
     if winners.groupBy("digest").count().where("count > 1").isEmpty():
         # Comparing the contents has shown that a digest names one group, so no text moves again.
@@ -56,7 +49,19 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The one row of each group that `exact_duplicates` keeps, with all its columns."""
-    return keep_documents(docs, exact_duplicates(docs).where("kept"))
+    winners = _winners(_contents(docs, sha256)).select(F.col("winner").alias("key"))
+    return keep_documents(docs, materialize(winners))
+
+
+def _contents(docs: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
+    """Each row's `key`, `content` without white space, `digest` and `rank` among its copies."""
+    text = F.coalesce("text", F.lit(""))
+    content = text
+    for character in _WHITE_SPACE:
+        content = F.replace(content, F.lit(character))
+    rank = F.struct(-F.length(text), document_key())
+    rows = docs.select(rank.alias("rank"), content.alias("content"))
+    return rows.select("*", "rank.key", digest(F.col("content")).alias("digest"))
 
 
 def _winners(rows: DataFrame) -> DataFrame:
