@@ -38,7 +38,7 @@ def api_landing_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     A success replaces the file, even if it has no records. A failure leaves the last good one.
     """
     lake = Sandbox(spark, data_dir)
-    ingestion = Ingestion(recorded_network(lake), lake.landing_zone())
+    ingestion = Ingestion(recorded_network(lake), lake.landing_zone(packed=True))
     entries = deployed_entries(lake)
     for run_date in RUN_DATES:
         ingestion.run(entries, run_date)

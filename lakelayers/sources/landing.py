@@ -1,6 +1,7 @@
-"""The landing zone: REST responses kept as JSON, in one folder per destination.
+"""The landing zone: REST responses kept as JSON, in a folder per destination or in shared packs.
 
     feed=trips/year=2024/month=05/day=01/destination=trips%2Fnorth%2Fa.json/part-<id>.txt
+    feed=trips/year=2024/month=05/day=01/pack=<id>/part-<id>.txt
 
 The feed is the first folder of the destination's path, and only a dated zone has the date. A file
 holds one line per response or page, with the records as they were sent and where they came from:
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -23,8 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType, VariantType
 
+from lakelayers.errors import LakeError
 from lakelayers.filesystem import Location
 from lakelayers.functions.json import parse_strict
+from lakelayers.scratch import materialize, temporary_scratch
 from lakelayers.sources.feeds import REMEMBER_ALL_FILES
 
 DESTINATION = ("path", "file_name")
@@ -40,40 +44,52 @@ _PLAIN_NAME = r"[A-Za-z0-9._/-]{0,79}[A-Za-z0-9]"
 _ODD_CHARACTER = r"[^A-Za-z0-9.-]"
 _LONGEST_HINT = 40
 
+_PACKED_MARK = "_packed"
+_ONLY_PACK = "all"
+
 
 class LandingZone:
     """A folder of landed responses.
 
     Undated, a response replaces the one before it at its destination. Dated, it replaces only
     that of the same run date.
+
+    Spark commits, lists and remembers files one by one in a single process, so a folder per
+    destination suits small manifests only. In a `packed` zone, each task writes one file per feed
+    and date, however many destinations there are. Readers need not know which layout a zone has.
     """
 
-    def __init__(self, root: Location, dated: bool = False):
+    def __init__(self, root: Location, dated: bool = False, packed: bool = False):
         self.root = root
         self.dated = dated
+        self.packed = packed
 
     @property
     def file_key(self) -> tuple[str, ...]:
         """The columns that decide where a response lands."""
         return ("run_date", *DESTINATION) if self.dated else DESTINATION
 
+    @temporary_scratch()
     def land(self, pages: DataFrame) -> None:
-        """Replace what each destination in `pages` holds. Nothing is parsed or shuffled.
+        """Replace what each destination in `pages` holds. No body is parsed.
 
         A row has a run_date, path, file_name and entry_no, the `digest` of the whole response and
         a `body` that is a well-formed JSON array or object. A response of several pages has a row
         for each, with the number of `records_before` it.
         """
+        self._keep_to_one_layout()
         if "records_before" not in pages.columns:
             pages = pages.withColumn("records_before", F.lit(0))
         dates = {name: F.date_format("run_date", part) for name, part in _DATE_FOLDERS.items()}
-        folders = {
-            "feed": _folder_name(F.substring_index("path", "/", 1)),
-            **(dates if self.dated else {}),
+        folders = {"feed": _feed_folder(), **(dates if self.dated else {})}
+        lines = pages.select("run_date", *DESTINATION, _line().alias("line"))
+        if self.packed:
+            lines, folders["pack"] = self._whole_packs(lines), F.col("pack")
+        else:
             # Encoding the name keeps "a" with "b/c" apart from "a/b" with "c".
-            "destination": _folder_name(F.concat_ws("/", "path", F.url_encode("file_name"))),
-        }
-        lines = pages.select(_line(), *(value.alias(name) for name, value in folders.items()))
+            destination = F.concat_ws("/", "path", F.url_encode("file_name"))
+            folders["destination"] = _folder_name(destination)
+        lines = lines.select("line", *(value.alias(name) for name, value in folders.items()))
         writer = lines.write.partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").text(self.root.path)
 
@@ -87,7 +103,7 @@ class LandingZone:
         days = (self.root / f"feed=*/{_date_folder(run_date)}" for run_date in run_dates)
         if not (landed := [day.path for day in days if day.matches_any()]):
             return responses
-        headers = _parsed(self.root.spark.read, landed, _schema(_HEADER_TYPES))
+        headers = _landed_lines(self.root.spark.read, landed)
         return responses.join(headers, [*_ORIGIN_TYPES, "digest"], "left_anti")
 
     def feed(
@@ -105,6 +121,50 @@ class LandingZone:
         pages = _parsed(self.root.spark.read, self.root.path, _line_schema(StringType()))
         return pages.groupBy(*_ORIGIN_TYPES).agg(F.sum(F.array_size("records")).alias("records"))
 
+    def _keep_to_one_layout(self) -> None:
+        """Neither layout would replace what the other has written."""
+        mark = self.root / _PACKED_MARK
+        if self.packed == mark.exists():
+            return
+        if not self.packed:
+            raise LakeError(f"{self.root} is packed, so every run must land packed")
+        if self.root.has_data():
+            raise LakeError(f"{self.root} has a folder per destination, so it cannot be packed")
+        mark.write_text("")
+
+    def _whole_packs(self, lines: DataFrame) -> DataFrame:
+        """The new lines with their `pack`, and the landed lines that stay in those packs.
+
+        Undated, a feed has one pack. Dated, a destination stays in the pack where it first landed
+        and new ones start another, so that merely adding some changes no file that was read.
+        """
+        key = list(self.file_key)
+        new_pack = F.lit(uuid.uuid4().hex if self.dated else _ONLY_PACK)
+        if not (folders := self._landed_folders(lines)):
+            return lines.withColumn("pack", new_pack)
+        landed, keys = _landed_lines(self.root.spark.read, folders), lines.select(*key)
+        if not self.dated:
+            kept = landed.join(keys, key, "left_anti").select(*lines.columns)
+            return lines.union(kept).withColumn("pack", new_pack)
+
+        places = landed.select(*key, "folder", "pack")
+        replaced = materialize(places.join(keys, key, "left_semi").distinct())
+        touched = F.broadcast(replaced.select("folder").distinct())
+        kept = landed.join(touched, "folder", "left_semi").join(replaced, key, "left_anti")
+        placed = lines.join(replaced.drop("folder"), key, "left")
+        placed = placed.withColumn("pack", F.coalesce("pack", new_pack))
+        return placed.union(kept.select(*placed.columns))
+
+    def _landed_folders(self, lines: DataFrame) -> list[str]:
+        """The folders that exist already for the feeds, and if dated the days, of some lines."""
+        if not self.root.has_data():
+            return []
+        folders = {
+            f"feed={feed}/{_date_folder(run_date)}" if self.dated else f"feed={feed}"
+            for feed, run_date in lines.select(_feed_folder(), "run_date").distinct().collect()
+        }
+        return [(self.root / name).path for name in folders if (self.root / name).exists()]
+
 
 class LandedRecords:
     """A feed with one row per landed record: the `PROVENANCE` columns and the `record`.
@@ -190,6 +250,20 @@ def _parsed(
     return lines.select(F.inline(F.array(parse_strict(F.col("value"), schema))))
 
 
+def _landed_lines(reader: DataFrameReader, folders: list[str]) -> DataFrame:
+    """Each `line` with its header, its `folder` and that folder's `pack`. No record is parsed."""
+    lines = reader.option("recursiveFileLookup", "true").text(folders)
+    # Quotes within the header's strings are escaped, so none of them can spell this.
+    header = F.concat(F.substring_index("value", ',"records":', 1), F.lit("}"))
+    folder = F.regexp_extract("_metadata.file_path", r"\A(.*)/", 1)
+    return lines.select(
+        F.col("value").alias("line"),
+        F.inline(F.array(F.from_json(header, _schema(_HEADER_TYPES)))),
+        folder.alias("folder"),
+        F.substring_index(folder, "=", -1).alias("pack"),
+    )
+
+
 def _schema(types: Mapping[str, str]) -> StructType:
     schema = StructType()
     for name, data_type in types.items():
@@ -211,6 +285,10 @@ def _folder_name(name: Column) -> Column:
     return F.when(is_plain, name).otherwise(F.concat_ws("~", hint, F.sha2(name, 256)))
 
 
+def _feed_folder() -> Column:
+    return _folder_name(F.substring_index("path", "/", 1))
+
+
 def _feed_name(path: str) -> str:
     """What `_folder_name` makes of a path's first folder."""
     name = path.partition("/")[0]

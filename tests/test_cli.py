@@ -86,6 +86,19 @@ def test_an_ingestion_fails_until_a_restart_has_landed_everything(spark, run, la
     assert run("validate", manifest) == (1, "manifest.json, entry 1: bad_scheme\n")
 
 
+def test_a_packed_ingestion_lands_destinations_together(spark, run, lake, tmp_path):
+    manifest, recording = tmp_path / "manifest.json", str(tmp_path / "recording")
+    destinations = ({"path": "trips", "file_name": name} for name in "xy")
+    entries = [{"base_url": "/", "relative_url": "a", "destination": to} for to in destinations]
+    manifest.write_text(json.dumps(entries))
+    spark.createDataFrame([response("a", "{}")], RESPONSE_SCHEMA).write.parquet(recording)
+
+    ingest = "ingest", manifest, "--lake", lake.root, "--recording", recording, "--date", DAY_1
+    assert run(*ingest, "--packed") == (0, "ok: 2\n")
+    (file,) = files_in(lake.location / "landing/current", "part-*")
+    assert file.startswith("feed=trips/pack=all/")
+
+
 def test_a_long_validation_prints_a_part_and_reports_all(spark, run, tmp_path):
     manifest, report = tmp_path / "manifest.json", str(tmp_path / "report")
     manifest.write_text(json.dumps([{}] * 3))
