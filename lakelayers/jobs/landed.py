@@ -129,7 +129,7 @@ def _land_day_by_day(lake: Sandbox, source: Source) -> Iterator[date]:
 
 def _all_records(lake: Sandbox) -> DataFrame:
     """Every landed record of every date. Its feed is the first folder of its destination."""
-    ingestion = Ingestion(recorded_network(lake), lake.landing_zone(dated=True))
+    ingestion = Ingestion(recorded_network(lake), lake.landing_zone(dated=True, packed=True))
     ingestion.run(deployed_entries(lake), *RUN_DATES)
     records = ingestion.zone.feed().read()
     return records.select(F.substring_index("path", "/", 1).alias("feed"), "record")

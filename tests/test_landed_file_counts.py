@@ -19,6 +19,7 @@ ENDPOINT_SCHEMA = """
 
 JOBS_AND_ROWS = {
     rest.api_landing_replace: 2 * DESTINATIONS_PER_FEED,
+    landed.api_schema_proposal: 2,
 }
 
 
