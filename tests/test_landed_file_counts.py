@@ -20,6 +20,7 @@ ENDPOINT_SCHEMA = """
 JOBS_AND_ROWS = {
     rest.api_landing_replace: 2 * DESTINATIONS_PER_FEED,
     landed.api_schema_proposal: 2,
+    landed.api_field_profile: 2,
 }
 
 
