@@ -117,7 +117,8 @@ def api_schema_proposal(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ingestion_for(lake: Sandbox, source: Source) -> tuple[Ingestion, DataFrame]:
     """The ingestion that fills a product's source, and the manifest entries that belong to it."""
     entries = deployed_entries(lake).where(F.col("path").startswith(f"{source.landing}/"))
-    return Ingestion(recorded_network(lake), lake.landing_zone(dated=not source.snapshot)), entries
+    zone = lake.landing_zone(dated=not source.snapshot, packed=True)
+    return Ingestion(recorded_network(lake), zone), entries
 
 
 def _land_day_by_day(lake: Sandbox, source: Source) -> Iterator[date]:

@@ -21,6 +21,7 @@ JOBS_AND_ROWS = {
     rest.api_landing_replace: 2 * DESTINATIONS_PER_FEED,
     landed.api_schema_proposal: 2,
     landed.api_field_profile: 2,
+    landed.api_landing_reload: 1,
 }
 
 
