@@ -24,6 +24,7 @@ JOBS_AND_ROWS = {
     landed.api_landing_reload: 1,
     landed.api_landed_bronze: 3 * DESTINATIONS_PER_FEED,
     landed.brewery_daily_counts: 3,
+    landed.brewery_snapshot_changes: 4,
 }
 
 
