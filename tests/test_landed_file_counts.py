@@ -25,6 +25,7 @@ JOBS_AND_ROWS = {
     landed.api_landed_bronze: 3 * DESTINATIONS_PER_FEED,
     landed.brewery_daily_counts: 3,
     landed.brewery_snapshot_changes: 4,
+    landed.brewery_directory_upsert: 3,
 }
 
 
