@@ -26,6 +26,7 @@ JOBS_AND_ROWS = {
     landed.brewery_daily_counts: 3,
     landed.brewery_snapshot_changes: 4,
     landed.brewery_directory_upsert: 3,
+    landed.api_hourly_distance_product: 1,
 }
 
 
