@@ -108,7 +108,8 @@ def api_paged_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     A listing with a failed page does not land, so that no reader takes a part for the whole.
     """
     lake = Sandbox(spark, data_dir)
-    ingestion = Ingestion(recorded_network(lake, [MAY_1]), lake.landing_zone(), follow_pages=True)
+    zone = lake.landing_zone(packed=True)
+    ingestion = Ingestion(recorded_network(lake, [MAY_1]), zone, follow_pages=True)
     ingestion.run(deployed_entries(lake), MAY_1)
     return ingestion.zone.contents().select("path", "file_name", "entry_no", "records")
 

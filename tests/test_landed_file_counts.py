@@ -27,6 +27,7 @@ JOBS_AND_ROWS = {
     landed.brewery_snapshot_changes: 4,
     landed.brewery_directory_upsert: 3,
     landed.api_hourly_distance_product: 1,
+    rest.api_paged_landing: 2 * DESTINATIONS_PER_FEED,
 }
 
 
