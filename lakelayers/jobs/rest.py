@@ -70,7 +70,8 @@ def api_failed_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     `holds_destination` is read from the landed files, not inferred from the statuses.
     """
     lake = Sandbox(spark, data_dir)
-    ingestion = Ingestion(recorded_network(lake), lake.landing_zone(), lake.status_table())
+    zone = lake.landing_zone(packed=True)
+    ingestion = Ingestion(recorded_network(lake), zone, lake.status_table())
     ingestion.run(deployed_entries(lake), MAY_2)
     ingestion.restart(MAY_2)
 
