@@ -29,6 +29,7 @@ JOBS_AND_ROWS = {
     landed.api_hourly_distance_product: 1,
     rest.api_paged_landing: 2 * DESTINATIONS_PER_FEED,
     rest.api_failed_rerun: 2 * DESTINATIONS_PER_FEED,
+    landed.brewery_snapshot_product: 1,
 }
 
 
