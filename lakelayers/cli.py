@@ -102,7 +102,7 @@ def _ingest(spark: SparkSession, options: Namespace) -> bool:
     lake, manifest = Lake(spark, options.lake), Location(spark, options.manifest)
     ingestion = Ingestion(
         _transport(spark, options),
-        lake.landing_zone(options.dated, options.packed),
+        lake.landing_zone(options.dated, options.packed, options.direct),
         lake.status_table(manifest.name),
         options.retries,
         options.follow_pages,
@@ -207,6 +207,7 @@ def _add_ingest_options(parser: ArgumentParser) -> None:
     option("--date", type=date.fromisoformat, default=today, help="run date; by default today, UTC")
     option("--dated", action="store_true", help="keep each date, rather than replace the last")
     option("--packed", action="store_true", help="let destinations share files")
+    option("--direct", action="store_true", help="let the tasks create the folders on a mount")
     option("--restart", action="store_true", help="request only what failed on that date")
     option("--follow-pages", action="store_true", help="land whole listings")
     option("--retries", type=int, default=0, help="further attempts per failed request")

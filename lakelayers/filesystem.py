@@ -11,7 +11,7 @@ import pyarrow
 from pyspark.sql import SparkSession
 
 # Spark's readers skip the files and folders whose names start like this.
-_HIDDEN = ("_", ".")
+HIDDEN = ("_", ".")
 
 
 class Location:
@@ -39,6 +39,11 @@ class Location:
         """The absolute path with its scheme, spelled as Spark reports file names."""
         return self._fs.makeQualified(self._path).toString()
 
+    def mount_path(self) -> str | None:
+        """The path as the operating system knows it; none on storage that only Spark can open."""
+        uri = self._fs.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -52,7 +57,7 @@ class Location:
 
     def has_data(self) -> bool:
         """Whether this folder holds anything that is not hidden."""
-        return any(not name.startswith(_HIDDEN) for name in self.names())
+        return any(not name.startswith(HIDDEN) for name in self.names())
 
     def matches_any(self) -> bool:
         """Whether this path, read as a pattern, names anything."""

@@ -48,7 +48,7 @@ def api_landing_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_dated_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of three daily runs landed under its own year, month and day, as history."""
     lake = Sandbox(spark, data_dir)
-    ingestion = Ingestion(recorded_network(lake), lake.landing_zone(dated=True))
+    ingestion = Ingestion(recorded_network(lake), lake.landing_zone(dated=True, direct=True))
     ingestion.run(deployed_entries(lake), *RUN_DATES)
     landing_path = F.concat_ws("/", "path", date_path(F.col("run_date")), "file_name")
     return ingestion.zone.contents().select(

@@ -72,10 +72,12 @@ class Lake:
         broker = self.broker or FileBroker(str(self.location / "topics"), self.stream_options)
         return broker.topic(self.spark, name)
 
-    def landing_zone(self, dated: bool = False, packed: bool = False) -> LandingZone:
+    def landing_zone(
+        self, dated: bool = False, packed: bool = False, direct: bool = False
+    ) -> LandingZone:
         """Dated history and current snapshots are kept apart, so that no reader sees both."""
         folder = self.location / "landing" / ("dated" if dated else "current")
-        return LandingZone(folder, dated, packed)
+        return LandingZone(folder, dated, packed, direct)
 
     def status_table(self, manifest_name: str = "manifest") -> ParquetTable:
         """The outcomes of one manifest's ingestion runs."""

@@ -9,7 +9,7 @@ holds one line per response or page, with the records as they were sent and wher
     {"run_date":"2024-05-01","path":"trips/north","file_name":"a.json","entry_no":7,"digest":42,
      "records_before":0,"records":[{...}, {...}]}
 
-Spark writes the files itself, so a zone can lie on any storage that the session is set up for.
+Spark can write the files itself, so a zone can lie on any storage that the session is set up for.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from lakelayers.filesystem import Location
 from lakelayers.functions.json import parse_strict
 from lakelayers.scratch import materialize, temporary_scratch
 from lakelayers.sources.feeds import REMEMBER_ALL_FILES
+from lakelayers.sources.mounts import create_partitions, read_partitions
 
 DESTINATION = ("path", "file_name")
 
@@ -57,12 +58,19 @@ class LandingZone:
     Spark commits, lists and remembers files one by one in a single process, so a folder per
     destination suits small manifests only. In a `packed` zone, each task writes one file per feed
     and date, however many destinations there are. Readers need not know which layout a zone has.
+
+    A `direct` zone keeps a folder per destination for large manifests too. Its tasks create the new
+    folders and read the landed ones, and Spark commits only replacements. That takes a mounted file
+    system: on other storage, and in a packed zone, the option has no effect.
     """
 
-    def __init__(self, root: Location, dated: bool = False, packed: bool = False):
+    def __init__(
+        self, root: Location, dated: bool = False, packed: bool = False, direct: bool = False
+    ):
         self.root = root
         self.dated = dated
         self.packed = packed
+        self.direct = direct and not packed and root.mount_path() is not None
 
     @property
     def file_key(self) -> tuple[str, ...]:
@@ -90,6 +98,8 @@ class LandingZone:
             destination = F.concat_ws("/", "path", F.url_encode("file_name"))
             folders["destination"] = _folder_name(destination)
         lines = lines.select("line", *(value.alias(name) for name, value in folders.items()))
+        if self.direct:
+            lines = create_partitions(lines, self.root)
         writer = lines.write.partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").text(self.root.path)
 
@@ -100,10 +110,10 @@ class LandingZone:
         """
         if not self.dated:
             return responses
-        days = (self.root / f"feed=*/{_date_folder(run_date)}" for run_date in run_dates)
-        if not (landed := [day.path for day in days if day.matches_any()]):
+        days = (f"feed=*/{_date_folder(run_date)}" for run_date in run_dates)
+        if not (landed := [day for day in days if (self.root / day).matches_any()]):
             return responses
-        headers = _landed_lines(self.root.spark.read, landed)
+        headers = self._lines(landed).select(_header())
         return responses.join(headers, [*_ORIGIN_TYPES, "digest"], "left_anti")
 
     def feed(
@@ -118,9 +128,17 @@ class LandingZone:
     def contents(self) -> DataFrame:
         """One row per landed response: whose it is, and how many `records` it has."""
         self.root.make_folder()
-        pages = _parsed(self.root.spark.read, self.root.path, _line_schema(StringType()))
+        pages = _parsed(self._lines(), _line_schema(StringType()))
         return pages.groupBy(*_ORIGIN_TYPES).agg(F.sum(F.array_size("records")).alias("records"))
 
+    def _lines(self, days: Sequence[str] = ()) -> DataFrame:
+        """Each line of the zone as `value`, or only those whose folders match some `days`."""
+        if not self.direct:
+            folders = [(self.root / day).path for day in days]
+            return _text(self.root.spark.read, folders or self.root.path)
+        everything = "feed=*/year=*/month=*/day=*" if self.dated else "feed=*"
+        return read_partitions(self.root, [f"{day}/destination=*" for day in days or [everything]])
+
     def _keep_to_one_layout(self) -> None:
         """Neither layout would replace what the other has written."""
         mark = self.root / _PACKED_MARK
@@ -226,7 +244,8 @@ class LandedRecords:
         self, reader: DataFrameReader | DataStreamReader, folder: Location | None = None
     ) -> DataFrame:
         self._folder.make_folder()
-        pages = _parsed(reader, (folder or self._folder).path, _line_schema(self._record_type))
+        lines = _text(reader, (folder or self._folder).path)
+        pages = _parsed(lines, _line_schema(self._record_type))
         if self._path:
             pages = pages.where(F.concat("path", F.lit("/")).startswith(f"{self._path}/"))
         records = pages.select(*_HEADER_TYPES, F.posexplode("records").alias("index", "record"))
@@ -243,22 +262,26 @@ def _line() -> Column:
     return F.concat(header, F.lit(',"records":'), records, F.lit("}"))
 
 
-def _parsed(
-    reader: DataFrameReader | DataStreamReader, folders: str | list[str], schema: StructType
-) -> DataFrame:
-    lines = reader.option("recursiveFileLookup", "true").text(folders)
+def _text(reader: DataFrameReader | DataStreamReader, folders: str | list[str]) -> DataFrame:
+    return reader.option("recursiveFileLookup", "true").text(folders)
+
+
+def _parsed(lines: DataFrame, schema: StructType) -> DataFrame:
     return lines.select(F.inline(F.array(parse_strict(F.col("value"), schema))))
 
 
-def _landed_lines(reader: DataFrameReader, folders: list[str]) -> DataFrame:
-    """Each `line` with its header, its `folder` and that folder's `pack`. No record is parsed."""
-    lines = reader.option("recursiveFileLookup", "true").text(folders)
+def _header() -> Column:
     # Quotes within the header's strings are escaped, so none of them can spell this.
     header = F.concat(F.substring_index("value", ',"records":', 1), F.lit("}"))
+    return F.inline(F.array(F.from_json(header, _schema(_HEADER_TYPES))))
+
+
+def _landed_lines(reader: DataFrameReader, folders: list[str]) -> DataFrame:
+    """Each `line` with its header, its `folder` and that folder's `pack`. No record is parsed."""
     folder = F.regexp_extract("_metadata.file_path", r"\A(.*)/", 1)
-    return lines.select(
+    return _text(reader, folders).select(
         F.col("value").alias("line"),
-        F.inline(F.array(F.from_json(header, _schema(_HEADER_TYPES)))),
+        _header(),
         folder.alias("folder"),
         F.substring_index(folder, "=", -1).alias("pack"),
     )
